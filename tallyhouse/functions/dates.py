@@ -15,6 +15,11 @@ _ISO_8601 = (
 )
 
 
+def date_literal(day: datetime.date | None) -> Column:
+    """A constant date. Unlike ``lit``, it also takes None and the stray early years of dirty data."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month of a date or zone-free time."""
     return F.trunc(as_column(day).cast("date"), "month")
@@ -70,6 +75,6 @@ class ReportWindow:
 
     def holds(self, day: ColumnOrName, run_date: ColumnOrName | datetime.date) -> Column:
         """True if the date or clock time lies in the window of ``run_date``; false for null."""
-        today = F.lit(run_date) if isinstance(run_date, datetime.date) else run_date
+        today = date_literal(run_date) if isinstance(run_date, datetime.date) else run_date
         age = F.datediff(today, as_column(day).cast("date"))
         return age.isNotNull() & age.between(self.offset, self.offset + self.period)

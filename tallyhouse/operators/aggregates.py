@@ -42,9 +42,14 @@ def sum_by(
     return keyed.groupBy(*keys).agg(*[add_up(name).alias(name) for name in measures])
 
 
+def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct combinations of some columns, nulls included."""
+    return rows.select(*columns).distinct()
+
+
 def distinct_ids(rows: DataFrame, column: str) -> DataFrame:
     """The distinct non-null values of a column, as a table to join with."""
-    return drop_null_keys(rows.select(column), [column]).distinct()
+    return distinct_rows(drop_null_keys(rows, [column]), [column])
 
 
 def table_bounds(rows: DataFrame, date_column: str) -> DataFrame:

@@ -7,8 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import ReportWindow
-from tallyhouse.functions.dates import clock_time
+from tallyhouse.functions.dates import ReportWindow, clock_time, date_literal
 from tallyhouse.functions.numbers import numeric_id
 from tallyhouse.functions.text import is_positive_id
 
@@ -38,7 +37,7 @@ def filter_date_range(
     """Keep calendar dates ``start`` through ``end``. Without a bound or the column, keep all."""
     if start is None or end is None or column not in rows.columns:
         return rows
-    return rows.where(F.col(column).cast("date").between(start, end))
+    return rows.where(F.col(column).cast("date").between(date_literal(start), date_literal(end)))
 
 
 def filter_dimensions(rows: DataFrame, selections: Selections) -> DataFrame:
@@ -79,6 +78,6 @@ def clean_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def snapshot_as_of(rows: DataFrame, day: datetime.date, column: str = "date") -> DataFrame:
     """All rows of the table's latest date on or before ``day``: one date, not one per product."""
-    earlier = rows.where(F.col(column).cast("date") <= day)
-    (latest,) = earlier.agg(F.max(F.col(column).cast("date"))).first()
-    return rows.where(F.col(column).cast("date") == F.lit(latest))
+    dated = F.col(column).cast("date")
+    (latest,) = rows.where(dated <= date_literal(day)).agg(F.max(dated)).first()
+    return rows.where(dated == date_literal(latest))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.aggregates import table_bounds
 from tallyhouse.operators.filters import drop_null_keys
@@ -108,9 +109,9 @@ def range_join(
     pair that is compared is a result. Where only sums are needed, use ``interval_totals``.
     """
     span = table_bounds(rows, at).first()
-    first = F.greatest(start, F.lit(span.first_date))
-    last = F.least(end, F.lit(span.last_date))
-    overlaps = (F.col(start) <= F.lit(span.last_date)) & (F.col(end) >= first)
+    first = F.greatest(start, date_literal(span.first_date))
+    last = F.least(end, date_literal(span.last_date))
+    overlaps = (F.col(start) <= date_literal(span.last_date)) & (F.col(end) >= first)
     interval_days = intervals.where(overlaps).withColumn("_day", F.explode(F.sequence(first, last)))
     dated = rows.withColumn("_day", F.col(at).cast("date"))
     pairs = lookup_join(interval_days, dated, [*on, "_day"]).drop("_day")

@@ -27,16 +27,25 @@ def highest_first(metric: str, *, nulls_first: bool = False) -> Column:
     return F.desc_nulls_first(metric) if nulls_first else F.desc_nulls_last(metric)
 
 
-def list_order(column: str, values: Sequence[str]) -> Column:
-    """The order in which ``values`` are listed, with all other values last."""
-    return F.nullif(F.array_position(F.lit(list(values)), F.col(column)), F.lit(0)).asc_nulls_last()
-
-
 def sort_by(rows: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
     """The rows in order, each with its ``sort_position`` so that the order survives storage."""
     return number_rows(rows, keys).orderBy(POSITION)
 
 
+def sort_by_metric(
+    rows: DataFrame, metric: str, ties: Sequence[str], *, nulls_first: bool = False
+) -> DataFrame:
+    """``sort_by`` a metric, highest first, with the ``ties`` columns deciding between equals."""
+    return sort_by(rows, [highest_first(metric, nulls_first=nulls_first), *ties])
+
+
+def sort_by_list(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """``sort_by`` the order in which ``values`` are listed. Other values follow in their own order."""
+    place = F.nullif(F.array_position(F.lit(list(values)), F.col(column)), F.lit(0))
+    others = [name for name in rows.columns if name != column]
+    return sort_by(rows, [place.asc_nulls_last(), column, *others])
+
+
 def running_totals(
     rows: DataFrame,
     order_by: Sequence[SortKey],

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.aggregates import table_bounds
 from tallyhouse.operators.filters import filter_date_range
@@ -73,10 +74,10 @@ def period_totals(
     results = [
         F.struct(
             F.lit(name).cast("string").alias("period"),
-            F.lit(start).cast("date").alias("period_start"),
-            F.lit(end).cast("date").alias("period_end"),
+            date_literal(start).alias("period_start"),
+            date_literal(end).alias("period_end"),
             *[
-                total(F.when(day.between(F.lit(start), F.lit(end)), F.col(measure))).alias(result)
+                total(F.when(day.between(date_literal(start), date_literal(end)), F.col(measure))).alias(result)
                 for result, measure in sums.items()
             ],
         )

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from tallyhouse.errors import MissingColumnsError
 from tallyhouse.functions.payloads import delimited_fields, unquote
+from tallyhouse.operators.sets import union_by_name
 from tallyhouse.sources import files
 from tallyhouse.sources.formats import CSV
 
@@ -31,15 +32,12 @@ def csv_scan_typed(
     return _reader(spark, path, multiline).schema(schema).load(path)
 
 
-def csv_scan_inferred(
-    spark: SparkSession, path: str, *, separator: str = ",", multiline: bool = True
-) -> DataFrame:
+def csv_scan_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read CSV that comes without a schema: names from the header, types from a pass over it.
 
     Empty fields are null, quoted or not. The files of a folder must all have the same header.
     """
-    reader = _header_reader(spark, path, multiline)
-    return reader.options(sep=separator, inferSchema=True).load(path)
+    return _header_reader(spark, path, multiline).option("inferSchema", True).load(path)
 
 
 def csv_scan_by_header(
@@ -67,15 +65,15 @@ def csv_scan_by_header(
     return typed.select(*wanted.names)
 
 
-def csv_scan_delimited(
-    spark: SparkSession, paths: Sequence[str], schema: str, separator: str = ";"
-) -> DataFrame:
-    """Read many small report files, each bound to ``schema`` by its own header.
+def csv_scan_delimited(spark: SparkSession, paths: Sequence[str], separator: str = ";") -> DataFrame:
+    """Stack reports of different layouts by column name, with all values as text.
 
-    Every file is held in memory whole; read large ones with ``csv_scan_inferred``.
+    Each path is a file, or a folder of files with one header, and holds one record per line.
     """
-    reports = spark.read.text(list(paths), wholetext=True)
-    return parse_reports(reports, "value", schema, separator)
+    return union_by_name(
+        _header_reader(spark, path, multiline=False).option("sep", separator).load(path)
+        for path in paths
+    )
 
 
 def parse_reports(reports: DataFrame, body: str, schema: str, separator: str = ";") -> DataFrame:
@@ -94,16 +92,16 @@ def parse_reports(reports: DataFrame, body: str, schema: str, separator: str = "
         .withColumn("_positions", F.array(*positions))
         .select(*kept, "_positions", F.posexplode(lines).alias("_line_no", "_line"))
         .where(F.col("_line_no") > 0)
-        .withColumn("_fields", delimited_fields("_line", separator))
+        .withColumn("_fields", F.transform(delimited_fields("_line", separator), unquote))
     )
     values = [
-        unquote(F.get("_fields", F.get("_positions", i))).try_cast(field.dataType).alias(field.name)
+        F.get("_fields", F.get("_positions", i)).try_cast(field.dataType).alias(field.name)
         for i, field in enumerate(fields)
     ]
     return records.select(*kept, *values)
 
 
-def _unreadable(name: str, data_type) -> Column:
+def _unreadable(name: str, data_type: DataType) -> Column:
     return F.col(name).isNotNull() & F.col(name).try_cast(data_type).isNull()
 
 

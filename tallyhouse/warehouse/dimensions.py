@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import distinct_ids
+from tallyhouse.operators.aggregates import distinct_ids, distinct_rows
 from tallyhouse.operators.joins import anti_join_normalized, lookup_keys
 from tallyhouse.operators.keyed import assign_surrogate_keys, unseen_rows
 from tallyhouse.operators.sets import union_all
@@ -35,14 +35,14 @@ def new_products(
     stored: DataFrame, marketplace: DataFrame, categories: DataFrame | Lookup
 ) -> DataFrame:
     """Unseen marketplace products of known categories, each under its lowest name and category."""
-    offers = marketplace.select("product_id", "product_name", "category").distinct()
+    offers = distinct_rows(marketplace, ["product_id", "product_name", "category"])
     known = lookup_keys(offers, {"category": categories})
     return unseen_rows(stored, known, ["product_id"]).drop("category")
 
 
 def new_stores(stored: DataFrame, retail: DataFrame, regions: DataFrame | Lookup) -> DataFrame:
     """Unseen stores, each with the lowest of its regions that is stored under that exact name."""
-    known = lookup_keys(retail.select("store_id", "region").distinct(), {"region": regions})
+    known = lookup_keys(distinct_rows(retail, ["store_id", "region"]), {"region": regions})
     return unseen_rows(stored, known, ["store_id"]).drop("region")
 
 
