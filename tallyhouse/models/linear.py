@@ -24,14 +24,16 @@ def fit_linear(rows: DataFrame, features: Sequence[Column], target: Column) -> C
     return _score(regression.fit(_examples(rows, features, target)), features)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[Column], outcome: Column) -> Column | None:
+def fit_logistic(
+    rows: DataFrame, features: Sequence[Column], outcome: Column, weight: str
+) -> Column | None:
     """Fit the probability of a boolean ``outcome``; None unless both outcomes occur in ``rows``."""
     examples, seen = materialize_measuring(
-        _examples(rows, features, outcome), lowest=F.min("label"), highest=F.max("label")
+        _examples(rows, features, outcome, weight), lowest=F.min("label"), highest=F.max("label")
     )
     if seen["lowest"] == seen["highest"]:
         return None
-    regression = LogisticRegression(regParam=RIDGE, maxIter=LOGISTIC_ITERATIONS)
+    regression = LogisticRegression(regParam=RIDGE, maxIter=LOGISTIC_ITERATIONS, weightCol=weight)
     return 1 / (1 + F.exp(-_score(regression.fit(examples), features)))
 
 
@@ -40,9 +42,9 @@ def _number(feature: Column) -> Column:
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
-def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+def _examples(rows: DataFrame, features: Sequence[Column], label: Column, *kept: str) -> DataFrame:
     vector = array_to_vector(F.array(*map(_number, features)))
-    return rows.select(vector.alias("features"), label.cast("double").alias("label"))
+    return rows.select(vector.alias("features"), label.cast("double").alias("label"), *kept)
 
 
 def _score(model, features: Sequence[Column]) -> Column:

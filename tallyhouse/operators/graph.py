@@ -1,5 +1,7 @@
 """Connected components of a graph given as a table of edges."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -26,10 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             remaining = remaining.withColumn(end, F.col("target")).drop("target")
         remaining, count = _store(remaining, f"{folder}/{step}")
 
-    labels = merges.pop().rows if merges else _choose_targets(remaining, seed=0)
-    while merges:
-        labels = _follow(merges.pop().rows, labels)
-    labels = materialize(labels)
+    labels = materialize(_compose(merges) if merges else _choose_targets(remaining, seed=0))
     components = labels.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -43,11 +42,25 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("best.id", "best.hash").alias("target"))
 
 
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Where the nodes of an earlier step end up, given where its targets went afterwards."""
-    onward = later.select(F.col("node").alias("target"), F.col("target").alias("final"))
-    joined = lookup_join(earlier, onward, ["target"], "left")
-    return joined.select("node", F.coalesce("final", "target").alias("target"))
+def _compose(merges: list[Lookup]) -> DataFrame:
+    """Where each node of the first step ends up after the last.
+
+    Going backwards, every join that needs a shuffle is only as large as its own step. The last
+    steps are small enough to broadcast, and are simply applied one after the other.
+    """
+    onward: list[Lookup] = []
+    for step in reversed(merges[1:]):
+        if step.fits_broadcast:
+            onward.insert(0, step)
+        else:
+            onward = [Lookup(reduce(_follow, onward, step.rows))]
+    return reduce(_follow, onward, merges[0].rows)
+
+
+def _follow(labels: DataFrame, later: Lookup) -> DataFrame:
+    """Move each node's target on to where that went later, if it went anywhere."""
+    joined = lookup_join(labels.toDF("node", "via"), later, {"via": "node"}, "left")
+    return joined.select("node", F.coalesce("target", "via").alias("target"))
 
 
 def _store(edges: DataFrame, path: str) -> tuple[DataFrame, int]:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.partner.sales import PartnerSales, partner_products, validate_batches
+from tallyhouse.partner.sales import PartnerSales, read_partner_products, validate_batches
 from tallyhouse.plans.workspace import work_folder
-from tallyhouse.sources.datasets import read_dataset, read_datasets
+from tallyhouse.sources.datasets import read_dataset
 
 
 def partner_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,6 @@ def partner_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded(spark: SparkSession, data_dir: str) -> PartnerSales:
     sales = PartnerSales(spark, work_folder(spark, "partner"), work_folder(spark, "rejects"))
-    products = partner_products(*read_datasets(spark, data_dir, "channel_skus", "product_master"))
+    products = read_partner_products(spark, data_dir)
     sales.load(read_dataset(spark, data_dir, "partner_batch"), products)
     return sales

@@ -13,7 +13,7 @@ from tallyhouse.operators.keyed import upsert_latest
 from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.lookups import Lookup, lookup_join
 from tallyhouse.products.identity import PARTNER_CHANNEL, sku_bridge
-from tallyhouse.sources.datasets import SCHEMAS
+from tallyhouse.sources.datasets import SCHEMAS, read_datasets
 from tallyhouse.sources.rejects import RejectLog
 from tallyhouse.sources.table import Table, no_rows
 
@@ -43,6 +43,11 @@ def partner_products(skus: DataFrame, master: DataFrame) -> Lookup:
     return Lookup(sku_bridge(skus, master, PARTNER_CHANNEL).withColumnRenamed("sku", "ga_sku"))
 
 
+def read_partner_products(spark: SparkSession, data_dir: str) -> Lookup:
+    """``partner_products`` from the product master in a folder of raw datasets."""
+    return partner_products(*read_datasets(spark, data_dir, "channel_skus", "product_master"))
+
+
 def validate_batches(lines: DataFrame) -> DataFrame:
     """Per batch, the lines that break each rule. It is ``accepted`` only if none does."""
     broken = {"null_dates": F.col("date").isNull()}

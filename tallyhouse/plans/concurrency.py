@@ -1,5 +1,7 @@
 """Submit independent Spark actions at the same time, so that small ones don't idle the cluster."""
 
+import functools
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,3 +33,14 @@ def run_together(
     if failures:
         raise StepsFailedError(failures) from next(iter(failures.values()))
     return {name: future.result() for name, future in futures.items()}
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Put ``compute`` off until a step needs it. Steps that need it at once share one result."""
+    lock, remembered = threading.Lock(), functools.cache(compute)
+
+    def get() -> Result:
+        with lock:
+            return remembered()
+
+    return get

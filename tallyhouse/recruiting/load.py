@@ -8,15 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import clock_time, month_start
 from tallyhouse.operators.columns import with_constants
 from tallyhouse.operators.joins import enrich_left
-from tallyhouse.operators.keyed import upsert_latest
 from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.workspace import materialize_measuring
 from tallyhouse.recruiting.entities import ENTITIES, VERSION, Entity, convert, newest_first, project
 from tallyhouse.sources.json_files import json_records_io
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -81,8 +79,7 @@ class RecruitingTables:
         level = logging.WARNING if counts.dropped_records or counts.rejected_records else logging.INFO
         log.log(level, "%s: read %d records, dropped %d, rejected %d", entity.name, *counts)
 
-        upsert = partial(upsert_latest, keys=entity.key, newest_first=newest_first())
-        self._table(entity).merge(checked.where(outcome.isNull()).drop("outcome"), upsert)
+        self._table(entity).upsert(checked.where(outcome.isNull()).drop("outcome"))
         return counts
 
     def _with_outcome(self, rows: DataFrame, entity: Entity) -> DataFrame:
@@ -95,6 +92,5 @@ class RecruitingTables:
         checked = enrich_left(rows, parents, entity.parent.ids)
         return checked.withColumn("outcome", outcome).drop("_known")
 
-    def _table(self, entity: Entity) -> Table:
-        month = month_start(clock_time("changed_at")) if entity.parent else None
-        return Table(self._spark, f"{self._root}/{entity.table}", partition=month)
+    def _table(self, entity: Entity) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._root}/{entity.table}", entity.key, newest_first())

@@ -1,13 +1,12 @@
 """Attach a project's SKUs to the platform's product ids."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.filters import drop_null_keys
 from tallyhouse.operators.joins import enrich_left
 from tallyhouse.operators.sets import count_copies
+from tallyhouse.plans.concurrency import once
 from tallyhouse.plans.lookups import Lookup, lookup_join
 from tallyhouse.seller.settings import SellerSettings
 
@@ -30,7 +29,9 @@ class Catalog:
     """The seller catalogue, prepared once for all reports that are matched against it."""
 
     def __init__(self, catalog: DataFrame, settings: SellerSettings):
-        self._rows = drop_null_keys(choose_sku(catalog, settings), PRODUCT)
+        rows = drop_null_keys(choose_sku(catalog, settings), PRODUCT)
+        self._listings = once(lambda: Lookup(count_copies(drop_null_keys(rows, ["product_sku"]))))
+        self._products = once(lambda: Lookup(_product_status(rows)))
 
     def attach_skus(self, rows: DataFrame) -> DataFrame:
         """Pair each row with every listing of its product that has a SKU.
@@ -38,26 +39,20 @@ class Catalog:
         Equal listings give one pair that counts its ``copies``, so a much repeated listing and a
         much ordered product don't multiply each other's rows.
         """
-        return lookup_join(rows, self._listings, PRODUCT)
+        return lookup_join(rows, self._listings(), PRODUCT)
 
     def attach_reason(self, rows: DataFrame, *, needs_name: bool = False) -> DataFrame:
         """Add the ``reason`` why a row's product gets no SKU, or no name; null if it does."""
         reason = F.when(F.col("_has_sku").isNull(), NOT_IN_CATALOG).when(~F.col("_has_sku"), NO_SKU)
         if needs_name:
             reason = reason.when(F.col("_lacks_name"), NO_NAME)
-        checked = enrich_left(rows, self._products, PRODUCT)
+        checked = enrich_left(rows, self._products(), PRODUCT)
         return checked.select(*rows.columns, reason.alias("reason"))
 
-    @cached_property
-    def _listings(self) -> Lookup:
-        return Lookup(count_copies(drop_null_keys(self._rows, ["product_sku"])))
-
-    @cached_property
-    def _products(self) -> Lookup:
-        has_sku = F.col("product_sku").isNotNull()
-        return Lookup(
-            self._rows.groupBy(*PRODUCT).agg(
-                F.bool_or(has_sku).alias("_has_sku"),
-                F.bool_or(has_sku & F.col("product_name").isNull()).alias("_lacks_name"),
-            )
-        )
+
+def _product_status(listings: DataFrame) -> DataFrame:
+    has_sku = F.col("product_sku").isNotNull()
+    return listings.groupBy(*PRODUCT).agg(
+        F.bool_or(has_sku).alias("_has_sku"),
+        F.bool_or(has_sku & F.col("product_name").isNull()).alias("_lacks_name"),
+    )

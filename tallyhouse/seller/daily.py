@@ -3,13 +3,12 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tallyhouse.plans.concurrency import run_together
 from tallyhouse.seller.catalog import Catalog
 from tallyhouse.seller.feeds import OrdersFeed, SalesFeed
-from tallyhouse.seller.settings import SellerSettings
+from tallyhouse.seller.settings import SellerSettings, of_run_dates
 from tallyhouse.seller.skus import known_skus
 from tallyhouse.seller.store import SellerStore
 from tallyhouse.sources.datasets import read_dataset
@@ -22,14 +21,10 @@ def read_feeds(
     run_dates: Sequence[datetime.date] = (),
 ) -> tuple[OrdersFeed, SalesFeed]:
     """The landed deliveries of ``run_dates``, by default all, with the catalogue to match them to."""
-
-    def report(name: str) -> DataFrame:
-        rows = read_dataset(spark, data_dir, name)
-        return rows.where(F.col("run_date").isin(list(run_dates))) if run_dates else rows
-
     catalog = Catalog(read_dataset(spark, data_dir, "seller_catalog"), settings)
-    orders = OrdersFeed(report("orders_report"), catalog, settings)
-    return orders, SalesFeed(report("sales_report"), catalog, settings)
+    orders = of_run_dates(read_dataset(spark, data_dir, "orders_report"), run_dates)
+    sales = of_run_dates(read_dataset(spark, data_dir, "sales_report"), run_dates)
+    return OrdersFeed(orders, catalog, settings), SalesFeed(sales, catalog, settings)
 
 
 def run_daily(

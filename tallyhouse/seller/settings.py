@@ -1,9 +1,10 @@
-"""What varies between installations of the seller feed."""
+"""Deliveries, and what varies between installations of the seller feed."""
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ReportWindow
@@ -11,6 +12,13 @@ from tallyhouse.products.identity import SELLER_CHANNEL
 
 # A delivery is what one project reports on one day. It is loaded or skipped as a whole.
 DELIVERY = ["project", "run_date"]
+LOADED = "loaded"
+SKIPPED = "skipped"
+
+
+def of_run_dates(rows: DataFrame, run_dates: Sequence[datetime.date]) -> DataFrame:
+    """The rows delivered on ``run_dates``; all rows if none are given."""
+    return rows.where(F.col("run_date").isin(list(run_dates))) if run_dates else rows
 
 
 @dataclass(frozen=True)

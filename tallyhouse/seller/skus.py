@@ -12,7 +12,7 @@ from tallyhouse.operators.sets import COPIES, union_by_name
 from tallyhouse.plans.lookups import Lookup, lookup_join
 from tallyhouse.seller.catalog import NO_SKU, NOT_IN_CATALOG
 from tallyhouse.seller.feeds import ORDER_MEASURES
-from tallyhouse.seller.settings import DELIVERY, SellerSettings
+from tallyhouse.seller.settings import DELIVERY, LOADED, SKIPPED, SellerSettings
 
 
 def known_skus(channel_skus: DataFrame, settings: SellerSettings) -> Lookup:
@@ -65,6 +65,6 @@ def sku_statistics(
     return sum_by(parts, DELIVERY, parts.columns[len(DELIVERY) :]).withColumns(
         {
             "known_share": safe_ratio("known_skus", "sku_count"),
-            "status": F.when(F.col("repeated_rows") > 0, "skipped").otherwise("loaded"),
+            "status": F.when(F.col("repeated_rows") > 0, SKIPPED).otherwise(LOADED),
         }
     )

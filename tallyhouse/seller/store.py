@@ -13,6 +13,7 @@ Every write either upserts by run date or replaces what the same deliveries wrot
 of them can be repeated and leaves the same tables.
 """
 
+import datetime
 import logging
 from collections.abc import Sequence
 from functools import partial
@@ -29,7 +30,7 @@ from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.lookups import Lookup, lookup_join
 from tallyhouse.seller import skus
 from tallyhouse.seller.feeds import ORDER_MEASURES, Feed, OrdersFeed
-from tallyhouse.seller.settings import DELIVERY, SellerSettings
+from tallyhouse.seller.settings import DELIVERY, LOADED, SKIPPED, SellerSettings, of_run_dates
 from tallyhouse.sources.formats import CSV
 from tallyhouse.sources.table import Table
 
@@ -78,6 +79,12 @@ class SellerStore:
         entries = union_by_name(self._log_entries(feed) for feed in feeds)
         self._upsert("delivery_log", entries, [*DELIVERY, "feed"])
 
+    def delivery_counts(self, run_dates: Sequence[datetime.date] = ()) -> dict[str, int]:
+        """How many of the logged deliveries of ``run_dates``, by default all, were loaded or skipped."""
+        entries = of_run_dates(self.read("delivery_log"), run_dates)
+        counts = [F.count_if(F.col("status") == name).alias(name) for name in (LOADED, SKIPPED)]
+        return entries.agg(*counts).first().asDict()
+
     def write_unknown_skus(self, orders: OrdersFeed, known: Lookup) -> int:
         """List the loaded order rows with unregistered SKUs, per project, channel and run date."""
         unknown = skus.unknown_sku_orders(orders.guarded.accepted, known)
@@ -166,7 +173,7 @@ class SellerStore:
             F.lit(feed.name).alias("feed"),
             "input_rows",
             "offered_rows",
-            F.when(F.col("repeats") > 0, "skipped").otherwise("loaded").alias("status"),
+            F.when(F.col("repeats") > 0, SKIPPED).otherwise(LOADED).alias("status"),
             "inserted_rows",
             "updated_rows",
         )

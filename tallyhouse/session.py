@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where every column expression was written takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -16,4 +18,5 @@ def build_session(
     name: str = "tallyhouse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return builder.getOrCreate()

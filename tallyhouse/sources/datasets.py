@@ -6,6 +6,8 @@ goes by the remaining columns in this order.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
 SCHEMAS = {
     # One product in one store on one day.
     "retail": """
@@ -61,8 +63,10 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def dataset_glob(data_dir: str, name: str) -> str:
-    """The dataset's path as a glob, the only form in which a stream accepts a single file."""
+def dataset_glob(spark: SparkSession, data_dir: str, name: str) -> str:
+    """An existing dataset's path as a glob, the only form in which a stream takes a single file."""
+    if not files.exists(spark, dataset_path(data_dir, name)):
+        raise FileNotFoundError(f"no dataset at {dataset_path(data_dir, name)}")
     return f"{data_dir}/{{{name}.parquet}}"
 
 

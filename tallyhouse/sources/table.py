@@ -13,6 +13,7 @@ Readers follow the newest manifest, so a write that stops early changes nothing.
 writer at a time. Nothing is ever removed here; ``superseded_folders`` tells what may be.
 """
 
+import datetime
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -21,7 +22,7 @@ from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.plans.workspace import materialize_measuring
 from tallyhouse.sources import files
@@ -36,18 +37,23 @@ _WHOLE_TABLE = ""
 
 @dataclass(frozen=True)
 class Manifest:
-    """The state of a table after a write."""
+    """The state of a table after a write: its folders by partition, and how many writes it took."""
 
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    version: str = ""
     writes: int = 0
     tag: str | None = None
 
+    def folders_of(self, partitions: Iterable[str] | None = None) -> list[str]:
+        labels = self.folders if partitions is None else sorted(set(partitions))
+        return [folder for label in labels for folder in self.folders.get(label, [])]
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that Spark knows to be empty, so that joins and unions with it cost nothing."""
+    """A table that Spark knows to be empty, so that joins and unions with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    return spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
 
 class Table:
@@ -55,6 +61,9 @@ class Table:
 
     ``partition`` is an expression over the table's columns with few values, such as a month. Its
     value as text labels a row's partition, and reads and upserts open only the labels they need.
+    Rows are regrouped by partition before they are written, so that not every task writes a small
+    file to each; ``regroup=False`` saves that shuffle for rows read from equal partitions.
+
     Every write returns the number of rows written.
     """
 
@@ -64,11 +73,14 @@ class Table:
         path: str,
         partition: Column | None = None,
         file_format: FileFormat = PARQUET,
+        *,
+        regroup: bool = True,
     ):
         self.spark = spark
         self.path = path
-        self._label = None if partition is None else partition.cast("string")
+        self._partition = partition
         self._format = file_format
+        self._regroup = regroup
 
     def manifest(self) -> Manifest:
         """What the last finished write left; blank if there was none."""
@@ -86,26 +98,34 @@ class Table:
         return sorted(self.manifest().folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that ``rows`` belong in."""
-        if self._label is None:
+        """The labels of the partitions that ``rows`` belong in, one per folder."""
+        if self._partition is None:
             return [_WHOLE_TABLE]
-        labels = rows.select(self._label).distinct().collect()
+        values = rows.select(self._partition.alias(_PART)).distinct()
+        labels = values.select(F.col(_PART).cast("string")).collect()
         return sorted({label or NULL_PARTITION for (label,) in labels})
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions. Later writes don't change the result."""
-        manifest = self.manifest()
+    def read(
+        self, partitions: Iterable[str] | None = None, as_of: Manifest | None = None
+    ) -> DataFrame:
+        """The rows of all or some partitions, now or ``as_of`` a manifest taken earlier.
+
+        Later writes don't change the result.
+        """
+        manifest = as_of or self.manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(manifest.schema).toNullable()
-        labels = manifest.folders if partitions is None else sorted(set(partitions))
-        paths = [
-            f"{self.path}/{folder}" for label in labels for folder in manifest.folders.get(label, [])
-        ]
+        paths = [f"{self.path}/{folder}" for folder in manifest.folders_of(partitions)]
         if not paths:
             return no_rows(self.spark, schema)
         return self._format.reader(self.spark).schema(schema).load(paths)
 
+    def read_months(self, start: datetime.date, end: datetime.date) -> DataFrame:
+        """Of a table partitioned by month, the months that overlap ``start`` through ``end``."""
+        first, last = start.replace(day=1).isoformat(), end.isoformat()
+        return self.read(month for month in self.partitions() if first <= month <= last)
+
     def read_near(self, batch: DataFrame, schema: StructType | str | None = None) -> DataFrame:
         """The stored rows of the partitions that ``batch`` belongs in.
 
@@ -119,9 +139,9 @@ class Table:
         """Replace all rows at once. ``tag`` is kept in the manifest to say who wrote them."""
         return self._write(rows, kept={}, tag=tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> int:
+    def append(self, rows: DataFrame) -> int:
         """Add rows, all at once, leaving the stored files alone."""
-        return self._write(rows, kept=self.manifest().folders, tag=tag)
+        return self._write(rows, kept=self.manifest().folders)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[str], columns: Sequence[str] = ()
@@ -144,11 +164,10 @@ class Table:
         return self.replace_partitions(combine(self.read(touched), batch), touched)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer needs, for the owner's retention policy to remove."""
-        versions = self._versions()
-        finished = [v for v in versions if files.exists(self.spark, f"{self.path}/{v}/{_MANIFEST}")]
-        older = versions[: versions.index(finished[-1])] if finished else []
-        in_use = {f.split("/")[0] for folders in self.manifest().folders.values() for f in folders}
+        """Versions that the table no longer needs, for the owner's retention policy to remove."""
+        manifest, versions = self.manifest(), self._versions()
+        older = versions[: versions.index(manifest.version)] if manifest.writes else []
+        in_use = {folder.split("/")[0] for folder in manifest.folders_of()}
         return [f"{self.path}/{version}" for version in older if version not in in_use]
 
     def _versions(self) -> list[str]:
@@ -169,27 +188,37 @@ class Table:
             stored = StructType.fromJson(before.schema).simpleString()
             if schema.simpleString() != stored:
                 raise ValueError(f"{self.path} holds {stored}, not {schema.simpleString()}")
+
         version = f"v{max((int(name[1:]) for name in self._versions()), default=0) + 1:06d}"
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        added = self._save(counted, schema.names, version)
+        count = self._save(rows, columns or ["*"], f"{self.path}/{version}")
+        added = self._folders_in(version) if count else {}
         folders = kept | {label: [*kept.get(label, []), folder] for label, folder in added.items()}
-        manifest = Manifest(schema.jsonValue(), folders, before.writes + 1, tag)
+        manifest = Manifest(schema.jsonValue(), folders, version, before.writes + 1, tag)
         path = f"{self.path}/{version}/{_MANIFEST}"
         files.create_text(self.spark, path, json.dumps(asdict(manifest)))
+        return count
+
+    def _save(self, rows: DataFrame, columns: Sequence[str], path: str) -> int:
+        partitioned = self._partition is not None
+        rows = self._labelled(rows, columns) if partitioned else rows.select(*columns)
+        written = Observation()
+        writer = self._format.writer(rows.observe(written, F.count("*").alias("rows")))
+        writer.save(path, partitionBy=[_PART] if partitioned else None)
         return written.get["rows"]
 
-    def _save(self, rows: DataFrame, columns: Sequence[str], version: str) -> dict[str, str]:
-        """Write the files of a version and return their folders by partition label."""
-        target = f"{self.path}/{version}"
-        if self._label is None:
-            self._format.writer(rows.select(*columns)).save(target)
+    def _labelled(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        rows = rows.select(*columns, self._partition.alias(_PART))
+        if isinstance(rows.schema[_PART].dataType, StringType):
+            # Not every file system takes every character. Spark escapes the result once more.
+            rows = rows.withColumn(_PART, F.url_encode(_PART))
+        # Unlike repartition, rebalancing splits a large partition over many tasks.
+        return rows.hint("rebalance", _PART) if self._regroup else rows
+
+    def _folders_in(self, version: str) -> dict[str, str]:
+        if self._partition is None:
             return {_WHOLE_TABLE: version}
-        # Labels are URL-encoded to be safe on any file system; Spark then escapes them once more.
-        labelled = rows.select(*columns, F.url_encode(self._label).alias(_PART))
-        self._format.writer(labelled).partitionBy(_PART).save(target)
         return {
             unquote_plus(unquote(name.removeprefix(f"{_PART}="))): f"{version}/{name}"
-            for name in files.subfolders(self.spark, target)
+            for name in files.subfolders(self.spark, f"{self.path}/{version}")
             if name.startswith(f"{_PART}=")
         }

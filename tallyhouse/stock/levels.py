@@ -6,6 +6,7 @@ from tallyhouse.operators.constraints import Constraints, enforce_constraints
 from tallyhouse.operators.keyed import unseen_rows
 from tallyhouse.plans.concurrency import run_together
 from tallyhouse.products.identity import shared_products
+from tallyhouse.sources.datasets import read_datasets
 from tallyhouse.sources.table import Table
 
 COLUMNS = ["id", "last_updated_date", "product_id", "channel_id", "amount", "warehouse"]
@@ -23,6 +24,11 @@ def stock_constraints(master: DataFrame, skus: DataFrame) -> Constraints:
     )
 
 
+def read_stock_constraints(spark: SparkSession, data_dir: str) -> Constraints:
+    """``stock_constraints`` with the products and channels in a folder of raw datasets."""
+    return stock_constraints(*read_datasets(spark, data_dir, "product_master", "channel_skus"))
+
+
 class StockLevels:
     """The stock table and its refused rows, stored under ``root``."""
 

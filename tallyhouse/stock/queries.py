@@ -2,24 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.constraints import Constraints, check_constraints
+from tallyhouse.operators.constraints import check_constraints
 from tallyhouse.plans.workspace import work_folder
-from tallyhouse.sources.datasets import read_dataset, read_datasets
-from tallyhouse.stock.levels import StockLevels, stock_constraints
+from tallyhouse.sources.datasets import read_dataset
+from tallyhouse.stock.levels import StockLevels, read_stock_constraints
 
 
 def stock_levels_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock table after all counts were offered to it."""
     stock = StockLevels(spark, work_folder(spark, "stock"))
-    stock.load(read_dataset(spark, data_dir, "stock_levels"), _constraints(spark, data_dir))
+    stock.load(read_dataset(spark, data_dir, "stock_levels"), read_stock_constraints(spark, data_dir))
     return stock.levels.read()
 
 
 def stock_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the offered counts break each rule of the stock table."""
     counts = read_dataset(spark, data_dir, "stock_levels")
-    return check_constraints(counts, _constraints(spark, data_dir))
-
-
-def _constraints(spark: SparkSession, data_dir: str) -> Constraints:
-    return stock_constraints(*read_datasets(spark, data_dir, "product_master", "channel_skus"))
+    return check_constraints(counts, read_stock_constraints(spark, data_dir))

@@ -2,46 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.partner.sales import partner_products
 from tallyhouse.plans.workspace import work_folder
-from tallyhouse.sources.datasets import dataset_glob, read_dataset, read_datasets
-from tallyhouse.streaming.runner import StreamJob
-from tallyhouse.streaming.totals import CampaignSales, MarketplaceDaily
-from tallyhouse.streaming.upserts import ApplicantStatus, LatestStock, OrdersUpsert, PartnerUpsert
+from tallyhouse.sources.datasets import dataset_glob
+from tallyhouse.streaming.jobs import stream_job
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order figures per project and product; later restatements win."""
-    return _caught_up(OrdersUpsert(spark, work_folder(spark, "stream")), data_dir)
+    return _caught_up(spark, data_dir, "orders_upsert")
 
 
 def stream_partner_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner sales table, from batches that are validated and mapped as they land."""
-    products = partner_products(*read_datasets(spark, data_dir, "channel_skus", "product_master"))
-    return _caught_up(PartnerUpsert(spark, work_folder(spark, "stream"), products), data_dir)
+    return _caught_up(spark, data_dir, "partner_upsert")
 
 
 def stream_marketplace_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily marketplace revenue per payment method, with each transaction counted once."""
-    retail = read_dataset(spark, data_dir, "retail")
-    return _caught_up(MarketplaceDaily(spark, work_folder(spark, "stream"), retail), data_dir)
+    return _caught_up(spark, data_dir, "marketplace_daily")
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's current stock and shortage flag per product."""
-    return _caught_up(LatestStock(spark, work_folder(spark, "stream")), data_dir)
+    return _caught_up(spark, data_dir, "latest_stock")
 
 
 def stream_applicant_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's current hiring status, corrections included."""
-    return _caught_up(ApplicantStatus(spark, work_folder(spark, "stream")), data_dir)
+    return _caught_up(spark, data_dir, "applicant_status")
 
 
 def stream_campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's marketplace sales in its own category."""
-    advertising = read_dataset(spark, data_dir, "advertising")
-    return _caught_up(CampaignSales(spark, work_folder(spark, "stream"), advertising), data_dir)
+    return _caught_up(spark, data_dir, "campaign_sales")
 
 
-def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.catch_up(dataset_glob(data_dir, job.dataset))
+def _caught_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    job = stream_job(spark, name, data_dir, work_folder(spark, name))
+    return job.catch_up(dataset_glob(spark, data_dir, job.dataset))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.datasets import SCHEMAS
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.table import Table, no_rows
 
 
@@ -21,7 +22,7 @@ class StreamJob(ABC):
     """
 
     dataset: str
-    table: Table
+    table: Table | KeyedTable
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -10,8 +10,9 @@ from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.columns import to_calendar_date
 from tallyhouse.operators.filters import drop_null_keys
 from tallyhouse.operators.intervals import interval_totals
-from tallyhouse.plans.lookups import Lookup, lookup_join
+from tallyhouse.plans.lookups import Lookup
 from tallyhouse.plans.workspace import materialize, materialize_measuring
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.warehouse.facts import MARKETPLACE_KEY, loadable_transactions, lowest_per_key
@@ -24,8 +25,8 @@ class DailyTransactionTotals(StreamJob):
     """Transactions, units and revenue per date and ``group``.
 
     A transaction counts as its lowest row, which may arrive at any time and belong to another day.
-    So the rows that have counted are appended to a ledger, and a batch changes the totals by what
-    it makes count less what that displaces. The ledger is searched, but never rewritten.
+    So the rows that count are kept in a ledger, and a batch changes the totals by what it makes
+    count less what that displaces. History is never summed again.
 
     The totals are written first and tagged with the batch id, the ledger last. A replay after a
     stop in between finds the same changes, sees the tag, and only completes the ledger.
@@ -37,7 +38,7 @@ class DailyTransactionTotals(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.table = self.daily = Table(spark, f"{root}/daily")
-        self.ledger = Table(spark, f"{root}/ledger")
+        self.ledger = KeyedTable(spark, f"{root}/ledger", MARKETPLACE_KEY)
 
     @abstractmethod
     def candidates(self, batch: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ class DailyTransactionTotals(StreamJob):
         changes = self._changes(self.candidates(batch))
         if self.daily.manifest().tag != str(batch_id):
             self.daily.replace(self._totals_after(changes), tag=str(batch_id))
-        self.ledger.append(changes.where(F.col("sign") > 0).drop("sign"))
+        self.ledger.upsert(changes.where(F.col("sign") > 0).drop("sign"), is_unique=True)
 
     def _changes(self, candidates: DataFrame) -> DataFrame:
         """The rows that start to count, with ``sign`` 1, and those that stop, with -1."""
@@ -57,14 +58,7 @@ class DailyTransactionTotals(StreamJob):
             return offered.withColumn("sign", F.lit(1))
         # Ids mostly rise with time, so this range lets Parquet skip most of the ledger.
         in_range = key.between(F.lit(ids["lowest"]), F.lit(ids["highest"])) | key.isNull()
-        earlier = lookup_join(
-            self.ledger.read().where(in_range),
-            offered.select(key),
-            MARKETPLACE_KEY,
-            "left_semi",
-            nulls_match=True,
-        )
-        counting = materialize(lowest_per_key(earlier, MARKETPLACE_KEY))
+        counting = materialize(self.ledger.read(matching=offered.select(key), where=in_range))
         winning = lowest_per_key(offered.unionByName(counting), MARKETPLACE_KEY)
         signed = winning.withColumn("sign", F.lit(1)).unionByName(
             counting.withColumn("sign", F.lit(-1))

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ReportWindow, month_start
 from tallyhouse.functions.measures import inventory_gap
+from tallyhouse.operators.aggregates import distinct_rows
 from tallyhouse.operators.filters import drop_null_keys, filter_report_window
-from tallyhouse.operators.joins import semi_join
-from tallyhouse.operators.keyed import first_per_key, upsert_latest
+from tallyhouse.operators.keyed import upsert_latest
 from tallyhouse.partner.sales import PartnerSales
 from tallyhouse.plans.lookups import Lookup
 from tallyhouse.plans.workspace import materialize
 from tallyhouse.recruiting.entities import APPLICANT_LOG, latest_records, newest_first
 from tallyhouse.recruiting.reports import APPLICATION, application_status
 from tallyhouse.seller.feeds import ORDER_MEASURES, order_rows
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import StreamJob
 
@@ -100,18 +101,17 @@ class ApplicantStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = Table(spark, f"{root}/status")
-        self._events = Table(spark, f"{root}/events")
+        self.table = KeyedTable(spark, f"{root}/status", APPLICATION, [F.desc("batch_id")])
+        self._events = KeyedTable(spark, f"{root}/events", APPLICANT_LOG.key, newest_first())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = landed = materialize(latest_records(batch, APPLICANT_LOG).drop("type"))
-        if self._events.exists():
-            earlier = semi_join(self._events.read(), landed, APPLICATION)
-            events = first_per_key(landed.unionByName(earlier), APPLICANT_LOG.key, newest_first())
-        replace = partial(upsert_latest, keys=APPLICATION, newest_first=[])
-        self.table.merge(application_status(events), replace)
-        if self._events.manifest().tag != str(batch_id):
-            self._events.append(landed, tag=str(batch_id))
+        has_history = self._events.exists()
+        events = materialize(latest_records(batch, APPLICANT_LOG).drop("type"))
+        self._events.upsert(events, is_unique=True)
+        if has_history:
+            events = self._events.read(matching=distinct_rows(events, APPLICATION))
+        status = application_status(events).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.table.upsert(status, is_unique=True)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("event_count") > 0)
+        return self.table.read().where(F.col("event_count") > 0).drop("batch_id")

@@ -106,16 +106,17 @@ def build_mart(warehouse: Warehouse, name: str) -> DataFrame:
     raise _unknown_mart(name)
 
 
-def mart_table(spark: SparkSession, marts_dir: str, name: str) -> Table:
+def mart_table(spark: SparkSession, marts_dir: str, name: str, *, regroup: bool = True) -> Table:
     """Where a mart is published. The three daily marts are partitioned by month."""
     if name not in MARTS:
         raise _unknown_mart(name)
-    return Table(spark, f"{marts_dir}/{name}", None if name == CAMPAIGNS else month_start("date"))
+    month = None if name == CAMPAIGNS else month_start("date")
+    return Table(spark, f"{marts_dir}/{name}", month, regroup=regroup)
 
 
-def mart_publish(rows: DataFrame, marts_dir: str, name: str) -> int:
+def mart_publish(rows: DataFrame, marts_dir: str, name: str, *, regroup: bool = True) -> int:
     """Replace a published mart whole. Readers keep the earlier version until this one is done."""
-    count = mart_table(rows.sparkSession, marts_dir, name).replace(rows)
+    count = mart_table(rows.sparkSession, marts_dir, name, regroup=regroup).replace(rows)
     log.info("published %d rows as %s", count, name)
     return count
 
@@ -126,13 +127,12 @@ def mart_scan(
     name: str,
     between: tuple[datetime.date, datetime.date] | None = None,
 ) -> DataFrame:
-    """A published mart or, of a daily one, the days ``between`` two dates, opening only their months."""
+    """A published mart. A daily one can be cut to the days ``between`` two, opening fewer files."""
     table = mart_table(spark, marts_dir, name)
     if between is None or name == CAMPAIGNS:
         return coerce_temporal(table.read(), TEMPORAL_MARKERS)
-    start, end = between
-    months = [m for m in table.partitions() if str(start.replace(day=1)) <= m <= str(end)]
-    return filter_date_range(coerce_temporal(table.read(months), TEMPORAL_MARKERS), start, end)
+    months = coerce_temporal(table.read_months(*between), TEMPORAL_MARKERS)
+    return filter_date_range(months, *between)
 
 
 def publish_marts(
@@ -145,7 +145,8 @@ def publish_marts(
     warehouse = Warehouse(spark, warehouse_dir)
 
     def publish(name: str) -> int:
-        return mart_publish(build_mart(warehouse, name), marts_dir, name)
+        # The facts are stored by month already, so the daily marts need no shuffle at all.
+        return mart_publish(build_mart(warehouse, name), marts_dir, name, regroup=False)
 
     return run_together(spark, {name: partial(publish, name) for name in names})
 

@@ -5,6 +5,7 @@ Those that load tables do so in a new work folder and return what they read back
 
 import datetime
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.workspace import work_folder
 from tallyhouse.sources.datasets import read_dataset, read_datasets
 from tallyhouse.sources.exports import snapshot_table
-from tallyhouse.sources.jdbc import Database, jdbc_write
+from tallyhouse.sources.jdbc import Database, in_process_database, jdbc_write
 from tallyhouse.sources.table import Table
 from tallyhouse.warehouse import audit, direct, exchange, marts
 from tallyhouse.warehouse.staging import SOURCES
@@ -145,12 +146,12 @@ def database_load_and_extract(
 
     Without a ``database`` it uses an in-process one, which only a local session can do.
     """
-    database = database or Database.in_process(spark)
     table, output_dir = "marketplace_sales", work_folder(spark, "extract")
-    jdbc_write(read_dataset(spark, data_dir, "marketplace"), database, table)
-    exchange.extract_database(
-        spark, database, output_dir, table=table, partition_column="transaction_id"
-    )
+    with nullcontext(database) if database else in_process_database(spark) as target:
+        jdbc_write(read_dataset(spark, data_dir, "marketplace"), target, table)
+        exchange.extract_database(
+            spark, target, output_dir, table=table, partition_column="transaction_id"
+        )
     return Table(spark, output_dir).read()
 
 

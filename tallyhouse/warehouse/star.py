@@ -5,6 +5,7 @@ after a stop the same call completes it.
 """
 
 import logging
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -75,6 +76,7 @@ class Warehouse:
         self.spark = spark
         self.path = path
         self._lookups: dict[tuple[str, int], Lookup] = {}
+        self._lookup_locks = {subject: threading.Lock() for subject in NAMED_DIMENSIONS}
 
     def table(self, name: str) -> Table:
         by_month = name in ("fact_retail_sales", "fact_marketplace_sales")
@@ -149,9 +151,11 @@ class Warehouse:
     def _lookup(self, subject: str) -> Lookup:
         """A named dimension, measured once per stored state however many joins use it."""
         table = self.table(NAMED_DIMENSIONS[subject])
-        state = (subject, table.manifest().writes)
-        if state not in self._lookups:
-            self._lookups[state] = Lookup(table.read().drop("load_no"))
+        manifest = table.manifest()
+        state = (subject, manifest.writes)
+        with self._lookup_locks[subject]:
+            if state not in self._lookups:
+                self._lookups[state] = Lookup(table.read(as_of=manifest).drop("load_no"))
         return self._lookups[state]
 
 
