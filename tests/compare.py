@@ -1,7 +1,9 @@
 """Compare Spark results with each other and with DuckDB, ignoring row order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -58,6 +60,13 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) ->
     assert_rows(got, rows_of(wanted))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan in Spark's formatted layout."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
