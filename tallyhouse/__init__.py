@@ -1,3 +1 @@
 """Tallyhouse: a multi-channel retail warehouse, its feeds and its analytics, on PySpark."""
-
-__version__ = "0.1.0"

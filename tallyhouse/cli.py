@@ -197,7 +197,7 @@ def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) ->
     job = command(_snapshot, "warehouse_dir", "export_dir")
     job.add_argument("run_date", type=datetime.date.fromisoformat)
 
-    connection = {"type": _connection, "required": True, "help": "JSON file with url and properties"}
+    connection = {"type": _connection, "required": True, "help": "JSON file: url and properties"}
     job = command(_db_load, "data_dir")
     job.add_argument("dataset", choices=SCHEMAS)
     job.add_argument("table")
@@ -221,7 +221,8 @@ def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) ->
     job = command(_report, "marts_dir", "output_dir")
     job.add_argument("mart", choices=marts.MARTS)
     job.add_argument("--period", **period)
-    job.add_argument("--filter", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE"))
+    values = {"nargs": "+", "metavar": ("COLUMN", "VALUE")}
+    job.add_argument("--filter", action="append", default=[], **values)
     job.add_argument("--aggregate", nargs=2, metavar=("|".join(AGGREGATES), "COLUMN"))
     job.add_argument("--group-by", nargs="+", default=())
 

@@ -1,5 +1,9 @@
 """Column expressions. All are built from Spark's own functions, so no row passes through Python."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,17 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """``value`` itself, or the column that it names."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if any of the conditions is; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a one-row generator, to be added as a column of its own.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once for
+    every mention. It can't push one below the generator that makes the column.
+    """
+    return F.explode(F.array(value))

@@ -16,7 +16,7 @@ _ISO_8601 = (
 
 
 def date_literal(day: datetime.date | None) -> Column:
-    """A constant date. Unlike ``lit``, it also takes None and the stray early years of dirty data."""
+    """A constant date. Unlike ``lit``, it takes the stray early years of dirty data too."""
     return F.lit(day and day.isoformat()).cast("date")
 
 

@@ -5,35 +5,35 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions import ColumnOrName, evaluated_once
 
 
 def json_document(text: ColumnOrName, data_type: str) -> Column:
-    """A generator giving the JSON object in ``text`` as ``data_type``, a struct or map type.
+    """The JSON object in ``text`` as ``data_type``, a struct or map type, ``evaluated_once``.
 
-    It yields exactly one value per row: null unless the whole text is one valid JSON object. A
-    field that is missing or doesn't fit its declared type is null and spoils no other field.
-    Being a generator, it keeps later filters from being pushed below it and parsing again.
+    It is null unless the whole text is one valid JSON object that repeats no field name. A field
+    that is missing or doesn't fit its declared type is null and spoils no other field.
     """
     # Spark stops reading after the first value, so text after the object would go unnoticed. As
     # the first of exactly two array elements, the object must end where the text does.
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
     typed = F.try_variant_get(pair, "$", f"array<{data_type}>")
-    return F.explode(
-        F.transform(F.array(typed), lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
-    )
+    whole = F.filter(F.array(typed), lambda values: F.size(values) == 2)
+    return evaluated_once(F.get(F.flatten(whole), 0))
 
 
 def delimited_fields(record: ColumnOrName, separator: str) -> Column:
-    """The raw fields of a one-line record, however many. Quoted fields may hold the separator."""
+    """The fields of a one-line record, however many, with null for empty ones.
+
+    A quoted field may hold the separator, and quotes if they are doubled.
+    """
     mark = re.escape(separator)
     field = f'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}'
-    return F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
+    return F.transform(raw_fields, _unquote)
 
 
-def unquote(field: ColumnOrName) -> Column:
-    """The content of a raw delimited field, with doubled quotes undone; null if it is empty."""
-    raw = as_column(field)
+def _unquote(raw: Column) -> Column:
     is_quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) > 1)
     inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw.isin("", '""'), None).when(is_quoted, inner).otherwise(raw)

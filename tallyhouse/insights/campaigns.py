@@ -51,7 +51,8 @@ def category_uplift(runs: DataFrame, retail: DataFrame) -> DataFrame:
 
 def shared_attribution(runs: DataFrame, retail: DataFrame) -> DataFrame:
     """Each day's category revenue, split equally among the runs covering it and summed per run."""
-    daily = covering_totals(daily_category_revenue(retail), runs, {"runs": F.lit(1)}, on=["category"])
+    revenue = daily_category_revenue(retail)
+    daily = covering_totals(revenue, runs, {"runs": F.lit(1)}, on=["category"])
     share = safe_ratio("revenue", "runs").cast(EXACT)
     totals = {"sales_days": F.lit(1), "attributed_revenue": share}
     attributed = interval_totals(runs, daily, totals, on=["category"])

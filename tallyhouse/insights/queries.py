@@ -1,11 +1,9 @@
 """Ready-made analyses. Each takes a session and a folder of raw datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.insights import availability, campaigns, sales, sketches
 from tallyhouse.operators.filters import filter_equals
-from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.partner.sales import latest_sales, partner_products
 from tallyhouse.plans.concurrency import run_together
 from tallyhouse.products.identity import shared_listings
@@ -43,7 +41,7 @@ def cross_channel_product_sales(spark: SparkSession, data_dir: str) -> DataFrame
     lines = read_dataset(spark, data_dir, "partner_batch")
     _, feed = read_feeds(spark, data_dir, SETTINGS)
     inputs = {
-        "seller_sales": lambda: first_per_key(feed.guarded.accepted, feed.key, [F.desc("run_date")]),
+        "seller_sales": feed.latest_figures,
         "seller_listings": lambda: shared_listings(
             filter_equals(skus, "channel_id", SETTINGS.channel_id), master
         ),

@@ -19,7 +19,7 @@ ABC_LIMITS = {"A": Decimal("0.80"), "B": Decimal("0.95")}
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
-    """Revenue per channel, category and month, against the month before and for the year to date."""
+    """Revenue per channel, category and month, with the month before and the year to date."""
     months = sales.withColumns({"category": F.col("category_name"), "month": month_start("date")})
     series = Window.partitionBy("channel", "category").orderBy("month")
     year = Window.partitionBy("channel", "category", F.year("month")).orderBy("month")

@@ -29,7 +29,7 @@ def active_assortment(retail: DataFrame) -> DataFrame:
     monthly = (
         sold.where(F.col("units_sold") > 0)
         .groupBy("category", month_start("date").alias("month"))
-        .agg(*[F.hll_sketch_agg(key, HLL_LOG_REGISTERS).alias(name) for name, key in counted.items()])
+        .agg(*[F.hll_sketch_agg(key, HLL_LOG_REGISTERS).alias(n) for n, key in counted.items()])
     )
     with_overall = monthly.withColumn("month", F.explode(F.array("month", F.lit(None))))
     return with_overall.groupBy("category", "month").agg(
@@ -56,8 +56,8 @@ def best_sellers(marketplace: DataFrame, share: float = 0.01) -> DataFrame:
     margin, so every product that reaches the share appears, and none with under half of it.
     """
     cut = 0.75 * share
-    candidates, counters = int(2 / share), int(COUNTERS_PER_BEST_SELLER / share)
-    frequent = F.call_function("approx_top_k", F.col("product_id"), F.lit(candidates), F.lit(counters))
+    candidates, counters = F.lit(int(2 / share)), F.lit(int(COUNTERS_PER_BEST_SELLER / share))
+    frequent = F.call_function("approx_top_k", F.col("product_id"), candidates, counters)
     categories = (
         drop_null_keys(marketplace, ["product_id"])
         .groupBy(F.col("category_name").alias("category"))

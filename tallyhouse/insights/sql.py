@@ -16,7 +16,8 @@ runs AS (
 
 _CATEGORY_DAYS = """
 category_days AS (
-    SELECT category_name, date, coalesce(sum(revenue), 0) AS revenue FROM retail_sales GROUP BY ALL)"""
+    SELECT category_name, date, coalesce(sum(revenue), 0) AS revenue
+    FROM retail_sales GROUP BY ALL)"""
 _LISTED = """
 listed AS (
     SELECT * FROM inventory

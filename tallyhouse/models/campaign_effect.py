@@ -5,10 +5,10 @@ Sales are reduced to one cell per channel, category and day, and each channel ge
     log revenue = category and weekday + day + price effect * log price + lift * pressure
 
 Advertising ``pressure`` is log(1 + the daily budget of all campaigns running in the category,
-relative to its average), so overlapping campaigns have diminishing returns. Comparing each cell with
-that of a week before removes the category's level, weekday pattern and slow season. Comparing the
-change with that day's change in all categories removes what moves them together. What the fitted
-lift adds to a day's revenue is shared among its campaigns by daily budget.
+relative to its average), so overlapping campaigns have diminishing returns. Comparing each cell
+with that of a week before removes the category's level, weekday pattern and slow season. Comparing
+the change with that day's change in all categories removes what moves them together. What the
+fitted lift adds to a day's revenue is shared among its campaigns by daily budget.
 
 This is an observational estimate: it holds as far as campaigns aren't timed to sudden changes in
 demand that only their own category sees. Read it together with its standard error.
@@ -29,7 +29,9 @@ CHANNELS = ("retail", "marketplace")
 COMPARISON_DAYS = 7
 
 
-def incremental_effect(advertising: DataFrame, retail: DataFrame, marketplace: DataFrame) -> DataFrame:
+def incremental_effect(
+    advertising: DataFrame, retail: DataFrame, marketplace: DataFrame
+) -> DataFrame:
     """Per campaign run: its category's revenue, the part it caused, and that part's standard error.
 
     ``incremental_roi`` is the caused revenue over the budget. A channel whose lift can't be
@@ -58,7 +60,7 @@ def incremental_effect(advertising: DataFrame, retail: DataFrame, marketplace: D
 
 
 def funded_runs(advertising: DataFrame) -> DataFrame:
-    """Each run with its highest stated budget and ``daily_budget``, the average if it states none."""
+    """Each run with its highest budget and its ``daily_budget``, the average if it has none."""
     runs = valid_runs(advertising).groupBy(*RUN).agg(F.max("total_budget").alias("total_budget"))
     stated = F.when(F.col("total_budget") > 0, safe_ratio("total_budget", run_days()))
     runs, measured = materialize_measuring(runs, average=F.avg(stated))
@@ -66,7 +68,7 @@ def funded_runs(advertising: DataFrame) -> DataFrame:
 
 
 def sales_cells(retail: DataFrame, marketplace: DataFrame) -> DataFrame:
-    """Per channel, category and day: ``revenue``, the modelled ``outcome``, ``log_price``, ``facts``.
+    """Per channel, category and day: revenue, the modelled ``outcome``, price and fact count.
 
     The stores' outcome is taken per listed product, so that listing more isn't mistaken for lift.
     """
@@ -87,7 +89,7 @@ def sales_cells(retail: DataFrame, marketplace: DataFrame) -> DataFrame:
 
 
 def channel_lift(cells: DataFrame) -> DataFrame:
-    """Each channel's ``lift`` by weighted least squares, with ``lift_error`` clustered by category."""
+    """Each channel's ``lift`` by weighted least squares, with its error clustered by category."""
     products = ("xx", "xp", "xy", "pp", "py")
     by_category = _relative_changes(cells).groupBy("channel", "category").agg(
         *[F.sum(F.col("weight") * F.col(a) * F.col(b)).alias(a + b) for a, b in products]
@@ -119,7 +121,7 @@ def _with_pressure(cells: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _relative_changes(cells: DataFrame) -> DataFrame:
-    """The weekly change in outcome ``y``, pressure ``x`` and price ``p``, less the day's mean change."""
+    """The weekly change in outcome ``y``, pressure ``x`` and price ``p``, less the day's mean."""
     series = Window.partitionBy("channel", "category").orderBy(F.unix_date("date"))
     week_before = series.rangeBetween(-COMPARISON_DAYS, -COMPARISON_DAYS)
     variables = {"y": "outcome", "x": "pressure", "p": "log_price"}

@@ -19,7 +19,7 @@ from tallyhouse.warehouse.facts import RETAIL_KEY
 
 log = logging.getLogger(__name__)
 
-# The commonest weather is the baseline, which rare ones share; those next in line get a factor each.
+# Rare kinds of weather share the commonest one's factor; this many kinds have their own.
 WEATHER_LEVELS = 10
 # Keeps the prediction finite whatever the inputs; no real quantity comes near e to this power.
 MAX_LOG_UNITS = 35.0

@@ -19,7 +19,7 @@ LOGISTIC_ITERATIONS = 25
 
 
 def fit_linear(rows: DataFrame, features: Sequence[Column], target: Column) -> Column:
-    """Fit ``target`` by least squares, in one pass, and return the prediction. ``rows`` isn't empty."""
+    """Fit ``target`` by the normal equations and return the prediction. ``rows`` isn't empty."""
     regression = LinearRegression(regParam=RIDGE, solver="normal")
     return _score(regression.fit(_examples(rows, features, target)), features)
 
@@ -48,5 +48,6 @@ def _examples(rows: DataFrame, features: Sequence[Column], label: Column, *kept:
 
 
 def _score(model, features: Sequence[Column]) -> Column:
-    terms = [float(weight) * _number(x) for weight, x in zip(model.coefficients.toArray(), features)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [weight * _number(feature) for weight, feature in zip(weights, features)]
     return sum(terms, F.lit(model.intercept))

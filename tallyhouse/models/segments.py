@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import retail_revenue
@@ -22,18 +22,24 @@ MAX_ITERATIONS = 100
 
 
 def store_profiles(retail: DataFrame) -> DataFrame:
-    """Each store's positive ``revenue``, and its ``profile``: every category's fraction of that."""
+    """Each store's positive ``revenue``, and its ``profile``: every category's fraction of that.
+
+    Sales are summed first, so a store of any size gathers only one value per category.
+    """
     sales = retail.withColumn("revenue", retail_revenue()).where(F.col("revenue") > 0)
     cells = materialize(sum_by(sales, ["store_id", "category_name"], ["revenue"]))
     axes = Lookup(number_rows(distinct_ids(cells, "category_name"), ["category_name"], "axis"))
-    stores = lookup_join(cells, axes, ["category_name"]).groupBy("store_id").agg(
-        F.sum("revenue").alias("revenue"),
-        F.map_from_entries(F.collect_list(F.struct("axis", "revenue"))).alias("by_axis"),
-    )
-    profile = F.transform(
-        F.sequence(F.lit(1), F.lit(axes.count).cast("bigint")),
-        lambda axis: F.coalesce(safe_ratio(F.try_element_at("by_axis", axis), "revenue"), F.lit(0.0)),
+    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "revenue")))
+    stores = (
+        lookup_join(cells, axes, ["category_name"])
+        .groupBy("store_id")
+        .agg(F.sum("revenue").alias("revenue"), by_axis.alias("by_axis"))
     )
+
+    def fraction(axis: Column) -> Column:
+        return F.coalesce(safe_ratio(F.try_element_at("by_axis", axis), "revenue"), F.lit(0.0))
+
+    profile = F.transform(F.sequence(F.lit(1), F.lit(axes.count).cast("bigint")), fraction)
     return stores.select("store_id", "revenue", profile.alias("profile"))
 
 

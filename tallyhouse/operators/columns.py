@@ -128,7 +128,7 @@ def coerce_temporal(rows: DataFrame, markers: Sequence[str], *, strict: bool = F
     ]
     if not candidates:
         return rows
-    failures = rows.agg(*[F.count(name) - F.count(iso_instant(name)) for name in candidates]).first()
+    failures = rows.agg(*[F.count(n) - F.count(iso_instant(n)) for n in candidates]).first()
     unreadable = [name for name, count in zip(candidates, failures) if count]
     if strict and unreadable:
         raise ValueError(f"unreadable dates in {', '.join(unreadable)}")

@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import any_of
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.filters import drop_null_keys, split_on_null
-from tallyhouse.operators.joins import enrich_left
-from tallyhouse.operators.keyed import first_per_key, repeated_keys
+from tallyhouse.operators.joins import enrich_left, semi_join
+from tallyhouse.operators.keyed import repeated_keys, unseen_rows
 from tallyhouse.operators.sets import count_copies, subtract_copies, union_by_name
 from tallyhouse.plans.workspace import materialize
 
@@ -51,7 +52,7 @@ def enforce_constraints(
 
     Rules about a single row come first. Then each unique key in turn keeps its stored row or else
     its lowest offered one, by the other columns in table order. Refused rows come back once each,
-    with their ``copies`` and the rule as ``reason``. A row that is already stored is in neither part.
+    with their ``copies`` and the rule as ``reason``. A row already stored is in neither part.
     """
     flagged, broken = _row_rules(offered, constraints)
     reasons = [F.when(test, rule) for rule, test in broken.items()]
@@ -59,20 +60,17 @@ def enforce_constraints(
     invalid, valid = split_on_null(flagged.select(*offered.columns, first_reason), "reason")
     refused = [count_copies(invalid)]
 
-    contenders = valid.drop("reason")
-    pool = contenders.withColumn("_is_new", F.lit(True)).unionByName(
-        stored.withColumn("_is_new", F.lit(False))
-    )
+    contenders, is_first_load = valid.drop("reason"), stored.isEmpty()
     for rule, keys in constraints.unique.items():
-        order = ["_is_new", *[name for name in offered.columns if name not in keys]]
-        unkeyed = pool.where(F.array_contains(F.array(*map(F.isnull, keys)), True))
-        winners = first_per_key(drop_null_keys(pool, keys), keys, order)
-        may_be_null = not set(keys) <= set(constraints.not_null)
-        pool = materialize(winners.unionByName(unkeyed) if may_be_null else winners)
-        losers = subtract_copies(contenders, pool.drop("_is_new"))
+        rivals = stored if is_first_load else materialize(semi_join(stored, contenders, keys))
+        winners = unseen_rows(rivals, drop_null_keys(contenders, keys), keys)
+        if not set(keys) <= set(constraints.not_null):
+            winners = winners.unionByName(contenders.where(any_of(map(F.isnull, keys))))
+        winners = materialize(winners)
+        losers = subtract_copies(contenders, winners.unionByName(rivals))
         refused.append(losers.withColumn("reason", F.lit(rule)))
-        contenders = pool.drop("_is_new")
-    return pool.where("_is_new").drop("_is_new"), union_by_name(refused)
+        contenders = winners
+    return contenders, union_by_name(refused)
 
 
 def _row_rules(rows: DataFrame, constraints: Constraints) -> tuple[DataFrame, dict[str, Column]]:

@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ReportWindow, clock_time, date_literal
@@ -76,6 +76,16 @@ def clean_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return drop_null_keys(parse_ids(rows, present), present)
 
 
+def in_range_of(batch: DataFrame, column: str) -> Column:
+    """True for null and for ids from the batch's lowest through its highest.
+
+    No other stored row can share an id with the batch. Where ids rise with time, this lets Parquet
+    skip most of a table's history.
+    """
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(lowest), F.lit(highest)) | F.col(column).isNull()
+
+
 def snapshot_as_of(rows: DataFrame, day: datetime.date, column: str = "date") -> DataFrame:
     """All rows of the table's latest date on or before ``day``: one date, not one per product."""
     dated = F.col(column).cast("date")

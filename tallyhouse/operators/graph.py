@@ -37,8 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, which of itself and its neighbours has the lowest hash."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+        for end in ("a", "b")
+    ]
+    ends = F.explode(F.array("a", "b"))
+    offers = edges.select(ends.alias("node"), F.least(*ranked).alias("best"))
     return offers.groupBy("node").agg(F.min_by("best.id", "best.hash").alias("target"))
 
 
@@ -69,8 +73,8 @@ def _store(edges: DataFrame, path: str) -> tuple[DataFrame, int]:
     Files reset the planner's size estimate, which through checkpoints would be multiplied by every
     step's joins until working it out took longer than the job.
     """
-    proper = edges.where(F.col("a") != F.col("b"))
-    distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    distinct = ordered.where(F.col("a") != F.col("b")).distinct()
     written = Observation()
     distinct.observe(written, F.count("*").alias("edges")).write.parquet(path)
     return edges.sparkSession.read.schema(distinct.schema).parquet(path), written.get["edges"]

@@ -39,9 +39,8 @@ def interval_totals(
     decimals or integers, for which that difference is exact.
     """
     is_valid = as_column(start) <= as_column(end)
-    marked = intervals.withColumns(
-        {"_opens": F.when(is_valid, F.date_sub(start, 1)), "_closes": F.when(is_valid, as_column(end))}
-    )
+    marks = {"_opens": F.date_sub(start, 1), "_closes": as_column(end)}
+    marked = intervals.withColumns({name: F.when(is_valid, day) for name, day in marks.items()})
     edges = marked.select(*on, F.explode(F.array("_opens", "_closes")).alias("_day"))
     amounts = rows.select(
         *on,
@@ -81,7 +80,7 @@ def covering_totals(
         F.struct(F.col(start).alias(at), F.lit(1).alias("_sign")),
         F.struct(F.date_add(end, 1).alias(at), F.lit(-1).alias("_sign")),
     )
-    signed = {name: F.when(F.col("_sign") > 0, F.col(name)).otherwise(-F.col(name)) for name in totals}
+    signed = {n: F.when(F.col("_sign") > 0, F.col(n)).otherwise(-F.col(n)) for n in totals}
     changes = (
         intervals.where(F.col(start) <= F.col(end))
         .select(*on, *[value.alias(name) for name, value in totals.items()], F.inline(steps))
@@ -116,5 +115,6 @@ def range_join(
     dated = rows.withColumn("_day", F.col(at).cast("date"))
     pairs = lookup_join(interval_days, dated, [*on, "_day"]).drop("_day")
 
-    counted = interval_totals(intervals, rows, {"_rows": F.lit(1)}, on=on, start=start, end=end, at=at)
+    count = {"_rows": F.lit(1)}
+    counted = interval_totals(intervals, rows, count, on=on, start=start, end=end, at=at)
     return union_by_name([pairs, counted.where(F.col("_rows") == 0).drop("_rows")])

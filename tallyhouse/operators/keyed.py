@@ -67,7 +67,7 @@ def append_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def assign_surrogate_keys(dimension: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
-    """Give new, distinct ``members`` consecutive ids above all of the dimension's, in name order."""
+    """Give new, distinct ``members`` the ids after the dimension's highest, in name order."""
     (highest,) = dimension.agg(F.max(id_column)).first()
     numbered = number_rows(members, members.columns, id_column)
     new_id = (F.col(id_column) + (highest or 0)).cast(dimension.schema[id_column].dataType)

@@ -40,7 +40,7 @@ def sort_by_metric(
 
 
 def sort_by_list(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """``sort_by`` the order in which ``values`` are listed. Other values follow in their own order."""
+    """``sort_by`` the order in which ``values`` are listed. Other values follow, ascending."""
     place = F.nullif(F.array_position(F.lit(list(values)), F.col(column)), F.lit(0))
     others = [name for name in rows.columns if name != column]
     return sort_by(rows, [place.asc_nulls_last(), column, *others])
@@ -67,7 +67,8 @@ def running_totals(
     if not is_split:
         return totals.drop("_range")
 
-    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(*groups).orderBy("_range")
+    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy(*groups, "_range").agg(
         *[F.sum(F.sum(x)).over(before).alias(f"_start_{name}") for name, x in amounts.items()]
     )

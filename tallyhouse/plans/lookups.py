@@ -51,7 +51,7 @@ def lookup_join(
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Equi-join ``rows`` to ``lookup``, adding the lookup's non-key columns after those of ``rows``.
+    """Equi-join ``rows`` to ``lookup``, adding the lookup's non-key columns at the end.
 
     ``on`` lists shared key names, or maps the names in ``rows`` to those in ``lookup``.
     """
@@ -77,7 +77,7 @@ def lookup_join(
 def _salted_join(
     rows: DataFrame, side: DataFrame, keys: Mapping[str, str], condition: list[Column], how: str
 ) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over tasks, copying its matches to all."""
+    """A shuffle join that spreads each hot key over tasks, and copies its matches to them."""
     row_hash = _key_hash({left: side.schema[right].dataType for left, right in keys.items()})
     side_hash = _key_hash({right: rows.schema[left].dataType for left, right in keys.items()})
     slices = _hot_key_slices(rows, row_hash)

@@ -48,8 +48,10 @@ def identity_groups(skus: DataFrame, master: DataFrame) -> DataFrame:
     sku_key = ["channel_id", "sku"]
     listings = materialize(shared_listings(skus, master).drop("tenant").distinct())
     # Linking every product of a SKU to its lowest one connects them without listing all pairs.
-    anchors = listings.groupBy(*sku_key).agg(F.min("product_id").alias("b"), F.count("*").alias("n"))
-    edges = lookup_join(listings, anchors.where(F.col("n") > 1), sku_key)
+    anchors = listings.groupBy(*sku_key).agg(
+        F.min("product_id").alias("b"), F.count("*").alias("products")
+    )
+    edges = lookup_join(listings, anchors.where(F.col("products") > 1), sku_key)
     groups = connected_components(edges.select(F.col("product_id").alias("a"), "b"))
     return lookup_join(shared_products(master), groups, {"product_id": "node"}, "left").select(
         "product_id",

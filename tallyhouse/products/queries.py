@@ -19,4 +19,5 @@ def sku_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared products grouped by common SKUs: the likely duplicates in the product master."""
-    return identity.identity_groups(*read_datasets(spark, data_dir, "channel_skus", "product_master"))
+    skus, master = read_datasets(spark, data_dir, "channel_skus", "product_master")
+    return identity.identity_groups(skus, master)

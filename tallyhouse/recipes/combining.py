@@ -30,7 +30,8 @@ LOOKUP_KEYS = f"{_WITH_CATEGORIES} SELECT * FROM advertising JOIN categories USI
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions under their product's one name and category, by way of two dimensions."""
-    marketplace, categories = read_dataset(spark, data_dir, "marketplace"), _categories(spark, data_dir)
+    marketplace = read_dataset(spark, data_dir, "marketplace")
+    categories = _categories(spark, data_dir)
     no_products = no_rows(spark, star.SCHEMAS["dim_products"])
     products = dimensions.new_products(no_products, marketplace, categories)
     sales = marketplace.select("transaction_id", "product_id", "total_revenue")
@@ -54,7 +55,8 @@ def enrich_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENRICH_LEFT = """
 SELECT sales_report.*, barcode, mp_sku, product_name FROM sales_report
-LEFT JOIN (SELECT DISTINCT *, mp_id AS product_id FROM seller_catalog) USING (project, product_id)"""
+LEFT JOIN (SELECT DISTINCT *, mp_id AS product_id FROM seller_catalog)
+          USING (project, product_id)"""
 
 
 def semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ ANTI JOIN channel_skus ON lower(trim(ga_sku, ' ')) = lower(trim(sku, ' '))"""
 def range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's course: its category's revenue on every day that it ran."""
     runs = materialize(campaign_runs(read_dataset(spark, data_dir, "advertising")))
-    daily = materialize(daily_category_revenue(direct.retail_facts(spark, data_dir, through="price")))
+    retail = direct.retail_facts(spark, data_dir, through="price")
+    daily = materialize(daily_category_revenue(retail))
     return intervals.range_join(runs, daily, on=["category"])
 
 
@@ -123,9 +126,9 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNION_BY_NAME = """
-SELECT project, run_date, nm_id AS product_id, dt::DATE AS order_date, orders_count AS orders_amount,
-       orders_sum_rub AS orders_revenue, buyouts_count AS sales_amount,
-       buyouts_sum_rub AS sales_revenue, 'orders' AS feed
+SELECT project, run_date, nm_id AS product_id, dt::DATE AS order_date,
+       orders_count AS orders_amount, orders_sum_rub AS orders_revenue,
+       buyouts_count AS sales_amount, buyouts_sum_rub AS sales_revenue, 'orders' AS feed
 FROM orders_report
 UNION ALL BY NAME
 SELECT * REPLACE (order_date::DATE AS order_date, sale_date::DATE AS sale_date), 'sales' AS feed

@@ -46,7 +46,7 @@ FROM records WHERE entity = 'applicant'"""
 
 
 def ids_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with its ids as text, for tools that would round long numbers."""
+    """The catalogue with its ids as text, for tools that would shorten long numbers."""
     return columns.ids_to_string(read_dataset(spark, data_dir, "seller_catalog"), ["mp_id"])
 
 
@@ -68,7 +68,8 @@ FROM sales_report"""
 def coerce_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vacancy log records, with the field whose name says that it is a time turned into one."""
     changes = project(read_dataset(spark, data_dir, "recruiting_records"), VACANCY_LOG)
-    return columns.coerce_temporal(changes.select("record_id", "state", "changed_at"), TEMPORAL_MARKERS)
+    fields = changes.select("record_id", "state", "changed_at")
+    return columns.coerce_temporal(fields, TEMPORAL_MARKERS)
 
 
 COERCE_TEMPORAL = f"{WITH_RECORDS} SELECT record_id, state, changed_at FROM vacancy_log_records"

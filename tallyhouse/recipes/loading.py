@@ -89,7 +89,8 @@ def restate_window(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, newest, run_date = _orders(spark, data_dir)
     if run_date is None:
         return stored
-    return keyed.restate_window(stored, keyed.first_per_key(newest, KEY), KEY, "order_date", run_date)
+    delivery = keyed.first_per_key(newest, KEY)
+    return keyed.restate_window(stored, delivery, KEY, "order_date", run_date)
 
 
 RESTATE_WINDOW = f"""{_WITH_ORDERS},
@@ -142,7 +143,9 @@ UNION ALL SELECT 'primary_key', count(transaction_id)
           FROM (FROM marketplace QUALIFY count(*) OVER (PARTITION BY transaction_id) > 1)"""
 
 
-def _orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, datetime.date | None]:
+def _orders(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, datetime.date | None]:
     """The table that earlier deliveries leave, the newest day's rows, and that day."""
     reported = drop_null_keys(order_rows(read_dataset(spark, data_dir, "orders_report")), KEY)
     (run_date,) = reported.agg(F.max("run_date")).first()

@@ -115,7 +115,8 @@ FILTER_PERIOD = "SELECT * FROM partner_batch QUALIFY max(date) OVER () - date <=
 def filter_report_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of the week before each run, with days that begin at midnight in Moscow."""
     postings = pages.postings(read_dataset(spark, data_dir, "api_pages"))
-    return filters.filter_report_window(postings, "processed_at", "run_date", ReportWindow(period=6))
+    week = ReportWindow(period=6)
+    return filters.filter_report_window(postings, "processed_at", "run_date", week)
 
 
 FILTER_REPORT_WINDOW = f"""

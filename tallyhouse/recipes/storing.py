@@ -33,7 +33,8 @@ def typed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the partner's receipt lines our own column names, with money in cents."""
     declared = """
         batch_id bigint, sold_on date, sku string, consultant string, shop string,
-        purchase_value decimal(19,2), shop_value decimal(19,2), units decimal(18,4), country string"""
+        purchase_value decimal(19,2), shop_value decimal(19,2), units decimal(18,4),
+        country string"""
     return columns.typed_batch(read_dataset(spark, data_dir, "partner_batch"), declared)
 
 
@@ -101,14 +102,16 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPORT_EXPORT = f"""{WITH_RECORDS}
-SELECT vacancy_id, position, current_state, created AT TIME ZONE 'Europe/Moscow' AS created, recruiter
+SELECT vacancy_id, position, current_state, created AT TIME ZONE 'Europe/Moscow' AS created,
+       recruiter
 FROM vacancies"""
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the lines of refused partner batches, so that the partner can be asked to resend them."""
     lines = read_dataset(spark, data_dir, "partner_batch")
-    refused = joins.semi_join(lines, validate_batches(lines).where(~F.col("accepted")), ["batch_id"])
+    invalid = validate_batches(lines).where(~F.col("accepted"))
+    refused = joins.semi_join(lines, invalid, ["batch_id"])
     log = RejectLog(spark, work_folder(spark, "rejects"))
     log.append("refused_batches", refused.select("batch_id", "date", "ga_sku", "amount"))
     return log.read("refused_batches", "date date, ga_sku string, amount decimal(18,4)")

@@ -16,7 +16,8 @@ from tallyhouse.warehouse.sql import WITH_MARTS
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which store has ever listed which product."""
-    return aggregates.distinct_rows(read_dataset(spark, data_dir, "retail"), ["store_id", "product_id"])
+    retail = read_dataset(spark, data_dir, "retail")
+    return aggregates.distinct_rows(retail, ["store_id", "product_id"])
 
 
 DISTINCT_ROWS = "SELECT DISTINCT store_id, product_id FROM retail"
@@ -56,10 +57,12 @@ WHERE store_id IS NOT NULL AND seasonality IS NOT NULL GROUP BY ALL"""
 
 def aggregate_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the units that stores have ordered."""
-    return aggregates.aggregate_global(read_dataset(spark, data_dir, "retail"), "units_ordered", "sum")
+    retail = read_dataset(spark, data_dir, "retail")
+    return aggregates.aggregate_global(retail, "units_ordered", "sum")
 
 
-AGGREGATE_GLOBAL = "SELECT coalesce(sum(units_ordered), 0)::DECIMAL(28,4) AS units_ordered FROM retail"
+AGGREGATE_GLOBAL = """
+SELECT coalesce(sum(units_ordered), 0)::DECIMAL(28,4) AS units_ordered FROM retail"""
 
 
 def table_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 METRICS_LONG = """
 SELECT store_id, unnest(['units_sold', 'units_ordered']) AS variable,
-       unnest([coalesce(sum(units_sold), 0), coalesce(sum(units_ordered), 0)])::DECIMAL(28,4) AS value
+       coalesce(unnest([sum(units_sold), sum(units_ordered)]), 0)::DECIMAL(28,4) AS value
 FROM retail WHERE store_id IS NOT NULL GROUP BY store_id"""
 
 
@@ -159,14 +162,16 @@ FROM marketplace WHERE product_id IS NOT NULL GROUP BY 1"""
 
 def sort_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per season, in the order of the year."""
-    seasons = aggregates.sum_by(read_dataset(spark, data_dir, "retail"), ["seasonality"], ["units_sold"])
+    retail = read_dataset(spark, data_dir, "retail")
+    seasons = aggregates.sum_by(retail, ["seasonality"], ["units_sold"])
     return ordering.sort_by_list(seasons, "seasonality", ["Spring", "Summer", "Autumn", "Winter"])
 
 
 SORT_BY_LIST = """
 SELECT seasonality, coalesce(sum(units_sold), 0)::DECIMAL(28,4) AS units_sold,
        row_number() OVER (
-           ORDER BY list_position(['Spring', 'Summer', 'Autumn', 'Winter'], seasonality), seasonality
+           ORDER BY list_position(['Spring', 'Summer', 'Autumn', 'Winter'], seasonality),
+                    seasonality
        ) AS sort_position
 FROM retail WHERE seasonality IS NOT NULL GROUP BY 1"""
 
@@ -201,6 +206,6 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PREVIEW = f"""{WITH_MARTS}
-SELECT *,
-       (row_number() OVER (ORDER BY inventory_gap, date, store_id, product_id))::INT AS sort_position
+SELECT *, (row_number() OVER (ORDER BY inventory_gap, date, store_id, product_id))::INT
+          AS sort_position
 FROM inventory QUALIFY sort_position <= 50"""

@@ -1 +1 @@
-"""Records of the recruiting service: vacancies, applicants, their change logs, and reports on them."""
+"""Records of the recruiting service: vacancies, applicants, their change logs, and reports."""

@@ -87,7 +87,7 @@ def newest_first() -> list[Column]:
 
 
 def project(records: DataFrame, entity: Entity) -> DataFrame:
-    """The entity's records with their fields as columns; all null if the payload isn't an object."""
+    """The entity's records with their fields as columns; all null for an invalid payload."""
     payload = json_document("payload", f"struct<{entity.payload}>").alias("payload")
     parsed = filter_equals(records, "entity", entity.name).select(*VERSION, payload)
     rows = parsed.select("payload.*", *VERSION).withColumnsRenamed(dict(entity.renames))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import any_of
 from tallyhouse.operators.columns import with_constants
 from tallyhouse.operators.joins import enrich_left
 from tallyhouse.plans.concurrency import run_together
@@ -76,7 +77,8 @@ class RecruitingTables:
             rejected_records=F.count_if(outcome == "rejected"),
         )
         counts = LoadCounts(**measured)
-        level = logging.WARNING if counts.dropped_records or counts.rejected_records else logging.INFO
+        left_out = counts.dropped_records + counts.rejected_records
+        level = logging.WARNING if left_out else logging.INFO
         log.log(level, "%s: read %d records, dropped %d, rejected %d", entity.name, *counts)
 
         self._table(entity).upsert(checked.where(outcome.isNull()).drop("outcome"))
@@ -84,7 +86,7 @@ class RecruitingTables:
 
     def _with_outcome(self, rows: DataFrame, entity: Entity) -> DataFrame:
         """Add ``outcome``: dropped, rejected, or null for a record that is loaded."""
-        outcome = F.when(F.greatest(F.lit(False), *map(F.isnull, entity.ids)), "dropped")
+        outcome = F.when(any_of(map(F.isnull, entity.ids)), "dropped")
         if entity.parent is None:
             return rows.withColumn("outcome", outcome)
         parents = with_constants(self.read(entity.parent).select(*entity.parent.ids), _known=True)

@@ -30,15 +30,16 @@ def recruiting_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four tables, and say per entity what was read, dropped, rejected and stored."""
     tables = RecruitingTables(spark, work_folder(spark, "recruiting"))
     counts = tables.load(_records(spark, data_dir), handoff_dir=work_folder(spark, "handoff"))
-    summary = union_all(
-        tables.read(entity).agg(
+
+    def summary(entity: Entity) -> DataFrame:
+        measured = counts[entity.name]._asdict()
+        return tables.read(entity).agg(
             F.lit(entity.name).alias("entity"),
-            *[F.lit(n).cast("bigint").alias(name) for name, n in counts[entity.name]._asdict().items()],
+            *[F.lit(count).cast("bigint").alias(name) for name, count in measured.items()],
             F.count("*").alias("stored_rows"),
         )
-        for entity in ENTITIES
-    )
-    return summary.where(F.col("records_read") > 0)
+
+    return union_all(map(summary, ENTITIES)).where(F.col("records_read") > 0)
 
 
 def vacancies_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,13 @@ def vacancy_time_in_state(
     return reports.time_in_state(latest_records(_records(spark, data_dir), VACANCY_LOG), as_of)
 
 
+def recruiter_time_to_hire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vacancies each division's recruiters have filled, and how long that took."""
+    records = _records(spark, data_dir)
+    vacancies, events = (latest_records(records, entity) for entity in (VACANCY, APPLICANT_LOG))
+    return reports.time_to_hire(vacancies, events)
+
+
 def temporal_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which date-named payload fields convert to timestamps, and which must stay text."""
     return reports.check_temporal_fields(_records(spark, data_dir))

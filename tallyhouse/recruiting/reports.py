@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import any_of
 from tallyhouse.functions.dates import clock_time, iso_instant, month_start
-from tallyhouse.functions.numbers import safe_ratio
+from tallyhouse.functions.numbers import safe_ratio, total
 from tallyhouse.functions.payloads import json_document
+from tallyhouse.operators.joins import enrich_left
 from tallyhouse.operators.ordering import with_next_value
 
 APPLICATION = ["vacancy_id", "applicant_id"]
+HIRED = "Hired"
 # A feed field is expected to hold times if its name contains one of these.
 TEMPORAL_MARKERS = ("date", "created", "changed")
 
@@ -76,6 +79,28 @@ def time_in_state(changes: DataFrame, as_of: datetime.datetime) -> DataFrame:
     )
 
 
+def time_to_hire(vacancies: DataFrame, events: DataFrame) -> DataFrame:
+    """Per division and recruiter: vacancies, their applications, and how fast they were filled.
+
+    A vacancy is filled by its first ``HIRED`` event, and the days count from its creation.
+    """
+    hired_at = F.when(F.col("status") == HIRED, F.col("changed_at"))
+    outcomes = events.groupBy("vacancy_id").agg(
+        F.count_distinct("applicant_id").alias("applications"), F.min(hired_at).alias("filled_at")
+    )
+    days = (F.unix_micros("filled_at") - F.unix_micros("created")) / _MICROS_PER_DAY
+    return (
+        enrich_left(vacancies, outcomes, ["vacancy_id"])
+        .groupBy("division", "recruiter")
+        .agg(
+            F.count("*").alias("vacancies"),
+            total("applications").alias("applications"),
+            F.count("filled_at").alias("filled_vacancies"),
+            F.avg(days).alias("avg_days_to_hire"),
+        )
+    )
+
+
 def check_temporal_fields(
     records: DataFrame, markers: Sequence[str] = TEMPORAL_MARKERS
 ) -> DataFrame:
@@ -83,9 +108,9 @@ def check_temporal_fields(
 
     It is ``converted`` only if every non-null value is ISO 8601 text.
     """
-    payloads = records.select("entity", json_document("payload", "map<string,string>").alias("fields"))
+    payloads = records.withColumn("fields", json_document("payload", "map<string,string>"))
     fields = payloads.select("entity", F.explode("fields").alias("field_name", "value"))
-    is_marked = F.greatest(F.lit(False), *[F.col("field_name").contains(m) for m in markers])
+    is_marked = any_of(F.col("field_name").contains(marker) for marker in markers)
     values = fields.where(is_marked).withColumn("instant", iso_instant("value"))
     unreadable = F.count("value") - F.count("instant")
     return values.groupBy("entity", "field_name").agg(

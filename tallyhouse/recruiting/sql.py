@@ -110,6 +110,17 @@ FROM (SELECT *, lead(changed_at, 1, TIMESTAMPTZ '2025-03-19 00:00:00+00')
 GROUP BY ALL
 """
 
+RECRUITER_TIME_TO_HIRE = f"""{WITH_RECORDS}
+SELECT division, recruiter, count(*) AS vacancies, sum(applicant_count)::BIGINT AS applications,
+       count(filled_at) AS filled_vacancies,
+       avg(epoch_us(filled_at) - epoch_us(created)) / 86400e6 AS avg_days_to_hire
+FROM (SELECT vacancy_id, division, recruiter, created,
+             count(DISTINCT applicant_id) AS applicant_count,
+             min(changed_at) FILTER (status = 'Hired') AS filled_at
+      FROM vacancies LEFT JOIN hiring_events USING (vacancy_id) GROUP BY ALL)
+GROUP BY ALL
+"""
+
 TEMPORAL_FIELD_CHECK = f"""{WITH_RECORDS},
 fields AS (
     SELECT entity, field_name, doc ->> field_name AS value, {_instant("value")} AS instant

@@ -61,8 +61,8 @@ def refresh_dashboard(
     lists narrow the breakdowns, never the KPIs. The job fails without a usable sales mart; any
     other mart that is missing, or lacks a required column, is logged and its tables are skipped.
     """
-    required = ["date", "channel", *SALES_MEASURES]
-    sales = select_required(marts.mart_scan(spark, marts_dir, marts.SALES), required, table=marts.SALES)
+    sales = marts.mart_scan(spark, marts_dir, marts.SALES)
+    sales = select_required(sales, ["date", "channel", *SALES_MEASURES], table=marts.SALES)
     if (span := date_span(sales)) is None:
         raise EmptyInputError(f"{marts.SALES} has no dated rows")
     period = resolve_period(scope.period, span)
@@ -96,11 +96,12 @@ def _kpi_row(spark: SparkSession, marts_dir: str, period: Period) -> DataFrame:
         return kpis.inventory_kpis(_recent_stock(spark, marts_dir, period), totals)
     except (FileNotFoundError, MissingColumnsError) as reason:
         log.warning("leaving the stock figures blank: %s", reason)
-        return kpis.inventory_kpis(no_rows(spark, "date date, inventory_level decimal(18,4)"), totals)
+        no_stock = no_rows(spark, "date date, inventory_level decimal(18,4)")
+        return kpis.inventory_kpis(no_stock, totals)
 
 
 def _recent_stock(spark: SparkSession, marts_dir: str, period: Period) -> DataFrame:
-    """The days of the inventory mart that the KPIs need: its last up to the period's end, and 30 more."""
+    """The inventory mart's last day up to the period's end, and the days its demand covers."""
     inventory = marts.mart_scan(spark, marts_dir, marts.INVENTORY)
     dates = select_required(inventory, ["date"], table=marts.INVENTORY)
     if (span := date_span(dates.where(F.col("date").cast("date") <= period.end))) is None:
@@ -109,6 +110,6 @@ def _recent_stock(spark: SparkSession, marts_dir: str, period: Period) -> DataFr
 
 
 def _column_names(regions: Sequence[str]) -> dict[str, str]:
-    """A column name per region. Spark ignores case in names, so the number keeps spellings apart."""
+    """A column name per region. Names ignore case, so the number keeps spellings apart."""
     plain = ["".join(c if c.isalnum() else "_" for c in region) for region in regions]
     return {region: f"r{i}_{name}" for i, (region, name) in enumerate(zip(regions, plain), 1)}

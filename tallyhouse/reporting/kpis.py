@@ -18,7 +18,8 @@ DEMAND_DAYS = 30
 
 def sales_kpis(sales: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     """Revenue, units and average price per period. The price is 0 unless units are positive."""
-    totals = period_totals(sales, periods, {"total_revenue": "revenue", "total_units": "units_sold"})
+    sums = {"total_revenue": "revenue", "total_units": "units_sold"}
+    totals = period_totals(sales, periods, sums)
     return totals.withColumn("avg_price", safe_ratio("total_revenue", "total_units", default=0.0))
 
 

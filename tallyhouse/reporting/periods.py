@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
@@ -41,7 +41,7 @@ def date_span(rows: DataFrame, column: str = "date") -> Period | None:
 def resolve_period(choice: PeriodChoice, span: Period) -> Period:
     """The dates that a choice stands for in data that covers ``span``.
 
-    Trailing presets start no earlier than the data; the current month always starts on its first day.
+    Trailing presets start no earlier than the data; the current month starts on its first day.
     """
     if isinstance(choice, Period):
         if choice.start > choice.end:
@@ -57,7 +57,7 @@ def resolve_period(choice: PeriodChoice, span: Period) -> Period:
 
 
 def filter_period(rows: DataFrame, choice: PeriodChoice, column: str = "date") -> DataFrame:
-    """Keep the rows of a period, resolved against the table's own dates. Undated rows never stay."""
+    """Keep the rows of a period, resolved against the table's own dates. Undated rows drop out."""
     if choice == "full":
         return rows.where(F.col(column).isNotNull())
     span = choice if isinstance(choice, Period) else date_span(rows, column)
@@ -70,20 +70,18 @@ def period_totals(
     rows: DataFrame, periods: Mapping[str, Period], sums: Mapping[str, str], column: str = "date"
 ) -> DataFrame:
     """One row per named ``period`` with its dates and ``sums``, all from one pass over ``rows``."""
-    day = F.col(column).cast("date")
-    results = [
-        F.struct(
-            F.lit(name).cast("string").alias("period"),
+
+    def result(name: str, start: datetime.date | None, end: datetime.date | None) -> Column:
+        inside = F.col(column).cast("date").between(date_literal(start), date_literal(end))
+        return F.struct(
+            F.lit(name).alias("period"),
             date_literal(start).alias("period_start"),
             date_literal(end).alias("period_end"),
-            *[
-                total(F.when(day.between(date_literal(start), date_literal(end)), F.col(measure))).alias(result)
-                for result, measure in sums.items()
-            ],
+            *[total(F.when(inside, F.col(value))).alias(alias) for alias, value in sums.items()],
         )
-        # Without periods, a blank one supplies the result's columns and is then dropped.
-        for name, (start, end) in (periods or {None: (None, None)}).items()
-    ]
+
+    # Without periods, a blank one supplies the result's columns and is then dropped.
+    results = [result(name, *dates) for name, dates in periods.items()] or [result("", None, None)]
     totals = rows.agg(F.array(*results).alias("periods")).select(F.inline("periods"))
     return totals if periods else totals.limit(0)
 

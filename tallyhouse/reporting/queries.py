@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import sum_by
+from tallyhouse.operators.columns import to_calendar_date
 from tallyhouse.operators.filters import snapshot_as_of
 from tallyhouse.operators.ordering import POSITION, preview
 from tallyhouse.operators.sets import union_all
@@ -37,7 +38,7 @@ UNITS_PER_LISTING = Report(aggregation=Aggregation("sum", "units_sold", ["store_
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the marts, store the dashboard of the last 30 days and return its headline figures."""
+    """Publish the marts, store the dashboard of the last 30 days and return its KPIs."""
     marts_dir, output_dir = work_folder(spark, "marts"), work_folder(spark, "dashboard")
     retail = materialize(direct.retail_facts(spark, data_dir, through="price"))
     builders = {
@@ -113,12 +114,15 @@ def inventory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["inventory_level", "demand_forecast", "units_sold"]
     in_store = materialize(sum_by(direct.inventory_vs_demand(spark, data_dir), ["date"], measures))
     online = direct.marketplace_facts(spark, data_dir, through="units_sold")
-    sales = union_all(rows.select(F.col("date").cast("date"), "units_sold") for rows in (in_store, online))
-    figures = kpis.inventory_kpis(in_store, kpis.monthly_periods(sales))
-    return (
-        figures.withColumn("total_inventory_units", F.col("total_inventory_units").cast(SUMMED_UNITS))
-        .withColumnRenamed("period_start", "month")
-        .drop("period_end", "total_units")
+    channels = [in_store, to_calendar_date(online, ["date"])]
+    sales = union_all(rows.select("date", "units_sold") for rows in channels)
+    return kpis.inventory_kpis(in_store, kpis.monthly_periods(sales)).select(
+        F.col("period_start").alias("month"),
+        "snapshot_date",
+        F.col("total_inventory_units").cast(SUMMED_UNITS),
+        "avg_daily_demand",
+        "coverage_days",
+        "itr",
     )
 
 

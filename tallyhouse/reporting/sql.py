@@ -9,9 +9,9 @@ from tallyhouse.warehouse.sql import WITH_MARTS
 def _presets(table: str, column: str) -> str:
     return f"""(
     SELECT unnest(['full', 'current_month', 'last_7', 'last_30', 'last_90']) AS period,
-           unnest([first_day, date_trunc('month', last_day)::DATE, greatest(first_day, last_day - 7),
-                   greatest(first_day, last_day - 30), greatest(first_day, last_day - 90)]
-           ) AS period_start,
+           unnest([first_day, date_trunc('month', last_day)::DATE,
+                   greatest(first_day, last_day - 7), greatest(first_day, last_day - 30),
+                   greatest(first_day, last_day - 90)]) AS period_start,
            last_day AS period_end
     FROM (SELECT min({column}) AS first_day, max({column}) AS last_day FROM {table})
     WHERE first_day IS NOT NULL)"""

@@ -20,7 +20,7 @@ def read_feeds(
     settings: SellerSettings,
     run_dates: Sequence[datetime.date] = (),
 ) -> tuple[OrdersFeed, SalesFeed]:
-    """The landed deliveries of ``run_dates``, by default all, with the catalogue to match them to."""
+    """The landed deliveries of ``run_dates``, by default all, with their catalogue."""
     catalog = Catalog(read_dataset(spark, data_dir, "seller_catalog"), settings)
     orders = of_run_dates(read_dataset(spark, data_dir, "orders_report"), run_dates)
     sales = of_run_dates(read_dataset(spark, data_dir, "sales_report"), run_dates)

@@ -12,7 +12,7 @@ from tallyhouse.functions.numbers import total
 from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.columns import select_rename, to_calendar_date
 from tallyhouse.operators.filters import filter_report_window
-from tallyhouse.operators.keyed import guard_batch
+from tallyhouse.operators.keyed import first_per_key, guard_batch
 from tallyhouse.operators.sets import COPIES
 from tallyhouse.plans.workspace import materialize
 from tallyhouse.seller.catalog import Catalog
@@ -88,6 +88,10 @@ class Feed(ABC):
         offered = materialize(self.offered())
         return Guarded(offered, *guard_batch(offered, [*self.key, "run_date"], scope=DELIVERY))
 
+    def latest_figures(self) -> DataFrame:
+        """What loading into an empty table would store, without storing anything."""
+        return first_per_key(self.guarded.accepted, self.key, [F.desc("run_date")])
+
     def unmatched_products(self) -> DataFrame:
         """Per delivery, the products that get no SKU, with their rows and the revenue at stake."""
         products = self.rows.groupBy(*DELIVERY, "product_id").agg(

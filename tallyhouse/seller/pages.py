@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import evaluated_once
 from tallyhouse.functions.dates import ReportWindow, clock_time, iso_instant
 from tallyhouse.functions.text import is_positive_id
 from tallyhouse.operators.aggregates import sum_by
@@ -24,7 +25,13 @@ ITEMS = {
     "products": ("result", "sku bigint, barcode string, offer_id string, name string"),
     "stocks": ("items", "sku bigint, offer_id string, available_stock_count bigint"),
 }
-CATALOG_COLUMNS = {"sku": "mp_id", "barcode": "barcode", "offer_id": "mp_sku", "name": "product_name"}
+# A catalogue item's fields, under the platform's names and ours.
+CATALOG_COLUMNS = {
+    "sku": "mp_id",
+    "barcode": "barcode",
+    "offer_id": "mp_sku",
+    "name": "product_name",
+}
 POSTING_ENDPOINTS = ("postings_fbo", "postings_fbs")
 POSTING_SCHEMA = """
     posting_id bigint, processed_at string, offer_id string, quantity int, amount decimal(12,2),
@@ -63,7 +70,7 @@ def postings(pages: DataFrame) -> DataFrame:
         *DELIVERY, F.substring_index("endpoint", "_", -1).alias("delivery_schema"), "body"
     )
     records = parse_reports(reports, "body", POSTING_SCHEMA)
-    return records.withColumn("processed_at", iso_instant("processed_at"))
+    return records.withColumn("processed_at", evaluated_once(iso_instant("processed_at")))
 
 
 def postings_report(pages: DataFrame, window: ReportWindow = ReportWindow()) -> DataFrame:
@@ -87,13 +94,14 @@ def stock_by_sku(stock_pages: DataFrame) -> DataFrame:
 def stock_call_status(stock_pages: DataFrame) -> DataFrame:
     """Per stock call: its pages and items, and the ``error`` that makes it unusable, if any."""
 
-    def any_item_has(field: str):
+    def any_item_has(field: str) -> Column:
         return F.count_if(F.exists("items", lambda item: item[field].isNotNull())) > 0
 
     has_valid_id = F.count_if(F.exists("requested_skus", is_positive_id)) > 0
     has_fields = any_item_has("offer_id") & any_item_has("available_stock_count")
     item_count = F.sum(_item_count())
-    error = F.when(~has_valid_id, "no_valid_id").when((item_count > 0) & ~has_fields, "missing_field")
+    lacks_field = (item_count > 0) & ~has_fields
+    error = F.when(~has_valid_id, "no_valid_id").when(lacks_field, "missing_field")
     return stock_pages.groupBy(*DELIVERY).agg(
         F.count("*").alias("page_count"),
         F.count_if(~F.col("readable")).alias("unreadable_pages"),
@@ -112,5 +120,5 @@ def extract_stock(pages: DataFrame) -> DataFrame:
     return stock_by_sku(stock_pages)
 
 
-def _item_count():
+def _item_count() -> Column:
     return F.coalesce(F.array_size("items"), F.lit(0))

@@ -9,11 +9,12 @@ from tallyhouse.functions.dates import ReportWindow
 from tallyhouse.operators.columns import ids_to_string
 from tallyhouse.operators.keyed import duplicate_rows
 from tallyhouse.operators.sets import COPIES, expand_copies, union_by_name
+from tallyhouse.plans.lookups import Lookup
 from tallyhouse.plans.workspace import work_folder
 from tallyhouse.seller import pages
 from tallyhouse.seller.daily import read_feeds, run_daily
 from tallyhouse.seller.feeds import Feed
-from tallyhouse.seller.reconciliation import reconcile_buyouts
+from tallyhouse.seller.reconciliation import reconcile_buyouts, restatement_by_age
 from tallyhouse.seller.settings import DELIVERY, SellerSettings
 from tallyhouse.seller.skus import known_skus
 from tallyhouse.seller.store import SellerStore
@@ -51,7 +52,7 @@ def unknown_sku_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded order rows whose SKU the product master doesn't know."""
     orders, _ = read_feeds(spark, data_dir, SETTINGS)
     store = _new_store(spark)
-    store.write_unknown_skus(orders, known_skus(read_dataset(spark, data_dir, "channel_skus"), SETTINGS))
+    store.write_unknown_skus(orders, _known_skus(spark, data_dir))
     return store.read("unknown_skus")
 
 
@@ -59,7 +60,7 @@ def sku_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and orders delivery, how many SKUs and how much revenue are known or not."""
     orders, _ = read_feeds(spark, data_dir, SETTINGS)
     store = _new_store(spark)
-    store.write_sku_statistics(orders, known_skus(read_dataset(spark, data_dir, "channel_skus"), SETTINGS))
+    store.write_sku_statistics(orders, _known_skus(spark, data_dir))
     return store.read("sku_statistics")
 
 
@@ -73,8 +74,9 @@ def orders_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products of both reports that get no SKU from the catalogue, with the revenue at stake."""
-    return union_by_name(feed.unmatched_products() for feed in read_feeds(spark, data_dir, SETTINGS))
+    """The reported products that get no SKU from the catalogue, with the revenue at stake."""
+    feeds = read_feeds(spark, data_dir, SETTINGS)
+    return union_by_name(feed.unmatched_products() for feed in feeds)
 
 
 def buyout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,11 @@ def buyout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_buyouts(*read_datasets(spark, data_dir, "orders_report", "sales_report"))
 
 
+def orders_restatement_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much order figures of each age still change, to choose the length of the window by."""
+    return restatement_by_age(read_dataset(spark, data_dir, "orders_report"))
+
+
 def product_catalog_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on the landed catalogue pages, tagged with their project."""
     landed = read_dataset(spark, data_dir, "api_pages")
@@ -106,6 +113,10 @@ def stock_call_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.stock_call_status(pages.parse_endpoint(landed, "stocks"))
 
 
+def _known_skus(spark: SparkSession, data_dir: str) -> Lookup:
+    return known_skus(read_dataset(spark, data_dir, "channel_skus"), SETTINGS)
+
+
 def _new_store(spark: SparkSession) -> SellerStore:
     return SellerStore(spark, work_folder(spark, "seller"), SETTINGS)
 

@@ -1,10 +1,10 @@
-"""Check the platform's two reports against each other."""
+"""Check the platform's reports against each other and against their own earlier deliveries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ReportWindow
-from tallyhouse.functions.numbers import safe_ratio
+from tallyhouse.functions.numbers import safe_ratio, total
 from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.filters import filter_report_window
 from tallyhouse.operators.sets import union_by_name
@@ -34,3 +34,31 @@ def reconcile_buyouts(
             "buyout_rate": safe_ratio("buyouts_amount", "orders_amount"),
         }
     )
+
+
+def restatement_by_age(
+    orders_report: DataFrame, window: ReportWindow = ReportWindow()
+) -> DataFrame:
+    """How much figures that were ``age_days`` old still changed in the next delivery with them.
+
+    The age from which nothing changes any more is how long the restated window needs to be.
+    """
+    figure = ["project", "product_id", "order_date"]
+    restated = filter_report_window(order_rows(orders_report), "order_date", "run_date", window)
+    delivered = sum_by(restated, [*figure, "run_date"], ["orders_amount", "sales_amount"])
+    # A figure has at most one row per day of the window here.
+    deliveries = Window.partitionBy(*figure).orderBy("run_date")
+    changes = delivered.select(
+        "project",
+        F.datediff("run_date", "order_date").alias("age_days"),
+        (F.lead("orders_amount").over(deliveries) - F.col("orders_amount")).alias("orders"),
+        (F.lead("sales_amount").over(deliveries) - F.col("sales_amount")).alias("buyouts"),
+    ).dropna()
+    changed = F.count_if((F.col("orders") != 0) | (F.col("buyouts") != 0))
+    return changes.groupBy("project", "age_days").agg(
+        F.count("*").alias("restated_figures"),
+        changed.alias("changed_figures"),
+        safe_ratio(changed, F.count("*")).alias("changed_share"),
+        total("orders").alias("orders_change"),
+        total("buyouts").alias("buyouts_change"),
+    )

@@ -147,6 +147,24 @@ FULL JOIN (SELECT project, run_date, product_id,
            GROUP BY ALL) USING (project, run_date, product_id)
 """
 
+ORDERS_RESTATEMENT_BY_AGE = f"""{WITH_FEEDS},
+figures AS (
+    SELECT project, product_id, order_date, run_date, coalesce(sum(orders_amount), 0) AS orders,
+           coalesce(sum(sales_amount), 0) AS buyouts
+    FROM order_rows WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT earlier.project, (earlier.run_date - earlier.order_date)::INT AS age_days,
+       count(*) AS restated_figures,
+       count(*) FILTER (later.orders <> earlier.orders OR later.buyouts <> earlier.buyouts)
+           AS changed_figures,
+       changed_figures / restated_figures AS changed_share,
+       sum(later.orders - earlier.orders)::BIGINT AS orders_change,
+       sum(later.buyouts - earlier.buyouts)::BIGINT AS buyouts_change
+FROM figures AS earlier ASOF JOIN figures AS later
+  ON later.project = earlier.project AND later.product_id = earlier.product_id
+ AND later.order_date = earlier.order_date AND earlier.run_date < later.run_date
+GROUP BY 1, 2
+"""
+
 
 def _items(endpoint: str, field: str) -> str:
     return f"""(

@@ -66,13 +66,11 @@ class SellerStore:
 
     def load(self, feed: Feed) -> None:
         """Upsert the deliveries that repeat no key, and keep the rejected and the repeated rows."""
-        run_together(
-            self._spark,
-            {
-                "figures": lambda: self._load_guarded(feed),
-                "rejects": lambda: self._replace_deliveries(f"{feed.name}_rejects", feed.rejects(), feed),
-            },
-        )
+        steps = {
+            "figures": lambda: self._load_guarded(feed),
+            "rejects": lambda: self._keep(f"{feed.name}_rejects", feed.rejects(), feed),
+        }
+        run_together(self._spark, steps)
 
     def log_deliveries(self, feeds: Sequence[Feed]) -> None:
         """Record what each delivery of the loaded ``feeds`` offered, inserted and updated."""
@@ -80,7 +78,7 @@ class SellerStore:
         self._upsert("delivery_log", entries, [*DELIVERY, "feed"])
 
     def delivery_counts(self, run_dates: Sequence[datetime.date] = ()) -> dict[str, int]:
-        """How many of the logged deliveries of ``run_dates``, by default all, were loaded or skipped."""
+        """How many deliveries of ``run_dates``, by default all, were loaded or skipped."""
         entries = of_run_dates(self.read("delivery_log"), run_dates)
         counts = [F.count_if(F.col("status") == name).alias(name) for name in (LOADED, SKIPPED)]
         return entries.agg(*counts).first().asDict()
@@ -88,7 +86,7 @@ class SellerStore:
     def write_unknown_skus(self, orders: OrdersFeed, known: Lookup) -> int:
         """List the loaded order rows with unregistered SKUs, per project, channel and run date."""
         unknown = skus.unknown_sku_orders(orders.guarded.accepted, known)
-        return self._replace_deliveries("unknown_skus", unknown, orders)
+        return self._keep("unknown_skus", unknown, orders)
 
     def write_sku_statistics(self, orders: OrdersFeed, known: Lookup) -> int:
         """Publish the SKU match statistics of each delivery."""
@@ -140,14 +138,11 @@ class SellerStore:
             newest_first=[F.desc("run_date")],
             across_versions={"first_run_date": F.min("first_run_date")},
         )
-        written = run_together(
-            self._spark,
-            {
-                "figures": lambda: self._figures(feed).merge(batch, restate),
-                "duplicates": lambda: self._replace_deliveries(f"{feed.name}_duplicates", duplicates, feed),
-            },
-        )
-        if written["duplicates"]:
+        steps = {
+            "figures": lambda: self._figures(feed).merge(batch, restate),
+            "duplicates": lambda: self._keep(f"{feed.name}_duplicates", duplicates, feed),
+        }
+        if run_together(self._spark, steps)["duplicates"]:
             log.warning("skipped deliveries that repeat a key; see %s_duplicates", feed.name)
 
     def _log_entries(self, feed: Feed) -> DataFrame:
@@ -178,8 +173,8 @@ class SellerStore:
             "updated_rows",
         )
 
-    def _replace_deliveries(self, name: str, rows: DataFrame, feed: Feed) -> int:
-        """Replace what the feed's deliveries wrote to a table before, even by no rows."""
+    def _keep(self, name: str, rows: DataFrame, feed: Feed) -> int:
+        """Store ``rows``, even none, in place of what the feed's deliveries wrote there before."""
         delivery = F.concat_ws("_", "project", F.lit(self._settings.channel_name), "run_date")
         table = Table(self._spark, f"{self._root}/{name}", partition=delivery)
         return table.replace_partitions(rows, table.partitions_of(feed.deliveries))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tallyhouse.errors import MissingColumnsError
-from tallyhouse.functions.payloads import delimited_fields, unquote
+from tallyhouse.functions import evaluated_once
+from tallyhouse.functions.payloads import delimited_fields
 from tallyhouse.operators.sets import union_by_name
 from tallyhouse.sources import files
 from tallyhouse.sources.formats import CSV
@@ -65,7 +66,9 @@ def csv_scan_by_header(
     return typed.select(*wanted.names)
 
 
-def csv_scan_delimited(spark: SparkSession, paths: Sequence[str], separator: str = ";") -> DataFrame:
+def csv_scan_delimited(
+    spark: SparkSession, paths: Sequence[str], separator: str = ";"
+) -> DataFrame:
     """Stack reports of different layouts by column name, with all values as text.
 
     Each path is a file, or a folder of files with one header, and holds one record per line.
@@ -88,11 +91,11 @@ def parse_reports(reports: DataFrame, body: str, schema: str, separator: str = "
     fields = StructType.fromDDL(schema)
     positions = [F.array_position("_names", name).cast("int") - 1 for name in fields.names]
     records = (
-        reports.withColumn("_names", F.transform(delimited_fields(header, separator), unquote))
+        reports.withColumn("_names", delimited_fields(header, separator))
         .withColumn("_positions", F.array(*positions))
         .select(*kept, "_positions", F.posexplode(lines).alias("_line_no", "_line"))
         .where(F.col("_line_no") > 0)
-        .withColumn("_fields", F.transform(delimited_fields("_line", separator), unquote))
+        .withColumn("_fields", evaluated_once(delimited_fields("_line", separator)))
     )
     values = [
         F.get("_fields", F.get("_positions", i)).try_cast(field.dataType).alias(field.name)

@@ -30,7 +30,7 @@ def snapshot_table(spark: SparkSession, path: str) -> Table:
 
 
 def snapshot_export(rows: DataFrame, path: str, run_date: datetime.date) -> int:
-    """Store ``rows`` as the copy of ``run_date``. A rerun replaces that day only, even by nothing."""
+    """Store ``rows`` as the copy of ``run_date``. A rerun replaces only it, even by nothing."""
     dated = rows.select(F.lit(run_date).alias("snapshot_date"), "*")
     table = snapshot_table(rows.sparkSession, path)
     return table.replace_partitions(dated, [run_date.isoformat()])

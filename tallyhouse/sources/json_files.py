@@ -12,7 +12,7 @@ from tallyhouse.sources.table import Table
 def parse_pages(pages: DataFrame, body: str, field: str, item_schema: str) -> DataFrame:
     """Replace each response ``body`` by ``readable`` and ``items``, the array in its ``field``.
 
-    A body is readable if it is a valid JSON object as a whole. Without the array, ``items`` is null.
+    A body is readable if it is one valid JSON object. Without the array, ``items`` is null.
     """
     kept = [name for name in pages.columns if name != body]
     page = json_document(body, f"struct<`{field}`: array<struct<{item_schema}>>>")

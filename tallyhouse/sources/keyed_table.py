@@ -35,6 +35,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._table.exists()
 
+    def writes(self) -> int:
+        """How many upserts have finished."""
+        return self._table.manifest().writes
+
     def upsert(self, batch: DataFrame, *, is_unique: bool = False) -> int:
         """Add a batch and return the rows written. Say if it ``is_unique`` to save a shuffle."""
         if len(self._table.manifest().folders_of()) > BATCHES_PER_COMPACTION:

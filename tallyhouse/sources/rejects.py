@@ -1,9 +1,11 @@
 """A log of rejected rows that many jobs share."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.lookups import lookup_join
+from tallyhouse.operators.joins import anti_join
 from tallyhouse.sources.formats import JSON
 from tallyhouse.sources.table import Table
 
@@ -11,25 +13,29 @@ from tallyhouse.sources.table import Table
 class RejectLog:
     """Entries of any shape, stored as JSON under a job label and the batch they came in.
 
-    Each job has its own partition, so no job reads or rewrites another's entries.
+    Each job has its own table in the log's folder, so jobs can write at the same time and none
+    touches another's entries.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, partition=F.col("job"))
+        self._spark = spark
+        self._path = path
 
     def append(self, job: str, rows: DataFrame) -> int:
         """Log ``rows``, which need a ``batch_id``. A batch that is already logged adds nothing."""
-        if self._table.exists():
-            logged = self._table.read([job]).select("batch_id").distinct()
-            rows = lookup_join(rows, logged, ["batch_id"], "left_anti")
+        table = self._table(job)
+        if table.exists():
+            rows = anti_join(rows, table.read(), ["batch_id"])
         entry = F.to_json(F.struct(*rows.drop("batch_id").columns), dict(JSON.write_options))
-        return self._table.append(
-            rows.select(
-                F.lit(job).alias("job"), F.col("batch_id").cast("bigint"), entry.alias("entry")
-            )
-        )
+        batch = F.col("batch_id").cast("bigint")
+        return table.append(rows.select(F.lit(job).alias("job"), batch, entry.alias("entry")))
 
     def read(self, job: str, schema: str) -> DataFrame:
         """The entries of ``job``: its label, the batch id and the columns of ``schema``."""
-        entries = self._table.read([job]).withColumn("entry", F.from_json("entry", schema))
+        entries = self._table(job).read().withColumn("entry", F.from_json("entry", schema))
         return entries.select("job", "batch_id", "entry.*")
+
+    def _table(self, job: str) -> Table:
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", job, re.ASCII):
+            raise ValueError(f"a job label must be usable as a folder name, unlike {job!r}")
+        return Table(self._spark, f"{self._path}/{job}")

@@ -193,6 +193,8 @@ class Table:
         count = self._save(rows, columns or ["*"], f"{self.path}/{version}")
         added = self._folders_in(version) if count else {}
         folders = kept | {label: [*kept.get(label, []), folder] for label, folder in added.items()}
+        if self.manifest().version != before.version:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
         manifest = Manifest(schema.jsonValue(), folders, version, before.writes + 1, tag)
         path = f"{self.path}/{version}/{_MANIFEST}"
         files.create_text(self.spark, path, json.dumps(asdict(manifest)))

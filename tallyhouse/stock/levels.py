@@ -43,7 +43,8 @@ class StockLevels:
         Stored counts never change, and a rerun adds nothing. Returns the rows added to each table.
         """
         offered = counts.select(*COLUMNS)
-        accepted, refused = enforce_constraints(self.levels.read_near(offered), offered, constraints)
+        stored = self.levels.read_near(offered)
+        accepted, refused = enforce_constraints(stored, offered, constraints)
         newly_refused = unseen_rows(self.refused.read_near(refused), refused, COLUMNS + ["reason"])
         steps = {
             "stock_levels": lambda: self.levels.append(accepted),

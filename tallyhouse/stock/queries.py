@@ -10,12 +10,22 @@ from tallyhouse.stock.levels import StockLevels, read_stock_constraints
 
 def stock_levels_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock table after all counts were offered to it."""
-    stock = StockLevels(spark, work_folder(spark, "stock"))
-    stock.load(read_dataset(spark, data_dir, "stock_levels"), read_stock_constraints(spark, data_dir))
-    return stock.levels.read()
+    return _loaded(spark, data_dir).levels.read()
+
+
+def stock_levels_refused(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that the stock table refused, with the rule and how many copies of each."""
+    return _loaded(spark, data_dir).refused.read()
 
 
 def stock_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the offered counts break each rule of the stock table."""
     counts = read_dataset(spark, data_dir, "stock_levels")
     return check_constraints(counts, read_stock_constraints(spark, data_dir))
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> StockLevels:
+    stock = StockLevels(spark, work_folder(spark, "stock"))
+    counts = read_dataset(spark, data_dir, "stock_levels")
+    stock.load(counts, read_stock_constraints(spark, data_dir))
+    return stock

@@ -18,6 +18,28 @@ SELECT * FROM (
 QUALIFY id = min(id) OVER (PARTITION BY last_updated_date, product_id, channel_id)
 """
 
+STOCK_LEVELS_REFUSED = f"""
+WITH checked AS (
+    SELECT *, CASE {" ".join(f"WHEN {name} IS NULL THEN 'not_null:{name}'" for name in COLUMNS)}
+                   WHEN product_id NOT IN {_PRODUCTS} THEN 'foreign_key:product_id'
+                   WHEN channel_id NOT IN {_CHANNELS} THEN 'foreign_key:channel_id' END AS fault
+    FROM stock_levels),
+by_id AS (
+    SELECT *, row_number() OVER (
+                  PARTITION BY fault, id
+                  ORDER BY last_updated_date, product_id, channel_id, amount, warehouse) > 1 AS lost
+    FROM checked),
+reasons AS (
+    SELECT * EXCLUDE (fault, lost),
+           CASE WHEN fault IS NOT NULL THEN fault
+                WHEN lost THEN 'primary_key'
+                WHEN id > min(id) OVER (
+                    PARTITION BY fault, lost, last_updated_date, product_id, channel_id)
+                THEN 'unique_key' END AS reason
+    FROM by_id)
+SELECT *, count(*) AS copies FROM reasons WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 STOCK_CONSTRAINT_CHECK = f"""
 SELECT 'primary_key' AS rule, count(*) AS violations FROM (
     SELECT id FROM stock_levels WHERE id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY id) > 1)

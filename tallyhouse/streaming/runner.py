@@ -29,7 +29,7 @@ class StreamJob(ABC):
         self.root = root
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Bring the stored tables up to date with one batch, which may be a replay."""
 
     def read(self) -> DataFrame:
@@ -51,7 +51,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             reader.parquet(landing)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -61,5 +61,5 @@ class StreamJob(ABC):
         """Process everything that has landed so far and return the current result."""
         self.start(landing, max_files=max_files).awaitTermination()
         if not self.table.exists():
-            self.apply(no_rows(self.spark, SCHEMAS[self.dataset]), batch_id=-1)
+            self.apply(no_rows(self.spark, SCHEMAS[self.dataset]))
         return self.read()

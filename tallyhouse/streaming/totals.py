@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.insights.campaigns import RUN, campaign_runs
 from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.columns import to_calendar_date
-from tallyhouse.operators.filters import drop_null_keys
+from tallyhouse.operators.filters import drop_null_keys, in_range_of
 from tallyhouse.operators.intervals import interval_totals
 from tallyhouse.plans.lookups import Lookup
-from tallyhouse.plans.workspace import materialize, materialize_measuring
+from tallyhouse.plans.workspace import materialize
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import StreamJob
@@ -28,8 +28,9 @@ class DailyTransactionTotals(StreamJob):
     So the rows that count are kept in a ledger, and a batch changes the totals by what it makes
     count less what that displaces. History is never summed again.
 
-    The totals are written first and tagged with the batch id, the ledger last. A replay after a
-    stop in between finds the same changes, sees the tag, and only completes the ledger.
+    The totals are written first, tagged with the ledger write that is to follow. A replay after a
+    stop in between finds the same changes, sees the tag, and only completes the ledger. A replay
+    after both finds no changes.
     """
 
     dataset = "marketplace"
@@ -44,21 +45,20 @@ class DailyTransactionTotals(StreamJob):
     def candidates(self, batch: DataFrame) -> DataFrame:
         """The batch's lowest row of each transaction that may count."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         changes = self._changes(self.candidates(batch))
-        if self.daily.manifest().tag != str(batch_id):
-            self.daily.replace(self._totals_after(changes), tag=str(batch_id))
+        ledger_write = f"ledger write {self.ledger.writes() + 1}"
+        if self.daily.manifest().tag != ledger_write:
+            self.daily.replace(self._totals_after(changes), tag=ledger_write)
         self.ledger.upsert(changes.where(F.col("sign") > 0).drop("sign"), is_unique=True)
 
     def _changes(self, candidates: DataFrame) -> DataFrame:
         """The rows that start to count, with ``sign`` 1, and those that stop, with -1."""
-        key = F.col("transaction_id")
-        offered, ids = materialize_measuring(candidates, lowest=F.min(key), highest=F.max(key))
+        offered = materialize(candidates)
         if not self.ledger.exists():
             return offered.withColumn("sign", F.lit(1))
-        # Ids mostly rise with time, so this range lets Parquet skip most of the ledger.
-        in_range = key.between(F.lit(ids["lowest"]), F.lit(ids["highest"])) | key.isNull()
-        counting = materialize(self.ledger.read(matching=offered.select(key), where=in_range))
+        ids = offered.select("transaction_id")
+        counting = materialize(self.ledger.read(ids, where=in_range_of(ids, "transaction_id")))
         winning = lowest_per_key(offered.unionByName(counting), MARKETPLACE_KEY)
         signed = winning.withColumn("sign", F.lit(1)).unionByName(
             counting.withColumn("sign", F.lit(-1))
@@ -75,7 +75,8 @@ class DailyTransactionTotals(StreamJob):
             (sign * F.col("units_sold")).alias("units_sold"),
             (sign * F.col("total_revenue")).cast(REVENUE).alias("revenue"),
         )
-        totals = sum_by(amounts.union(self.daily.read_near(amounts)), ["date", self.group], MEASURES)
+        so_far = self.daily.read_near(amounts)
+        totals = sum_by(amounts.unionByName(so_far), ["date", self.group], MEASURES)
         remaining = totals.where(F.col("transaction_count") > 0)
         return remaining.withColumn("revenue", F.col("revenue").cast(REVENUE))
 
@@ -107,8 +108,8 @@ class CampaignSales(DailyTransactionTotals):
         identified = drop_null_keys(batch, MARKETPLACE_KEY)
         return lowest_per_key(identified, MARKETPLACE_KEY, through="total_revenue")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
+    def apply(self, batch: DataFrame) -> None:
+        super().apply(batch)
         sums = {"transaction_count": "transaction_count", "revenue": "revenue"}
         totals = interval_totals(self._runs, self.daily.read(), sums, on=["category"])
         self.table.replace(totals.select(*RUN, "transaction_count", F.col("revenue").cast(REVENUE)))

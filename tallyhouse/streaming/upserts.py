@@ -36,7 +36,7 @@ class OrdersUpsert(StreamJob):
         self.table = Table(spark, f"{root}/orders", partition=month_start("order_date"))
         self._window = window
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         orders = drop_null_keys(order_rows(batch), ["product_id"])
         restated = filter_report_window(orders, "order_date", "run_date", self._window)
         order = [F.desc("run_date"), *ORDER_MEASURES]
@@ -57,7 +57,7 @@ class LatestStock(StreamJob):
         # A day's counts touch nearly every store and product, so partitions would save nothing.
         self.table = Table(spark, f"{root}/stock")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         counts = batch.select(*self.key, "date", "inventory_level", "demand_forecast")
         counts = drop_null_keys(counts, [*self.key, "date", "inventory_level"])
         order = [F.desc("date"), "inventory_level", "demand_forecast"]
@@ -71,7 +71,10 @@ class LatestStock(StreamJob):
 
 
 class PartnerUpsert(StreamJob):
-    """The partner sales table. Each ``batch_id`` must land whole, in one file."""
+    """The partner sales table. Each ``batch_id`` must land whole, in one file.
+
+    SKUs are mapped with ``products`` as they were at the start; restart to take in new ones.
+    """
 
     dataset = "partner_batch"
 
@@ -83,7 +86,7 @@ class PartnerUpsert(StreamJob):
         self.table = self.sales.table
         self._products = products
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         self.sales.load(batch, self._products)
 
     def read(self) -> DataFrame:
@@ -101,17 +104,17 @@ class ApplicantStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = KeyedTable(spark, f"{root}/status", APPLICATION, [F.desc("batch_id")])
+        self.table = KeyedTable(spark, f"{root}/status", APPLICATION, [F.desc("revision")])
         self._events = KeyedTable(spark, f"{root}/events", APPLICANT_LOG.key, newest_first())
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         has_history = self._events.exists()
         events = materialize(latest_records(batch, APPLICANT_LOG).drop("type"))
         self._events.upsert(events, is_unique=True)
         if has_history:
             events = self._events.read(matching=distinct_rows(events, APPLICATION))
-        status = application_status(events).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        status = application_status(events).withColumn("revision", F.lit(self.table.writes() + 1))
         self.table.upsert(status, is_unique=True)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("event_count") > 0).drop("batch_id")
+        return self.table.read().where(F.col("event_count") > 0).drop("revision")

@@ -10,12 +10,15 @@ from tallyhouse.functions.measures import retail_revenue
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import is_unpadded
 from tallyhouse.operators.aggregates import bounds, column_profile, distinct_ids, sum_by
-from tallyhouse.operators.columns import with_constants
+from tallyhouse.operators.columns import select_rename, with_constants
 from tallyhouse.operators.joins import enrich_left
+from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.sets import union_by_name
+from tallyhouse.plans.lookups import lookup_join
 from tallyhouse.warehouse import marts
 from tallyhouse.warehouse.facts import MARKETPLACE_KEY, RETAIL_KEY, lowest_per_key
 from tallyhouse.warehouse.staging import SOURCES, read_staged
+from tallyhouse.warehouse.star import Batch, Warehouse
 
 LOADED = "loaded"
 REPEATED = "repeated_key"
@@ -82,8 +85,40 @@ def loss_audit(retail: DataFrame, marketplace: DataFrame) -> DataFrame:
         F.col("total_revenue"),
         "total_revenue",
     )
-    sources = [with_constants(in_store, source="retail"), with_constants(online, source="marketplace")]
-    return union_by_name(sources).select("source", "outcome", "row_count", "revenue")
+    return union_by_name(
+        outcomes.select(F.lit(source).alias("source"), "*")
+        for source, outcomes in {"retail": in_store, "marketplace": online}.items()
+    )
+
+
+def dimension_drift(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """The stores and products whose newest staged row disagrees with their dimension.
+
+    Dimensions never change a stored member, so this is where a move or a new name shows up.
+    """
+    regions = batch.retail.where(is_unpadded("region")).withColumnRenamed("region", "region_name")
+    checks = [
+        ("dim_stores", regions, "store_id", "region_name"),
+        ("dim_products", batch.marketplace, "product_id", "product_name"),
+    ]
+    return union_by_name(
+        _drifted(warehouse.read_named(table), rows, key, attribute).select(
+            F.lit(table).alias("dimension"), F.lit(attribute).alias("attribute"), "*"
+        )
+        for table, rows, key, attribute in checks
+    )
+
+
+def _drifted(stored: DataFrame, rows: DataFrame, key: str, attribute: str) -> DataFrame:
+    sightings = rows.select(
+        F.col(key).alias("member"),
+        F.col(attribute).alias("latest_value"),
+        F.col("date").cast("date").alias("last_seen"),
+    )
+    latest = first_per_key(sightings.dropna(), ["member"], [F.desc("last_seen"), "latest_value"])
+    members = select_rename(stored, {key: "member", attribute: "stored_value"})
+    differs = ~F.col("stored_value").eqNullSafe(F.col("latest_value"))
+    return lookup_join(latest, members, ["member"]).where(differs)
 
 
 def _outcomes(

@@ -52,7 +52,7 @@ def has_loadable_names() -> Column:
 
 
 def loadable_transactions(marketplace: DataFrame, categories: DataFrame | Lookup) -> DataFrame:
-    """The marketplace rows whose names all resolve, given the distinct retail ``category`` values."""
+    """The marketplace rows whose names all resolve, given retail's ``category`` values."""
     named = marketplace.where(has_loadable_names() & F.col("payment_method").isNotNull())
     return lookup_join(named, categories, ["category"], "left_semi")
 

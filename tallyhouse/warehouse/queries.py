@@ -142,7 +142,7 @@ def sales_inventory_snapshot_export(spark: SparkSession, data_dir: str) -> DataF
 def database_load_and_extract(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Replace the database table ``marketplace_sales`` by the marketplace rows and extract it again.
+    """Put the marketplace rows in the database table ``marketplace_sales`` and extract it again.
 
     Without a ``database`` it uses an in-process one, which only a local session can do.
     """
@@ -161,6 +161,13 @@ def warehouse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.loss_audit(batch.retail, batch.marketplace)
 
 
+def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores and products whose stored region or name isn't the one last reported."""
+    tables = ["dim_categories", "dim_regions", "dim_products", "dim_stores"]
+    warehouse = _load(spark, [_batch(spark, data_dir)], tables)
+    return audit.dimension_drift(warehouse, _batch(spark, data_dir))
+
+
 def _batch(spark: SparkSession, data_dir: str) -> Batch:
     return Batch(*read_datasets(spark, data_dir, *SOURCES))
 

@@ -231,3 +231,22 @@ SELECT source, coalesce(loss, if(place = 1, 'loaded', 'repeated_key')) AS outcom
        count(*) AS row_count, coalesce(sum(revenue), 0) AS revenue
 FROM placed GROUP BY ALL
 """
+
+DIMENSION_DRIFT = """
+WITH sightings AS (
+    SELECT 'dim_stores' AS dimension, 'region_name' AS attribute, store_id AS member,
+           region AS value, date, true AS qualifies
+    FROM retail WHERE region = trim(region, ' ')
+    UNION ALL
+    SELECT 'dim_products', 'product_name', product_id, product_name, date::DATE,
+           category IN (SELECT category FROM retail)
+    FROM marketplace),
+latest AS (
+    SELECT DISTINCT ON (dimension, member)
+           dimension, attribute, member, value AS latest_value, date AS last_seen
+    FROM sightings WHERE value IS NOT NULL AND date IS NOT NULL ORDER BY date DESC, value)
+SELECT * FROM latest
+JOIN (SELECT dimension, member, min(value) AS stored_value FROM sightings WHERE qualifies
+      GROUP BY ALL) USING (dimension, member)
+WHERE stored_value IS DISTINCT FROM latest_value
+"""

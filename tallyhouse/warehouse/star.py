@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.filters import in_range_of
 from tallyhouse.operators.joins import star_join
 from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.lookups import Lookup
@@ -140,6 +141,8 @@ class Warehouse:
             case "dim_campaigns":
                 return dimensions.new_campaigns(stored, batch.advertising, self._lookup("category"))
             case "fact_marketplace_sales":
+                if table.exists():
+                    stored = stored.where(in_range_of(batch.marketplace, "transaction_id"))
                 known = self._dimensions(NAMED_DIMENSIONS)
                 return facts.new_marketplace_facts(stored, batch.marketplace, known)
             case _:

@@ -11,6 +11,9 @@ from tallyhouse.plans.workspace import CHECKPOINT_SETTING
 from tallyhouse.session import build_session
 from tests import builders
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
+SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -19,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": SHORT_JOBS_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -112,7 +112,7 @@ def test_json_must_be_one_whole_object(check):
 
 def test_delimited_fields(check):
     def parse(value):
-        return F.transform(payloads.delimited_fields(value, ";"), payloads.unquote)
+        return payloads.delimited_fields(value, ";")
 
     long_text = 'a"' * 20_000
     expected = {

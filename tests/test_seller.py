@@ -23,7 +23,8 @@ TODAY, ORDERED = "2024-03-10", "2024-03-05"
 
 @pytest.fixture
 def catalog(dataset):
-    listings = named("mp_id mp_sku product_name", (1, "A", "Kite"), (2, None, "Top"), (3, "C", None))
+    products = [(1, "A", "Kite"), (2, None, "Top"), (3, "C", None)]
+    listings = named("mp_id mp_sku product_name", *products)
     rows = [{"project": project} | listing for project in ("p1", "p2") for listing in listings]
     return Catalog(dataset("seller_catalog", *rows), PLAIN)
 

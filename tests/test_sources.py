@@ -107,6 +107,15 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, frame, tmp_path):
     assert table.read(["untouched"]).inputFiles() == untouched_files
 
 
+def test_a_write_overtaken_by_another_is_refused(spark, frame, tmp_path, monkeypatch):
+    slow, fast = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    save = slow._save
+    monkeypatch.setattr(slow, "_save", lambda *a: save(*a) + fast.append(frame(PAIRS, ("b", 2))))
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.append(frame(PAIRS, ("a", 1)))
+    assert_rows(fast.read(), [("b", 2)])
+
+
 def test_append_refuses_other_columns(spark, frame, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(frame(PAIRS, ("a", 1)))

@@ -33,7 +33,7 @@ def test_scattered_arrivals_with_a_stop_and_a_replay(spark, rough_dir, tmp_path,
 
     land(0)
     apply = job.apply
-    monkeypatch.setattr(job, "apply", lambda batch, batch_id: stop(apply(batch, batch_id)))
+    monkeypatch.setattr(job, "apply", lambda batch: stop(apply(batch)))
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         job.catch_up(landing)
 
@@ -52,12 +52,12 @@ def test_a_correction_counts_once_despite_a_stop(spark, dataset, tmp_path, monke
         return dataset("marketplace", row | names)
 
     job = MarketplaceDaily(spark, str(tmp_path), dataset("retail", {"category": "Toys"}))
-    job.apply(transaction("2024-03-05", 10), 0)
+    job.apply(transaction("2024-03-05", 10))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(job.ledger, "upsert", stop)
-        job.apply(transaction("2024-03-01", 7), 1)
-    job.apply(transaction("2024-03-01", 7), 1)
-    job.apply(transaction("2024-03-03", 99), 2)
+        job.apply(transaction("2024-03-01", 7))
+    job.apply(transaction("2024-03-01", 7))
+    job.apply(transaction("2024-03-03", 99))
     assert_rows(job.read(), [(day("2024-03-01"), "Card", 1, 0, 7)])
 
 
@@ -68,9 +68,9 @@ def test_a_correction_can_take_a_status_away(spark, dataset, tmp_path):
         return dataset("recruiting_records", record | {"payload": json.dumps(payload)})
 
     job = ApplicantStatus(spark, str(tmp_path))
-    job.apply(event(1, "Hired"), 0)
+    job.apply(event(1, "Hired"))
     assert_rows(job.read().select("status"), [("Hired",)])
-    job.apply(event(2, None), 1)
+    job.apply(event(2, None))
     assert_rows(job.read(), [])
 
 
