@@ -19,6 +19,10 @@ class EmptyInputError(ValueError):
     """An input that a job cannot do without has no usable rows."""
 
 
+class TooWideError(ValueError):
+    """A result would have more columns than anyone could read."""
+
+
 class StepsFailedError(RuntimeError):
     """Some independent steps of a job failed. All the others ran to their end."""
 

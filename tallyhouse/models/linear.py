@@ -5,9 +5,9 @@ MLlib fits them. The result is again a column expression, so scoring is one gene
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +47,9 @@ def _examples(rows: DataFrame, features: Sequence[Column], label: Column, *kept:
     return rows.select(vector.alias("features"), label.cast("double").alias("label"), *kept)
 
 
-def _score(model, features: Sequence[Column]) -> Column:
+def _score(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+) -> Column:
     weights = model.coefficients.toArray().tolist()
     terms = [weight * _number(feature) for weight, feature in zip(weights, features)]
     return sum(terms, F.lit(model.intercept))

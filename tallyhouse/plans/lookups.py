@@ -9,7 +9,7 @@ takes the twenty distinct categories of a huge table to be about as large as the
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -31,16 +31,18 @@ class Lookup:
     """The smaller side of a join, materialized and measured. Build it once to use it many times."""
 
     def __init__(self, rows: DataFrame):
-        size = F.sum(_row_bytes(rows.schema))
-        stored, measured = materialize_measuring(rows, count=F.count("*"), size=size)
+        content = F.sum(_content_bytes(rows.schema))
+        stored, measured = materialize_measuring(rows, count=F.count("*"), content=content)
+        fixed_bytes = ROW_BYTES + FIELD_BYTES * len(rows.columns)
         self.count: int = measured["count"]
-        self.size_bytes: int = measured["size"] or 0
+        self.size_bytes: int = self.count * fixed_bytes + (measured["content"] or 0)
         # Spark drops a join altogether when it can see that one side is empty.
         self.rows = stored if self.count else stored.limit(0)
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size_bytes <= _broadcast_limit(self.rows.sparkSession)
+        settings = self.rows.sparkSession._jsparkSession.sessionState().conf()
+        return self.size_bytes <= max(settings.autoBroadcastJoinThreshold(), TINY_LOOKUP_BYTES)
 
 
 def lookup_join(
@@ -97,17 +99,11 @@ def _key_hash(partner_types: Mapping[str, DataType]) -> Column:
     return F.xxhash64(*[F.coalesce(key, F.lit(None).cast(t)) for key, t in partner_types.items()])
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return max(threshold, TINY_LOOKUP_BYTES)
-
-
-def _row_bytes(schema: StructType) -> Column:
-    size = F.lit(ROW_BYTES + FIELD_BYTES * len(schema)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+def _content_bytes(schema: StructType) -> Column:
+    """The size of a row's variable-length fields."""
+    variable = (StringType, BinaryType, ArrayType, MapType, StructType)
+    texts = [F.col(f.name).cast("string") for f in schema if isinstance(f.dataType, variable)]
+    return F.octet_length(F.concat_ws("", *texts))
 
 
 def _hot_key_slices(rows: DataFrame, key_hash: Column) -> dict[int, int]:

@@ -1,7 +1,7 @@
 """Ad-hoc reports on any mart: a period, dimension filters, an optional aggregate, a CSV export."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +114,6 @@ def column_totals(mart: DataFrame, report: Report = Report()) -> DataFrame:
     return cells.groupBy(F.col("variable").alias("value_column")).agg(*results)
 
 
-def _require(chosen, allowed: Sequence[str], action: str) -> None:
+def _require(chosen: Iterable[str], allowed: Sequence[str], action: str) -> None:
     if refused := [name for name in chosen if name not in allowed]:
         raise ValueError(f"can't {action} {', '.join(refused)}; choose from {', '.join(allowed)}")

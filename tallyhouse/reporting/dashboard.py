@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import EmptyInputError, MissingColumnsError
+from tallyhouse.errors import EmptyInputError, MissingColumnsError, TooWideError
 from tallyhouse.operators.aggregates import distinct_ids
 from tallyhouse.operators.columns import select_required
 from tallyhouse.plans.concurrency import run_together
@@ -31,7 +31,7 @@ def revenue_matrix(sales: DataFrame, scope: Scope) -> DataFrame:
     cells = materialize(breakdowns.revenue_by_region_category(sales, scope))
     found = distinct_ids(cells, "region_name").orderBy("region_name").take(MAX_MATRIX_REGIONS + 1)
     if len(found) > MAX_MATRIX_REGIONS:
-        raise ValueError(f"more than {MAX_MATRIX_REGIONS} regions; select some for the matrix")
+        raise TooWideError(f"more than {MAX_MATRIX_REGIONS} regions; select some for the matrix")
     if not found:
         return cells.select("category_name")
     return breakdowns.revenue_pivot(cells, _column_names([region for (region,) in found]))
@@ -75,7 +75,7 @@ def refresh_dashboard(
             try:
                 source = marts.mart_scan(spark, marts_dir, mart, between=period)
                 rows = breakdown(source, replace(scope, period=period))
-            except (FileNotFoundError, MissingColumnsError) as reason:
+            except (FileNotFoundError, MissingColumnsError, TooWideError) as reason:
                 log.warning("skipping %s: %s", name, reason)
                 return None
         return Table(spark, f"{output_dir}/{name}").replace(rows)

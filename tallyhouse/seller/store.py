@@ -40,7 +40,7 @@ REPORT_COLUMNS = ["order_date", "product_sku", *ORDER_MEASURES]
 
 
 class SellerStore:
-    """The seller feed's tables under ``root``."""
+    """The tables of one channel's seller feed, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, settings: SellerSettings):
         self._spark = spark
@@ -113,6 +113,7 @@ class SellerStore:
 
     def read_orders_reports(self) -> DataFrame:
         """What the report files hold, each row with the ``project`` whose report it is in."""
+        # Before any project has a report, reading one that isn't there gives the columns.
         return union_by_name(
             self._reports.read([project]).select(F.lit(project).alias("project"), "*")
             for project in self._reports.partitions() or [""]

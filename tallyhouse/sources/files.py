@@ -1,27 +1,25 @@
 """Listing and small metadata files on any file system that Spark can reach. Nothing is removed."""
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly in ``path``; none if it doesn't exist."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the files and folders directly in ``path``; none if it doesn't exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
     entries = file_system.listStatus(location)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    # Fetching the paths as one text keeps this quick for a stream's thousands of versions.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    lines = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in lines.splitlines())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -45,3 +43,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``. PySpark has no public way to them."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(settings), location

@@ -171,7 +171,7 @@ class Table:
         return [f"{self.path}/{version}" for version in older if version not in in_use]
 
     def _versions(self) -> list[str]:
-        names = files.subfolders(self.spark, self.path)
+        names = files.names_in(self.spark, self.path)
         return sorted((n for n in names if re.fullmatch(r"v\d+", n)), key=lambda n: int(n[1:]))
 
     def _write(
@@ -221,6 +221,6 @@ class Table:
             return {_WHOLE_TABLE: version}
         return {
             unquote_plus(unquote(name.removeprefix(f"{_PART}="))): f"{version}/{name}"
-            for name in files.subfolders(self.spark, f"{self.path}/{version}")
+            for name in files.names_in(self.spark, f"{self.path}/{version}")
             if name.startswith(f"{_PART}=")
         }

@@ -5,6 +5,7 @@ table's old rows and fails the job once the others are done.
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,11 @@ def load_schemaless(
 
 
 def _load(
-    spark: SparkSession, scan, input_dir: str, target_dir: str, targets: dict[str, str]
+    spark: SparkSession,
+    scan: Callable[[SparkSession, str, str], DataFrame],
+    input_dir: str,
+    target_dir: str,
+    targets: dict[str, str],
 ) -> dict[str, int]:
     def load_one(source: str) -> int:
         rows = scan(spark, csv_path(input_dir, source), SCHEMAS[source])

@@ -90,7 +90,11 @@ class Warehouse:
     def read_named(self, name: str) -> DataFrame:
         """A table with each category, region and payment method id replaced by its name."""
         rows = self.read(name)
-        subjects = [subject for subject in NAMED_DIMENSIONS if f"{subject}_id" in rows.columns]
+        subjects = [
+            subject
+            for subject, dimension in NAMED_DIMENSIONS.items()
+            if f"{subject}_id" in rows.columns and dimension != name
+        ]
         names = {f"{subject}_id": f"{subject}_name" for subject in subjects}
         joined = star_join(rows, self._dimensions(subjects))
         return joined.select(*[names.get(column, column) for column in rows.columns])

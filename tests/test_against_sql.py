@@ -58,7 +58,7 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
         return rows, rows.toArrow()
 
     chosen = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in chosen}
     pool.shutdown(cancel_futures=True)
 

@@ -1,9 +1,11 @@
 """Files, stored tables and databases. The malformed files here are made up for the tests."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingColumnsError
+from tallyhouse.plans.lookups import Lookup
 from tallyhouse.sources import csv_files, exports, jdbc, json_files, keyed_table
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.rejects import RejectLog
@@ -97,6 +99,21 @@ def test_failed_writes_leave_the_table_as_it_was(spark, frame, tmp_path):
     assert_rows(table.read(), [("a", 1), ("a", 1)])
 
 
+def test_tasks_that_die_once_write_and_count_their_rows_once(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    rows = spark.range(0, 1000, numPartitions=2)
+    table = Table(spark, str(tmp_path), partition=F.col("id") % 2, regroup=False)
+    assert table.replace(rows.mapInArrow(die_on_first_attempt, rows.schema)) == 1000
+    assert_rows(table.read(), rows)
+    lookup = Lookup(rows.mapInArrow(die_on_first_attempt, rows.schema))
+    assert lookup.count == 1000
+    assert_rows(lookup.rows, rows)
+
+
 def test_merge_rewrites_only_the_partitions_it_touches(spark, frame, tmp_path):
     table = Table(spark, str(tmp_path), partition=F.col("key"))
     keys = [*AWKWARD_TEXT, None]
