@@ -67,7 +67,8 @@ def cross_channel_sales(
         ["sales_amount", "sales_revenue"],
     )
     products = seller_listings.select("tenant", "sku", "product_id").distinct()
-    seller = lookup_join(monthly, products, {"project": "tenant", "product_sku": "sku"}).select(
+    sku = {"project": "tenant", "product_sku": "sku"}
+    seller = lookup_join(monthly, products, sku, costly_rows=True).select(
         "product_id",
         "month",
         F.col("sales_amount").alias("seller_units"),

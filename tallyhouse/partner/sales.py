@@ -74,7 +74,7 @@ def batch_totals(accepted: DataFrame, products: Lookup) -> DataFrame:
     Lines are summed per SKU first, so that a SKU's products multiply its totals, not its lines.
     """
     per_sku = sum_by(accepted, ["batch_id", "ga_sku", *POINT_OF_SALE], MEASURES, keep_nulls=True)
-    credited = lookup_join(per_sku, products, ["ga_sku"])
+    credited = lookup_join(per_sku, products, ["ga_sku"], costly_rows=True)
     totals = sum_by(credited, ["batch_id", *KEY], MEASURES, keep_nulls=True)
     return totals.withColumns({n: F.col(n).cast(per_sku.schema[n].dataType) for n in MEASURES})
 

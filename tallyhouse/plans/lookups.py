@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tallyhouse.plans.workspace import materialize_measuring
+from tallyhouse.plans.workspace import materialize, materialize_measuring
 
 # Lookups up to this size are broadcast whatever the session's threshold is.
 TINY_LOOKUP_BYTES = 32 * 1024
@@ -52,10 +52,13 @@ def lookup_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup``, adding the lookup's non-key columns at the end.
 
-    ``on`` lists shared key names, or maps the names in ``rows`` to those in ``lookup``.
+    ``on`` lists shared key names, or maps the names in ``rows`` to those in ``lookup``. A shuffle
+    join first passes over the keys of ``rows`` to find the hot ones; with ``costly_rows``, such as
+    parsed or aggregated ones, it materializes them for that instead of computing them twice.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
@@ -72,6 +75,7 @@ def lookup_join(
     if lookup.fits_broadcast:
         joined = rows.join(F.broadcast(side), condition, how)
     else:
+        rows = materialize(rows) if costly_rows else rows
         joined = _salted_join(rows, side, aliases, condition, how)
     return joined.drop(*aliases.values())
 

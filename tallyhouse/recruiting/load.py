@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import any_of
 from tallyhouse.operators.columns import with_constants
-from tallyhouse.operators.joins import enrich_left
 from tallyhouse.plans.concurrency import run_together
+from tallyhouse.plans.lookups import lookup_join
 from tallyhouse.plans.workspace import materialize_measuring
 from tallyhouse.recruiting.entities import ENTITIES, VERSION, Entity, convert, newest_first, project
 from tallyhouse.sources.json_files import json_records_io
@@ -91,7 +91,7 @@ class RecruitingTables:
             return rows.withColumn("outcome", outcome)
         parents = with_constants(self.read(entity.parent).select(*entity.parent.ids), _known=True)
         outcome = outcome.when(F.isnull("changed_at") | F.isnull("_known"), "rejected")
-        checked = enrich_left(rows, parents, entity.parent.ids)
+        checked = lookup_join(rows, parents, entity.parent.ids, "left", costly_rows=True)
         return checked.withColumn("outcome", outcome).drop("_known")
 
     def _table(self, entity: Entity) -> KeyedTable:

@@ -33,13 +33,13 @@ class Catalog:
         self._listings = once(lambda: Lookup(count_copies(drop_null_keys(rows, ["product_sku"]))))
         self._products = once(lambda: Lookup(_product_status(rows)))
 
-    def attach_skus(self, rows: DataFrame) -> DataFrame:
+    def attach_skus(self, rows: DataFrame, *, costly_rows: bool = False) -> DataFrame:
         """Pair each row with every listing of its product that has a SKU.
 
         Equal listings give one pair that counts its ``copies``, so a much repeated listing and a
         much ordered product don't multiply each other's rows.
         """
-        return lookup_join(rows, self._listings(), PRODUCT)
+        return lookup_join(rows, self._listings(), PRODUCT, costly_rows=costly_rows)
 
     def attach_reason(self, rows: DataFrame, *, needs_name: bool = False) -> DataFrame:
         """Add the ``reason`` why a row's product gets no SKU, or no name; null if it does."""

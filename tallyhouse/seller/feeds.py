@@ -142,7 +142,8 @@ class SalesFeed(Feed):
         per_product = sum_by(
             self.rows, [*DELIVERY, "product_id", self.day], ["products_count", "sale_cost"]
         )
-        named = self.catalog.attach_skus(per_product).where(F.col("product_name").isNotNull())
+        pairs = self.catalog.attach_skus(per_product, costly_rows=True)
+        named = pairs.where(F.col("product_name").isNotNull())
         money = per_product.schema["sale_cost"].dataType
         return named.groupBy(*self.key, "run_date", "product_name").agg(
             F.sum(F.col("products_count") * F.col(COPIES)).alias("sales_amount"),

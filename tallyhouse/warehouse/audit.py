@@ -118,7 +118,7 @@ def _drifted(stored: DataFrame, rows: DataFrame, key: str, attribute: str) -> Da
     latest = first_per_key(sightings.dropna(), ["member"], [F.desc("last_seen"), "latest_value"])
     members = select_rename(stored, {key: "member", attribute: "stored_value"})
     differs = ~F.col("stored_value").eqNullSafe(F.col("latest_value"))
-    return lookup_join(latest, members, ["member"]).where(differs)
+    return lookup_join(latest, members, ["member"], costly_rows=True).where(differs)
 
 
 def _outcomes(

@@ -35,8 +35,11 @@ def test_lookup_join_equals_a_plain_join(skewed, either_size, how, nulls_match):
     assert_rows(lookup_join(rows, lookup, ["key"], how, nulls_match=nulls_match), expected)
 
 
-def test_hot_key_is_spread_over_tasks(skewed, as_if_large):
-    joined = lookup_join(*skewed, ["key"])
+@pytest.mark.parametrize("costly_rows", [False, True])
+def test_hot_key_is_spread_over_tasks(skewed, as_if_large, costly_rows):
+    rows, lookup = skewed
+    joined = lookup_join(rows, lookup, ["key"], costly_rows=costly_rows)
+    assert_rows(joined, rows.join(lookup, "key").select(*joined.columns))
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
     assert "Broadcast" not in plan_of(joined)
     assert tasks.distinct().count() > 1

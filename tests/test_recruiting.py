@@ -30,7 +30,7 @@ def records(dataset):
     return build
 
 
-def test_load_cleans_counts_and_keeps_the_latest(spark, records, tmp_path):
+def test_load_cleans_counts_and_keeps_the_latest(spark, records, tmp_path, as_if_large):
     tables = RecruitingTables(spark, f"{tmp_path}/tables")
     landed = records(
         ("vacancy", {"id": 12, "position": "Buyer", "money": "100"}),

@@ -94,7 +94,7 @@ def test_order_rejects_say_why(orders):
     assert_rows(feed.rejects().select("orders_amount", "reason"), expected)
 
 
-def test_unsold_lines_are_rejected_at_no_cost(dataset, catalog):
+def test_unsold_lines_are_rejected_at_no_cost(dataset, catalog, either_size):
     lines = named("product_id sale_date", (1, ORDERED), (1, None), (3, ORDERED), (9, ORDERED))
     common = {"project": "p1", "run_date": TODAY, "order_cost": 10}
     feed = SalesFeed(dataset("sales_report", *[common | line for line in lines]), catalog, PLAIN)
