@@ -3,14 +3,17 @@
 import argparse
 import datetime
 import importlib
+import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+import tallyhouse
 from tallyhouse.functions.dates import ReportWindow
 from tallyhouse.operators.aggregates import AGGREGATES
 from tallyhouse.partner.sales import PartnerSales, read_partner_products
@@ -131,6 +134,11 @@ def _query(spark: SparkSession, args: Arguments) -> Any:
     return Table(spark, args.output_dir).replace(args.query(spark, args.data_dir))
 
 
+def _queries(spark: SparkSession, args: Arguments) -> Any:
+    """List the ready-made queries and what each returns."""
+    return {name: query.__doc__.splitlines()[0] for name, query in _ready_made_queries().items()}
+
+
 def _superseded(spark: SparkSession, args: Arguments) -> Any:
     """List the old versions of a stored table that can be removed."""
     return Table(spark, args.table_dir).superseded_folders()
@@ -153,12 +161,23 @@ def _connection(path: str) -> jdbc.Database:
     return jdbc.Database(**json.loads(Path(path).read_text()))
 
 
+def _ready_made_queries() -> dict[str, Callable]:
+    """The functions of every package's ``queries`` module, as ``package.function``."""
+    found = {}
+    for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
+        if module.name.endswith(".queries"):
+            package = module.name.split(".")[1]
+            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            for name, function in functions:
+                if function.__module__ == module.name and not name.startswith("_"):
+                    found[f"{package}.{name}"] = function
+    return found
+
+
 def _ready_made(name: str) -> Callable:
-    package, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"tallyhouse.{package}.queries"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from None
+    if (query := _ready_made_queries().get(name)) is None:
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}; the queries job lists them")
+    return query
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -178,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_reporting_commands(command)
     _add_feed_commands(command)
     command(_query, "data_dir", "output_dir").add_argument("query", type=_ready_made)
+    command(_queries)
     command(_folders, "table_dir")
     command(_superseded, "table_dir")
     return parser
@@ -247,4 +267,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    print(json.dumps(args.job(build_session(f"tallyhouse {args.command}"), args)))
+    print(json.dumps(args.job(build_session(f"tallyhouse {args.command}"), args), indent=2))

@@ -8,7 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tallyhouse.errors import MissingColumnsError
 from tallyhouse.functions import evaluated_once
@@ -17,6 +24,10 @@ from tallyhouse.operators.sets import union_by_name
 from tallyhouse.sources import files
 from tallyhouse.sources.formats import CSV
 
+# Spark's CSV parser would take "1,5" for 15 and "2024" for a date, so we convert these ourselves.
+_LOOSELY_PARSED = (DecimalType, DateType, TimestampNTZType)
+_DATE_AND_CLOCK_TIME = r"\A *\d{4}-\d\d?-\d\d?([T ][\d:.]+)? *\z"
+
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write a new folder of CSV files with headers, from which every value can be read back."""
@@ -24,13 +35,13 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
 
 
 def csv_scan_typed(
-    spark: SparkSession, path: str, schema: StructType | str, *, multiline: bool = True
+    spark: SparkSession, path: str, schema: str, *, multiline: bool = True
 ) -> DataFrame:
     """Read CSV by position, skipping the header. A malformed value fails the job that reads it.
 
     An unquoted empty field is null; a quoted one is empty text.
     """
-    return _reader(spark, path, multiline).schema(schema).load(path)
+    return _load_strictly(_reader(spark, path, multiline), path, StructType.fromDDL(schema))
 
 
 def csv_scan_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
@@ -42,7 +53,7 @@ def csv_scan_inferred(spark: SparkSession, path: str, *, multiline: bool = True)
 
 
 def csv_scan_by_header(
-    spark: SparkSession, path: str, target: StructType | str, *, multiline: bool = True
+    spark: SparkSession, path: str, target: str, *, multiline: bool = True
 ) -> DataFrame:
     """Read schemaless CSV into the columns and types of ``target``, matching by header name.
 
@@ -50,7 +61,7 @@ def csv_scan_by_header(
     parsed straight into the target's types, since the way through an inferred type would lose
     leading zeros and cents and would place clock times in a zone.
     """
-    wanted = StructType.fromDDL(target) if isinstance(target, str) else target
+    wanted = StructType.fromDDL(target)
     inferred = csv_scan_inferred(spark, path, multiline=multiline)
     if missing := [name for name in wanted.names if name not in inferred.columns]:
         raise MissingColumnsError(path, missing)
@@ -59,10 +70,11 @@ def csv_scan_by_header(
     for field in wanted:
         is_text = inferred.schema[field.name].dataType == StringType()
         if is_text and field.dataType != StringType():
-            if bad := inferred.where(_unreadable(field.name, field.dataType)).first():
+            unreadable = F.col(field.name).isNotNull() & _converted(field).isNull()
+            if bad := inferred.where(unreadable).first():
                 raise ValueError(f"{path}: {field.name} holds the text {bad[field.name]!r}")
     in_file_order = StructType([wanted[name] for name in inferred.columns])
-    typed = _header_reader(spark, path, multiline).schema(in_file_order).load(path)
+    typed = _load_strictly(_header_reader(spark, path, multiline), path, in_file_order)
     return typed.select(*wanted.names)
 
 
@@ -104,8 +116,24 @@ def parse_reports(reports: DataFrame, body: str, schema: str, separator: str = "
     return records.select(*kept, *values)
 
 
-def _unreadable(name: str, data_type: DataType) -> Column:
-    return F.col(name).isNotNull() & F.col(name).try_cast(data_type).isNull()
+def _load_strictly(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:
+    checked = [field for field in schema if isinstance(field.dataType, _LOOSELY_PARSED)]
+    as_read = [StructField(f.name, StringType()) if f in checked else f for f in schema]
+
+    def value(field: StructField) -> Column:
+        failure = F.raise_error(F.concat(F.lit(f"{path}: malformed {field.name}: "), field.name))
+        return F.when(F.isnotnull(field.name), F.coalesce(_converted(field), failure))
+
+    rows = reader.schema(StructType(as_read)).load(path)
+    return rows.withColumns({field.name: value(field) for field in checked})
+
+
+def _converted(field: StructField) -> Column:
+    """The text in the field's column as the field's type, null if it is malformed."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, (DateType, TimestampNTZType)):
+        text = F.when(text.rlike(_DATE_AND_CLOCK_TIME), text)
+    return text.try_cast(field.dataType)
 
 
 def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:

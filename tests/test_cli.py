@@ -52,6 +52,7 @@ def test_stream_and_query(spark, run, small_dir, tmp_path):
     read_dataset(spark, small_dir, "retail").write.parquet(f"{tmp_path}/landing")
     run("stream {data} {out}/landing {out}/stream latest_stock")
     assert run("folders {out}/stream/stock")
+    assert "reporting.weekday_pattern" in run("queries")
     assert run("query {data} {out}/result reporting.weekday_pattern") == 7
     with pytest.raises(SystemExit):
         run("query {data} {out}/result reporting.no_such_report")

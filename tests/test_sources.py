@@ -33,6 +33,17 @@ def test_csv_keeps_every_value(spark, awkward, tmp_path):
     assert_rows(csv_files.csv_scan_typed(spark, f"{tmp_path}/csv", MIXED), awkward)
 
 
+@pytest.mark.parametrize(
+    "line",
+    ["2024,,", "2024-01-01 soon,,", ",2024-01-01 10:00+03,", ',,"1,5"', ",,1000", ',,""', ","],
+)
+def test_a_malformed_csv_value_fails_the_read(spark, tmp_path, line):
+    (tmp_path / "in.csv").write_text(f"day,at,price\n{line}\n")
+    schema = "day date, at timestamp_ntz, price decimal(4,2)"
+    with pytest.raises(Exception, match="(?i)malformed"):
+        csv_files.csv_scan_typed(spark, f"{tmp_path}/in.csv", schema).collect()
+
+
 def test_csv_by_header_keeps_every_value_but_empty_text(spark, awkward, tmp_path):
     csv_files.write_csv(awkward.select(*reversed(awkward.columns)), f"{tmp_path}/csv")
     expected = awkward.withColumn("text", F.nullif("text", F.lit("")))
