@@ -1,12 +1,13 @@
 """Remove passages of several lines that the corpus repeats, by content-defined chunking.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. A passage is thus
-cut at the same places wherever it stands and whatever was inserted before it (Muthitacharoen, Chen
-and Mazières, SOSP 2001). Fingerprints only say which chunks to look at; their bytes decide.
+A rolling hash over the hashes of the last few lines decides whether a boundary follows. A passage is
+thus cut at the same places wherever it stands and whatever was inserted before it (Muthitacharoen,
+Chen and Mazières, SOSP 2001). Fingerprints only say which chunks to look at; their bytes decide.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise, takewhile
 
 import pyarrow as pa
 import xxhash
@@ -22,8 +23,8 @@ BASE = 1_000_003
 
 # A document is its id and the hash of its text, so that different rows under one id stay apart.
 DOCUMENT = ["doc_id", "version"]
-# Line numbers: where the previous chunk starts, where this one starts and ends, and the next ends.
-BOUNDS = ["previous", "start", "end", "next"]
+# At most so many short lines on either side of a repeated chunk are compared along with it.
+CONTEXT_LINES = 16
 
 
 @dataclass(frozen=True)
@@ -31,30 +32,41 @@ class Chunking:
     """How texts are cut. Blank lines are neither counted nor hashed."""
 
     window: int = 2  # lines under the rolling hash
-    divisor: int = 2  # on average, one line in so many may end a chunk
+    spacing: int = 100  # bytes between boundaries, on average
     min_lines: int = 2
-    max_lines: int = 8
-    min_bytes: int = 50  # shorter chunks repeat by chance
-
-    def cuts(self, lines: list[bytes]) -> list[int]:
-        """The line number at which each chunk starts, and then the number of lines."""
-        cuts, hashes, rolling, held = [0], [0] * self.window, 0, 0
-        leaving = pow(BASE, self.window, MODULUS)
-        for number, line in enumerate(lines[:-1], 1):
-            if not line.strip():
-                continue
-            hashes.append(xxhash.xxh3_64_intdigest(line))
-            rolling = (rolling * BASE + hashes[-1] - hashes[-1 - self.window] * leaving) % MODULUS
-            held += 1
-            if held >= self.max_lines or (held >= self.min_lines and rolling % self.divisor == 0):
-                cuts.append(number)
-                held = 0
-        return [*cuts, len(lines)]
-
-    def is_passage(self, lines: list[bytes]) -> bool:
-        """Whether a chunk is long enough to be removed if it repeats."""
-        filled = [len(line) for line in lines if line.strip()]
-        return len(filled) >= self.min_lines and sum(filled) >= self.min_bytes
+    min_bytes: int = 100  # shorter chunks repeat by chance
+
+    def boundaries(self, lines: list[bytes]) -> list[int]:
+        """Before which of these non-blank lines a boundary lies, with the start and the end.
+
+        The longer the lines beside a place, the likelier it is one. So menus aren't cut finer than
+        prose, and a paragraph of ``spacing`` bytes has a boundary on both sides.
+        """
+        hashes = [0] * self.window + [xxhash.xxh3_64_intdigest(line) for line in lines]
+        found, rolling, leaving = [0], 0, pow(BASE, self.window, MODULUS)
+        for number, (line, following) in enumerate(pairwise(lines)):
+            entering = hashes[number + self.window]
+            rolling = (rolling * BASE + entering - hashes[number] * leaving) % MODULUS
+            if rolling % self.spacing < max(len(line), len(following)):
+                found.append(number + 1)
+        return [*found, len(lines)]
+
+    def chunks(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The start and end line of each chunk that is long enough to be removed if it repeats.
+
+        A chunk runs from a boundary to the next or to the one after it. Skipping boundaries to
+        reach the minimum length would make every cut depend on those before it.
+        """
+        filled = [number for number, line in enumerate(lines) if line.strip()]
+        sizes = [0, *accumulate(len(lines[number]) for number in filled)]
+        cuts = self.boundaries([lines[number] for number in filled])
+        for start, end in [*pairwise(cuts), *zip(cuts, cuts[2:])]:
+            if end - start >= self.min_lines and sizes[end] - sizes[start] >= self.min_bytes:
+                yield filled[start], filled[end - 1] + 1
+
+    def context(self, lines: list[bytes]) -> list[bytes]:
+        """The first of these lines that are too short to be sure of a boundary."""
+        return list(takewhile(lambda line: len(line) < self.spacing, lines))
 
 
 def remove_repeated_chunks(
@@ -62,10 +74,10 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Every row of ``docs`` with repeats cut from ``text``, and the lines lost under ``count_as``.
 
-    Of chunks with equal bytes, in one document or in many, the first by ``doc_id`` and line stays.
-    The lines around a later one go with it as far as they equal those around the first, so that a
-    passage goes whole although it starts and ends inside chunks. Lines end at line feeds. A line
-    that repeats on its own stays, and so does a passage too short to hold a whole chunk.
+    A chunk goes if an equal one stands earlier, by ``doc_id`` and line, in any document. The short
+    lines around it go too as far as they equal those around the first, so that a passage goes whole
+    although it may start and end between boundaries. Every line's first occurrence stays. So does a
+    line that repeats on its own, and a passage too short to hold a chunk. Lines end at line feeds.
 
     A text that loses all its lines becomes empty. Rows with a null id or text take no part and
     stay as they are. Rows equal in id and text are one document, and all get its result. Other
@@ -73,7 +85,7 @@ def remove_repeated_chunks(
     """
     version = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), version.alias("version"), "text").dropna()
-    repeats = _later_occurrences(texts.join(_suspects(texts, chunking), DOCUMENT))
+    repeats = _later_occurrences(texts.join(_suspects(texts, chunking), DOCUMENT), chunking)
 
     name = spare_name(docs, "repeats")
     found = F.col(name)
@@ -89,19 +101,19 @@ def remove_repeated_chunks(
 
 def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document, the ``chunks`` whose fingerprint occurs more than once in the corpus."""
-    schema = ", ".join(f"{name} bigint" for name in [*DOCUMENT, "fingerprint", *BOUNDS])
+    schema = ", ".join(f"{name} bigint" for name in [*DOCUMENT, "fingerprint", "start", "end"])
     chunks = store(texts.mapInArrow(lambda rows: _fingerprint(rows, chunking), schema), "chunks")
     repeated = chunks.groupBy("fingerprint").count().where(F.col("count") > 1)
     # Spark splits a hot fingerprint's partition only if neither side of the join is an aggregate.
     suspects = chunks.join(store(repeated, "fingerprints"), "fingerprint", "left_semi")
-    return suspects.groupBy(DOCUMENT).agg(F.collect_set(F.array(*BOUNDS)).alias("chunks"))
+    return suspects.groupBy(DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("chunks"))
 
 
-def _later_occurrences(suspects: DataFrame) -> DataFrame:
+def _later_occurrences(suspects: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document, the ``spans`` of lines that repeat an earlier chunk byte for byte."""
     schema = """doc_id bigint, version bigint, start bigint, end bigint, content binary,
         before array<binary>, after array<binary>"""
-    chunks = store(suspects.mapInArrow(_extract, schema), "repeated-chunks")
+    chunks = store(suspects.mapInArrow(lambda rows: _extract(rows, chunking), schema), "suspects")
     place = F.struct(*DOCUMENT, "start")
     first = F.min(F.struct(place.alias("place"), "before", "after")).alias("first")
     firsts = store(chunks.groupBy("content").agg(first), "first-chunks")
@@ -131,27 +143,25 @@ def _fingerprint(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Itera
     for batch in text_slices(batches):
         found = []
         for row, lines in enumerate(_lines(batch)):
-            cuts = [0, *chunking.cuts(lines), len(lines)]
-            for bounds in zip(cuts, cuts[1:], cuts[2:], cuts[3:]):
-                chunk = lines[bounds[1] : bounds[2]]
-                if chunking.is_passage(chunk):
-                    found.append((row, _chunk_hash(b"\n".join(chunk)), *bounds))
-        yield _with_documents(batch, found, dict.fromkeys(["fingerprint", *BOUNDS], "int64"))
+            for start, end in chunking.chunks(lines):
+                found.append((row, _chunk_hash(b"\n".join(lines[start:end])), start, end))
+        yield _with_documents(batch, found, dict.fromkeys(["fingerprint", "start", "end"], "int64"))
 
 
 def _chunk_hash(content: bytes) -> int:
     return xxhash.xxh3_64_intdigest(content) >> 1
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each listed chunk, and the lines of its two neighbours, nearest first."""
+def _extract(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
+    """The bytes of each listed chunk, and its context on either side, nearest line first."""
     fields = {"start": "int64", "end": "int64", "content": "binary"}
     fields |= dict.fromkeys(["before", "after"], pa.list_(pa.binary()))
     for batch in text_slices(batches):
         found = []
         for row, (lines, chunks) in enumerate(zip(_lines(batch), batch["chunks"].to_pylist())):
-            for previous, start, end, following in chunks:
-                before, after = lines[previous:start][::-1], lines[end:following]
+            for start, end in chunks:
+                before = chunking.context(lines[max(start - CONTEXT_LINES, 0) : start][::-1])
+                after = chunking.context(lines[end : end + CONTEXT_LINES])
                 found.append((row, start, end, b"\n".join(lines[start:end]), before, after))
         yield _with_documents(batch, found, fields)
 
