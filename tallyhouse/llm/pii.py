@@ -77,8 +77,8 @@ def fit_recognizer(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Rec
     A span is learned if it is a candidate: whole tokens, few enough of them, and near a trigger.
     """
     spans = F.transform("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]))
-    sample = labelled.select("text", spans).dropna().orderBy(F.xxhash64("text")).take(max_examples)
-    return _fit([(text, list(map(tuple, spans))) for text, spans in sample])
+    sample = labelled.select("text", spans.alias("spans")).dropna().orderBy(F.xxhash64("text"))
+    return _fit([(text, list(map(tuple, spans))) for text, spans in sample.take(max_examples)])
 
 
 @functools.cache

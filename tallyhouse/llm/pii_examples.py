@@ -82,13 +82,15 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[Example]:
 
 
 def _filler(chance: random.Random, at_least: int = 0, opens_sentence: bool = True) -> str:
-    text = ""
-    for _ in range(chance.randint(at_least, 4)):
+    """A few words of prose or, now and then, a longer stretch that is shouted or littered."""
+    text, is_long = "", chance.random() < 0.12
+    litter = chance.choice(("", " ")) + chance.choice(string.punctuation) * chance.randint(0, 3)
+    for _ in range(chance.randint(at_least, 9 if is_long else 3)):
         word = chance.choice(COMMON_WORDS) if chance.random() < 0.5 else _word(chance)
-        ending = chance.choices((" ", ", ", ". ", ".\n"), (16, 2, 2, 1))[0]
-        text += (word.title() if opens_sentence else word) + ending
+        ending = chance.choices((" ", ", ", ". ", ".\n"), (14, 2, 3, 1))[0]
+        text += (word.title() if opens_sentence else word) + litter * is_long + ending
         opens_sentence = ending[0] == "."
-    return text
+    return text.upper() if is_long and chance.random() < 0.3 else text
 
 
 def _word(chance: random.Random) -> str:

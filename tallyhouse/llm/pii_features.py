@@ -36,7 +36,7 @@ DOUBLED = str.maketrans("0123456789", "0246813579")
 # Per token: hashes of its word, first letters and two shapes, and what segments add up.
 ATTRIBUTES = np.dtype(
     [(name, np.uint64) for name in "word prefix fine coarse flags".split()]
-    + [(name, np.int64) for name in "digits chars luhn_even luhn_odd triggers".split()]
+    + [(name, np.int64) for name in "digits chars luhn_even luhn_odd words triggers".split()]
 )
 
 Span = tuple[int, int]
@@ -89,7 +89,7 @@ class Tokens:
     def candidates(self) -> Iterator[Candidates]:
         """The candidates of each length. A segment's summary grows from that of the one before."""
         table = self.table
-        sums = {name: offsets_of(table[name]) for name in ("digits", "chars", "triggers")}
+        sums = {name: offsets_of(table[name]) for name in ("digits", "chars", "words", "triggers")}
         starts = np.arange(len(table))
         fine, coarse, flags = np.zeros((3, len(table)), np.uint64)
         luhn = np.zeros((2, len(table)), np.int64)
@@ -106,16 +106,18 @@ class Tokens:
             )
             first = starts[sums["triggers"][starts + length] > sums["triggers"][starts - CONTEXT]]
             end = first + length
-            digits, chars = (sums[name][end] - sums[name][first] for name in ("digits", "chars"))
-            whole = fine[first], coarse[first], flags[first], digits, chars, luhn[0, first] % 10 == 0
+            counts = [sums[name][end] - sums[name][first] for name in ("digits", "chars", "words")]
+            whole = fine[first], coarse[first], flags[first], luhn[0, first] % 10 == 0, *counts
             yield Candidates(first, end, self._features(first, end, *whole))
 
     def _features(self, first: np.ndarray, end: np.ndarray, *whole: np.ndarray) -> np.ndarray:
-        fine, coarse, flags, digits, chars, passes_luhn = whole
+        fine, coarse, flags, passes_luhn, digits, chars, words = whole
         word, shape, detail = self.table["word"], self.table["coarse"], self.table["fine"]
         last, tokens = end - 1, end - first
         templates = [
-            (tokens,),
+            (),
+            (words,),
+            (tokens, words),
             (fine,),
             (coarse,),
             (coarse, flags),
@@ -147,7 +149,7 @@ def _describe(token: str, is_attached: bool) -> tuple:
     """A token's ``ATTRIBUTES``. A shape's lowest bit says whether no space comes before it."""
     kind, lower = _class_of(token), token.lower()
     digits = token if kind == "digits" else ""
-    coarse = token if kind == "other" else kind
+    coarse = token if kind == "other" else "cue" if lower in CUE_WORDS else kind
     size = min(len(token), 20) if digits else min(len(token) // 5, 9) * (not token.isalpha())
     flags = 1 << CLASSES.index(kind) | (len(digits) > 3 or digits.zfill(3) > "255") << len(CLASSES)
     if lower in TELLING:
@@ -157,7 +159,7 @@ def _describe(token: str, is_attached: bool) -> tuple:
     return (
         *(word, prefix, *[shape << 1 | is_attached for shape in shapes], flags),
         *(len(digits), len(token), luhn_sum(digits), luhn_sum(digits, True)),
-        TRIGGER_PATTERN.search(token) is not None,
+        *(token.isalpha(), TRIGGER_PATTERN.search(token) is not None),
     )
 
 
