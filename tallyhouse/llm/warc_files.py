@@ -217,7 +217,7 @@ def _fields(block: bytes) -> dict[str, str]:
     name = ""
     for line in block.decode(errors="replace").split("\n"):
         if name and line.startswith((" ", "\t")):
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         elif ":" in line:
             name, _, value = line.partition(":")
             name, value = name.strip().lower(), value.strip()
