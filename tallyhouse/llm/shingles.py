@@ -23,8 +23,8 @@ from tallyhouse.llm.arrays import list_sums, mix, offsets_of, pack, run_starts,
 from tallyhouse.llm.tables import shuffle_partitions, store
 from tallyhouse.llm.words import shingle_sets, spaced_words
 
-SHINGLES_PER_BUCKET = 1_500_000
-SCATTER_BYTES = 8 << 20
+SHINGLES_PER_BUCKET = 1_000_000
+SCATTER_BYTES = 4 << 20
 # A shingle is hot if the slices in which it stands out hold it in MIN_HOT_DOCUMENTS documents.
 # Hot shingles are spread over all buckets and ranked last, which changes no result.
 HOT_SHARE_OF_SLICE = 0.01
@@ -67,16 +67,18 @@ def shared_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
     )
 
     total = scanned.agg(F.sum("size")).first()[0] or 0
-    buckets = max(math.ceil(total / SHINGLES_PER_BUCKET), shuffle_partitions(docs))
+    partitions = shuffle_partitions(docs)
+    buckets = max(math.ceil(total / SHINGLES_PER_BUCKET), partitions)
     hot = _hot_shingles(scanned)
-    packed = "bucket bigint, doc_ids binary, shingles binary"
+    packed = "bucket int, doc_ids binary, shingles binary"
     counted = (
         texts.where(F.col("doc_id").isNotNull())
         .mapInArrow(lambda batches: _scatter(batches, width, buckets, hot), packed)
+        .repartitionById(partitions, F.col("bucket"))
         .groupBy("bucket")
         .applyInArrow(lambda table: _keep_shared(table, buckets, hot), f"{packed}, counts binary")
     )
-    wanted = classes.select((F.col("slot") % buckets).alias("bucket"), "id", "size")
+    wanted = classes.select((F.col("slot") % buckets).cast("int").alias("bucket"), "id", "size")
     sets = (
         counted.groupBy("bucket")
         .cogroup(wanted.groupBy("bucket"))
@@ -138,7 +140,7 @@ def _by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     firsts = np.flatnonzero(run_starts(buckets[order]))
     offsets = np.append(firsts, len(order))
     packed = {name: pack(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[firsts]], **packed})
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), **packed})
 
 
 def _scatter(

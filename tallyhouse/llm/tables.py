@@ -15,7 +15,11 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap, once by the executor and once by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,12 +35,12 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     try:
+        _configure(spark, STEP_SETTINGS)
         rows.write.parquet(path)
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        _configure(spark, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -58,3 +62,8 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     name = spare_name(docs, "unwanted")
     ids = unwanted.select(F.col("doc_id").alias(name))
     return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
