@@ -51,9 +51,9 @@ def find_personal_data(docs: DataFrame, recognizer: Recognizer | None = None) ->
     """Add the ``spans`` of personal data in each whole ``text``, replacing a column of that name.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it
-    was found ``by_pattern``. Those come first, by kind and then by start: each pattern's leftmost
-    matches that pass its check. The model's spans follow by start, and overlap no others. A null or
-    empty text has none. Rows are read one by one, so they may repeat and their ids may be null.
+    was found ``by_pattern``. Those are each pattern's leftmost matches that pass its check; the
+    model's spans overlap no others. All go by kind, the patterns' kinds first, and then by start. A
+    null or empty text has none. Rows are read one by one, so they may repeat and have null ids.
     """
 
     def find(texts: pa.Array, recognizer: Recognizer) -> pa.Array:
@@ -63,7 +63,7 @@ def find_personal_data(docs: DataFrame, recognizer: Recognizer | None = None) ->
 
 
 def redact(docs: DataFrame, recognizer: Recognizer | None = None) -> DataFrame:
-    """Replace each span in ``text`` by its kind, like ``[EMAIL]``. Spans that overlap become one."""
+    """Replace each span in ``text`` by its kind, like ``[EMAIL]``. Overlapping ones merge."""
 
     def replace(texts: pa.Array, recognizer: Recognizer) -> pa.Array:
         return pa.array(map(_masked, texts.to_pylist(), _find(texts, recognizer)), pa.string())
@@ -72,9 +72,10 @@ def redact(docs: DataFrame, recognizer: Recognizer | None = None) -> DataFrame:
 
 
 def fit_recognizer(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Recognizer:
-    """Learn from sentences, with their ``text`` and true ``spans``: ``max_examples`` at most, by hash.
+    """Learn from at most ``max_examples`` sentences, with their ``text`` and true ``spans``.
 
-    A span is learned if it is a candidate: whole tokens, few enough of them, and near a trigger.
+    They are chosen by hash. A span is learned if it is a candidate: whole tokens, few enough of
+    them, and near a trigger.
     """
     spans = F.transform("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]))
     sample = labelled.select("text", spans.alias("spans")).dropna().orderBy(F.xxhash64("text"))
@@ -127,6 +128,7 @@ def _over_texts(
 def _find(texts: pa.Array, recognizer: Recognizer) -> list[list[Found]]:
     """Each text's spans. Neither a pattern nor the model can match a text without a trigger."""
     found: list[list[Found]] = [[] for _ in range(len(texts))]
+    kinds = [*PATTERNS, *recognizer.kinds]
     numbered = pa.record_batch({"row": np.arange(len(texts)), "text": texts})
     triggered = numbered.filter(pc.match_substring_regex(texts, TRIGGER))
     for batch in text_slices([triggered], SLICE_BYTES):
@@ -137,6 +139,7 @@ def _find(texts: pa.Array, recognizer: Recognizer) -> list[list[Found]]:
             for _, start, end, _ in found[row]:
                 taken[start:end] = True
             found[row] += [span for span in learned if not taken[span[1] : span[2]].any()]
+            found[row].sort(key=lambda span: (kinds.index(span[0]), span[1]))
     return found
 
 
@@ -171,7 +174,9 @@ def _fit(examples: list[Example]) -> Recognizer:
 def _batches(examples: list[Example], kinds: list[str]) -> Iterator[semi_crf.Batch]:
     for first in range(0, len(examples), EXAMPLES_PER_STEP):
         some = examples[first : first + EXAMPLES_PER_STEP]
-        tokens = Tokens([(text, [token.span() for token in TOKEN.finditer(text)]) for text, _ in some])
+        tokens = Tokens(
+            [(text, [token.span() for token in TOKEN.finditer(text)]) for text, _ in some]
+        )
         candidates = semi_crf.Candidates(*map(np.concatenate, zip(*tokens.candidates())))
         bounds, rows = np.array(tokens.spans), tokens.sequences()[candidates.starts]
         starts, ends = bounds[candidates.starts, 0], bounds[candidates.ends - 1, 1]

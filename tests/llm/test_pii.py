@@ -44,16 +44,22 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(sum(divmod(digit * (1 + n % 2), 10)) for n, digit in enumerate(digits[::-1]))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        checks = {"card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}
+        checks = {
+            "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15
+        }
         return checks.get(kind, True)
 
-    matches = [(kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text)]
+    matches = [
+        (kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text)
+    ]
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
 def test_patterns_match_as_their_plain_forms_do():
     chance = random.Random(0)
-    pieces = [*"a.@_+- (é05", "1.2", ".255", ".256", ".000", "b@c.d", "+1 ", "4111", "4111111111111111"]
+    pieces = [
+        *"a.@_+- (é05", "1.2", ".255", ".256", ".000", "b@c.d", "+1 ", "4111", "4111111111111111"
+    ]
     for _ in range(20_000):
         text = "".join(chance.choices(pieces, k=12))
         assert [span[:3] for span in pii.pattern_spans(text)] == plain_spans(text), text
@@ -114,7 +120,7 @@ def test_documents_keep_their_pattern_spans_and_plain_prose_gets_none(spark, dat
         listed = ",".join(":".join(map(str, span)) for span in base)
         assert counts == [[span[0] for span in base].count(kind) for kind in PLAIN_PATTERNS]
         assert digest == hashlib.sha256(listed.encode()).hexdigest()
-        assert spans.startswith(listed)
+        assert set(listed.split(",")) <= {"", *spans.split(",")}
         assert bool(spans) == bool(base or re.search('AKIA|password=|token = "', texts[doc_id]))
 
 
@@ -128,7 +134,8 @@ def test_a_model_learns_a_new_kind_from_labelled_rows(frame):
 
 
 def test_odd_rows(frame):
-    mail, filler = "a@b.example", f"{'x' * 300_000} {'7' * 300_000} {prose(50_000, 1)} {'1, ' * 20_000}"
+    mail = "a@b.example"
+    filler = f"{'x' * 300_000} {'7' * 300_000} {prose(50_000, 1)} {'1, ' * 20_000}"
     rows = [(None, mail), (1, mail), (1, mail), (2, None), (3, ""), (4, filler + mail)]
     docs = with_extras(frame(DOCS, *rows), "spans", "row")
     found = pii.find_personal_data(docs).selectExpr("doc_id", "row", "inline_outer(spans)")
