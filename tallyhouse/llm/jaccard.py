@@ -3,7 +3,8 @@
 With all sets in one order, two sets that reach the threshold share a shingle in their prefixes.
 Sets of equal size and prefix pass every filter alike, so they are collapsed into a group. Pairs of
 groups are filtered, and only then expanded to their members and verified (Bouros, Ge and Mamoulis,
-VLDB 2012). Shingles that occur once count as the same blank, so that many near copies are one group.
+VLDB 2012). Shingles that occur once count as the same blank, so that many near copies are one
+group.
 
 A document's set holds its distinct windows of ``width`` words, after lower-casing A to Z and
 splitting at ASCII white space. A shorter text is one shingle. A null or blank text has an empty set
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.shingles import shared_sets
-from tallyhouse.llm.tables import store, without_documents
+from tallyhouse.llm.tables import Store, scratch, store, without_documents
 from tallyhouse.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -38,26 +39,11 @@ def jaccard_components(
     few pivots, and the join then leaves out the pairs that those links already connect.
     """
     limit = _as_fraction(width, threshold)
-    members, sets = shared_sets(docs, width, limit)
-    grouped = _with_groups(sets, limit)
-
-    early = store(_verify(_pivot_pairs(grouped, limit), sets, limit), "pivot-links")
-    labelled = store(grouped.join(_labels(early), "id", "left"), "labelled-groups")
-    late = _verify(_candidate_pairs(labelled, limit), sets, limit)
-    ends = [F.coalesce(f"{end}_label", end).alias(end) for end in ("a", "b")]
-    merged = _labels(late.select(*ends)).toDF("early", "late")
-
-    component = (
-        labelled.select(F.col("id").alias("class_id"), F.coalesce("label", "id").alias("early"))
-        .join(merged, "early", "left")
-        .select("class_id", F.coalesce("late", "early").alias("component"))
-    )
-    return members.join(component, "class_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "class_id").alias("component_id"),
-        "class_id",
-    )
+    with scratch(docs.sparkSession, "jaccard") as step:
+        members, sets = shared_sets(docs, width, limit, step)
+        labelled = members.join(_components(sets, limit, step), "class_id", "left")
+        component = F.coalesce("component", "class_id").alias("component_id")
+        return store(labelled.select("doc_id", "n_shingles", component, "class_id"), "components")
 
 
 def jaccard_pairs(
@@ -69,10 +55,11 @@ def jaccard_pairs(
     square of a crowd of near copies. The members are ``doc_id``, ``n_shingles`` and ``class_id``.
     """
     limit = _as_fraction(width, threshold)
-    members, sets = shared_sets(docs, width, limit)
-    unlabelled = _with_groups(sets, limit).withColumn("label", F.lit(None).cast("bigint"))
-    links = _verify(_candidate_pairs(store(unlabelled, "groups"), limit), sets, limit)
-    return links.select("a", "b", "similarity"), members
+    with scratch(docs.sparkSession, "jaccard") as step:
+        members, sets = shared_sets(docs, width, limit, step)
+        unlabelled = _with_groups(sets, limit).withColumn("label", F.lit(None).cast("bigint"))
+        links = _verify(_candidate_pairs(step(unlabelled, "groups"), limit, step), sets, limit)
+        return store(links.select("a", "b", "similarity"), "links"), store(members, "members")
 
 
 def drop_near_duplicates(
@@ -80,8 +67,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the lowest id of each component, with all its columns."""
     components = jaccard_components(docs, width, threshold)
-    copies = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return without_documents(docs, store(copies, "near-copies"))
+    copies = components.where(F.col("doc_id") != F.col("component_id"))
+    return without_documents(docs, copies)
+
+
+def _components(sets: DataFrame, limit: Fraction, step: Store) -> DataFrame:
+    """The ``component`` of each set's ``class_id``: by its links to pivots, then by all others."""
+    grouped = _with_groups(sets, limit)
+    early = step(_verify(_pivot_pairs(grouped, limit), sets, limit), "pivot-links")
+    labelled = step(grouped.join(_labels(early), "id", "left"), "labelled-groups")
+    late = _verify(_candidate_pairs(labelled, limit, step), sets, limit)
+    ends = [F.coalesce(f"{end}_label", end).alias(end) for end in ("a", "b")]
+    return (
+        labelled.select(F.col("id").alias("class_id"), F.coalesce("label", "id").alias("early"))
+        .join(_labels(late.select(*ends)).toDF("early", "late"), "early", "left")
+        .select("class_id", F.coalesce("late", "early").alias("component"))
+    )
 
 
 def _as_fraction(width: int, threshold: float) -> Fraction:
@@ -109,9 +110,11 @@ def _with_groups(sets: DataFrame, limit: Fraction) -> DataFrame:
 
 
 def _postings(groups: DataFrame, limit: Fraction) -> DataFrame:
-    """A row per prefix ``shingle``, with the ``reach``: how many shingles the set has from it on."""
+    """A row per prefix ``shingle``, with its ``reach``: the set's size from there on."""
     shared = F.size("prefix") + _least_overlap(limit) - 1
-    spread = groups.select("*", shared.alias("reach"), F.posexplode("prefix").alias("at", "shingle"))
+    spread = groups.select(
+        "*", shared.alias("reach"), F.posexplode("prefix").alias("at", "shingle")
+    )
     return spread.withColumn("reach", F.col("reach") - F.col("at")).drop("prefix", "at")
 
 
@@ -140,7 +143,7 @@ def _pivot_pairs(grouped: DataFrame, limit: Fraction) -> DataFrame:
     return pairs.select("a", "b").where(F.col("a") != F.col("b"))
 
 
-def _candidate_pairs(labelled: DataFrame, limit: Fraction) -> DataFrame:
+def _candidate_pairs(labelled: DataFrame, limit: Fraction, step: Store) -> DataFrame:
     """All sets ``a`` < ``b`` that pass the filters, unless they have the same non-null ``label``.
 
     Under each shingle, only the groups outside its commonest label look for partners. So a
@@ -157,7 +160,7 @@ def _candidate_pairs(labelled: DataFrame, limit: Fraction) -> DataFrame:
         .agg(F.max_by("label", connected).alias("commonest"), tiles.alias("tiles"))
         .where(F.col("tiles") > 0)
     )
-    postings = store(postings.join(store(contested, "open-shingles"), "shingle"), "open-postings")
+    postings = step(postings.join(step(contested, "open-shingles"), "shingle"), "open-postings")
     seeking = postings.where(_may_differ("label", "commonest"))
     seeking = seeking.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     sought = postings.withColumn("tile", F.pmod("group", "tiles"))

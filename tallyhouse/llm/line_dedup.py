@@ -1,8 +1,9 @@
 """Remove passages of several lines that the corpus repeats, by content-defined chunking.
 
-A rolling hash over the hashes of the last few lines decides whether a boundary follows. A passage is
-thus cut at the same places wherever it stands and whatever was inserted before it (Muthitacharoen,
-Chen and Mazières, SOSP 2001). Fingerprints only say which chunks to look at; their bytes decide.
+A rolling hash over the hashes of the last few lines decides whether a boundary follows. A passage
+is thus cut at the same places wherever it stands and whatever was inserted before it
+(Muthitacharoen, Chen and Mazières, SOSP 2001). Fingerprints only say which chunks to look at; their
+bytes decide.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import text_slices
-from tallyhouse.llm.tables import spare_name, store
+from tallyhouse.llm.tables import Store, scratch, spare_name, store
 
 # The rolling hash is a polynomial in BASE modulo this prime.
 MODULUS = (1 << 61) - 1
@@ -85,7 +86,9 @@ def remove_repeated_chunks(
     """
     version = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), version.alias("version"), "text").dropna()
-    repeats = _later_occurrences(texts.join(_suspects(texts, chunking), DOCUMENT), chunking)
+    with scratch(docs.sparkSession, "line-dedup") as step:
+        suspects = texts.join(_suspects(texts, chunking, step), DOCUMENT)
+        repeats = store(_later_occurrences(suspects, chunking, step), "repeats")
 
     name = spare_name(docs, "repeats")
     found = F.col(name)
@@ -99,31 +102,31 @@ def remove_repeated_chunks(
     ).drop(name)
 
 
-def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
+def _suspects(texts: DataFrame, chunking: Chunking, step: Store) -> DataFrame:
     """Per document, the ``chunks`` whose fingerprint occurs more than once in the corpus."""
     schema = ", ".join(f"{name} bigint" for name in [*DOCUMENT, "fingerprint", "start", "end"])
-    chunks = store(texts.mapInArrow(lambda rows: _fingerprint(rows, chunking), schema), "chunks")
+    chunks = step(texts.mapInArrow(lambda rows: _fingerprint(rows, chunking), schema), "chunks")
     repeated = chunks.groupBy("fingerprint").count().where(F.col("count") > 1)
     # Spark splits a hot fingerprint's partition only if neither side of the join is an aggregate.
-    suspects = chunks.join(store(repeated, "fingerprints"), "fingerprint", "left_semi")
+    suspects = chunks.join(step(repeated, "fingerprints"), "fingerprint", "left_semi")
     return suspects.groupBy(DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("chunks"))
 
 
-def _later_occurrences(suspects: DataFrame, chunking: Chunking) -> DataFrame:
+def _later_occurrences(suspects: DataFrame, chunking: Chunking, step: Store) -> DataFrame:
     """Per document, the ``spans`` of lines that repeat an earlier chunk byte for byte."""
     schema = """doc_id bigint, version bigint, start bigint, end bigint, content binary,
         before array<binary>, after array<binary>"""
-    chunks = store(suspects.mapInArrow(lambda rows: _extract(rows, chunking), schema), "suspects")
+    chunks = step(suspects.mapInArrow(lambda rows: _extract(rows, chunking), schema), "suspects")
     place = F.struct(*DOCUMENT, "start")
     first = F.min(F.struct(place.alias("place"), "before", "after")).alias("first")
-    firsts = store(chunks.groupBy("content").agg(first), "first-chunks")
+    firsts = step(chunks.groupBy("content").agg(first), "first-chunks")
     later = chunks.join(firsts, "content").where(place > F.col("first.place"))
     span = F.array(F.col("start") - _equal_lines("before"), F.col("end") + _equal_lines("after"))
-    return store(later.groupBy(DOCUMENT).agg(F.collect_set(span).alias("spans")), "repeats")
+    return later.groupBy(DOCUMENT).agg(F.collect_set(span).alias("spans"))
 
 
 def _equal_lines(side: str) -> Column:
-    """For how many lines the text on this side of a chunk goes on as beside its first occurrence."""
+    """How many lines on this side of a chunk equal those beside its first occurrence."""
     equal = F.zip_with(side, f"first.{side}", lambda line, other: line.eqNullSafe(other))
     return F.array_position(F.array_append(equal, False), False) - 1
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_sums, mix, text_slices
-from tallyhouse.llm.tables import store
+from tallyhouse.llm.tables import scratch
 from tallyhouse.llm.weak_labels import (
     BYTE_KINDS,
     LabelModel,
@@ -52,34 +52,22 @@ def fit_quality_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Qual
     The label model sees the votes of all rows, counted by pattern; there are at most three to the
     number of labellers of those. The scorer is trained on at most ``max_examples`` different texts
     with votes, half of them likely good and half likely junk, chosen by hash. Tasks train on shares
-    of them and their weights are averaged. Without such texts, every text with words counts as good.
+    of them and their weights are averaged. Without such texts, every text with words counts as
+    good.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
-    votes = store(texts.mapInArrow(_vote, "key bigint, votes string"), "quality-votes")
-    counts = dict(votes.groupBy("votes").count().collect())
-    labels = fit_label_model(counts)
-
-    patterns = pa.array(list(counts), pa.string())
-    posteriors = pa.table({"votes": patterns, "good": labels.posterior(list(counts))})
-    labelled = (
-        votes.where(F.col("votes").rlike("[+-]"))
-        .distinct()
-        .join(F.broadcast(spark.createDataFrame(posteriors)), "votes")
-    )
-    likely_good = F.col("good") >= 0.5
-    good, junk = (
-        labelled.where(side).orderBy("key").limit(max_examples // 2)
-        for side in (likely_good, ~likely_good)
-    )
-    tasks = max(math.ceil(min(sum(counts.values()), max_examples) / EXAMPLES_PER_TASK), 1)
-    trained = (
-        texts.join(F.broadcast(good.union(junk)), "key")
-        .dropDuplicates(["key"])
-        .groupBy(F.pmod("key", F.lit(tasks)))
-        .applyInArrow(lambda examples: _train(examples, _bias(labels)), "weights binary")
-        .collect()
-    )
+    with scratch(docs.sparkSession, "quality") as step:
+        votes = step(texts.mapInArrow(_vote, "key bigint, votes string"), "votes")
+        counts = dict(votes.groupBy("votes").count().collect())
+        labels = fit_label_model(counts)
+        tasks = max(math.ceil(min(sum(counts.values()), max_examples) / EXAMPLES_PER_TASK), 1)
+        trained = (
+            texts.join(F.broadcast(_examples(votes, list(counts), labels, max_examples)), "key")
+            .dropDuplicates(["key"])
+            .groupBy(F.pmod("key", F.lit(tasks)))
+            .applyInArrow(lambda examples: _train(examples, _bias(labels)), "weights binary")
+            .collect()
+        )
     shares = [np.frombuffer(weights) for weights in sorted(row.weights for row in trained)]
     return QualityModel(labels, np.mean(shares or [np.zeros(1 << FEATURE_BITS)], axis=0))
 
@@ -106,7 +94,8 @@ def classify_quality(
     """Add each row's ``quality_score`` and whether to ``keep`` it, replacing columns so named.
 
     Without a ``model``, one is fitted to ``docs``. The score depends on ``text`` alone, so ids may
-    be null and rows may repeat. A score equal to ``min_score`` is kept; null and blank texts aren't.
+    be null and rows may repeat. A score equal to ``min_score`` is kept; null and blank texts
+    aren't.
     """
     score = quality_score(F.col("text"), model or fit_quality_model(docs))
     scored = docs.withColumn("quality_score", score)
@@ -125,6 +114,18 @@ def _bias(labels: LabelModel) -> float:
     return math.log(labels.good_share / (1 - labels.good_share))
 
 
+def _examples(votes: DataFrame, patterns: list[str], labels: LabelModel, limit: int) -> DataFrame:
+    """The ``key`` of each text to train on, and the probability that it is ``good``."""
+    table = pa.table({"votes": pa.array(patterns, pa.string()), "good": labels.posterior(patterns)})
+    posteriors = F.broadcast(votes.sparkSession.createDataFrame(table))
+    labelled = votes.where(F.col("votes").rlike("[+-]")).distinct().join(posteriors, "votes")
+    good, junk = (
+        labelled.where(side).orderBy("key").limit(limit // 2)
+        for side in (F.col("good") >= 0.5, F.col("good") < 0.5)
+    )
+    return good.union(junk)
+
+
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         yield pa.record_batch({"key": batch["key"], "votes": vote(spaced_words(batch["text"]))})

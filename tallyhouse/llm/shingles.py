@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_sums, mix, offsets_of, pack, run_starts, text_slices, unpack
-from tallyhouse.llm.tables import shuffle_partitions, store
+from tallyhouse.llm.tables import Store, shuffle_partitions
 from tallyhouse.llm.words import shingle_sets, spaced_words
 
 SHINGLES_PER_BUCKET = 1_000_000
@@ -33,7 +33,9 @@ MAX_HOT_SHINGLES = 100_000
 HOT_COUNT = np.iinfo(np.int32).max
 
 
-def shared_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+def shared_sets(
+    docs: DataFrame, width: int, threshold: Fraction, step: Store
+) -> tuple[DataFrame, DataFrame]:
     """The members of each class of equal sets, and the sets that may be similar to another.
 
     Members are ``doc_id``, ``n_shingles`` and ``class_id``, the lowest id with the same non-empty
@@ -41,7 +43,7 @@ def shared_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
     order, and its ``centrality``: how common its shingles are, on average.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    scanned = store(
+    scanned = step(
         texts.mapInArrow(
             lambda batches: _describe(batches, width),
             "doc_id bigint, slot bigint, size bigint, digest binary, hot map<bigint, bigint>",
@@ -55,7 +57,7 @@ def shared_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
         .agg(*[F.max(c).alias(c) for c in ("size", "digest")], F.min("digest").alias("lowest"))
         .where((F.col("size") > 0) & (F.col("digest") == F.col("lowest")))
     )
-    classes = store(
+    classes = step(
         documents.groupBy("digest", "size").agg(
             F.min("doc_id").alias("id"), F.min_by("slot", "doc_id").alias("slot")
         ),
@@ -87,7 +89,7 @@ def shared_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
             "id bigint, size bigint, shared array<bigint>, centrality double",
         )
     )
-    return members, store(sets, "shingle-sets")
+    return members, step(sets, "shingle-sets")
 
 
 def _sets_of(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,14 @@
 """The corpus tables, and the tables that a job writes between its steps."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.workspace import work_folder
+from tallyhouse.plans.workspace import shared_folder, work_folder
 from tallyhouse.sources.datasets import dataset_path
+from tallyhouse.sources.files import temporary_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -21,6 +25,8 @@ STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
 }
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table with its declared schema."""
@@ -33,15 +39,14 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     Later steps then depend on no executor. So this step's shuffle files are released at once, and
     a job needs the disk of its largest step rather than of all of them.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
-    try:
-        _configure(spark, STEP_SETTINGS)
-        rows.write.parquet(path)
-    finally:
-        _configure(spark, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A ``store`` for a job's own steps, whose tables are removed when the block ends."""
+    with temporary_folder(spark, f"{shared_folder(spark)}/tallyhouse/{purpose}") as folder:
+        yield lambda rows, name: _write(rows, f"{folder}/{name}")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -64,6 +69,17 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
 
 
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
+    try:
+        _configure(spark, STEP_SETTINGS)
+        rows.write.parquet(path)
+    finally:
+        _configure(spark, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
     for name, value in settings.items():
         spark.conf.set(name, value)

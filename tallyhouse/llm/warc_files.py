@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import text_slices
-from tallyhouse.llm.tables import store
+from tallyhouse.llm.tables import Store, scratch, store
 from tallyhouse.sources import files
 
 # Fixed by the standard.
@@ -58,7 +58,7 @@ RECORD_SCHEMA = """file string, record_id string, record_type string, target_uri
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> DataFrame:
-    """Archive each ``page_id``, ``url`` and ``html`` as a request, a response and a metadata record.
+    """Archive each ``page_id``, ``url`` and ``html`` as request, response and metadata records.
 
     The payload is the HTML in UTF-8, empty for null. Of equal payloads of ``min_revisit_bytes`` or
     more, the page with the lowest id keeps the response, and the others get a revisit record that
@@ -79,11 +79,12 @@ def write_archives(
         F.coalesce("url", F.lit("about:blank")).alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("text"),
     ).withColumn("content", F.unhex(F.sha2("text", 256)))
-    marked = rows.join(_revisits(rows, min_revisit_bytes), ["page_id", "content"], "left")
-    written = marked.mapInArrow(
-        lambda batches: _write_file(batches, location, date), "file string, captures bigint"
-    )
-    return store(written, "archives")
+    with scratch(spark, "revisits") as step:
+        marked = rows.join(_revisits(rows, min_revisit_bytes, step), ["page_id", "content"], "left")
+        written = marked.mapInArrow(
+            lambda batches: _write_file(batches, location, date), "file string, captures bigint"
+        )
+        return store(written, "archives")
 
 
 def read_records(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:
@@ -99,18 +100,20 @@ def read_records(spark: SparkSession, folder: str, *, payloads: bool = True) ->
     return paths.mapInArrow(lambda batches: _read_files(batches, payloads), RECORD_SCHEMA)
 
 
-def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
+def _revisits(rows: DataFrame, min_bytes: int, step: Store) -> DataFrame:
     """For each page whose payload a lower id has too, that ``original``. No payload is shuffled."""
     eligible = rows.where(F.col("page_id").isNotNull() & (F.length("text") >= min_bytes))
-    digests = store(eligible.drop("text"), "payload-digests")
+    digests = step(eligible.drop("text"), "payload-digests")
     original = F.min(F.struct("page_id", "url")).alias("original")
     groups = digests.groupBy("content").agg(original, F.max("page_id").alias("last"))
-    originals = store(groups.where(F.col("last") > F.col("original.page_id")), "originals")
+    originals = step(groups.where(F.col("last") > F.col("original.page_id")), "originals")
     later = digests.join(originals, "content").where(F.col("page_id") > F.col("original.page_id"))
-    return store(later.select("page_id", "content", "original").distinct(), "revisits")
+    return step(later.select("page_id", "content", "original").distinct(), "revisits")
 
 
-def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    batches: Iterator[pa.RecordBatch], folder: str, date: str
+) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in text_slices(batches) for page in batch.to_pylist())
     if (first := next(pages, None)) is None:
         return

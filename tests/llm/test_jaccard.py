@@ -56,19 +56,25 @@ def test_links_and_components_equal_brute_force(frame, monkeypatch, width, thres
 def test_documents_match_the_sql(spark, small_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
-        assert_rows(queries.jaccard_join(spark, small_dir), connection.sql(sql.JACCARD_JOIN).fetchall())
+        assert_rows(
+            queries.jaccard_join(spark, small_dir), connection.sql(sql.JACCARD_JOIN).fetchall()
+        )
 
 
 def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(frame, monkeypatch, as_if_large):
+    def counting(pairs, *rest):
+        verified.append(pairs.count())
+        return verify(pairs, *rest)
+
     verify, verified = jaccard._verify, []
-    monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: verified.append(pairs) or verify(pairs, *rest))
+    monkeypatch.setattr(jaccard, "_verify", counting)
     chance, crowd = random.Random(1), [words(200, seed=1) for _ in range(1500)]
     for copy in crowd[1:]:
         for _ in range(2):
             copy[chance.randrange(200)] = chance.choice(["the", "of", f"typo{chance.random()}"])
     components = jaccard_components(frame(DOCS, *enumerate(map(" ".join, crowd))), 4, 0.85)
     assert set(by_id(components, "component_id").values()) == {0}
-    assert sum(pairs.count() for pairs in verified) < 3 * len(crowd)
+    assert sum(verified) < 3 * len(crowd)
 
 
 def test_odd_rows_and_pairs_on_the_threshold(frame):
@@ -90,14 +96,18 @@ def test_odd_rows_and_pairs_on_the_threshold(frame):
         (11, " ".join(long_text), 99_997, -(2**62)),
         (-(2**62), " ".join(long_text[5000:]), 94_997, -(2**62)),
     ]
-    docs = with_extras(frame(DOCS, *[row[:2] for row in rows]), "id", "size", "group", "component_id")
+    docs = with_extras(
+        frame(DOCS, *[row[:2] for row in rows]), "id", "size", "group", "component_id"
+    )
     result = jaccard_components(docs, width=4, threshold=0.85).drop("class_id")
     assert_rows(result, [(doc_id, *expected) for doc_id, _, *expected in rows])
 
 
 def test_one_document_of_each_group_stays(frame):
     text = prose(100, 1)
-    docs = frame("text string, doc_id int", (text, 5), (text + " more", 3), (prose(100, 2), 9), (text, None))
+    docs = frame(
+        "text string, doc_id int", (text, 5), (text + " more", 3), (prose(100, 2), 9), (text, None)
+    )
     kept = drop_near_duplicates(with_extras(docs, "unwanted"))
     assert kept.columns == ["text", "doc_id", "unwanted"]
     assert_rows(kept.drop("text"), [(n, "unwanted") for n in (3, 9, None)])
