@@ -13,7 +13,7 @@ from tallyhouse.llm.line_dedup import remove_repeated_chunks
 from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import training_pieces
-from tallyhouse.llm.tables import read_table, spare_name, store
+from tallyhouse.llm.tables import read_table, scratch, spare_name, store
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each one's result to the shared folder."""
+    """Apply all stages to ``documents``, each reading what the one before it wrote as Parquet.
+
+    All tables are in the shared folder, and only the last one stays there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    with scratch(spark, "pipeline") as step:
+        for name, stage in STAGES:
+            write = store if name == STAGES[-1][0] else step
+            docs = write(stage(spark, docs, sf_dir), name)
     return docs
