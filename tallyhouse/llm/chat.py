@@ -49,7 +49,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     )
     is_delta, is_delete = (F.col("kind") == KINDS.index(name) + 1 for name in ("delta", "delete"))
     restart = F.max(F.when(~is_delta, F.col("step")).otherwise(0)).over(Window.partitionBy(MESSAGE))
-    counts = (F.col("step") == restart) | (F.col("step") > restart) & ~F.col("is_copy").eqNullSafe(True)
+    is_new = ~F.col("is_copy").eqNullSafe(True)
+    counts = (F.col("step") == restart) | ((F.col("step") > restart) & is_new)
     # Only the events since the last restart are gathered, so discarded drafts take no memory.
     kept = F.collect_list(F.when(F.col("counts"), F.struct("step", "text")))
     role = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("step")))
@@ -70,8 +71,8 @@ def render(messages: DataFrame, *, learn_turn_end: bool = False) -> DataFrame:
     """One row per ``conv_id`` and ``part`` of folded messages: its ``text`` and ``loss_spans``.
 
     A turn is ``<|im_start|>``, the role, a line feed, the escaped text, ``<|im_end|>`` and a line
-    feed. Turns go by ``turn``, null last, and ties by role and text. The spans are the ``start`` and
-    ``end``, in code points, of every assistant text, with its end marker if ``learn_turn_end``.
+    feed. Turns go by ``turn``, null last, and ties by role and text. The spans are the ``start``
+    and ``end``, in code points, of every assistant text, with its end marker if ``learn_turn_end``.
     """
     order = [F.col("turn").isNull().alias("is_late"), "turn", "role", "text"]
     turns = F.transform(
@@ -111,7 +112,7 @@ def render(messages: DataFrame, *, learn_turn_end: bool = False) -> DataFrame:
 def format_chats(
     events: DataFrame, turns_per_part: int = TURNS_PER_PART, *, learn_turn_end: bool = False
 ) -> DataFrame:
-    """``fold_events``, then ``render``, in one shuffle. Conversations with no message give no row."""
+    """``fold_events``, then ``render``, in one shuffle. Without messages there is no row."""
     return render(fold_events(events, turns_per_part), learn_turn_end=learn_turn_end)
 
 
@@ -139,6 +140,8 @@ def parse_turns(text: Column) -> Column:
 def learned_text(text: Column, loss_spans: Column) -> Column:
     """All that lies under the loss mask of a rendered conversation, unescaped."""
     pieces = F.transform(
-        loss_spans, lambda span: unescape(text.substr(span["start"] + 1, span["end"] - span["start"]))
+        loss_spans, lambda span: unescape(
+            text.substr(span["start"] + 1, span["end"] - span["start"])
+        )
     )
     return F.array_join(pieces, "")

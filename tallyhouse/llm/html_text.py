@@ -28,6 +28,7 @@ SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p",
 ON_OWN_LINES = BLOCKS | TABLE_PARTS | PREFORMATTED | {"optgroup", "option"}
 INDENTED = frozenset(["blockquote", "dd"])
 HIDING_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z]+)")
+VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
 MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 
@@ -169,7 +170,7 @@ def _visibility(element: Element, inherited: bool) -> bool | None:
     style = dict(HIDING_STYLE.findall(attributes.get("style", "").lower()))
     if style.get("display", "none" if "hidden" in attributes else "") == "none":
         return None
-    return {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), inherited)
+    return VISIBILITY.get(style.get("visibility"), inherited)
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -193,7 +194,7 @@ def _table_parts(element: Element, shown: bool) -> Iterator[tuple[Element, bool]
 
 
 def _table_lines(table: Element, shown: bool) -> list[str]:
-    """The caption, then the rows. A cell that spans others stands in the first place of its span."""
+    """The caption, then the rows. A cell that spans several places stands in the first."""
     lines, grid, taken_until = [], [], {}
     for row, row_shown in _table_parts(table, shown):
         if row.tag != "tr":

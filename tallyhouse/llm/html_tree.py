@@ -160,7 +160,7 @@ class _Builder:
         parent.children.append(node)
 
     def _close(self, tags: set[str], scope: frozenset[str]) -> bool:
-        """Close the innermost of ``tags`` and all in it, unless an element of ``scope`` is nearer."""
+        """Close the innermost of ``tags`` and all in it, unless one of ``scope`` is nearer."""
         for depth in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[depth].tag
             if tag in tags:

@@ -88,11 +88,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     through = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     parts = salted.groupBy("length", "salt").count().withColumn("before", through - F.col("count"))
     within = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
-    ranked = salted.withColumn("number", F.row_number().over(within)).join(parts, ["length", "salt"])
+    ranked = salted.withColumn("number", F.row_number().over(within))
 
     slot = F.col("before") + F.col("number") - 1 - F.col("first_rank")
     placed = (
-        ranked.join(F.broadcast(plan), "length")
+        ranked.join(parts, ["length", "salt"])
+        .join(F.broadcast(plan), "length")
         .withColumn("slot", slot)
         .where(F.col("slot").between(0, F.col("sequences") * F.col("per_sequence") - 1))
     )

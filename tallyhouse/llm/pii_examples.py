@@ -19,9 +19,10 @@ ALPHABETS = {
     "X": string.ascii_uppercase + "234567",
     "x": string.ascii_letters + string.digits,
 }
-SYLLABLES = "an ar ber co da el en er fi ga ha in jo ka la li ma mi na ol on ra ri sa son ta vi é ü".split()
-COMMON_WORDS = """a and at be by call de der die el en et for from in is it la le los mit of on or see
-    the to und was with y""".split()
+SYLLABLES = """an ar ber co da el en er fi ga ha in jo ka la li ma mi na ol on ra ri sa son ta vi
+    é ü""".split()
+COMMON_WORDS = """a and at be by call de der die el en et for from in is it la le los mit of on or
+    see the to und was with y""".split()
 DOMAINS = "com de edu es fr io net org".split()
 
 # For each kind, what may lead up to a value and the formats of the value.
@@ -39,24 +40,39 @@ FORMS = [
     ("national_id", "|SSN |SSN: ", "{d3}-{d2}-{d4}"),
     ("account", "|IBAN |IBAN: ", "{U2}{d20}|{U2}{d2} {d4} {d4} {d4} {d4} {d2}"),
     ("secret", "|key ", "AKIA{X16}|ghp_{x36}|sk_live_{x24}"),
-    ("secret", "password=|Password: |passwd=|pwd=|password is ", "{h11-23}{d1}|{x7-15}{d1}|{Name}{d2-4}"),
+    (
+        "secret",
+        "password=|Password: |passwd=|pwd=|password is ",
+        "{h11-23}{d1}|{x7-15}{d1}|{Name}{d2-4}",
+    ),
     ("secret", 'token = "|token=|secret: |api_key=|api_key = "', "{h32-40}|{x23-39}{d1}"),
     ("person", "Mr. |Mrs. |Ms. |Dr. |Prof. |Mr |Dr |Sr. |Sra. ", "{Name}|{Name} {Name}"),
     ("person", "Herr |Frau |Madame |Mme |Monsieur |señor |señora ", "{Name}|{Name} {Name}"),
-    ("person", "my name is |Name: |Dear ", "{Name} {Name}|{Name} {U1}. {Name}|{Name} {Name}-{Name}"),
+    (
+        "person",
+        "my name is |Name: |Dear ",
+        "{Name} {Name}|{Name} {U1}. {Name}|{Name} {Name}-{Name}",
+    ),
     ("address", "|at |lives at ", "{n1}{d0-3} {Name} {street}|{n1}{d0-3} {Name} {Name} {street}"),
     ("address", "|à |en ", "{n1}{d0-1} rue {Name}|Calle {Name} {n1}{d0-1}"),
 ]
 # Look-alikes that are nobody's data.
 DECOYS = [
-    "{d1-4}|{d5-12}|19{d2}|{d1-2}%|${d1-3}.{d2}|{d1-3},{d3},{d3}|{d1}.{d1-6}|({d1-4})|{d1-3}-{d2-4}",
-    "20{d2}-0{n1}-1{d1}|{d2}/{d2}/20{d2}|{d2}.{d2}.20{d2}|1{d1}:{d2}|1{d1}:{d2}:{d2}|{d1-2} {Name} 20{d2}",
-    "Version {d1}.{d1}|version {d1}|v{d1}.{d1-2}.{d1-2}|{U2}-{U2} {d1}.{d1}|{Name} {d1-3}|{d1-3} {Name}",
-    "ISBN 978-{d1}-{d2}-{d6}-{d1}|commit {h40}|{h7-32}|{word}{d1-2}|{U2}{d2-6}|{word}_{word}|@{word}",
+    "{d1-4}|{d5-12}|19{d2}|{d1-2}%|${d1-3}.{d2}|{d1-3},{d3},{d3}|{d1}.{d1-6}|({d1-4})"
+    "|{d1-3}-{d2-4}",
+    "20{d2}-0{n1}-1{d1}|{d2}/{d2}/20{d2}|{d2}.{d2}.20{d2}|1{d1}:{d2}|1{d1}:{d2}:{d2}"
+    "|{d1-2} {Name} 20{d2}",
+    "Version {d1}.{d1}|version {d1}|v{d1}.{d1-2}.{d1-2}|{U2}-{U2} {d1}.{d1}|{Name} {d1-3}"
+    "|{d1-3} {Name}",
+    "ISBN 978-{d1}-{d2}-{d6}-{d1}|commit {h40}|{h7-32}|{word}{d1-2}|{U2}{d2-6}|{word}_{word}"
+    "|@{word}",
     "4{d14}{wrong}|5{d3} {d4} {d4} {d3}{wrong}|37{d12}{wrong}|4{d3}-{d4}-{d4}-{d3}{wrong}",
-    "{n1}{n2}.{byte}.9{d2}.{byte}|{byte}.{byte}.{byte}.3{d2}|8{d2}.{byte}.{byte}.{byte}|{d1-3} {Name} {Name}",
-    "the name of {Name}|name|a dot|password|the password is {word}|secret|token|dear|Dear {word}|dr|Frau",
-    "{word}={d1-3}|{word}: {Name}|{word} = \"{word}\"|{word}={word}|the name is {word}|{d1-3} {d1-4} {d2-4}",
+    "{n1}{n2}.{byte}.9{d2}.{byte}|{byte}.{byte}.{byte}.3{d2}|8{d2}.{byte}.{byte}.{byte}"
+    "|{d1-3} {Name} {Name}",
+    "the name of {Name}|name|a dot|password|the password is {word}|secret|token|dear|Dear {word}"
+    "|dr|Frau",
+    '{word}={d1-3}|{word}: {Name}|{word} = "{word}"|{word}={word}|the name is {word}'
+    "|{d1-3} {d1-4} {d2-4}",
 ]
 STREETS = "Street St Road Rd Avenue Ave Lane".split()
 
@@ -124,4 +140,6 @@ def _draw(field: str, so_far: str, chance: random.Random) -> str:
             error = chance.randint(1, 9) if field == "wrong" else 0
             return str((error - luhn_sum(re.sub(r"\D", "", so_far), True)) % 10)
     least, _, most = field[1:].partition("-")
-    return "".join(chance.choices(ALPHABETS[field[0]], k=chance.randint(int(least), int(most or least))))
+    return "".join(
+        chance.choices(ALPHABETS[field[0]], k=chance.randint(int(least), int(most or least)))
+    )

@@ -70,7 +70,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pattern matches, counted and digested, and all its spans of personal data."""
+    """Every document's pattern matches, counted and digested, and all its spans."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
     by_pattern = F.filter("spans", lambda span: span["by_pattern"])
 

@@ -19,7 +19,7 @@ DAMPING = 1.0
 
 
 class Candidates(NamedTuple):
-    """Segments that a labelling may use: tokens ``start`` to ``end``, with a row of features each."""
+    """Segments that a labelling may use: their tokens, and a row of features each."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -108,7 +108,7 @@ def fit(batches: Sequence[Batch], types: int) -> SemiCrf:
 
 
 def expectations(model: SemiCrf, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each candidate and type, and how often each two types are expected to touch.
+    """The probability of each candidate and type, and the expected count of touching types.
 
     The forward and backward sums run over all sequences at once, each padded with outside tokens.
     """
@@ -134,7 +134,8 @@ def expectations(model: SemiCrf, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
     beginning, following = np.zeros_like(ended), np.ones_like(ended)
     total = np.ones((shape[0], 1))
     for place in reversed(range(tokens)):
-        beginning[place] = (by_place[place] * following[place + 1 : place + 1 + longest]).sum(axis=0)
+        onward = following[place + 1 : place + 1 + longest]
+        beginning[place] = (by_place[place] * onward).sum(axis=0)
         following[place] = total + beginning[place] @ touching.T
         total = total + beginning[place].sum(axis=1, keepdims=True)
 

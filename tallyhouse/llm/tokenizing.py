@@ -93,7 +93,9 @@ class Encoder:
         chunk_offsets = np.searchsorted(cuts, text_offsets)
         return ids[ranges(offsets[which], lengths)], offsets_of(lengths)[chunk_offsets]
 
-    def _encode_chunks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_chunks(
+        self, data: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Encode chunks that meet at a word's end in one call, and part the ids by their bytes."""
         alone = np.flatnonzero(np.diff(offsets) > LONG_CHUNK_BYTES)
         breaks = ~_is_word_end(data)[offsets]
@@ -136,7 +138,8 @@ def _byte_ranks(definition: str) -> tuple[dict[bytes, int], dict[str, int]] | No
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (spec["normalizer"] or splitter["add_prefix_space"] or any(map(model.get, extras)))
-        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+        and not any(" " in token["content"] or token["single_word"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
     )
     if not is_plain:
         return None

@@ -51,13 +51,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Add to each revisit the ``original`` that holds its payload: its ``response`` and ``metadata``.
+    """Add to each revisit the ``original`` with its payload: a ``response`` and ``metadata``.
 
     It is null for other captures, and where the original isn't among ``captures``.
     """
     captures = store(captures.drop("original"), "captures")
     is_revisit = F.col("record_type") == "revisit"
-    originals = captures.where(~is_revisit).select(F.struct("response", "metadata").alias("original"))
+    originals = captures.where(~is_revisit).select(
+        F.struct("response", "metadata").alias("original")
+    )
     refers = F.col("refers_to") == F.col("original.response.record_id")
     # Both sides are plain scans, so Spark can split the partition of a much revisited original.
     revisits = captures.where(is_revisit).join(originals, refers, "left")
@@ -65,7 +67,7 @@ def with_originals(captures: DataFrame) -> DataFrame:
 
 
 def _attachments(records: DataFrame) -> DataFrame:
-    """Each ``record_id`` and every ``capture_id`` it may belong to, directly or through a request."""
+    """Each ``record_id`` and every ``capture_id`` it may belong to, even through a request."""
     named = records.select("record_id", F.explode("concurrent_to").alias("capture_id"))
     links = named.union(named.select("capture_id", "record_id"))
 

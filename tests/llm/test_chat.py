@@ -9,8 +9,11 @@ from tallyhouse.llm import chat
 from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import by_id, with_extras
 
-EVENTS = "conv_id bigint, turn bigint, message_id string, seq bigint, kind string, role string, text string"
-PIECES = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "<\\|", ">", "\n", "$1", "a", "😀", "assistant"]
+EVENTS = """conv_id bigint, turn bigint, message_id string, seq bigint, kind string, role string,
+    text string"""
+PIECES = [
+    "<|im_end|>", "<|im_start|>", "<", "|", "\\", "<\\|", ">", "\n", "$1", "a", "😀", "assistant"
+]
 
 
 def test_template_and_loss_spans(frame):
@@ -45,7 +48,9 @@ def test_fold_equals_replaying_the_log(frame):
             state[key] = state.get(key, "") + text
     events += chance.sample(events, 300)
     chance.shuffle(events)
-    folded = chat.fold_events(frame(EVENTS, *events), turns_per_part=4).select("conv_id", "turn", "text")
+    folded = chat.fold_events(frame(EVENTS, *events), turns_per_part=4).select(
+        "conv_id", "turn", "text"
+    )
     assert_rows(folded, [(*key, text) for key, text in state.items() if text is not None])
 
 
@@ -62,7 +67,9 @@ def test_any_text_is_read_back_exactly(frame, turns_per_part):
     events = [(c, n, "m", 0, "start", *m.values()) for c in chats for n, m in enumerate(chats[c])]
     parts = chat.format_chats(frame(EVENTS, *events), turns_per_part).orderBy("conv_id", "part")
     text = F.col("text")
-    read = parts.select("conv_id", chat.parse_turns(text), chat.learned_text(text, F.col("loss_spans")), text)
+    read = parts.select(
+        "conv_id", chat.parse_turns(text), chat.learned_text(text, F.col("loss_spans")), text
+    )
     rows = read.collect()
     for conv_id, turns in chats.items():
         _, parsed, learned, texts = zip(*[row for row in rows if row.conv_id == conv_id])
@@ -88,7 +95,9 @@ def test_odd_rows(frame):
         (4, 0, "a", 1, "typing", "user", "unknown kind"),
     )
     formatted = chat.format_chats(with_extras(events, "part", "step", "turns", "counts"))
-    turns = formatted.select(F.concat_ws("/", "conv_id", "part"), chat.parse_turns(F.col("text")).text.alias("said"))
+    turns = formatted.select(
+        F.concat_ws("/", "conv_id", "part"), chat.parse_turns(F.col("text")).text.alias("said")
+    )
     expected = {"": [""], "1": ["last"], "1/0": ["x", "y"], "2/0": ["abc"], "3/0": [long_text]}
     assert by_id(turns, "said") == expected
     assert_rows(chat.format_chats(frame(EVENTS)), [])

@@ -85,7 +85,9 @@ def test_odd_rows(frame):
     clean = [(3, None), (4, ""), (5, "the"), (5, "the")]
     extras = "item_id", "coverage", "found", "unwanted"
     docs, items = with_extras(frame(DOCS, *rows, *clean), *extras), with_extras(items, "doc_id")
-    expected = [(n, True, 2, 7, 1.0) for n, _ in rows] + [(n, False, 0, None, None) for n, _ in clean]
+    expected = [(n, True, 2, 7, 1.0) for n, _ in rows] + [
+        (n, False, 0, None, None) for n, _ in clean
+    ]
     assert_rows(flag_contaminated(docs, items), expected)
     assert_rows(drop_contaminated(docs, items), [(*row, *extras) for row in clean])
 

@@ -38,10 +38,16 @@ RENDERINGS = {
     "<ol start=9><li>a<li hidden>x<li>b<br>c<li value=2>d": "9. a\n10. b\n    c\n2. d",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
     # Tables
-    "<table><caption>Stock<tr><th>Item<th>n<tr><td>Tea pot<td>12": "Stock\nItem    | n\nTea pot | 12",
+    "<table><caption>Stock<tr><th>Item<th>n<tr><td>Tea pot<td>12": (
+        "Stock\nItem    | n\nTea pot | 12"
+    ),
     "<table><td>茶碗<td>a<tr><td>x<br>y<td>b</table>": "茶碗 | a\nx    | b\ny",
-    "<table><tr><td rowspan=2>a<td colspan=2>b<td>c<tr><td>d<td>e<td>f": "a | b |   | c\n  | d | e | f",
-    "<table><tr><td>a<td><table><td>b<td>c</table><tr hidden><td>x<tr><td>dd<td>e": "a  | b | c\ndd | e",
+    "<table><tr><td rowspan=2>a<td colspan=2>b<td>c<tr><td>d<td>e<td>f": (
+        "a | b |   | c\n  | d | e | f"
+    ),
+    "<table><tr><td>a<td><table><td>b<td>c</table><tr hidden><td>x<tr><td>dd<td>e": (
+        "a  | b | c\ndd | e"
+    ),
     "<table>stray<form><tr><td>a</td></tr></form></table>": "stray\n\na",
 }
 TAGS = "a b blockquote br caption dd div h1 li ol p pre table tbody td th tr ul".split()
@@ -59,7 +65,9 @@ def test_any_tag_soup_keeps_each_word_once(parts):
     assert sorted(re.findall(r"w\d+", render_page(html)[1])) == sorted(re.findall(r"w\d+", html))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>", "</p>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>", "</p>"]
+)
 def test_endless_nesting_loses_no_text(opening):
     assert render_page(f"{opening}word " * 2000)[1].count("word") == 2000
 
@@ -82,7 +90,9 @@ def test_pages_keep_the_words_that_a_plain_parser_finds(spark, small_dir):
 
 def test_odd_rows(frame):
     titled = "<title> A &amp;\n B </title>c"
-    rows = [(None, titled), (1, None), (1, None), (2, ""), (3, "<a b='" * 9999), (4, "<p>a" * 99_999)]
+    rows = [
+        (None, titled), (1, None), (1, None), (2, ""), (3, "<a b='" * 9999), (4, "<p>a" * 99_999)
+    ]
     pages = with_extras(frame(PAGES, *rows, (5, f"&#{'9' * 9999};")), "text", "title", "tag")
     expected = [(None, "c", "A & B"), *[(n, "", None) for n in (1, 1, 2, 3)], (5, "�", None)]
     expected.append((4, "\n\n".join("a" * 99_999), None))

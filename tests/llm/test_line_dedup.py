@@ -30,7 +30,9 @@ def test_an_inserted_line_moves_only_the_nearest_boundaries():
 def test_two_shared_paragraphs_always_go_and_one_never_does(frame):
     first, second, third = (prose(30, seed) for seed in (1, 2, 3))
     own = {n: [prose(n, 10 + n), third, prose(n, 50 + n)] for n in range(1, 30)}
-    docs = frame(DOCS, *[(n, text(parts, [first, "", second], [f"end {n}"])) for n, parts in own.items()])
+    docs = frame(
+        DOCS, *[(n, text(parts, [first, "", second], [f"end {n}"])) for n, parts in own.items()]
+    )
     result = by_id(remove_repeated_chunks(docs), "text")
     assert [n for n, parts in own.items() if result[n] != text(parts, [f"end {n}"])] == [1]
 
@@ -39,13 +41,17 @@ def test_a_passage_goes_whole_wherever_it_stands(frame, either_size):
     own = {doc_id: (lines(doc_id, doc_id), lines(3, 100 + doc_id)) for doc_id in range(1, 9)}
     docs = frame(DOCS, *[(n, text(above, PASSAGE, below)) for n, (above, below) in own.items()])
     expected = [(n, text(*own[n]), 30) for n in range(2, 9)]
-    assert_rows(remove_repeated_chunks(docs), [(1, text(own[1][0], PASSAGE, own[1][1]), 0), *expected])
+    assert_rows(
+        remove_repeated_chunks(docs), [(1, text(own[1][0], PASSAGE, own[1][1]), 0), *expected]
+    )
 
 
 def test_no_repeated_chunk_is_left_and_no_line_is_lost(frame):
     chance, blocks = random.Random(3), [lines(size, size) for size in range(1, 15)]
     corpus = {n: sum(chance.sample(blocks, 3), lines(2, 50 + n)) for n in range(60)}
-    result = by_id(remove_repeated_chunks(frame(DOCS, *[(n, text(c)) for n, c in corpus.items()])), "text")
+    result = by_id(
+        remove_repeated_chunks(frame(DOCS, *[(n, text(c)) for n, c in corpus.items()])), "text"
+    )
 
     seen = set()
     for doc_id, original in corpus.items():

@@ -21,7 +21,23 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import DOCS, by_id, prose, with_extras
 
 PIECES = "doc_id bigint, piece int, length bigint"
-FRAGMENTS = [" ", " ", "  ", "\n", "\xa0", " ", "\x85", "'s", "'", "the", "é", "茶", "12", ".", "<|endoftext|>"]
+FRAGMENTS = [
+    " ",
+    " ",
+    "  ",
+    "\n",
+    "\xa0",
+    " ",
+    "\x85",
+    "'s",
+    "'",
+    "the",
+    "é",
+    "茶",
+    "12",
+    ".",
+    "<|endoftext|>",
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join)
 
 
@@ -66,14 +82,20 @@ def fills_of(placements):
 @given(texts=st.lists(TEXTS, min_size=1, max_size=6))
 def test_encoder_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts))
-    assert [list(own) for own in np.split(ids, offsets[1:-1])] == [ids_of(tokenizer, t) for t in texts]
+    assert [list(own) for own in np.split(ids, offsets[1:-1])] == [
+        ids_of(tokenizer, t) for t in texts
+    ]
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_plan_equals_best_fit_piece_by_piece(histogram):
     placements = [
-        (run.first_sequence + n // run.per_sequence, run.offset + n % run.per_sequence * run.length, run.length)
+        (
+            run.first_sequence + n // run.per_sequence,
+            run.offset + n % run.per_sequence * run.length,
+            run.length,
+        )
         for run in plan_best_fit(histogram, 24)
         for n in range(run.sequences * run.per_sequence)
     ]
@@ -84,7 +106,9 @@ def test_plan_equals_best_fit_piece_by_piece(histogram):
 def test_a_crowded_length_fills_its_slots(frame, either_size):
     chance = random.Random(0)
     lengths = [chance.choice([7, chance.randint(1, 64)]) for _ in range(1500)]
-    packed = pack_pieces(frame(PIECES, *[(n // 2, 0, length) for n, length in enumerate(lengths)]), 64)
+    packed = pack_pieces(
+        frame(PIECES, *[(n // 2, 0, length) for n, length in enumerate(lengths)]), 64
+    )
     placements = rows_of(packed.select("sequence_id", "offset", "length"))
     assert fills_of(placements) == fills_by_best_fit(lengths, 64)
 
@@ -105,16 +129,28 @@ def test_documents_are_packed_whole_and_tightly(spark, small_dir, tokenizer):
 def test_odd_rows_are_read_back_from_their_sequences(frame, tokenizer):
     exactly_full = " the" * 63
     endless = f"{prose(30_000, 1)} {'x' * 200_000}{' ' * 200_000}end"
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, exactly_full), (5, endless)]
+    rows = [
+        (None, "no id"),
+        (1, None),
+        (2, ""),
+        (3, "twice"),
+        (3, "twice"),
+        (4, exactly_full),
+        (5, endless),
+    ]
     docs = with_extras(frame(DOCS, *rows), "ids", "length", "piece")
     pieces = tokenize_pieces(docs, tokenizer_file(queries.TOKENIZER), capacity=64, end_id=9)
-    packed = pack_pieces(with_extras(pieces, "offset", "row", "salt", "slot", "count"), 64).checkpoint()
+    packed = pack_pieces(
+        with_extras(pieces, "offset", "row", "salt", "slot", "count"), 64
+    ).checkpoint()
     sequences = by_id(assemble_sequences(packed), "ids")
     assert max(map(len, sequences.values())) == 4 * 64
 
     read, expected = defaultdict(list), defaultdict(list)
     for row in packed.orderBy("piece").collect():
-        read[row.doc_id] += np.frombuffer(sequences[row.sequence_id], "<u4", row.length, 4 * row.offset).tolist()
+        read[row.doc_id] += np.frombuffer(
+            sequences[row.sequence_id], "<u4", row.length, 4 * row.offset
+        ).tolist()
         assert (row.length == 64 or row.piece == 0) and row.salt == "salt"
     for doc_id, text in rows:
         expected[doc_id] += [*ids_of(tokenizer, text), 9]
@@ -124,7 +160,9 @@ def test_odd_rows_are_read_back_from_their_sequences(frame, tokenizer):
 def test_other_tokenizers_are_used_as_they_are(frame, tmp_path):
     spec = json.loads(Path(tokenizer_file(queries.TOKENIZER)).read_text(encoding="utf-8"))
     (tmp_path / "lower.json").write_text(json.dumps(spec | {"normalizer": {"type": "Lowercase"}}))
-    (piece,) = tokenize_pieces(frame(DOCS, (1, "LOUD Words")), f"{tmp_path}/lower.json", 64, 0).collect()
+    (piece,) = tokenize_pieces(
+        frame(DOCS, (1, "LOUD Words")), f"{tmp_path}/lower.json", 64, 0
+    ).collect()
     lowering = Tokenizer.from_file(f"{tmp_path}/lower.json")
     assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids_of(lowering, "loud words"), 0]
 

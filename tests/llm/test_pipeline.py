@@ -36,7 +36,9 @@ def folder(frame, tmp_path):
 
 
 def test_each_stage_drops_only_its_own_faults(spark, folder):
-    left = CLEAN | WITH_PASSAGE | {n: text for faults in FAULTY.values() for n, text in faults.items()}
+    left = CLEAN | WITH_PASSAGE | {
+        n: text for faults in FAULTY.values() for n, text in faults.items()
+    }
     data_dir = folder(left)
     docs = read_table(spark, data_dir, "documents")
     docs = with_extras(docs, "keep", "removed_lines", "component_id", "coverage", "length")

@@ -30,7 +30,9 @@ def round_trip(spark, pages, folder):
 def test_round_trip_of_odd_pages(spark, frame, tmp_path):
     nested = record("response", "fake", block="HTTP/1.1 200 OK\r\n\r\nx")
     htmls = [None, "", "é😀\0", nested, "\r\n\r\n", "long " * 1_000_000, *["same"] * 50, "é😀\0"]
-    pages = [(n - 3, f"http://example.org/{n}\r\nWARC-Type: x", html) for n, html in enumerate(htmls)]
+    pages = [
+        (n - 3, f"http://example.org/{n}\r\nWARC-Type: x", html) for n, html in enumerate(htmls)
+    ]
     expected = [(None, 4, "74ZZAVLTGW5IRU3XKXSBKFF6WA54JGPM", "response", None)]
     for page_id, _, html in pages:
         payload = (html or "").encode()
@@ -47,14 +49,23 @@ def test_no_pages(spark, frame, tmp_path):
 
 
 def test_small_payloads_stay_responses_and_each_record_is_a_gzip_member(spark, frame, tmp_path):
-    rows = [(n, "https://example.org/a b?c#d", html) for n, html in enumerate(["ab", "ab", "éa", "éa"])]
+    rows = [
+        (n, "https://example.org/a b?c#d", html) for n, html in enumerate(["ab", "ab", "éa", "éa"])
+    ]
     pages = with_extras(frame(PAGES, *rows), "text", "content", "original").coalesce(1)
     folder = tmp_path / "my archives"
     assert_rows(write_archives(pages, str(folder), min_revisit_bytes=3).select("captures"), [(4,)])
     records = with_extras(read_records(spark, str(folder)), "capture_id", "request", "is_first")
     captures = with_originals(assemble_captures(records))
     shown = captures.select("record_type", "response.payload", "original.response.payload")
-    assert_rows(shown, [*[("response", b"ab", None)] * 2, ("response", "éa".encode(), None), ("revisit", b"", "éa".encode())])
+    assert_rows(
+        shown,
+        [
+            *[("response", b"ab", None)] * 2,
+            ("response", "éa".encode(), None),
+            ("revisit", b"", "éa".encode()),
+        ],
+    )
     assert set(rows_of(captures.select("request.start_line"))) == {("GET /a%20b?c HTTP/1.1",)}
 
     (archive,) = folder.iterdir()
@@ -89,7 +100,9 @@ def test_links_count_in_both_directions_and_across_files(spark, tmp_path, either
     for name, records in {"a": first, "b": second}.items():
         (tmp_path / f"{name}.warc").write_bytes("".join(records).encode())
     captures = with_originals(assemble_captures(read_records(spark, str(tmp_path))))
-    shown = ["record_id", "request.record_id", "metadata.record_id", "response.fields.a", "refers_to"]
+    shown = [
+        "record_id", "request.record_id", "metadata.record_id", "response.fields.a", "refers_to"
+    ]
     assert_rows(
         captures.select(*shown, "response.payload", "original").toDF(*"abcdefg"),
         [
@@ -100,7 +113,9 @@ def test_links_count_in_both_directions_and_across_files(spark, tmp_path, either
     )
 
 
-@pytest.mark.parametrize("content", [record("response", "r", block="0123456789")[:-9], "no archive"])
+@pytest.mark.parametrize(
+    "content", [record("response", "r", block="0123456789")[:-9], "no archive"]
+)
 def test_a_damaged_archive_fails_the_job(spark, tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content.encode())
     with pytest.raises(Exception, match="damaged.warc"):

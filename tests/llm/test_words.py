@@ -11,7 +11,9 @@ from tallyhouse.llm.arrays import list_sums, pack, text_slices, unpack
 from tallyhouse.llm.words import plain_words, shingle_sets, spaced_words
 
 PIECES = [" ", "\n", "\t", "\x1c", "\xa0", "\0", "a", "b", "é", "😀", "abcdefgh", "x" * 63]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=5)
+TEXTS = st.lists(
+    st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=5
+)
 
 
 @settings(deadline=None, database=None)
@@ -21,7 +23,9 @@ def test_shingle_sets_overlap_as_their_words_do(texts, width):
     hashed = [set(hashes[start:end]) for start, end in zip(offsets, offsets[1:])]
     split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
     exact = [set(zip(*[w[n:] for n in range(min(width, len(w)))])) for w in split]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in exact for b in exact
+    ]
 
 
 def test_plain_words_ignore_case_and_punctuation():
