@@ -7,7 +7,10 @@ from tallyhouse.functions import ColumnOrName, as_column
 
 MONEY = "decimal(19,2)"
 
-_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\s*\z"
+# Groups: sign, whole digits, fraction digits, exponent.
+_NUMBER = r"\A\s*([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*)(?:[eE]([+-]?[0-9]{1,4}))?\s*\z"
+# Up to this length, a number's text has too few digits for a decimal to round it up.
+_EXACT_LENGTH = 20
 
 
 def total(value: ColumnOrName) -> Column:
@@ -45,4 +48,9 @@ def numeric_id(value: ColumnOrName) -> Column:
     Anything else, and anything beyond 64 bits, gives null.
     """
     text = as_column(value).cast("string")
-    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,19)").try_cast("bigint"))
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in range(1, 5))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    cut = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0"))
+    short = text.try_cast("decimal(38,19)").try_cast("bigint")
+    number = F.when(F.length(text) <= _EXACT_LENGTH, short).otherwise(cut.try_cast("bigint"))
+    return F.when(text.rlike(_NUMBER), number)

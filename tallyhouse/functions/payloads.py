@@ -4,20 +4,27 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tallyhouse.functions import ColumnOrName, evaluated_once
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_document(text: ColumnOrName, data_type: str) -> Column:
     """The JSON object in ``text`` as ``data_type``, a struct or map type, ``evaluated_once``.
 
-    It is null unless the whole text is one valid JSON object that repeats no field name. A field
-    that is missing or doesn't fit its declared type is null and spoils no other field.
+    It is null unless the whole text is one valid JSON object. A field that is missing or doesn't
+    fit its declared type is null and spoils no other field. Of a repeated field the last counts.
     """
     # Spark stops reading after the first value, so text after the object would go unnoticed. As
     # the first of exactly two array elements, the object must end where the text does.
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
-    typed = F.try_variant_get(pair, "$", f"array<{data_type}>")
+    pair = F.concat(F.lit("["), text, F.lit(",null]"))
+    pair_type = f"array<{data_type}>"
+    # A variant is quickest, but holds neither a repeated field name nor more than 128 MiB.
+    typed = F.coalesce(
+        F.try_variant_get(F.try_parse_json(pair), "$", pair_type), _streamed(pair, pair_type)
+    )
     whole = F.filter(F.array(typed), lambda values: F.size(values) == 2)
     return evaluated_once(F.get(F.flatten(whole), 0))
 
@@ -33,6 +40,25 @@ def delimited_fields(record: ColumnOrName, separator: str) -> Column:
     return F.transform(raw_fields, _unquote)
 
 
+def _streamed(text: Column, data_type: str) -> Column:
+    """Valid JSON of any size as ``data_type``, with values converted like a variant's."""
+    # The parser overlooks faults in a value that it converts, but not in one that it skips.
+    marked = F.concat(F.lit('{"skipped":'), text, F.lit(',"is_valid":true}'))
+    is_valid = F.from_json(marked, "is_valid boolean", _STRICT)["is_valid"]
+    values = F.from_json(text, _with_text_values(DataType.fromDDL(data_type)), _STRICT)
+    return F.when(is_valid, values.try_cast(data_type))
+
+
+def _with_text_values(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, _with_text_values(f.dataType)) for f in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_text_values(data_type.elementType))
+    if isinstance(data_type, MapType):
+        return MapType(StringType(), _with_text_values(data_type.valueType))
+    return StringType()
+
+
 def _unquote(raw: Column) -> Column:
     is_quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) > 1)
     inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))

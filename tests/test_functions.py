@@ -23,7 +23,10 @@ def check(frame):
 
 def test_numeric_id(check):
     readable = {"12": 12, " 12.7 ": 12, "1.2e1": 12, "-3.9": -3, "9007199254740993.5": 2**53 + 1}
-    unreadable = dict.fromkeys([None, "", "n/a", "NaN", "0x1F", "1e19", "1e999", "١٢", "1 2"])
+    nines = "9" * 30
+    readable |= {f"12.{nines}": 12, f" -1.2{nines}e1": -12, f"12{nines}E-30": 12, f".{nines}": 0}
+    unreadable = dict.fromkeys([nines, ".", "1.2.3"])
+    unreadable |= dict.fromkeys([None, "", "n/a", "NaN", "0x1F", "1e19", "1e999", "١٢", "1 2"])
     check(numbers.numeric_id, readable | unreadable)
 
 
@@ -105,8 +108,11 @@ def test_json_must_be_one_whole_object(check):
         ' {"id": "007", "rank": 2, "other": []}\n': {"id": "007", "rank": 2},
         '{"id": 12.50, "rank": "high"}': {"id": "12.5", "rank": None},
         "{}": {"id": None, "rank": None},
+        '{"id": "007", "rank": "2", "other": 1, "other": 2}': {"id": "007", "rank": 2},
+        '{"id": "a", "id": "b", "rank": "high"}': {"id": "b", "rank": None},
     }
     invalid = ['{"id": 1', '{"id": 1} x', '{"id": 1}]', "{},{}", "{'id': 1}", "[{}]", "7", "", None]
+    invalid += ['{"a": 1, "a": 2} x', '{"a": 1, "a": 2, "id": tru}', '{"id": "\\x"}', '{"id": NaN}']
     check(parse, valid | dict.fromkeys(invalid))
 
 
