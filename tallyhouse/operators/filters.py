@@ -4,9 +4,10 @@ import datetime
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import any_of
 from tallyhouse.functions.dates import ReportWindow, clock_time, date_literal
 from tallyhouse.functions.numbers import numeric_id
 from tallyhouse.functions.text import is_positive_id
@@ -70,10 +71,19 @@ def parse_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: numeric_id(name) for name in columns if name in rows.columns})
 
 
-def clean_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Read those id columns that exist as integers, and drop rows with an unreadable id."""
+def clean_ids(
+    rows: DataFrame, columns: Sequence[str], counts: Observation | None = None
+) -> DataFrame:
+    """Read those id columns that exist as integers, and drop rows with an unreadable id.
+
+    The job that uses the result fills ``counts`` with the rows ``read`` and ``dropped``.
+    """
     present = [name for name in columns if name in rows.columns]
-    return drop_null_keys(parse_ids(rows, present), present)
+    parsed = parse_ids(rows, present)
+    if counts is not None:
+        dropped = F.count_if(any_of(map(F.isnull, present)))
+        parsed = parsed.observe(counts, F.count("*").alias("read"), dropped.alias("dropped"))
+    return drop_null_keys(parsed, present)
 
 
 def in_range_of(batch: DataFrame, column: str) -> Column:

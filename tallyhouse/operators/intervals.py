@@ -105,7 +105,8 @@ def range_join(
     """Pair each interval with the rows dated in it; one that holds none appears once, with nulls.
 
     Intervals are expanded to their days within the rows' date range and joined on the day, so every
-    pair that is compared is a result. Where only sums are needed, use ``interval_totals``.
+    pair that is compared is a result. The rows are only scanned, and a day that holds many of them
+    is spread over tasks. Where only sums are needed, use ``interval_totals``.
     """
     span = table_bounds(rows, at).first()
     first = F.greatest(start, date_literal(span.first_date))
@@ -113,7 +114,8 @@ def range_join(
     overlaps = (F.col(start) <= date_literal(span.last_date)) & (F.col(end) >= first)
     interval_days = intervals.where(overlaps).withColumn("_day", F.explode(F.sequence(first, last)))
     dated = rows.withColumn("_day", F.col(at).cast("date"))
-    pairs = lookup_join(interval_days, dated, [*on, "_day"]).drop("_day")
+    columns = [*intervals.columns, *rows.drop(*on).columns]
+    pairs = lookup_join(dated, interval_days, [*on, "_day"]).select(*columns)
 
     count = {"_rows": F.lit(1)}
     counted = interval_totals(intervals, rows, count, on=on, start=start, end=end, at=at)

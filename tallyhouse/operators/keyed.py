@@ -5,16 +5,26 @@ Null keys count as equal throughout, so that a rerun repeats no row whose key ho
 
 import datetime
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import RepeatedKeyError
+from tallyhouse.functions import any_of
 from tallyhouse.functions.dates import ReportWindow
 from tallyhouse.operators.filters import filter_report_window
 from tallyhouse.operators.ordering import SortKey, number_rows, sort_order
-from tallyhouse.operators.sets import COPIES
 from tallyhouse.plans.lookups import Lookup, lookup_join
+from tallyhouse.plans.workspace import materialize_measuring
+
+
+class Changes(NamedTuple):
+    """The rows that an upsert must write; how many have a new key, and how many new values."""
+
+    rows: DataFrame
+    inserted: int
+    changed: int
 
 
 def first_per_key(
@@ -95,6 +105,35 @@ def upsert_latest(
     return first_per_key(both, keys, [*newest_first, "_is_stored"]).drop("_is_stored")
 
 
+def superseding_rows(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> Changes:
+    """Each key's row with the highest ``version`` in ``batch``, if it replaces that in ``target``.
+
+    It does unless the stored row has a higher version or is the very same. A row that only raises
+    the version is among the rows, but counts as neither inserted nor changed.
+    """
+    newest_first = [F.desc(name) for name in version]
+    both = target.withColumn("_is_stored", F.lit(True)).unionByName(
+        first_per_key(batch, keys, newest_first).withColumn("_is_stored", F.lit(False))
+    )
+    # A key has at most two rows here.
+    rivals = Window.partitionBy(*keys).orderBy(*newest_first, "_is_stored")
+    row, beaten = F.struct(*target.columns), F.col("_beaten")
+    ranked = both.withColumns(
+        {"_place": F.row_number().over(rivals), "_beaten": F.lead(row).over(rivals)}
+    )
+    values = [name for name in target.columns if name not in version]
+    differs = any_of(~F.col(name).eqNullSafe(beaten[name]) for name in values)
+    winners = ranked.where((F.col("_place") == 1) & ~F.col("_is_stored") & ~row.eqNullSafe(beaten))
+    rows, counts = materialize_measuring(
+        winners.select(*target.columns, F.when(beaten.isNotNull(), differs).alias("_differs")),
+        inserted=F.count_if(F.col("_differs").isNull()),
+        changed=F.count_if("_differs"),
+    )
+    return Changes(rows.drop("_differs"), **counts)
+
+
 def upsert(
     target: DataFrame,
     batch: DataFrame,
@@ -130,29 +169,32 @@ def restate_window(
     return upsert(target, filter_report_window(feed, date_column, run_date, window), keys)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key that occurs more than once, with its ``key_rows``. A ``copies`` column counts."""
-    size = F.sum(COPIES) if COPIES in rows.columns else F.count("*")
+def repeated_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Each key that occurs more than once, with its ``key_rows``.
+
+    ``weight`` names a column that says for how many equal rows each row stands.
+    """
+    size = F.sum(weight) if weight else F.count("*")
     return rows.groupBy(*keys).agg(size.alias("key_rows")).where(F.col("key_rows") > 1)
 
 
-def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def duplicate_rows(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Every row of each repeated key, the first included, with its ``key_rows``.
 
     Counting and joining back keeps a heavily repeated key out of one task, as a window would not.
     """
-    return lookup_join(rows, repeated_keys(rows, keys), keys, nulls_match=True)
+    return lookup_join(rows, repeated_keys(rows, keys, weight), keys, nulls_match=True)
 
 
 def guard_batch(
-    batch: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()
+    batch: DataFrame, keys: Sequence[str], scope: Sequence[str] = (), weight: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that may be loaded, and the rows of repeated keys.
 
     One repeated key blocks all rows that share its ``scope`` columns, which are part of ``keys``.
     Without a scope it blocks the whole batch.
     """
-    repeated = Lookup(repeated_keys(batch, keys))
+    repeated = Lookup(repeated_keys(batch, keys, weight))
     duplicates = lookup_join(batch, repeated, keys, nulls_match=True)
     if not repeated.count:
         return batch, duplicates

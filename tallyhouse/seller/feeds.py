@@ -58,6 +58,8 @@ class Feed(ABC):
     day: str
     measures: list[str]
     revenue: str
+    # The column that says for how many equal rows an offered row stands, if there is one.
+    weight: str | None = None
 
     def __init__(self, rows: DataFrame, catalog: Catalog, settings: SellerSettings):
         self.rows = rows
@@ -86,7 +88,8 @@ class Feed(ABC):
     def guarded(self) -> Guarded:
         """The offered rows, computed once and checked for keys that repeat within a delivery."""
         offered = materialize(self.offered())
-        return Guarded(offered, *guard_batch(offered, [*self.key, "run_date"], scope=DELIVERY))
+        key = [*self.key, "run_date"]
+        return Guarded(offered, *guard_batch(offered, key, DELIVERY, self.weight))
 
     def latest_figures(self) -> DataFrame:
         """What loading into an empty table would store, without storing anything."""
@@ -114,6 +117,7 @@ class OrdersFeed(Feed):
     day = "order_date"
     measures = ORDER_MEASURES
     revenue = "orders_revenue"
+    weight = COPIES
 
     def __init__(self, report: DataFrame, catalog: Catalog, settings: SellerSettings):
         super().__init__(order_rows(report), catalog, settings)

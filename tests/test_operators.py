@@ -5,6 +5,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingColumnsError, RepeatedKeyError
@@ -12,7 +13,7 @@ from tallyhouse.operators import aggregates, columns, filters, intervals, keyed,
 from tallyhouse.operators.constraints import Constraints, enforce_constraints
 from tallyhouse.operators.graph import connected_components
 from tests.builders import day, moment
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 KEYED = "key string, a int, b int"
 
@@ -183,3 +184,32 @@ def test_date_filter_needs_both_bounds_and_the_column(frame):
     assert filters.filter_date_range(rows, day("2020-01-01"), day("2020-01-02"), "other") is rows
     assert filters.filter_date_range(rows, datetime.date.min, datetime.date.max).count() == 1
     assert_rows(filters.snapshot_as_of(rows, day("2023-12-31")), [])
+
+
+def test_a_column_named_copies_weighs_nothing_unless_asked(frame):
+    rows = frame("k int, copies int", (1, 3), (2, 0), (2, 1))
+    assert_rows(keyed.duplicate_rows(rows, ["k"]), [(2, 0, 2), (2, 1, 2)])
+    assert_rows(keyed.duplicate_rows(rows, ["k"], weight="copies"), [(1, 3, 3)])
+    assert_rows(keyed.upsert(rows.limit(0), rows.where("k = 1"), ["k"]), [(1, 3)])
+    assert_rows(keyed.guarded_upsert(rows.limit(0), rows, ["k"])[0], [])
+
+
+def test_clean_ids_counts_its_drops(frame):
+    counts = Observation()
+    cleaned = filters.clean_ids(
+        frame("id string", ("12.7",), ("n/a",), (None,)), ["id", "absent"], counts
+    )
+    assert_rows(cleaned, [(12,)])
+    assert counts.get == {"read": 3, "dropped": 2}
+
+
+def test_range_join_spreads_a_peak_day_and_only_scans_the_rows(spark, frame, as_if_large):
+    age = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 200).cast("int")
+    sales = spark.range(0, 6000, numPartitions=8).select(
+        F.date_add(F.lit("2024-01-01"), age).alias("date")
+    )
+    periods = frame("start_date date, end_date date", ("2024-01-01", "2024-12-31"))
+    pairs = intervals.range_join(periods, sales)
+    assert "Range (0, 6000" in plan_of(pairs)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 0.3 * 6000
