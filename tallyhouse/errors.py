@@ -19,8 +19,8 @@ class EmptyInputError(ValueError):
     """An input that a job cannot do without has no usable rows."""
 
 
-class TooWideError(ValueError):
-    """A result would have more columns than anyone could read."""
+class MalformedFileError(ValueError):
+    """A file is damaged in a way that would make its reader lose rows without noticing."""
 
 
 class StepsFailedError(RuntimeError):

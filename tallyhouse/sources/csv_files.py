@@ -1,10 +1,12 @@
 """CSV sources.
 
-A file that may hold line breaks inside quotes can't be split, so each is read by one task: deliver
-large inputs as a folder of files, or pass ``multiline=False`` for files without such breaks.
+A first pass over the lines counts their quotes. It refuses a file in which a quote stays open,
+which a parser would take for one long last value. It also tells whether any value holds a line
+break: if none does, large files are split among tasks; otherwise each file is read by one.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tallyhouse.errors import MissingColumnsError
+from tallyhouse.errors import MalformedFileError, MissingColumnsError
 from tallyhouse.functions import evaluated_once
 from tallyhouse.functions.payloads import delimited_fields
 from tallyhouse.operators.sets import union_by_name
@@ -29,40 +31,43 @@ _LOOSELY_PARSED = (DecimalType, DateType, TimestampNTZType)
 _DATE_AND_CLOCK_TIME = r"\A *\d{4}-\d\d?-\d\d?([T ][\d:.]+)? *\z"
 
 
+class HeaderScan(NamedTuple):
+    """A schemaless file's rows in their target's types, and the type inferred for each column."""
+
+    rows: DataFrame
+    inferred_types: dict[str, str]
+
+
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write a new folder of CSV files with headers, from which every value can be read back."""
     CSV.writer(rows).option("sep", separator).save(path)
 
 
-def csv_scan_typed(
-    spark: SparkSession, path: str, schema: str, *, multiline: bool = True
-) -> DataFrame:
+def csv_scan_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV by position, skipping the header. A malformed value fails the job that reads it.
 
     An unquoted empty field is null; a quoted one is empty text.
     """
-    return _load_strictly(_reader(spark, path, multiline), path, StructType.fromDDL(schema))
+    return _load_strictly(_reader(spark, path), path, StructType.fromDDL(schema))
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV that comes without a schema: names from the header, types from a pass over it.
 
     Empty fields are null, quoted or not. The files of a folder must all have the same header.
     """
-    return _header_reader(spark, path, multiline).option("inferSchema", True).load(path)
+    return _header_reader(spark, path).option("inferSchema", True).load(path)
 
 
-def csv_scan_by_header(
-    spark: SparkSession, path: str, target: str, *, multiline: bool = True
-) -> DataFrame:
+def csv_scan_by_header(spark: SparkSession, path: str, target: str) -> HeaderScan:
     """Read schemaless CSV into the columns and types of ``target``, matching by header name.
 
-    The inferred types only serve to refuse text in a column that isn't text. Values are then
-    parsed straight into the target's types, since the way through an inferred type would lose
-    leading zeros and cents and would place clock times in a zone.
+    Types are inferred from all values, reported, and used to refuse text in a column that isn't
+    text. Values are then parsed straight into the target's types, since the way through an inferred
+    type would lose leading zeros and cents and would place clock times in a zone.
     """
-    wanted = StructType.fromDDL(target)
-    inferred = csv_scan_inferred(spark, path, multiline=multiline)
+    wanted, reader = StructType.fromDDL(target), _header_reader(spark, path)
+    inferred = reader.option("inferSchema", True).load(path)
     if missing := [name for name in wanted.names if name not in inferred.columns]:
         raise MissingColumnsError(path, missing)
     if unknown := [name for name in inferred.columns if name not in wanted.names]:
@@ -74,8 +79,8 @@ def csv_scan_by_header(
             if bad := inferred.where(unreadable).first():
                 raise ValueError(f"{path}: {field.name} holds the text {bad[field.name]!r}")
     in_file_order = StructType([wanted[name] for name in inferred.columns])
-    typed = _load_strictly(_header_reader(spark, path, multiline), path, in_file_order)
-    return typed.select(*wanted.names)
+    typed = _load_strictly(reader, path, in_file_order)
+    return HeaderScan(typed.select(*wanted.names), dict(inferred.dtypes))
 
 
 def csv_scan_delimited(
@@ -86,8 +91,7 @@ def csv_scan_delimited(
     Each path is a file, or a folder of files with one header, and holds one record per line.
     """
     return union_by_name(
-        _header_reader(spark, path, multiline=False).option("sep", separator).load(path)
-        for path in paths
+        _header_reader(spark, path).option("sep", separator).load(path) for path in paths
     )
 
 
@@ -136,11 +140,22 @@ def _converted(field: StructField) -> Column:
     return text.try_cast(field.dataType)
 
 
-def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. Raises ``MalformedFileError`` if a file does."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    uneven = spark.read.text(path).where(quotes % 2 == 1).groupBy("_metadata.file_path").count()
+    is_open = F.col("count") % 2 == 1
+    count, unclosed = uneven.agg(F.count("*"), F.min(F.when(is_open, F.col("file_path")))).first()
+    if unclosed:
+        raise MalformedFileError(f"{unclosed} is malformed: a quote is never closed")
+    return count > 0
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no CSV input at {path}")
-    return CSV.reader(spark).option("multiLine", multiline)
+    return CSV.reader(spark).option("multiLine", _has_quoted_line_breaks(spark, path))
 
 
-def _header_reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
-    return _reader(spark, path, multiline).options(nullValue="", enforceSchema=False)
+def _header_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    return _reader(spark, path).options(nullValue="", enforceSchema=False)

@@ -1,4 +1,4 @@
-"""Files for people and other systems: CSV reports and dated snapshots."""
+"""Files for people and other systems: CSV reports and dated snapshots, as plain folders."""
 
 import datetime
 from collections.abc import Sequence
@@ -8,29 +8,31 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import drop_timezone
 from tallyhouse.sources.formats import CSV
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.published import Published
+
+REPORT = "report"
+SNAPSHOTS = "snapshots"
 
 
 def report_export(
     rows: DataFrame, path: str, columns: Sequence[str] | None = None, zone: str = "UTC"
 ) -> int:
-    """Replace the CSV report at ``path``, writing instants as clock times in ``zone``."""
+    """Replace the CSV files in ``<path>/report``, writing instants as clock times in ``zone``."""
     report = drop_timezone(rows.select(*(columns or rows.columns)), zone)
-    return Table(rows.sparkSession, path, file_format=CSV).replace(report)
+    return Published(rows.sparkSession, path, REPORT, file_format=CSV).replace(report)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The current report at ``path``, with the types it was written with."""
-    return Table(spark, path, file_format=CSV).read()
+    return Published(spark, path, REPORT, file_format=CSV).read()
 
 
-def snapshot_table(spark: SparkSession, path: str) -> Table:
-    """The snapshots at ``path``, one partition per ``snapshot_date``."""
-    return Table(spark, path, partition=F.col("snapshot_date"))
+def snapshot_table(spark: SparkSession, path: str) -> Published:
+    """The snapshots in ``<path>/snapshots``, one folder per ``snapshot_date``."""
+    return Published(spark, path, SNAPSHOTS, partition="snapshot_date")
 
 
 def snapshot_export(rows: DataFrame, path: str, run_date: datetime.date) -> int:
     """Store ``rows`` as the copy of ``run_date``. A rerun replaces only it, even by nothing."""
     dated = rows.select(F.lit(run_date).alias("snapshot_date"), "*")
-    table = snapshot_table(rows.sparkSession, path)
-    return table.replace_partitions(dated, [run_date.isoformat()])
+    return snapshot_table(rows.sparkSession, path).replace(dated, [run_date.isoformat()])

@@ -39,7 +39,13 @@ _NO_TEXT = "\uffffnull\uffff"
 PARQUET = FileFormat("parquet")
 CSV = FileFormat(
     "csv",
-    read_options={**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": _NO_TEXT},
+    read_options={
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        "unescapedQuoteHandling": "RAISE_ERROR",
+        "nullValue": _NO_TEXT,
+    },
     write_options={**_CSV_DIALECT, **_MICROSECONDS},
 )
 JSON = FileFormat("json", read_options={"mode": "FAILFAST"}, write_options=_MICROSECONDS)

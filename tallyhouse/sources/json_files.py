@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.payloads import json_document
 from tallyhouse.sources.formats import JSON
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.published import Published
 
 
 def parse_pages(pages: DataFrame, body: str, field: str, item_schema: str) -> DataFrame:
@@ -34,7 +34,7 @@ def read_json_records(
 
 
 def json_records_io(rows: DataFrame, path: str) -> DataFrame:
-    """Hand rows on as JSON record files, replacing earlier ones, and read them back typed."""
-    table = Table(rows.sparkSession, path, file_format=JSON)
-    table.replace(rows)
-    return table.read()
+    """Replace the JSON files in ``<path>/records`` by these rows, and read them back typed."""
+    records = Published(rows.sparkSession, path, "records", file_format=JSON)
+    records.replace(rows)
+    return records.read()

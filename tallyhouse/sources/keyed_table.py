@@ -1,24 +1,30 @@
-"""Upserts into a table whose keys have no date that would confine a batch to a few partitions."""
+"""Upserts into a table whose keys have no date, but an id that rises with time."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.ordering import SortKey
-from tallyhouse.plans.lookups import lookup_join
+from tallyhouse.plans.lookups import Lookup, lookup_join
 from tallyhouse.sources.table import Table
 
-# After this many appended batches the table is rewritten with only its winning rows.
+# A partition holds ranges of so many consecutive ids. Ranges that lie PARTITIONS apart share one,
+# so that scattered ids can't make a folder each. Neither may change once a table is stored.
+IDS_PER_RANGE = 1 << 24
+PARTITIONS = 4096
+# After this many appended batches a partition is rewritten with only its winning rows.
 BATCHES_PER_COMPACTION = 30
 
 
 class KeyedTable:
     """One row per key: the first by ``order_by`` of all that were ever upserted.
 
-    Rewriting the table for every small batch would cost its whole size each time. So a batch is
-    only appended, reads pick each key's winner, and now and then the losers are compacted away.
-    Without ``order_by``, the lowest row by the other columns wins.
+    The table is partitioned by ranges of its first key, an integer. A batch is only appended,
+    reads pick each key's winner, and now and then a range's losers are compacted away. So neither
+    reads nor writes touch other ranges than the batch's. Without ``order_by``, the lowest row by
+    the other columns wins.
     """
 
     def __init__(
@@ -28,7 +34,8 @@ class KeyedTable:
         keys: Sequence[str],
         order_by: Sequence[SortKey] | None = None,
     ):
-        self._table = Table(spark, path)
+        id_range = F.call_function("div", F.col(keys[0]), F.lit(IDS_PER_RANGE))
+        self._table = Table(spark, path, partition=F.pmod(id_range, F.lit(PARTITIONS)))
         self._keys = keys
         self._order_by = order_by
 
@@ -36,28 +43,32 @@ class KeyedTable:
         return self._table.exists()
 
     def writes(self) -> int:
-        """How many upserts have finished."""
+        """A number that rises with every finished upsert."""
         return self._table.manifest().writes
 
     def upsert(self, batch: DataFrame, *, is_unique: bool = False) -> int:
-        """Add a batch and return the rows written. Say if it ``is_unique`` to save a shuffle."""
-        if len(self._table.manifest().folders_of()) > BATCHES_PER_COMPACTION:
-            return self._table.replace(self._winners(self._table.read().unionByName(batch)))
-        return self._table.append(batch if is_unique else self._winners(batch))
+        """Add a batch and return its number of keys. Say if it ``is_unique`` to save a shuffle."""
+        count = self._table.append(batch if is_unique else self._winners(batch))
+        stored = self._table.manifest().folders
+        if crowded := [label for label in stored if len(stored[label]) > BATCHES_PER_COMPACTION]:
+            self._table.replace_partitions(self._winners(self._table.read(crowded)), crowded)
+        return count
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows: all, or those whose key agrees with a row of ``matching``.
 
-        ``matching`` has some or all of the key columns. ``where`` is a condition on them that lets
-        Parquet skip files.
+        ``matching`` has the first key column and perhaps others. ``where`` is a condition on them
+        that lets Parquet skip files.
         """
+        wanted = None if matching is None else Lookup(matching)
+        ranges = wanted and self._table.partitions_of(wanted.rows)
         manifest = self._table.manifest()
-        rows = self._table.read(as_of=manifest)
+        rows = self._table.read(ranges, as_of=manifest)
         if where is not None:
             rows = rows.where(where)
-        if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi", nulls_match=True)
-        return self._winners(rows) if len(manifest.folders_of()) > 1 else rows
+        if wanted is not None:
+            rows = lookup_join(rows, wanted, matching.columns, "left_semi", nulls_match=True)
+        return self._winners(rows) if manifest.writes > 1 else rows
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._keys, self._order_by)

@@ -2,19 +2,27 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import anti_join
+from tallyhouse.plans.workspace import materialize
 from tallyhouse.sources.formats import JSON
 from tallyhouse.sources.table import Table
 
+BATCHES_PER_PARTITION = 256
+
+
+def batch_range() -> Column:
+    """The partition of a table that is kept by ``batch_id``."""
+    return F.call_function("div", F.col("batch_id"), F.lit(BATCHES_PER_PARTITION))
+
 
 class RejectLog:
     """Entries of any shape, stored as JSON under a job label and the batch they came in.
 
     Each job has its own table in the log's folder, so jobs can write at the same time and none
-    touches another's entries.
+    touches another's entries. Rows to log need a ``batch_id``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -22,13 +30,19 @@ class RejectLog:
         self._path = path
 
     def append(self, job: str, rows: DataFrame) -> int:
-        """Log ``rows``, which need a ``batch_id``. A batch that is already logged adds nothing."""
+        """Log ``rows``. A batch that is already logged adds nothing."""
+        table, entries = self._table(job), _entries(job, rows)
+        if table.exists():
+            entries = materialize(entries)
+            entries = anti_join(entries, table.read_near(entries), ["batch_id"])
+        return table.append(entries)
+
+    def withdraw(self, job: str, batches: DataFrame) -> None:
+        """Take the entries of some batches out, so that these can be logged afresh."""
         table = self._table(job)
         if table.exists():
-            rows = anti_join(rows, table.read(), ["batch_id"])
-        entry = F.to_json(F.struct(*rows.drop("batch_id").columns), dict(JSON.write_options))
-        batch = F.col("batch_id").cast("bigint")
-        return table.append(rows.select(F.lit(job).alias("job"), batch, entry.alias("entry")))
+            touched = table.partitions_of(batches)
+            table.replace_partitions(anti_join(table.read(touched), batches, ["batch_id"]), touched)
 
     def read(self, job: str, schema: str) -> DataFrame:
         """The entries of ``job``: its label, the batch id and the columns of ``schema``."""
@@ -38,4 +52,11 @@ class RejectLog:
     def _table(self, job: str) -> Table:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", job, re.ASCII):
             raise ValueError(f"a job label must be usable as a folder name, unlike {job!r}")
-        return Table(self._spark, f"{self._path}/{job}")
+        return Table(self._spark, f"{self._path}/{job}", batch_range())
+
+
+def _entries(job: str, rows: DataFrame) -> DataFrame:
+    entry = F.to_json(F.struct(*rows.drop("batch_id").columns), dict(JSON.write_options))
+    return rows.select(
+        F.lit(job).alias("job"), F.col("batch_id").cast("bigint"), entry.alias("entry")
+    )

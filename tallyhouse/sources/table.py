@@ -1,4 +1,4 @@
-"""A folder of files that can be replaced, appended to or upserted without risk to its readers.
+"""A job's own Parquet table, which can be replaced, appended to or upserted without risk.
 
 Spark can't overwrite a folder that the same plan reads, and a failed overwrite leaves it empty. So
 every write goes to a new numbered subfolder, and ends by adding a manifest that names the folders
@@ -11,12 +11,13 @@ which now make up the table::
 
 Readers follow the newest manifest, so a write that stops early changes nothing. A table has one
 writer at a time. Nothing is ever removed here; ``superseded_folders`` tells what may be.
+Output that other tools open is ``Published`` instead.
 """
 
 import datetime
 import json
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, unquote_plus
 
@@ -26,7 +27,6 @@ from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.plans.workspace import materialize_measuring
 from tallyhouse.sources import files
-from tallyhouse.sources.formats import PARQUET, FileFormat
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,25 +62,15 @@ class Table:
     ``partition`` is an expression over the table's columns with few values, such as a month. Its
     value as text labels a row's partition, and reads and upserts open only the labels they need.
     Rows are regrouped by partition before they are written, so that not every task writes a small
-    file to each; ``regroup=False`` saves that shuffle for rows read from equal partitions.
+    file to each.
 
     Every write returns the number of rows written.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: Column | None = None,
-        file_format: FileFormat = PARQUET,
-        *,
-        regroup: bool = True,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
         self.spark = spark
         self.path = path
         self._partition = partition
-        self._format = file_format
-        self._regroup = regroup
 
     def manifest(self) -> Manifest:
         """What the last finished write left; blank if there was none."""
@@ -119,7 +109,7 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in manifest.folders_of(partitions)]
         if not paths:
             return no_rows(self.spark, schema)
-        return self._format.reader(self.spark).schema(schema).load(paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_months(self, start: datetime.date, end: datetime.date) -> DataFrame:
         """Of a table partitioned by month, the months that overlap ``start`` through ``end``."""
@@ -143,15 +133,10 @@ class Table:
         """Add rows, all at once, leaving the stored files alone."""
         return self._write(rows, kept=self.manifest().folders)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[str], columns: Sequence[str] = ()
-    ) -> int:
-        """Replace the given partitions by ``rows``. One that gets no rows becomes empty.
-
-        With ``columns``, only those are stored; the others serve to work out the partition.
-        """
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> int:
+        """Replace the given partitions by ``rows``. One that gets no rows becomes empty."""
         emptied = {label: [] for label in partitions}
-        return self._write(rows, kept=self.manifest().folders | emptied, columns=columns)
+        return self._write(rows, kept=self.manifest().folders | emptied)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Replace the partitions that ``batch`` belongs in by ``combine(their rows, batch)``."""
@@ -174,23 +159,16 @@ class Table:
         names = files.names_in(self.spark, self.path)
         return sorted((n for n in names if re.fullmatch(r"v\d+", n)), key=lambda n: int(n[1:]))
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kept: dict[str, list[str]],
-        columns: Sequence[str] = (),
-        tag: str | None = None,
-    ) -> int:
+    def _write(self, rows: DataFrame, kept: dict[str, list[str]], tag: str | None = None) -> int:
         """Write a new version, whose manifest lists the ``kept`` folders and the new ones."""
-        before = self.manifest()
-        schema = rows.select(*columns).schema if columns else rows.schema
+        before, schema = self.manifest(), rows.schema
         if any(kept.values()):
             stored = StructType.fromJson(before.schema).simpleString()
             if schema.simpleString() != stored:
                 raise ValueError(f"{self.path} holds {stored}, not {schema.simpleString()}")
 
         version = f"v{max((int(name[1:]) for name in self._versions()), default=0) + 1:06d}"
-        count = self._save(rows, columns or ["*"], f"{self.path}/{version}")
+        count = self._save(rows, f"{self.path}/{version}")
         added = self._folders_in(version) if count else {}
         folders = kept | {label: [*kept.get(label, []), folder] for label, folder in added.items()}
         if self.manifest().version != before.version:
@@ -200,21 +178,21 @@ class Table:
         files.create_text(self.spark, path, json.dumps(asdict(manifest)))
         return count
 
-    def _save(self, rows: DataFrame, columns: Sequence[str], path: str) -> int:
+    def _save(self, rows: DataFrame, path: str) -> int:
         partitioned = self._partition is not None
-        rows = self._labelled(rows, columns) if partitioned else rows.select(*columns)
+        rows = self._labelled(rows) if partitioned else rows
         written = Observation()
-        writer = self._format.writer(rows.observe(written, F.count("*").alias("rows")))
-        writer.save(path, partitionBy=[_PART] if partitioned else None)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(path, partitionBy=[_PART] if partitioned else None)
         return written.get["rows"]
 
-    def _labelled(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        rows = rows.select(*columns, self._partition.alias(_PART))
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select("*", self._partition.alias(_PART))
         if isinstance(rows.schema[_PART].dataType, StringType):
             # Not every file system takes every character. Spark escapes the result once more.
             rows = rows.withColumn(_PART, F.url_encode(_PART))
         # Unlike repartition, rebalancing splits a large partition over many tasks.
-        return rows.hint("rebalance", _PART) if self._regroup else rows
+        return rows.hint("rebalance", _PART)
 
     def _folders_in(self, version: str) -> dict[str, str]:
         if self._partition is None:

@@ -15,6 +15,7 @@ from tallyhouse.operators.joins import enrich_left
 from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.sets import union_by_name
 from tallyhouse.plans.lookups import lookup_join
+from tallyhouse.sources.table import NULL_PARTITION
 from tallyhouse.warehouse import marts
 from tallyhouse.warehouse.facts import MARKETPLACE_KEY, RETAIL_KEY, lowest_per_key
 from tallyhouse.warehouse.staging import SOURCES, read_staged
@@ -53,6 +54,23 @@ def marts_summary(spark: SparkSession, marts_dir: str) -> DataFrame:
     )
 
 
+def monthly_marts_summary(spark: SparkSession, marts_dir: str) -> DataFrame:
+    """Rows and control total of each published month, and the load after which it was written."""
+
+    def summary(name: str) -> DataFrame:
+        loads = marts.month_loads(spark, marts_dir, name)
+        by_label = F.map_from_arrays(F.lit(list(loads)), F.lit(list(loads.values())))
+        label = F.coalesce(F.col(marts.MONTH).cast("string"), F.lit(NULL_PARTITION))
+        months = marts.mart_folder(spark, marts_dir, name).read()
+        return months.groupBy(F.lit(name).alias("mart_name"), marts.MONTH).agg(
+            F.count("*").alias("row_count"),
+            total(CONTROL_COLUMNS[name][1]).cast("decimal(38,6)").alias("total"),
+            by_label.cast("map<string, int>")[label].alias("load_no"),
+        )
+
+    return union_by_name(map(summary, marts.MONTHLY_FACTS))
+
+
 def monthly_sales_totals(spark: SparkSession, marts_dir: str) -> DataFrame:
     """Sales, units and revenue per month and channel of the published mart, undated ones too."""
     sales = marts.mart_scan(spark, marts_dir, marts.SALES)

@@ -5,8 +5,9 @@ The builders take facts with names, from ``Warehouse.read_named`` or straight fr
 
 import datetime
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tallyhouse.operators.intervals import interval_totals
 from tallyhouse.operators.ordering import rank_by_metric
 from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.concurrency import run_together
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.published import Published
 from tallyhouse.warehouse.star import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,13 @@ CATEGORY_REGION = "sales_by_category_region"
 INVENTORY = "inventory_vs_demand"
 CAMPAIGNS = "campaign_effectiveness"
 MARTS = (SALES, CATEGORY_REGION, INVENTORY, CAMPAIGNS)
+# The daily marts, which are published in a folder per month, and the facts behind each.
+MONTH = "month"
+MONTHLY_FACTS = {
+    SALES: ("fact_retail_sales", "fact_marketplace_sales"),
+    CATEGORY_REGION: ("fact_retail_sales",),
+    INVENTORY: ("fact_retail_sales",),
+}
 
 # A text column of a mart is read as time if its name contains one of these.
 TEMPORAL_MARKERS = ("date", "month")
@@ -91,34 +99,37 @@ def rank_campaigns(effectiveness: DataFrame) -> DataFrame:
     return rank_by_metric(effectiveness, "roi", "roi_rank", nulls_first=True)
 
 
-def build_mart(warehouse: Warehouse, name: str) -> DataFrame:
-    """A mart's rows from the stored warehouse."""
+def build_mart(warehouse: Warehouse, name: str, months: Sequence[str] | None = None) -> DataFrame:
+    """A mart's rows from the stored warehouse; of a daily one, all or only some ``months``."""
     retail = "fact_retail_sales"
     if name == SALES:
-        return sales_overview(warehouse.read(retail), warehouse.read("fact_marketplace_sales"))
+        return sales_overview(*[warehouse.read(fact, months) for fact in MONTHLY_FACTS[name]])
     if name == CATEGORY_REGION:
-        return sales_by_category_region(warehouse.read_named(retail))
+        return sales_by_category_region(warehouse.read_named(retail, months))
     if name == INVENTORY:
-        return inventory_vs_demand(warehouse.read_named(retail))
+        return inventory_vs_demand(warehouse.read_named(retail, months))
     if name == CAMPAIGNS:
         campaigns = warehouse.read_campaigns()
         return rank_campaigns(campaign_effectiveness(campaigns, warehouse.read(retail)))
     raise _unknown_mart(name)
 
 
-def mart_table(spark: SparkSession, marts_dir: str, name: str, *, regroup: bool = True) -> Table:
-    """Where a mart is published. The three daily marts are partitioned by month."""
+def mart_folder(spark: SparkSession, marts_dir: str, name: str) -> Published:
+    """A mart's fixed place, ``<marts_dir>/<name>``, which any Parquet reader can open."""
     if name not in MARTS:
         raise _unknown_mart(name)
-    month = None if name == CAMPAIGNS else month_start("date")
-    return Table(spark, f"{marts_dir}/{name}", month, regroup=regroup)
+    return Published(spark, marts_dir, name, MONTH if name in MONTHLY_FACTS else None)
 
 
-def mart_publish(rows: DataFrame, marts_dir: str, name: str, *, regroup: bool = True) -> int:
-    """Replace a published mart whole. Readers keep the earlier version until this one is done."""
-    count = mart_table(rows.sparkSession, marts_dir, name, regroup=regroup).replace(rows)
-    log.info("published %d rows as %s", count, name)
-    return count
+def mart_publish(rows: DataFrame, marts_dir: str, name: str) -> int:
+    """Replace a published mart whole. Readers keep the earlier version until this one is built.
+
+    A daily mart's files are in date order, and the campaign mart's in that of its ranks.
+    """
+    if name in MONTHLY_FACTS:
+        # Unlike repartition, rebalancing splits a large month over many tasks.
+        rows = rows.withColumn(MONTH, month_start("date")).hint("rebalance", MONTH)
+    return _publish(rows, mart_folder(rows.sparkSession, marts_dir, name))
 
 
 def mart_scan(
@@ -128,28 +139,76 @@ def mart_scan(
     between: tuple[datetime.date, datetime.date] | None = None,
 ) -> DataFrame:
     """A published mart. A daily one can be cut to the days ``between`` two, opening fewer files."""
-    table = mart_table(spark, marts_dir, name)
-    if between is None or name == CAMPAIGNS:
-        return coerce_temporal(table.read(), TEMPORAL_MARKERS)
-    months = coerce_temporal(table.read_months(*between), TEMPORAL_MARKERS)
-    return filter_date_range(months, *between)
+    folder = mart_folder(spark, marts_dir, name)
+    if between is None or name not in MONTHLY_FACTS:
+        return coerce_temporal(folder.read().drop(MONTH), TEMPORAL_MARKERS)
+    first, last = between[0].replace(day=1).isoformat(), between[1].isoformat()
+    months = folder.read(month for month in folder.labels() if first <= month <= last)
+    return filter_date_range(coerce_temporal(months.drop(MONTH), TEMPORAL_MARKERS), *between)
 
 
 def publish_marts(
-    spark: SparkSession, warehouse_dir: str, marts_dir: str, names: Iterable[str] = MARTS
+    spark: SparkSession,
+    warehouse_dir: str,
+    marts_dir: str,
+    names: Iterable[str] = MARTS,
+    *,
+    changed_only: bool = False,
 ) -> dict[str, int]:
-    """Build and publish marts side by side. Returns the rows of each.
+    """Build and publish marts side by side. Returns the rows written to each.
 
-    A mart whose build fails keeps its earlier version, and fails the job once the others are done.
+    With ``changed_only``, a daily mart gets only the months that have gained facts since they were
+    last published, and the files of the others stay untouched. The campaign mart is always replaced
+    whole. A mart whose build fails keeps its rows, and fails the job once the others are done.
     """
     warehouse = Warehouse(spark, warehouse_dir)
 
     def publish(name: str) -> int:
+        folder = mart_folder(spark, marts_dir, name)
+        if name not in MONTHLY_FACTS:
+            return _publish(build_mart(warehouse, name), folder)
+        built, stored, months = folder.resume(), _stored_months(warehouse, name), None
+        if changed_only and built and built.keys() <= stored.keys():
+            current = {m: note for m, note in built.items() if note["facts"] == stored[m]["facts"]}
+            months, stored = sorted(stored.keys() - current.keys()), stored | current
+            if not months:
+                return 0
         # The facts are stored by month already, so the daily marts need no shuffle at all.
-        return mart_publish(build_mart(warehouse, name), marts_dir, name, regroup=False)
+        rows = build_mart(warehouse, name, months).withColumn(MONTH, month_start("date"))
+        return _publish(rows, folder, months, stored)
 
     return run_together(spark, {name: partial(publish, name) for name in names})
 
 
+def month_loads(spark: SparkSession, marts_dir: str, name: str) -> dict[str, int]:
+    """For each month of a daily mart, the warehouse load after which it was last written."""
+    notes = mart_folder(spark, marts_dir, name).resume()
+    return {month: note["load_no"] for month, note in notes.items()}
+
+
+def _stored_months(warehouse: Warehouse, name: str) -> dict[str, Any]:
+    """Each month's newest fact folders. Facts are only added, so these change when a month does."""
+    manifests = {fact: warehouse.table(fact).manifest() for fact in MONTHLY_FACTS[name]}
+    load_no = max(manifest.writes for manifest in manifests.values())
+    months: dict[str, Any] = {}
+    for fact, manifest in manifests.items():
+        for month, folders in manifest.folders.items():
+            note = months.setdefault(month, {"facts": [], "load_no": load_no})
+            note["facts"].append(f"{warehouse.path}/{fact}/{folders[-1]}")
+    return months
+
+
+def _publish(
+    rows: DataFrame,
+    folder: Published,
+    months: Sequence[str] | None = None,
+    notes: dict[str, Any] | None = None,
+) -> int:
+    order = [name for name in ("date", "roi_rank") if name in rows.columns]
+    count = folder.replace(rows, months, sorted_by=order, notes=notes)
+    log.info("published %d rows in %s", count, folder.path)
+    return count
+
+
 def _unknown_mart(name: str) -> ValueError:
     return ValueError(f"unknown mart {name!r}; choose from {', '.join(MARTS)}")

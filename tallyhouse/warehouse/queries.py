@@ -42,7 +42,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load two overlapping batches, and total the facts that each added per channel and region."""
     batches = _two_batches(spark, data_dir, second_from=OVERLAP_FROM)
     sales_facts = ["fact_retail_sales", "fact_marketplace_sales"]
-    warehouse = _load(spark, batches, [*STAGES[0], *sales_facts])
+    warehouse = _load(spark, batches, list(SCHEMAS))
     retail, marketplace = map(warehouse.read_named, sales_facts)
     sales = marts.sales_overview(retail, marketplace, "load_no", "region_name")
     return sales.groupBy("load_no", "channel", "region_name").agg(
@@ -123,13 +123,22 @@ def mart_campaign_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame
 
 def marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse, publish its four marts and summarise the published files."""
-    unused = ("dim_products", "dim_stores")
-    warehouse = _load(spark, [_batch(spark, data_dir)], [t for t in SCHEMAS if t not in unused])
+    warehouse = _load(spark, [_batch(spark, data_dir)], list(SCHEMAS))
     marts_dir = work_folder(spark, "marts")
     marts.publish_marts(spark, warehouse.path, marts_dir)
     return audit.marts_summary(spark, marts_dir)
 
 
+def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two overlapping batches, refresh the changed months after each, and summarise those."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    marts_dir = work_folder(spark, "marts")
+    for batch in _two_batches(spark, data_dir, second_from=OVERLAP_FROM):
+        warehouse.load(batch)
+        marts.publish_marts(spark, warehouse.path, marts_dir, changed_only=True)
+    return audit.monthly_marts_summary(spark, marts_dir)
+
+
 def sales_inventory_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the 90-day view on two days, rerun the second, and return everything stored."""
     export_dir = work_folder(spark, "snapshots")

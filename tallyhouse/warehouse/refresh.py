@@ -12,12 +12,7 @@ STAGES = ("staging", "warehouse", "marts")
 
 
 def refresh(
-    spark: SparkSession,
-    input_dir: str,
-    root: str,
-    stages: Iterable[str] = STAGES,
-    *,
-    multiline: bool = True,
+    spark: SparkSession, input_dir: str, root: str, stages: Iterable[str] = STAGES
 ) -> dict[str, dict[str, int]]:
     """Run all or some ``stages`` in order. Returns the rows written per stage and table.
 
@@ -26,7 +21,7 @@ def refresh(
     """
     staging_dir, warehouse_dir, marts_dir = (f"{root}/{stage}" for stage in STAGES)
     steps = {
-        "staging": lambda: load_staging(spark, input_dir, staging_dir, multiline=multiline),
+        "staging": lambda: load_staging(spark, input_dir, staging_dir),
         "warehouse": lambda: load_warehouse(spark, staging_dir, warehouse_dir),
         "marts": lambda: publish_marts(spark, warehouse_dir, marts_dir),
     }

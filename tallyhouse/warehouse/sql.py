@@ -89,7 +89,7 @@ UNION ALL SELECT 'dim_stores', count(*) FROM (
     SELECT DISTINCT store_id FROM retail WHERE region = trim(region, ' '))
 """
 
-WAREHOUSE_INCREMENTAL_LOAD = f"""
+_WITH_TWO_LOADS = f"""
 WITH {_REGIONS},
 loads AS (SELECT * FROM (VALUES (1), (2)) AS numbers (load_no)),
 categories AS (SELECT category, min({_LOAD_NO}) AS since FROM retail GROUP BY 1),
@@ -104,23 +104,38 @@ offers AS (
     JOIN categories ON categories.category = offer.category AND since <= loads.load_no
     JOIN regions ON region_name = offer.region AND regions.load_no <= loads.load_no),
 added AS (
-    (SELECT load_no, channel, region, units_sold::DECIMAL(28,4) * price AS revenue
+    (SELECT load_no, channel, region, date, units_sold::DECIMAL(28,4) * price AS revenue,
+            inventory_level::DECIMAL(19,4) - demand_forecast AS gap
      FROM offers WHERE channel = 'retail'
      QUALIFY row_number() OVER (
          PARTITION BY date, store_id, product_id
          ORDER BY load_no, category, region, inventory_level, units_sold, units_ordered,
                   demand_forecast, price) = 1)
     UNION ALL
-    (SELECT load_no, channel, region, total_revenue FROM offers WHERE channel = 'marketplace'
+    (SELECT load_no, channel, region, date, total_revenue, NULL
+     FROM offers WHERE channel = 'marketplace'
      QUALIFY row_number() OVER (
          PARTITION BY transaction_id
          ORDER BY load_no, date, product_id, category, product_name, units_sold, price,
-                  total_revenue, region) = 1))
+                  total_revenue, region) = 1))"""
+
+WAREHOUSE_INCREMENTAL_LOAD = f"""{_WITH_TWO_LOADS}
 SELECT load_no, channel, region AS region_name, count(*) AS rows_added,
        coalesce(sum(revenue), 0) AS revenue
 FROM added GROUP BY ALL
 """
 
+MARTS_INCREMENTAL_REFRESH = f"""{_WITH_TWO_LOADS}
+SELECT mart_name, date_trunc('month', date)::DATE AS month, count(*) AS row_count,
+       coalesce(sum(amount), 0)::DECIMAL(38,6) AS total, max(load_no) AS load_no
+FROM (SELECT 'sales_overview' AS mart_name, date, revenue AS amount, load_no FROM added
+      UNION ALL SELECT 'sales_by_category_region', date, revenue, load_no
+                FROM added WHERE channel = 'retail'
+      UNION ALL SELECT 'inventory_vs_demand', date, gap, load_no
+                FROM added WHERE channel = 'retail')
+GROUP BY ALL
+"""
+
 DIM_CATEGORIES = f"""
 SELECT (row_number() OVER (ORDER BY min({_LOAD_NO}), category))::INT AS category_id,
        category AS category_name, min({_LOAD_NO}) AS load_no

@@ -1,12 +1,12 @@
 """Load the source CSV files into staging tables, replacing what those held.
 
-The three loads are independent. One that meets a missing file or a malformed value keeps its
+The three loads are independent. One that meets a missing or malformed file keeps its
 table's old rows and fails the job once the others are done.
 """
 
 import logging
-from collections.abc import Callable
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,33 +36,32 @@ def read_staged(spark: SparkSession, staging_dir: str, name: str) -> DataFrame:
     return Table(spark, f"{staging_dir}/{name}").read()
 
 
-def load_staging(
-    spark: SparkSession, input_dir: str, staging_dir: str, *, multiline: bool = True
-) -> dict[str, int]:
+def load_staging(spark: SparkSession, input_dir: str, staging_dir: str) -> dict[str, int]:
     """Load files whose columns are in the declared order. Returns the rows loaded per table."""
-    scan = partial(csv_scan_typed, multiline=multiline)
-    return _load(spark, scan, input_dir, staging_dir, {name: name for name in SOURCES})
-
-
-def load_schemaless(
-    spark: SparkSession, input_dir: str, target_dir: str, *, multiline: bool = True
-) -> dict[str, int]:
-    """Load files whose header names their columns, in any order. Returns the rows per table."""
-    scan = partial(csv_scan_by_header, multiline=multiline)
-    return _load(spark, scan, input_dir, target_dir, SCHEMALESS_TARGETS)
-
-
-def _load(
-    spark: SparkSession,
-    scan: Callable[[SparkSession, str, str], DataFrame],
-    input_dir: str,
-    target_dir: str,
-    targets: dict[str, str],
-) -> dict[str, int]:
-    def load_one(source: str) -> int:
-        rows = scan(spark, csv_path(input_dir, source), SCHEMAS[source])
-        count = Table(spark, f"{target_dir}/{targets[source]}").replace(rows)
-        log.info("loaded %d rows into %s", count, targets[source])
-        return count
-
-    return run_together(spark, {table: partial(load_one, src) for src, table in targets.items()})
+
+    def load(source: str) -> int:
+        rows = csv_scan_typed(spark, csv_path(input_dir, source), SCHEMAS[source])
+        return _replace(rows, staging_dir, source)
+
+    return run_together(spark, {source: partial(load, source) for source in SOURCES})
+
+
+def load_schemaless(spark: SparkSession, input_dir: str, target_dir: str) -> dict[str, Any]:
+    """Load files whose header names their columns, in any order.
+
+    Returns, per table, the ``rows`` loaded and the ``inferred_types`` of its file's columns.
+    """
+
+    def load(source: str, table: str) -> dict[str, Any]:
+        rows, types = csv_scan_by_header(spark, csv_path(input_dir, source), SCHEMAS[source])
+        log.info("inferred the types of %s as %s", source, types)
+        return {"rows": _replace(rows, target_dir, table), "inferred_types": types}
+
+    steps = {table: partial(load, source, table) for source, table in SCHEMALESS_TARGETS.items()}
+    return run_together(spark, steps)
+
+
+def _replace(rows: DataFrame, folder: str, table: str) -> int:
+    count = Table(rows.sparkSession, f"{folder}/{table}").replace(rows)
+    log.info("loaded %d rows into %s", count, table)
+    return count

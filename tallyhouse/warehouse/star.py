@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.aggregates import distinct_rows
 from tallyhouse.operators.filters import in_range_of
 from tallyhouse.operators.joins import star_join
-from tallyhouse.plans.concurrency import run_together
+from tallyhouse.plans.concurrency import once, run_together
 from tallyhouse.plans.lookups import Lookup
+from tallyhouse.plans.workspace import materialize
 from tallyhouse.sources.table import Table, no_rows
 from tallyhouse.warehouse import dimensions, facts
 from tallyhouse.warehouse.staging import SOURCES, read_staged
@@ -70,6 +72,15 @@ class Batch:
     advertising: DataFrame
 
 
+class _Members:
+    """A batch's distinct names, found in one scan of each source however many dimensions ask."""
+
+    def __init__(self, batch: Batch):
+        in_store, online = ["store_id", "region", "category"], ["region", "payment_method"]
+        self.retail = once(lambda: materialize(distinct_rows(batch.retail, in_store)))
+        self.marketplace = once(lambda: materialize(distinct_rows(batch.marketplace, online)))
+
+
 class Warehouse:
     """The star schema stored at ``path``."""
 
@@ -83,13 +94,13 @@ class Warehouse:
         by_month = name in ("fact_retail_sales", "fact_marketplace_sales")
         return Table(self.spark, f"{self.path}/{name}", month_start("date") if by_month else None)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return self.table(name).read()
+    def read(self, name: str, months: Iterable[str] | None = None) -> DataFrame:
+        """A table as it is stored; of a sales fact, all or only some ``months``."""
+        return self.table(name).read(months)
 
-    def read_named(self, name: str) -> DataFrame:
+    def read_named(self, name: str, months: Iterable[str] | None = None) -> DataFrame:
         """A table with each category, region and payment method id replaced by its name."""
-        rows = self.read(name)
+        rows = self.read(name, months)
         subjects = [
             subject
             for subject, dimension in NAMED_DIMENSIONS.items()
@@ -110,19 +121,20 @@ class Warehouse:
         if unknown := wanted - set(SCHEMAS):
             raise ValueError(f"unknown warehouse tables: {', '.join(sorted(unknown))}")
         added: dict[str, int] = {}
+        load = partial(self._load, batch=batch, members=_Members(batch))
         for stage in STAGES:
-            steps = {name: partial(self._load, name, batch) for name in stage if name in wanted}
+            steps = {name: partial(load, name) for name in stage if name in wanted}
             added |= run_together(self.spark, steps)
         return added
 
-    def _load(self, name: str, batch: Batch) -> int:
+    def _load(self, name: str, batch: Batch, members: _Members) -> int:
         table = self.table(name)
-        rows = self._additions(name, batch).to(StructType.fromDDL(SCHEMAS[name]))
+        rows = self._additions(name, batch, members).to(StructType.fromDDL(SCHEMAS[name]))
         count = table.append(rows.withColumn("load_no", F.lit(table.manifest().writes + 1)))
         log.info("added %d rows to %s", count, name)
         return count
 
-    def _additions(self, name: str, batch: Batch) -> DataFrame:
+    def _additions(self, name: str, batch: Batch, members: _Members) -> DataFrame:
         table = self.table(name)
         if name == "fact_retail_sales":
             # The date is part of the key, so only the batch's own months can hold its keys.
@@ -133,15 +145,15 @@ class Warehouse:
         stored = table.read() if table.exists() else no_rows(self.spark, SCHEMAS[name])
         match name:
             case "dim_categories":
-                return dimensions.new_categories(stored, batch.retail)
+                return dimensions.new_categories(stored, members.retail())
             case "dim_regions":
-                return dimensions.new_regions(stored, batch.retail, batch.marketplace)
+                return dimensions.new_regions(stored, members.retail(), members.marketplace())
             case "dim_payment_methods":
-                return dimensions.new_payment_methods(stored, batch.marketplace)
+                return dimensions.new_payment_methods(stored, members.marketplace())
             case "dim_products":
                 return dimensions.new_products(stored, batch.marketplace, self._lookup("category"))
             case "dim_stores":
-                return dimensions.new_stores(stored, batch.retail, self._lookup("region"))
+                return dimensions.new_stores(stored, members.retail(), self._lookup("region"))
             case "dim_campaigns":
                 return dimensions.new_campaigns(stored, batch.advertising, self._lookup("category"))
             case "fact_marketplace_sales":

@@ -1,13 +1,15 @@
 """Files, stored tables and databases. The malformed files here are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingColumnsError
 from tallyhouse.plans.lookups import Lookup
-from tallyhouse.sources import csv_files, exports, jdbc, json_files, keyed_table
+from tallyhouse.sources import csv_files, exports, files, jdbc, json_files, keyed_table
 from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.published import Published
 from tallyhouse.sources.rejects import RejectLog
 from tallyhouse.sources.table import Table
 from tests.builders import AWKWARD_TEXT, day, moment
@@ -47,13 +49,41 @@ def test_a_malformed_csv_value_fails_the_read(spark, tmp_path, line):
 def test_csv_by_header_keeps_every_value_but_empty_text(spark, awkward, tmp_path):
     csv_files.write_csv(awkward.select(*reversed(awkward.columns)), f"{tmp_path}/csv")
     expected = awkward.withColumn("text", F.nullif("text", F.lit("")))
-    assert_rows(csv_files.csv_scan_by_header(spark, f"{tmp_path}/csv", MIXED), expected)
+    assert_rows(csv_files.csv_scan_by_header(spark, f"{tmp_path}/csv", MIXED).rows, expected)
 
 
 def test_csv_by_header_keeps_zeros_that_inference_would_drop(spark, tmp_path):
     (tmp_path / "in.csv").write_text("value,key\n,007\n,08\n")
     result = csv_files.csv_scan_by_header(spark, f"{tmp_path}/in.csv", PAIRS)
-    assert_rows(result, [("007", None), ("08", None)])
+    assert result.inferred_types == {"value": "string", "key": "int"}
+    assert_rows(result.rows, [("007", None), ("08", None)])
+
+
+def test_types_are_inferred_from_all_values(spark, tmp_path):
+    rows = "1,1,1,2024-01-01,true\n" * 5000 + "4294967296,1.5,x,,\n"
+    (tmp_path / "in.csv").write_text(f"id,price,code,day,flag\n{rows}")
+    inferred = csv_files.csv_scan_inferred(spark, f"{tmp_path}/in.csv")
+    assert [kind for _, kind in inferred.dtypes] == [
+        "bigint", "double", "string", "date", "boolean"
+    ]
+
+
+@pytest.mark.parametrize("lines", [['3,"Card'], ['"3,Card'], ['3,"Card', "4,Cash", '5,"Card']])
+def test_an_unclosed_quote_fails_both_readers(spark, tmp_path, lines):
+    (tmp_path / "in.csv").write_text("\n".join(["value,key", "1,a", *lines, *["9,b"] * 100]))
+    path, schema = f"{tmp_path}/in.csv", "value int, key string"
+    with pytest.raises(Exception, match="(?i)malformed|unescaped quote"):
+        csv_files.csv_scan_typed(spark, path, schema).collect()
+    with pytest.raises(Exception, match="(?i)malformed|unescaped quote"):
+        csv_files.csv_scan_by_header(spark, path, schema).rows.collect()
+
+
+def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "10000")
+    (tmp_path / "in.csv").write_text("key,value\n" + '"a ""b"", c",1\n"",\n' * 3000)
+    rows = csv_files.csv_scan_typed(spark, f"{tmp_path}/in.csv", PAIRS)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    assert_rows(rows, [('a "b", c', 1), ("", None)] * 3000)
 
 
 @pytest.mark.parametrize(
@@ -82,6 +112,12 @@ def test_json_keeps_every_value(awkward, tmp_path):
     assert_rows(json_files.json_records_io(awkward, f"{tmp_path}/json"), awkward)
 
 
+def test_a_repeated_field_name_loses_no_item_of_its_page(frame):
+    body = '{"items": [{"key": "007", "x": 1, "x": 2}, null, {"key": 8, "value": 3}]}'
+    pages = json_files.parse_pages(frame("body string", (body,)), "body", "items", PAIRS)
+    assert_rows(pages.select(F.inline("items")), [("007", None), (None, None), ("8", 3)])
+
+
 def test_json_array_files(spark, tmp_path):
     (tmp_path / "in.json").write_text('[{"key": "007"},\n {"key": "b", "value": 2}]')
     result = json_files.read_json_records(spark, f"{tmp_path}/in.json", PAIRS, arrays=True)
@@ -116,10 +152,10 @@ def test_tasks_that_die_once_write_and_count_their_rows_once(spark, tmp_path):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("lost on purpose")
 
-    rows = spark.range(0, 1000, numPartitions=2)
-    table = Table(spark, str(tmp_path), partition=F.col("id") % 2, regroup=False)
-    assert table.replace(rows.mapInArrow(die_on_first_attempt, rows.schema)) == 1000
-    assert_rows(table.read(), rows)
+    rows = spark.range(0, 1000, numPartitions=2).withColumn("half", F.col("id") % 2)
+    for table in (Table(spark, f"{tmp_path}/own"), Published(spark, str(tmp_path), "out", "half")):
+        assert table.replace(rows.mapInArrow(die_on_first_attempt, rows.schema)) == 1000
+        assert_rows(table.read(), rows)
     lookup = Lookup(rows.mapInArrow(die_on_first_attempt, rows.schema))
     assert lookup.count == 1000
     assert_rows(lookup.rows, rows)
@@ -166,12 +202,35 @@ def test_old_versions_stay_readable_and_are_listed_as_superseded(spark, frame, t
 def test_keyed_table_gives_the_same_rows_across_compactions(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "BATCHES_PER_COMPACTION", 2)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], [F.desc("value")]), {}
-    for batch in ([("a", 5), ("a", 1)], [("a", 3), (None, 1)], [], [(None, 2)], [("b", 1)]):
-        table.upsert(frame(PAIRS, *batch))
+    for batch in ([(1, 5), (1, 1)], [(1, 3), (None, 1)], [], [(None, 2), (-(2**32), 1)], [(2, 1)]):
+        table.upsert(frame("key bigint, value int", *batch))
         for key, value in batch:
             expected[key] = max(value, expected.get(key, value))
         assert_rows(table.read(), expected.items())
-    assert len(Table(spark, str(tmp_path)).manifest().folders_of()) == 1
+    assert len(Table(spark, str(tmp_path)).manifest().folders["0"]) == 1
+
+
+def test_any_reader_finds_only_the_current_published_rows(spark, frame, tmp_path):
+    published, rows = Published(spark, str(tmp_path), "out"), frame(PAIRS, ("b", 2), ("c", 3))
+    published.replace(frame(PAIRS, ("a", 1)))
+    published.replace(rows)
+    with pytest.raises(Exception, match="broke off"):
+        published.replace(failing(rows))
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), rows)
+    assert_rows(pq.read_table(f"{tmp_path}/out"), rows)
+    assert published.superseded_folders() == [f"{tmp_path}/_publishing/out/v000001"]
+
+
+def test_a_swap_that_was_cut_short_is_finished_by_the_next_write(
+    spark, frame, tmp_path, monkeypatch
+):
+    published, rename = Published(spark, str(tmp_path), "out", "key"), files.rename
+    published.replace(frame(PAIRS, ("a", 1), ("b", 1), ("c", 1)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "rename", lambda *a: 1 / 0 if "new/key=b" in a[1] else rename(*a))
+        published.replace(frame(PAIRS, ("a", 2), ("b", 2)), ["a", "b"])
+    published.replace(frame(PAIRS, ("d", 3)), ["c", "d"])
+    assert_rows(spark.read.parquet(published.path), [(2, "a"), (2, "b"), (3, "d")])
 
 
 def test_an_empty_rerun_clears_only_its_own_snapshot(spark, frame, tmp_path):
@@ -180,12 +239,15 @@ def test_an_empty_rerun_clears_only_its_own_snapshot(spark, frame, tmp_path):
         assert exports.snapshot_export(frame(PAIRS, ("a", 1)), str(tmp_path), run_date) == 1
     assert exports.snapshot_export(frame(PAIRS), str(tmp_path), second) == 0
     assert_rows(exports.snapshot_table(spark, str(tmp_path)).read(), [(first, "a", 1)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/snapshots"), [("a", 1, first)])
 
 
 def test_report_has_a_header_and_clock_times(spark, frame, tmp_path):
     rows = frame("at timestamp, hidden int", ("2024-01-01T21:00Z", 1))
+    exports.report_export(rows, str(tmp_path))
     exports.report_export(rows, str(tmp_path), ["at"], zone="Europe/Moscow")
-    lines = {line for file in tmp_path.rglob("*.csv") for line in file.read_text().splitlines()}
+    written = (tmp_path / "report").rglob("*.csv")
+    lines = {line for file in written for line in file.read_text().splitlines()}
     assert lines == {"at", "2024-01-02 00:00:00.000000"}
     assert_rows(exports.read_report(spark, str(tmp_path)), [(moment("2024-01-02T00:00"),)])
 

@@ -1,5 +1,6 @@
 """The warehouse jobs: what they load, and how they behave on reruns and failures."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.errors import StepsFailedError
@@ -70,12 +71,41 @@ def test_stored_and_direct_marts_agree_and_fail_one_by_one(spark, rough_dir, tmp
     with monkeypatch.context() as patch, pytest.raises(StepsFailedError, match=marts.SALES):
         patch.setattr(marts, "sales_overview", lambda *_: 1 / 0)
         marts.publish_marts(spark, warehouse_dir, marts_dir, [marts.SALES, marts.INVENTORY])
-    assert marts.mart_table(spark, marts_dir, marts.INVENTORY).manifest().writes == 2
+    assert len(marts.mart_folder(spark, marts_dir, marts.INVENTORY).superseded_folders()) == 1
     for name in marts.MARTS:
         published = marts.mart_scan(spark, marts_dir, name).drop("roi_rank")
         assert_rows(published, getattr(direct, name)(spark, rough_dir))
 
 
+def test_only_months_with_new_facts_are_republished(spark, dataset, tmp_path, monkeypatch):
+    warehouse, marts_dir = Warehouse(spark, f"{tmp_path}/warehouse"), tmp_path / "marts"
+    common = {"category": "Toys", "region": "North", "inventory_level": 1}
+
+    def load(*dates):
+        retail = dataset("retail", *[{"date": date} | common for date in dates])
+        tables = ["dim_categories", "dim_regions", "fact_retail_sales"]
+        warehouse.load(Batch(retail, dataset("marketplace"), dataset("advertising")), tables)
+
+    def publish():
+        folders = warehouse.path, str(marts_dir)
+        return marts.publish_marts(spark, *folders, [marts.INVENTORY], changed_only=True)
+
+    load(*[f"2024-01-{day}" for day in (31, 12, 25, 10, 19)], "2024-02-09")
+    assert publish() == {marts.INVENTORY: 6}
+    (january,) = marts_dir.glob("*/month=2024-01-01/*.parquet")
+    load("2024-01-12", "2024-02-01", None)
+    with monkeypatch.context() as patch, pytest.raises(StepsFailedError):
+        patch.setattr(marts, "inventory_vs_demand", lambda *_: 1 / 0)
+        publish()
+    assert (publish(), publish()) == ({marts.INVENTORY: 3}, {marts.INVENTORY: 0})
+
+    assert [date.day for date in pq.read_table(january)["date"].to_pylist()] == [10, 12, 19, 25, 31]
+    whole = marts.build_mart(warehouse, marts.INVENTORY)
+    assert_rows(spark.read.parquet(f"{marts_dir}/{marts.INVENTORY}").drop("month"), whole)
+    assert_rows(pq.read_table(marts_dir / marts.INVENTORY, columns=whole.columns), whole)
+    assert sorted(marts.month_loads(spark, str(marts_dir), marts.INVENTORY).values()) == [1, 2, 2]
+
+
 @pytest.mark.parametrize("through", ["product_id", "region", "price"])
 def test_leaving_out_later_columns_changes_no_fact(spark, rough_dir, through):
     narrow = direct.retail_facts(spark, rough_dir, through)
