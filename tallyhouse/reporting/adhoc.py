@@ -22,11 +22,12 @@ from tallyhouse.reporting.periods import (
     all_presets,
     date_span,
     filter_period,
+    mart_span,
     period_totals,
     resolve_period,
 )
 from tallyhouse.sources.exports import report_export
-from tallyhouse.warehouse.marts import mart_scan
+from tallyhouse.warehouse.marts import MONTHLY_FACTS, mart_scan
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +82,12 @@ def export_report(
     If the filters leave no rows there is no report: nothing is written and the result is None.
     """
     mart = mart_scan(spark, marts_dir, mart_name)
-    date_column = column_roles(mart).date
-    if date_column and report.period != "full" and (span := date_span(mart, date_column)):
-        report = replace(report, period=resolve_period(report.period, span))
-        mart = mart_scan(spark, marts_dir, mart_name, between=report.period)
+    if report.period != "full" and (date_column := column_roles(mart).date):
+        monthly = mart_name in MONTHLY_FACTS
+        span = mart_span(spark, marts_dir, mart_name) if monthly else date_span(mart, date_column)
+        if span:
+            report = replace(report, period=resolve_period(report.period, span))
+            mart = mart_scan(spark, marts_dir, mart_name, between=report.period)
     result = run_report(mart, report)
     if select_rows(mart, report).isEmpty():
         log.warning("no rows of %s pass the filters; no report was written", mart_name)

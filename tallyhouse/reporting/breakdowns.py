@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import weekday_name
-from tallyhouse.functions.numbers import mean, safe_ratio
+from tallyhouse.functions.numbers import safe_ratio
 from tallyhouse.operators.aggregates import metrics_long, share_of_total, sum_by
 from tallyhouse.operators.columns import column_roles, select_required
 from tallyhouse.operators.filters import filter_dimensions
@@ -15,6 +15,7 @@ from tallyhouse.operators.ordering import POSITION, first_n_members, highest_fir
 from tallyhouse.reporting.periods import PeriodChoice, filter_period
 
 SALES_MEASURES = ["revenue", "units_sold"]
+STOCK_MEASURES = ["inventory_level", "demand_forecast", "units_sold"]
 # The ways to break stock down, and the mart column of each.
 STOCK_DIMENSIONS = {"category": "category_name", "region": "region_name", "store_id": "store_id"}
 CAMPAIGN_METRICS = ("revenue_during_campaign", "total_budget", "roi", "duration_days")
@@ -23,13 +24,23 @@ DEFAULT_CAMPAIGN_COUNT = 10
 
 @dataclass(frozen=True)
 class Scope:
-    """The part of the business that is looked at. An empty list filters nothing."""
+    """The part of the business that is looked at, and how. An empty list filters nothing.
+
+    ``stock_breakdowns`` picks from ``STOCK_DIMENSIONS``, and ``campaign_metrics`` from the numeric
+    columns of the campaign mart. If empty, they stand for all and for ``CAMPAIGN_METRICS``.
+    """
 
     period: PeriodChoice = "full"
     channels: Sequence[str] = ()
     categories: Sequence[str] = ()
     regions: Sequence[str] = ()
     campaigns: Sequence[str] = ()
+    campaign_metrics: Sequence[str] = ()
+    stock_breakdowns: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if unknown := [name for name in self.stock_breakdowns if name not in STOCK_DIMENSIONS]:
+            raise ValueError(f"can't break stock down by {', '.join(unknown)}")
 
 
 EVERYTHING = Scope()
@@ -47,14 +58,29 @@ def revenue_by_channel(sales: DataFrame, scope: Scope = EVERYTHING) -> DataFrame
     return number_rows(shares, [highest_first("revenue"), "channel"])
 
 
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """Per date and channel, each measure's sum and in how many sales it is known."""
+    return (
+        _channel_sales(sales, EVERYTHING)
+        .groupBy("date", "channel")
+        .agg(
+            *[F.sum(name).alias(name) for name in SALES_MEASURES],
+            *[F.count(name).alias(f"{name}_count") for name in SALES_MEASURES],
+        )
+    )
+
+
 def weekday_pattern(sales: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """Mean revenue and units of a single sale, not of a day, per weekday from Monday on."""
+    return weekday_means(daily_sales(sales), scope)
+
+
+def weekday_means(daily: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """``weekday_pattern`` from ``daily_sales``."""
+    days = filter_dimensions(filter_period(daily, scope.period), {"channel": scope.channels})
     weekdays = [weekday_name("date").alias("weekday"), (F.weekday("date") + 1).alias(POSITION)]
-    return (
-        _channel_sales(sales, scope)
-        .groupBy(*weekdays)
-        .agg(mean("revenue").alias("avg_revenue"), mean("units_sold").alias("avg_units"))
-    )
+    revenue, units = (safe_ratio(F.sum(name), F.sum(f"{name}_count")) for name in SALES_MEASURES)
+    return days.groupBy(*weekdays).agg(revenue.alias("avg_revenue"), units.alias("avg_units"))
 
 
 def revenue_by_category(sales: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
@@ -88,29 +114,28 @@ def inventory_series(inventory: DataFrame, scope: Scope = EVERYTHING) -> DataFra
 
 
 def inventory_series_by_dimension(inventory: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
-    """The same sums per date and ``member`` of each ``dimension`` that the mart has."""
+    """The same sums per date and ``member`` of each chosen ``dimension`` that the mart has."""
     stock, measures = _stock(inventory, scope)
+    chosen = list(scope.stock_breakdowns or STOCK_DIMENSIONS)
     members = [
         F.col(column).alias(name) if column in stock.columns else F.lit(None).alias(name)
         for name, column in STOCK_DIMENSIONS.items()
     ]
     stacked = stock.select("date", *measures, *members).unpivot(
-        ["date", *measures], list(STOCK_DIMENSIONS), "dimension", "member"
+        ["date", *measures], chosen, "dimension", "member"
     )
     stacked = stacked.withColumn("member", F.col("member").cast("string"))
     return sum_by(stacked, ["dimension", "member", "date"], measures)
 
 
-def campaign_summary(
-    campaigns: DataFrame, scope: Scope = EVERYTHING, metrics: Sequence[str] = ()
-) -> DataFrame:
-    """Sum ``metrics`` per campaign name, and rank the names. The period plays no part.
+def campaign_summary(campaigns: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """Sum the scope's metrics per campaign name, and rank the names. The period plays no part.
 
     Any numeric column but an id can be a metric. ``roi`` is summed like the others, so the ratio
     that means something is ``roi_calc``, summed revenue over summed budget, given both are chosen.
     """
     named = _named_campaigns(campaigns, scope)
-    offered = column_roles(named).metrics
+    metrics, offered = scope.campaign_metrics, column_roles(named).metrics
     if refused := [name for name in metrics if name not in offered]:
         raise ValueError(f"not metrics: {', '.join(refused)}; choose from {', '.join(offered)}")
     chosen = list(metrics) or [name for name in CAMPAIGN_METRICS if name in offered] or offered
@@ -146,7 +171,7 @@ def _regional_sales(sales: DataFrame, scope: Scope) -> DataFrame:
 
 
 def _stock(inventory: DataFrame, scope: Scope) -> tuple[DataFrame, list[str]]:
-    optional = ["demand_forecast", "units_sold"]
+    optional = STOCK_MEASURES[1:]
     rows = select_required(
         inventory,
         ["date", "inventory_level"],

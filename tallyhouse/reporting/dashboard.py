@@ -8,40 +8,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import EmptyInputError, MissingColumnsError, TooWideError
-from tallyhouse.operators.aggregates import distinct_ids
+from tallyhouse.errors import EmptyInputError, MissingColumnsError
+from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.columns import select_required
-from tallyhouse.plans.concurrency import run_together
+from tallyhouse.plans.concurrency import once, run_together
 from tallyhouse.plans.workspace import materialize
 from tallyhouse.reporting import breakdowns, kpis
 from tallyhouse.reporting.breakdowns import EVERYTHING, SALES_MEASURES, Scope
-from tallyhouse.reporting.periods import Period, date_span, resolve_period
+from tallyhouse.reporting.periods import Period, mart_span, resolve_period
 from tallyhouse.sources.table import Table, no_rows
 from tallyhouse.warehouse import marts
 
 log = logging.getLogger(__name__)
 
 KPI_TABLE = "kpis"
-# A matrix with more regions than this can't be read. The same cells are stored in long form.
-MAX_MATRIX_REGIONS = 1000
 
 
 def revenue_matrix(sales: DataFrame, scope: Scope) -> DataFrame:
-    """The category by region matrix, with a column for every region that has sales in scope."""
-    cells = materialize(breakdowns.revenue_by_region_category(sales, scope))
-    found = distinct_ids(cells, "region_name").orderBy("region_name").take(MAX_MATRIX_REGIONS + 1)
-    if len(found) > MAX_MATRIX_REGIONS:
-        raise TooWideError(f"more than {MAX_MATRIX_REGIONS} regions; select some for the matrix")
-    if not found:
-        return cells.select("category_name")
-    return breakdowns.revenue_pivot(cells, _column_names([region for (region,) in found]))
+    """Each category's revenue by region: a column per region that the scope names, else a map."""
+    cells = breakdowns.revenue_by_region_category(sales, scope)
+    if scope.regions:
+        return breakdowns.revenue_pivot(cells, _column_names(scope.regions))
+    by_region = F.map_from_entries(F.sort_array(F.collect_list(F.struct("region_name", "revenue"))))
+    return cells.groupBy("category_name").agg(by_region.alias("revenue_by_region"))
 
 
-# Each breakdown table, with the mart that it is computed from.
+# Each breakdown table, with the mart whose roll-up it is computed from.
 BREAKDOWNS: dict[str, tuple[str, Callable[[DataFrame, Scope], DataFrame]]] = {
     "daily_by_channel": (marts.SALES, breakdowns.daily_by_channel),
     "revenue_by_channel": (marts.SALES, breakdowns.revenue_by_channel),
-    "weekday_pattern": (marts.SALES, breakdowns.weekday_pattern),
+    "weekday_pattern": (marts.SALES, breakdowns.weekday_means),
     "revenue_by_category": (marts.CATEGORY_REGION, breakdowns.revenue_by_category),
     "revenue_by_region_category": (marts.CATEGORY_REGION, breakdowns.revenue_by_region_category),
     "revenue_pivot": (marts.CATEGORY_REGION, revenue_matrix),
@@ -57,28 +53,37 @@ def refresh_dashboard(
 ) -> dict[str, int]:
     """Replace the KPI row and the breakdowns under ``output_dir``. Returns the rows of each.
 
-    One period is resolved from the sales mart and applies to all but the campaigns. The scope's
-    lists narrow the breakdowns, never the KPIs. The job fails without a usable sales mart; any
-    other mart that is missing, or lacks a required column, is logged and its tables are skipped.
+    One period is resolved from the sales mart and applies to all but the campaigns. Each daily mart
+    is read once, for that period's months only. The scope's lists narrow the breakdowns, never the
+    KPIs. The job fails without a usable sales mart. Any other mart that is missing, or lacks a
+    required column, is logged and its tables are skipped; what earlier runs left in them goes.
     """
     sales = marts.mart_scan(spark, marts_dir, marts.SALES)
-    sales = select_required(sales, ["date", "channel", *SALES_MEASURES], table=marts.SALES)
-    if (span := date_span(sales)) is None:
+    select_required(sales, ["date", "channel", *SALES_MEASURES], table=marts.SALES)
+    if (span := mart_span(spark, marts_dir, marts.SALES)) is None:
         raise EmptyInputError(f"{marts.SALES} has no dated rows")
     period = resolve_period(scope.period, span)
+    scan = partial(marts.mart_scan, spark, marts_dir, between=period)
+    sources = {
+        marts.SALES: once(lambda: materialize(breakdowns.daily_sales(scan(marts.SALES)))),
+        marts.CATEGORY_REGION: once(lambda: _regional_totals(scan(marts.CATEGORY_REGION))),
+        marts.INVENTORY: once(lambda: _stock_totals(spark, marts_dir, period)),
+        marts.CAMPAIGNS: lambda: scan(marts.CAMPAIGNS),
+    }
 
     def store(name: str) -> int | None:
+        table = Table(spark, f"{output_dir}/{name}")
         if name == KPI_TABLE:
-            rows = _kpi_row(spark, marts_dir, period)
-        else:
-            mart, breakdown = BREAKDOWNS[name]
-            try:
-                source = marts.mart_scan(spark, marts_dir, mart, between=period)
-                rows = breakdown(source, replace(scope, period=period))
-            except (FileNotFoundError, MissingColumnsError, TooWideError) as reason:
-                log.warning("skipping %s: %s", name, reason)
-                return None
-        return Table(spark, f"{output_dir}/{name}").replace(rows)
+            return table.replace(_kpi_row(sources[marts.SALES](), sources[marts.INVENTORY], period))
+        mart, breakdown = BREAKDOWNS[name]
+        try:
+            rows = breakdown(sources[mart](), replace(scope, period=period))
+        except (FileNotFoundError, MissingColumnsError) as reason:
+            log.warning("skipping %s: %s", name, reason)
+            if table.exists():
+                table.replace(table.read().limit(0))
+            return None
+        return table.replace(rows)
 
     written = run_together(spark, {name: partial(store, name) for name in (KPI_TABLE, *BREAKDOWNS)})
     return {name: count for name, count in written.items() if count is not None}
@@ -89,24 +94,34 @@ def read_dashboard(spark: SparkSession, output_dir: str, name: str) -> DataFrame
     return Table(spark, f"{output_dir}/{name}").read()
 
 
-def _kpi_row(spark: SparkSession, marts_dir: str, period: Period) -> DataFrame:
-    sales = marts.mart_scan(spark, marts_dir, marts.SALES, between=period)
+def _kpi_row(sales: DataFrame, stock: Callable[[], DataFrame], period: Period) -> DataFrame:
     totals = kpis.sales_kpis(sales, {"selected": period}).drop("period")
     try:
-        return kpis.inventory_kpis(_recent_stock(spark, marts_dir, period), totals)
+        return kpis.inventory_kpis(stock(), totals)
     except (FileNotFoundError, MissingColumnsError) as reason:
         log.warning("leaving the stock figures blank: %s", reason)
-        no_stock = no_rows(spark, "date date, inventory_level decimal(18,4)")
+        no_stock = no_rows(sales.sparkSession, "date date, inventory_level decimal(18,4)")
         return kpis.inventory_kpis(no_stock, totals)
 
 
-def _recent_stock(spark: SparkSession, marts_dir: str, period: Period) -> DataFrame:
-    """The inventory mart's last day up to the period's end, and the days its demand covers."""
+def _regional_totals(sales: DataFrame) -> DataFrame:
+    keys = ["date", "category_name", "region_name"]
+    rows = select_required(sales, [*keys, *SALES_MEASURES], table=marts.CATEGORY_REGION)
+    return materialize(sum_by(rows, keys, SALES_MEASURES, keep_nulls=True))
+
+
+def _stock_totals(spark: SparkSession, marts_dir: str, period: Period) -> DataFrame:
+    """Stock summed over products, in the period and on the days that its last demand covers."""
     inventory = marts.mart_scan(spark, marts_dir, marts.INVENTORY)
-    dates = select_required(inventory, ["date"], table=marts.INVENTORY)
-    if (span := date_span(dates.where(F.col("date").cast("date") <= period.end))) is None:
-        return inventory.limit(0)
-    return marts.mart_scan(spark, marts_dir, marts.INVENTORY, between=span.last(kpis.DEMAND_DAYS))
+    select_required(inventory, ["date", "inventory_level"], table=marts.INVENTORY)
+    counted = mart_span(spark, marts_dir, marts.INVENTORY, until=period.end) or period
+    days = min(counted.last(kpis.DEMAND_DAYS).start, period.start), period.end
+    keys, measures = (
+        [name for name in names if name in inventory.columns]
+        for names in (["date", *breakdowns.STOCK_DIMENSIONS.values()], breakdowns.STOCK_MEASURES)
+    )
+    rows = marts.mart_scan(spark, marts_dir, marts.INVENTORY, between=days)
+    return materialize(sum_by(rows, keys, measures, keep_nulls=True))
 
 
 def _column_names(regions: Sequence[str]) -> dict[str, str]:

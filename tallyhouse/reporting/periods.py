@@ -4,17 +4,20 @@ import datetime
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.aggregates import table_bounds
 from tallyhouse.operators.filters import filter_date_range
+from tallyhouse.warehouse import marts
 
 # How many days before the last date each trailing preset starts; "last_7" thus spans eight dates.
 TRAILING_DAYS = {"last_7": 7, "last_30": 30, "last_90": 90}
 PRESETS = ("full", "current_month", *TRAILING_DAYS)
+# A custom period for which no dates are given starts so many days before the last date.
+CUSTOM, CUSTOM_DAYS = "custom", 30
 
 
 class Period(NamedTuple):
@@ -27,6 +30,10 @@ class Period(NamedTuple):
         """The part of this period from ``days`` before its end."""
         return Period(self.end - min(datetime.timedelta(days), self.end - self.start), self.end)
 
+    def within(self, span: "Period") -> "Period":
+        """This period with each end moved to the nearest day of ``span``."""
+        return Period(*[min(max(day, span.start), span.end) for day in self])
+
 
 # The name of a preset, or the dates of a custom period.
 PeriodChoice = str | Period
@@ -38,15 +45,35 @@ def date_span(rows: DataFrame, column: str = "date") -> Period | None:
     return None if found.first_date is None else Period(found.first_date, found.last_date)
 
 
+def mart_span(
+    spark: SparkSession, marts_dir: str, name: str, until: datetime.date = datetime.date.max
+) -> Period | None:
+    """The ``date_span`` of a published daily mart up to a day, from its outermost months alone."""
+    folder = marts.mart_folder(spark, marts_dir, name)
+    months = [month for month in folder.labels() if month <= until.isoformat()]
+
+    def span_of(*labels: str) -> Period | None:
+        rows = folder.read(set(labels))
+        return date_span(rows.where(F.col("date").cast("date") <= date_literal(until)))
+
+    span = span_of(*months[:1], *months[-1:])
+    # All rows of the month of ``until`` may be later than it. The span then ends a month earlier.
+    return span_of(months[0], months[-2]) if span and str(span.end) < months[-1] else span
+
+
 def resolve_period(choice: PeriodChoice, span: Period) -> Period:
     """The dates that a choice stands for in data that covers ``span``.
 
-    Trailing presets start no earlier than the data; the current month starts on its first day.
+    Trailing presets start no earlier than the data; the current month starts on its first day. A
+    custom period is cut to the data, unless it misses the data altogether and so selects nothing.
     """
     if isinstance(choice, Period):
         if choice.start > choice.end:
             raise ValueError(f"the period starts on {choice.start}, after its end {choice.end}")
-        return choice
+        overlaps = choice.start <= span.end and choice.end >= span.start
+        return choice.within(span) if overlaps else choice
+    if choice == CUSTOM:
+        return span.last(CUSTOM_DAYS)
     if choice == "full":
         return span
     if choice == "current_month":

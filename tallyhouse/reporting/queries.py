@@ -58,7 +58,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, {name: partial(publish, name) for name in builders})
     dashboard.refresh_dashboard(spark, marts_dir, output_dir, Scope(period="last_30"))
     headline = dashboard.read_dashboard(spark, output_dir, dashboard.KPI_TABLE)
-    return headline.drop("avg_price", "avg_daily_demand", "coverage_days")
+    units = {n: F.col(n).cast(SUMMED_UNITS) for n in ("total_units", "total_inventory_units")}
+    return headline.withColumns(units).drop("avg_price", "avg_daily_demand", "coverage_days")
 
 
 def report_grouped_export(spark: SparkSession, data_dir: str) -> DataFrame:

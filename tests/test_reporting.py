@@ -1,5 +1,7 @@
 """KPIs, breakdowns, ad-hoc reports and the dashboard, on the hand-checked example."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from tallyhouse.reporting import breakdowns, kpis
 from tallyhouse.reporting.adhoc import Aggregation, Report, export_report, run_report
 from tallyhouse.reporting.breakdowns import Scope
 from tallyhouse.reporting.dashboard import read_dashboard, refresh_dashboard
-from tallyhouse.reporting.periods import Period, resolve_period
+from tallyhouse.reporting.periods import Period, mart_span, resolve_period
 from tallyhouse.sources.exports import read_report
+from tallyhouse.sources.table import Table
 from tallyhouse.warehouse import marts
 from tallyhouse.warehouse.star import Warehouse
 from tests.builders import day
@@ -38,6 +41,8 @@ def mart(spark, marts_dir):
         ("full", "2024-02-01", "2024-02-01"),
         ("last_7", "2024-02-01", "2024-03-03"),
         ("last_90", "2024-02-01", "2024-02-01"),
+        ("custom", "2024-01-01", "2024-02-09"),
+        (Period(day("2020-01-01"), day("2030-01-01")), "2024-02-01", "2024-02-01"),
         ("current_month", "2024-03-05", "2024-03-01"),
     ],
 )
@@ -55,7 +60,7 @@ def test_dashboard_of_the_full_period(spark, marts_dir, tmp_path):
             ("marketplace", 11, 2, 11 / 101, 2),
         ],
         "weekday_pattern": [("Monday", 1, 20.5, 4.0), ("Friday", 5, 30.0, 7.0)],
-        "revenue_pivot": [("Toys", 80, None), ("Food", None, 10)],
+        "revenue_pivot": [("Toys", [("North", 80)]), ("Food", [("South", 10)])],
         "campaign_summary": [
             ("Spring", 150, 90, 3.5, 5, 150 / 90, 1),
             ("Late", 0, 10, 0.0, 2, 0.0, 2),
@@ -76,8 +81,42 @@ def test_filters_spare_the_kpis_and_the_period_spares_the_campaigns(spark, marts
     assert (written["revenue_pivot"], written["campaign_summary"]) == (0, 3)
 
 
+def test_chosen_regions_metrics_and_stock_breakdown(spark, marts_dir, tmp_path):
+    scope = Scope(regions=["South", "North"], campaign_metrics=["roi"], stock_breakdowns=["region"])
+    refresh_dashboard(spark, marts_dir, str(tmp_path), scope)
+    table = partial(read_dashboard, spark, str(tmp_path))
+    assert_rows(table("revenue_pivot"), [("Toys", None, 80), ("Food", 10, None)])
+    assert table("campaign_summary").columns == ["campaign_name", "roi", "sort_position"]
+    stock = table("inventory_series_by_dimension").select("member", "date", "inventory_level")
+    assert_rows(stock, [("North", FRIDAY, 100), ("South", FRIDAY, 50), ("North", MONDAY, 90)])
+    with pytest.raises(ValueError, match="weather"):
+        Scope(stock_breakdowns=["weather"])
+
+
+def test_any_number_of_regions_and_no_middle_month_is_opened(spark, frame, tmp_path):
+    schema = "date date, channel string, category_name string, region_name string"
+    days = [("2023-01-05", "old"), ("2023-06-05", "old"), *[("2024-03-31", n) for n in range(1001)]]
+    sales = frame(schema, *[(date, "retail", "Toys", f"R{region}") for date, region in days])
+    sales = sales.withColumns(dict.fromkeys(["units_sold", "revenue", "inventory_level"], F.lit(1)))
+    for name in marts.MONTHLY_FACTS:
+        marts.mart_publish(sales, str(tmp_path), name)
+    until_march = mart_span(spark, str(tmp_path), marts.INVENTORY, until=day("2024-03-30"))
+    assert until_march == (day("2023-01-05"), day("2023-06-05"))
+    for file in tmp_path.glob("*/month=2023-06-01/*.parquet"):
+        # Corrupted for the test, so that opening it fails.
+        file.write_text("unreadable")
+
+    refresh_dashboard(spark, str(tmp_path), f"{tmp_path}/out", Scope("last_30"))
+    (row,) = read_dashboard(spark, f"{tmp_path}/out", "revenue_pivot").collect()
+    assert row.revenue_by_region == {f"R{number}": 1 for number in range(1001)}
+    assert export_report(
+        spark, str(tmp_path), marts.SALES, Report("last_30"), f"{tmp_path}/r"
+    ) == 1001
+
+
 def test_only_the_sales_mart_is_mandatory(spark, mart, tmp_path):
     own_marts, output = f"{tmp_path}/marts", f"{tmp_path}/out"
+    Table(spark, f"{output}/campaign_chart").replace(mart(marts.CAMPAIGNS))
     with pytest.raises(FileNotFoundError):
         refresh_dashboard(spark, own_marts, output)
     marts.mart_publish(mart(marts.SALES).limit(0), own_marts, marts.SALES)
@@ -92,6 +131,7 @@ def test_only_the_sales_mart_is_mandatory(spark, mart, tmp_path):
     assert set(written) == {"kpis", "daily_by_channel", "revenue_by_channel", "weekday_pattern"}
     headline = read_dashboard(spark, output, "kpis").select("total_revenue", "snapshot_date", "itr")
     assert_rows(headline, [(101, None, None)])
+    assert_rows(read_dashboard(spark, output, "campaign_chart"), [])
 
 
 def test_demand_falls_back_to_sales_only_without_a_forecast_column(mart, frame):
@@ -121,10 +161,12 @@ def test_stock_series_need_only_the_stock(mart):
 
 def test_campaign_summary_takes_another_name_column_and_chosen_metrics(mart):
     campaigns = mart(marts.CAMPAIGNS).withColumnRenamed("campaign_name", "campaign")
-    summary = breakdowns.campaign_summary(campaigns, Scope(campaigns=["Spring", "Free"]), ["roi"])
-    assert_rows(summary, [("Spring", 3.5, 1), ("Free", 0.0, 2)])
+    scope = Scope(campaigns=["Spring", "Free"], campaign_metrics=["roi"])
+    assert_rows(
+        breakdowns.campaign_summary(campaigns, scope), [("Spring", 3.5, 1), ("Free", 0.0, 2)]
+    )
     with pytest.raises(ValueError, match="campaign_id"):
-        breakdowns.campaign_summary(campaigns, metrics=["campaign_id"])
+        breakdowns.campaign_summary(campaigns, Scope(campaign_metrics=["campaign_id"]))
 
 
 def test_report_refuses_what_the_mart_does_not_offer(mart):
