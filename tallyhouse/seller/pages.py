@@ -5,17 +5,19 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import evaluated_once
-from tallyhouse.functions.dates import ReportWindow, clock_time, iso_instant
+from tallyhouse.functions import any_of, evaluated_once
+from tallyhouse.functions.dates import ReportWindow, clock_time, iso_instant, month_start
 from tallyhouse.functions.text import is_positive_id
 from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.columns import ids_to_string, select_rename, with_constants
 from tallyhouse.operators.filters import filter_equals, filter_report_window, filter_valid_ids
-from tallyhouse.operators.joins import semi_join
+from tallyhouse.operators.joins import anti_join, semi_join
+from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.workspace import materialize_measuring
 from tallyhouse.seller.settings import DELIVERY
 from tallyhouse.sources.csv_files import parse_reports
 from tallyhouse.sources.json_files import parse_pages
+from tallyhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +38,7 @@ POSTING_ENDPOINTS = ("postings_fbo", "postings_fbs")
 POSTING_SCHEMA = """
     posting_id bigint, processed_at string, offer_id string, quantity int, amount decimal(12,2),
     warehouse string, carrier string"""
-# The log names this many failed stock calls; ``stock_call_status`` has them all.
-LOGGED_CALLS = 100
+REQUIRED_STOCK_FIELDS = ("sku", "offer_id", "available_stock_count")
 
 
 def parse_endpoint(pages: DataFrame, endpoint: str) -> DataFrame:
@@ -98,9 +99,8 @@ def stock_call_status(stock_pages: DataFrame) -> DataFrame:
         return F.count_if(F.exists("items", lambda item: item[field].isNotNull())) > 0
 
     has_valid_id = F.count_if(F.exists("requested_skus", is_positive_id)) > 0
-    has_fields = any_item_has("offer_id") & any_item_has("available_stock_count")
     item_count = F.sum(_item_count())
-    lacks_field = (item_count > 0) & ~has_fields
+    lacks_field = (item_count > 0) & any_of(~any_item_has(f) for f in REQUIRED_STOCK_FIELDS)
     error = F.when(~has_valid_id, "no_valid_id").when(lacks_field, "missing_field")
     return stock_pages.groupBy(*DELIVERY).agg(
         F.count("*").alias("page_count"),
@@ -111,13 +111,35 @@ def stock_call_status(stock_pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_stock(pages: DataFrame) -> DataFrame:
-    """``stock_by_sku`` of landed pages, logging an error for calls that were unusable."""
+def report_failed_calls(stock_pages: DataFrame, table_dir: str) -> int:
+    """Store the status of every unusable call in a table, and log and return their number.
+
+    What the table held about any of these calls is replaced, so one that was mended leaves it.
+    """
+    has_failed = F.col("error").isNotNull()
+    calls, counts = materialize_measuring(stock_call_status(stock_pages), failed=F.count("error"))
+
+    def restate(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return anti_join(stored, new, DELIVERY).unionByName(new.where(has_failed))
+
+    table = Table(calls.sparkSession, table_dir, month_start("run_date"))
+    if table.exists():
+        table.merge(calls, restate)
+    else:
+        table.replace(calls.where(has_failed))
+    if counts["failed"]:
+        log.error("%d stock calls were unusable; see %s", counts["failed"], table_dir)
+    return counts["failed"]
+
+
+def extract_stock(pages: DataFrame, failed_calls_dir: str) -> DataFrame:
+    """``stock_by_sku`` of landed pages, with unusable calls listed in ``failed_calls_dir``."""
     stock_pages = read_endpoint(pages, "stocks")
-    failed = stock_call_status(stock_pages).where(F.col("error").isNotNull())
-    for call in failed.orderBy(F.desc("run_date"), "project").take(LOGGED_CALLS):
-        log.error("stock call of %s on %s: %s", call.project, call.run_date, call.error)
-    return stock_by_sku(stock_pages)
+    steps = {
+        "stock": lambda: stock_by_sku(stock_pages),
+        "failed_calls": lambda: report_failed_calls(stock_pages, failed_calls_dir),
+    }
+    return run_together(pages.sparkSession, steps)["stock"]
 
 
 def _item_count() -> Column:

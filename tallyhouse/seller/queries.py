@@ -14,6 +14,7 @@ from tallyhouse.plans.workspace import work_folder
 from tallyhouse.seller import pages
 from tallyhouse.seller.daily import read_feeds, run_daily
 from tallyhouse.seller.feeds import Feed
+from tallyhouse.seller.page_store import PageStore
 from tallyhouse.seller.reconciliation import reconcile_buyouts, restatement_by_age
 from tallyhouse.seller.settings import DELIVERY, SellerSettings
 from tallyhouse.seller.skus import known_skus
@@ -68,7 +69,7 @@ def orders_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row whose day and SKU repeat within its delivery, which blocks that delivery."""
     orders, _ = read_feeds(spark, data_dir, SETTINGS)
     key = [*DELIVERY, "order_date", "product_sku"]
-    repeated = ids_to_string(duplicate_rows(orders.offered(), key), ["product_id"])
+    repeated = ids_to_string(duplicate_rows(orders.offered(), key, orders.weight), ["product_id"])
     details = ["product_id", "product_name", "orders_amount", "orders_revenue", "key_rows"]
     return expand_copies(repeated.select(*key, *details, COPIES))
 
@@ -104,7 +105,15 @@ def postings_report(
 
 def stock_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """The platform's available stock per call and seller SKU."""
-    return pages.extract_stock(read_dataset(spark, data_dir, "api_pages"))
+    landed = read_dataset(spark, data_dir, "api_pages")
+    return pages.extract_stock(landed, work_folder(spark, "failed-calls"))
+
+
+def seller_pages_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the platform's products, daily orders and stock, and give each SKU's coverage."""
+    store = PageStore(spark, work_folder(spark, "seller-pages"))
+    store.load(read_dataset(spark, data_dir, "api_pages"))
+    return store.coverage()
 
 
 def stock_call_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,12 +228,33 @@ SELECT project, run_date, count(*) AS page_count,
        count(*) FILTER (json_valid(body) AND items IS NULL) AS empty_pages,
        coalesce(sum(items), 0)::BIGINT AS item_count,
        CASE WHEN count(valid_ids) = 0 THEN 'no_valid_id'
-            WHEN sum(offers) = 0 OR sum(amounts) = 0 THEN 'missing_field' END AS error
+            WHEN least(sum(ids), sum(offers), sum(amounts)) = 0 THEN 'missing_field' END AS error
 FROM api_pages
 LEFT JOIN (SELECT page_id, count(*) AS items, count(item ->> 'offer_id') AS offers,
-                  count(item ->> 'available_stock_count') AS amounts
+                  count(item ->> 'sku') AS ids, count(item ->> 'available_stock_count') AS amounts
            FROM {_items("stocks", "items")} GROUP BY 1) USING (page_id)
 LEFT JOIN (SELECT project, run_date, count(*) AS valid_ids FROM {_VALID_REQUESTS} GROUP BY ALL)
           USING (project, run_date)
 WHERE endpoint = 'stocks' GROUP BY project, run_date
 """
+
+SELLER_PAGES_DAILY_RUN = f"""
+WITH products AS (
+    SELECT DISTINCT ON (project, sku) project, mp_sku AS sku, product_name
+    FROM ({PRODUCT_CATALOG_EXTRACT}) WHERE mp_sku IS NOT NULL ORDER BY run_date DESC, product_name),
+days AS (
+    SELECT project, offer_id AS sku, processed_at::DATE AS date, run_date,
+           sum(quantity) AS quantity, sum(amount) AS amount
+    FROM (SELECT DISTINCT * FROM ({POSTINGS_REPORT})) WHERE offer_id IS NOT NULL GROUP BY ALL),
+latest_days AS (SELECT DISTINCT ON (project, sku, date) * FROM days ORDER BY run_date DESC),
+stock AS (
+    SELECT DISTINCT ON (project, sku) project, sku, run_date AS stock_date, amount AS stock_amount
+    FROM ({STOCK_BY_SKU}) ORDER BY run_date DESC)
+SELECT project, sku, product_name, stock_date, stock_amount,
+       coalesce(sum(quantity), 0)::BIGINT AS orders_amount,
+       coalesce(sum(amount), 0)::DECIMAL(38,2) AS orders_revenue,
+       stock_amount / nullif(greatest(
+           sum(quantity) FILTER (stock_date - date BETWEEN 1 AND 30) / 30, 0), 0) AS coverage_days
+FROM products FULL JOIN stock USING (project, sku) FULL JOIN latest_days USING (project, sku)
+GROUP BY 1, 2, 3, 4, 5
+"""

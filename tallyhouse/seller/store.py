@@ -5,7 +5,7 @@ Under its root folder::
     orders, sales                          current figures per project, day and SKU
     orders_rejects, sales_rejects          report rows that were left out, with the reason
     orders_duplicates, sales_duplicates    the rows for which a delivery was skipped
-    orders_report                          each project's latest delivery, as CSV
+    orders_report                          each project's latest delivery, as a plain CSV folder
     unknown_skus, sku_statistics           what the product master doesn't know yet
     delivery_log                           what each delivery inserted and updated
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.columns import with_constants
+from tallyhouse.operators.joins import anti_join, enrich_left
 from tallyhouse.operators.keyed import upsert_latest
 from tallyhouse.operators.sets import COPIES, expand_copies, union_by_name
 from tallyhouse.plans.concurrency import run_together
@@ -32,7 +33,8 @@ from tallyhouse.seller import skus
 from tallyhouse.seller.feeds import ORDER_MEASURES, Feed, OrdersFeed
 from tallyhouse.seller.settings import DELIVERY, LOADED, SKIPPED, SellerSettings, of_run_dates
 from tallyhouse.sources.formats import CSV
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.published import Published
+from tallyhouse.sources.table import NULL_PARTITION, Table
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +48,7 @@ class SellerStore:
         self._spark = spark
         self._root = root
         self._settings = settings
-        self._reports = Table(spark, f"{root}/orders_report", F.col("project"), CSV)
+        self._reports = Published(spark, root, "orders_report", "project", CSV)
 
     def read(self, name: str) -> DataFrame:
         """Any of the Parquet tables, as stored."""
@@ -73,8 +75,13 @@ class SellerStore:
         run_together(self._spark, steps)
 
     def log_deliveries(self, feeds: Sequence[Feed]) -> None:
-        """Record what each delivery of the loaded ``feeds`` offered, inserted and updated."""
+        """Record what each delivery of the loaded ``feeds`` offered, inserted and updated.
+
+        A late delivery takes over the inserts of later ones, whose entries are then put right.
+        """
         entries = union_by_name(self._log_entries(feed) for feed in feeds)
+        if Table(self._spark, f"{self._root}/delivery_log").exists():
+            entries = union_by_name([entries, *map(self._recounted_entries, feeds)])
         self._upsert("delivery_log", entries, [*DELIVERY, "feed"])
 
     def delivery_counts(self, run_dates: Sequence[datetime.date] = ()) -> dict[str, int]:
@@ -108,16 +115,15 @@ class SellerStore:
         current = Lookup(newest.join(orders.deliveries, DELIVERY, "left_semi"))
         pairs = lookup_join(orders.offered(), current, DELIVERY, "left_semi")
         rows = expand_copies(pairs.select("project", *REPORT_COLUMNS, COPIES))
-        projects = self._reports.partitions_of(current.rows)
-        return self._reports.replace_partitions(rows, projects, columns=REPORT_COLUMNS)
+        label = F.url_encode("project")
+        labels = [name or NULL_PARTITION for (name,) in current.rows.select(label).collect()]
+        labelled = rows.withColumn("project", label).hint("rebalance", "project")
+        return self._reports.replace(labelled, labels)
 
     def read_orders_reports(self) -> DataFrame:
         """What the report files hold, each row with the ``project`` whose report it is in."""
-        # Before any project has a report, reading one that isn't there gives the columns.
-        return union_by_name(
-            self._reports.read([project]).select(F.lit(project).alias("project"), "*")
-            for project in self._reports.partitions() or [""]
-        )
+        project = F.coalesce(F.url_decode("project"), F.lit(""))
+        return self._reports.read().withColumn("project", project)
 
     def _figures(self, feed: Feed) -> Table:
         return Table(self._spark, f"{self._root}/{feed.name}", month_start(feed.day))
@@ -151,7 +157,7 @@ class SellerStore:
         # A key is stored once and accepted at most once per delivery, so this join has no hot key.
         stored = self._figures(feed).read_near(accepted).select(*feed.key, "first_run_date")
         is_new = F.col("first_run_date") == F.col("run_date")
-        weight = F.col(COPIES) if COPIES in offered.columns else F.lit(1)
+        weight = F.col(feed.weight) if feed.weight else F.lit(1)
         parts = union_by_name(
             [
                 feed.deliveries,
@@ -174,6 +180,22 @@ class SellerStore:
             "updated_rows",
         )
 
+    def _recounted_entries(self, feed: Feed) -> DataFrame:
+        """The logged deliveries after one of the feed's, with their inserts counted anew."""
+        earliest = feed.deliveries.groupBy("project").agg(F.min("run_date").alias("earliest"))
+        logged = self.read("delivery_log").where(F.col("feed") == feed.name)
+        others = lookup_join(anti_join(logged, feed.deliveries, DELIVERY), earliest, ["project"])
+        later = Lookup(others.where(F.col("run_date") > F.col("earliest")).drop("earliest"))
+        if not later.count:
+            return later.rows
+        (since,) = later.rows.agg(F.min("run_date")).first()
+        keys = self._figures(feed).read().where(F.col("first_run_date") >= since)
+        firsts = keys.groupBy("project", F.col("first_run_date").alias("run_date")).count()
+        inserted = F.coalesce("count", F.lit(0))
+        updated = F.col("inserted_rows") + F.col("updated_rows") - inserted
+        recounted = {"inserted_rows": inserted, "updated_rows": updated}
+        return enrich_left(later.rows, firsts, DELIVERY).withColumns(recounted).drop("count")
+
     def _keep(self, name: str, rows: DataFrame, feed: Feed) -> int:
         """Store ``rows``, even none, in place of what the feed's deliveries wrote there before."""
         delivery = F.concat_ws("_", "project", F.lit(self._settings.channel_name), "run_date")

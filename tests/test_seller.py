@@ -1,7 +1,6 @@
 """The seller feeds. The API responses here, broken ones included, are made up for the tests."""
 
 import json
-import logging
 
 import pytest
 
@@ -10,11 +9,13 @@ from tallyhouse.seller import pages, sql
 from tallyhouse.seller.catalog import Catalog
 from tallyhouse.seller.daily import run_daily
 from tallyhouse.seller.feeds import OrdersFeed, SalesFeed
+from tallyhouse.seller.page_store import PageStore
 from tallyhouse.seller.queries import SETTINGS
 from tallyhouse.seller.settings import SellerSettings
 from tallyhouse.seller.store import SellerStore
 from tallyhouse.sources.datasets import read_dataset
-from tests.builders import day, moment, named
+from tallyhouse.sources.table import Table
+from tests.builders import AWKWARD_TEXT, day, moment, named
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 PLAIN = SellerSettings()
@@ -85,6 +86,30 @@ def test_a_delivery_without_matches_empties_its_projects_report(spark, orders, t
     assert_rows(store.read_orders_reports().select("project", "product_sku"), [("p2", "A")])
     header = "order_date,product_sku,orders_amount,orders_revenue,sales_amount,sales_revenue"
     assert {file.read_text().splitlines()[0] for file in tmp_path.rglob("*.csv")} == {header}
+    assert spark.read.csv(f"{tmp_path}/orders_report", header=True).count() == 1
+
+
+def test_reports_of_projects_with_awkward_names(spark, dataset, tmp_path):
+    projects = [*AWKWARD_TEXT, "a*b/c=d+e~"]
+    listings = [{"project": name, "mp_id": 1, "mp_sku": "A"} for name in projects]
+    rows = named("project run_date nm_id dt", *[(name, TODAY, 1, ORDERED) for name in projects])
+    catalog = Catalog(dataset("seller_catalog", *listings), PLAIN)
+    store = SellerStore(spark, str(tmp_path), PLAIN)
+    for _ in range(2):
+        store.publish_orders_reports(OrdersFeed(dataset("orders_report", *rows), catalog, PLAIN))
+    assert_rows(store.read_orders_reports().select("project"), [(name,) for name in projects])
+
+
+def test_a_late_delivery_takes_over_the_insert(spark, orders, tmp_path):
+    store = SellerStore(spark, str(tmp_path), PLAIN)
+    logs = []
+    for run_date, products in ((TODAY, [1, 3]), ("2024-03-09", [1]), (TODAY, [1, 3])):
+        feed = orders(*[("p1", run_date, product, ORDERED, 5) for product in products])
+        store.load(feed)
+        store.log_deliveries([feed])
+        logs.append(store.read("delivery_log").select("run_date", "inserted_rows", "updated_rows"))
+    for log in logs[1:]:
+        assert_rows(log, [(day("2024-03-09"), 1, 0), (day(TODAY), 1, 1)])
 
 
 def test_order_rejects_say_why(orders):
@@ -122,15 +147,37 @@ def test_postings_window_follows_its_parameters(dataset):
     assert_rows(one_day.select("processed_at"), [(moment("2024-03-08T12:00"),)])
 
 
-def test_unusable_stock_calls_are_reported(dataset, caplog):
+def test_every_unusable_stock_call_is_reported(spark, dataset, caplog, tmp_path):
     item = {"sku": 7, "offer_id": "A", "available_stock_count": 2}
     landed = dataset(
         "api_pages",
         page("stocks", {"items": [item, item, {**item, "sku": 8}]}, "good", ["-8"]),
         page("stocks", None, "good", ["007", "7"]),
-        page("stocks", {"items": [item]}, "no_ids", [" 7", "0", None]),
-        page("stocks", {"items": [{"sku": 7, "available_stock_count": 1}]}, "no_field", ["7"]),
+        *[page("stocks", {"items": [item]}, f"no ids {n}", [" 7", "0", None]) for n in range(150)],
+        *[
+            page("stocks", {"items": [item | {field: None}]}, f"no {field}", ["7"])
+            for field in item
+        ],
+    )
+    amounts = {"good": 4, "no available_stock_count": 0}
+    expected = [(project, day(TODAY), "A", amount, "OZ") for project, amount in amounts.items()]
+    assert_rows(pages.extract_stock(landed, str(tmp_path)), expected)
+    assert "153 stock calls were unusable" in caplog.text
+    failed = Table(spark, str(tmp_path))
+    assert_rows(
+        failed.read().groupBy("error").count(), [("no_valid_id", 150), ("missing_field", 3)]
     )
-    assert_rows(pages.extract_stock(landed), [("good", day(TODAY), "A", 4, "OZ")])
-    errors = [record.args[::2] for record in caplog.records if record.levelno == logging.ERROR]
-    assert errors == [("no_field", "missing_field"), ("no_ids", "no_valid_id")]
+
+    mended = dataset("api_pages", page("stocks", {"items": [item]}, "no sku", ["7"]))
+    pages.extract_stock(mended, str(tmp_path))
+    assert failed.read().count() == 152
+
+
+def test_pages_loaded_singly_backwards_and_twice_equal_one_run(spark, small_dir, tmp_path):
+    landed, store = read_dataset(spark, small_dir, "api_pages"), PageStore(spark, str(tmp_path))
+    run_dates = rows_of(landed.select("run_date").distinct())
+    for run_date in [*run_dates[::-1], run_dates[0]]:
+        store.load(landed, run_date)
+    assert_matches_sql(store.coverage(), sql.SELLER_PAGES_DAILY_RUN, small_dir)
+    unreadable = [pages.parse_endpoint(landed, name).where("NOT readable") for name in pages.ITEMS]
+    assert store.read("unreadable_pages").count() == sum(rows.count() for rows in unreadable) > 0
