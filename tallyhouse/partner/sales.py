@@ -9,9 +9,11 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import to_money
 from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.columns import typed_batch
-from tallyhouse.operators.keyed import upsert_latest
+from tallyhouse.operators.joins import semi_join
+from tallyhouse.operators.keyed import superseding_rows, upsert_latest
 from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.lookups import Lookup, lookup_join
+from tallyhouse.plans.workspace import materialize
 from tallyhouse.products.identity import PARTNER_CHANNEL, sku_bridge
 from tallyhouse.sources.datasets import SCHEMAS, read_datasets
 from tallyhouse.sources.rejects import RejectLog
@@ -99,17 +101,33 @@ class PartnerSales:
         self._rejects = RejectLog(spark, reject_dir)
 
     def load(self, lines: DataFrame, products: Lookup) -> dict[str, int]:
-        """Apply whole batches, in any order. Loading a batch again changes nothing.
+        """Apply whole batches, in any order. Loading a batch again writes nothing.
 
-        Returns the rows written to the table's touched months and to the reject log.
+        Returns how many keys were ``inserted`` and ``changed``, and how many ``rejects`` logged.
         """
         accepted = accepted_lines(lines)
         unmapped = lookup_join(accepted, products, ["ga_sku"], "left_anti")
         steps = {
-            "sales": lambda: self.table.merge(batch_totals(accepted, products), apply_totals),
+            "sales": lambda: self._upsert(batch_totals(accepted, products)),
             "rejects": lambda: self._rejects.append(JOB_LABEL, unmapped),
         }
-        return run_together(self._spark, steps)
+        done = run_together(self._spark, steps)
+        return done.pop("sales") | done
+
+    def withdraw(self, lines: DataFrame, history: DataFrame, products: Lookup) -> None:
+        """Undo what loading these whole batches wouldn't put right after loading parts of them.
+
+        That is their entries in the reject log, and the totals of any that turns out to be invalid.
+        Its months are then worked out afresh from ``history``, which holds all lines so far.
+        """
+        self._rejects.withdraw(JOB_LABEL, lines)
+        invalid = validate_batches(lines).where(~F.col("accepted"))
+        credited = semi_join(self.table.read_near(lines), invalid, ["batch_id"])
+        if months := self.table.partitions_of(credited):
+            in_months = month_start("date").cast("string").isin(months)
+            batches = semi_join(history, history.where(in_months), ["batch_id"])
+            totals = batch_totals(accepted_lines(batches).where(in_months), products)
+            self.table.replace_partitions(apply_totals(totals.limit(0), totals), months)
 
     def read(self) -> DataFrame:
         """The current totals per product, date, shop, consultant and country."""
@@ -118,3 +136,11 @@ class PartnerSales:
     def read_rejects(self) -> DataFrame:
         """The logged lines whose SKU mapped to no product."""
         return self._rejects.read(JOB_LABEL, REJECT_SCHEMA)
+
+    def _upsert(self, totals: DataFrame) -> dict[str, int]:
+        if not self.table.exists():
+            return {"inserted": self.table.merge(totals, apply_totals), "changed": 0}
+        totals = materialize(totals)
+        changes = superseding_rows(self.table.read_near(totals), totals, KEY, ["batch_id"])
+        self.table.merge(changes.rows, apply_totals)
+        return {"inserted": changes.inserted, "changed": changes.changed}

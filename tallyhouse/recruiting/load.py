@@ -9,31 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import any_of
-from tallyhouse.operators.columns import with_constants
+from tallyhouse.operators.aggregates import distinct_rows
+from tallyhouse.operators.filters import drop_null_keys
+from tallyhouse.operators.keyed import superseding_rows, unseen_rows
 from tallyhouse.plans.concurrency import run_together
-from tallyhouse.plans.lookups import lookup_join
+from tallyhouse.plans.lookups import Lookup, lookup_join
 from tallyhouse.plans.workspace import materialize_measuring
 from tallyhouse.recruiting.entities import ENTITIES, VERSION, Entity, convert, newest_first, project
 from tallyhouse.sources.json_files import json_records_io
 from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
 class LoadCounts(NamedTuple):
-    """What became of an entity's records.
+    """What became of an entity's records, and of its table.
 
-    Dropped ones have an invalid payload or an unreadable id. Rejected ones are log records without
-    a readable time or a stored parent.
+    Dropped records have an invalid payload or an unreadable id. Rejected ones are log records
+    without a readable time or, so far, without a stored parent.
     """
 
     records_read: int
     dropped_records: int
     rejected_records: int
+    inserted_rows: int
+    changed_rows: int
 
 
 class RecruitingTables:
-    """The vacancies, the applicants and the change logs of both, stored under ``root``."""
+    """The vacancies, the applicants and the change logs of both, stored under ``root``.
+
+    A log record whose parent hasn't landed waits in a ``pending_`` table, and enters with it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
@@ -43,6 +51,10 @@ class RecruitingTables:
         """The current rows of an entity's table."""
         return self._table(entity).read().drop(*VERSION)
 
+    def pending(self, entity: Entity) -> Table:
+        """The records of a change log that wait for their parent."""
+        return Table(self._spark, f"{self._root}/pending_{entity.table}")
+
     def load(
         self,
         records: DataFrame,
@@ -51,48 +63,81 @@ class RecruitingTables:
     ) -> dict[str, LoadCounts]:
         """Upsert the records of ``entities``, parents before their logs.
 
-        The latest version of a key wins whenever it arrives, so a rerun leaves the same tables.
-        With a ``handoff_dir``, the projected records pass through JSON files there, one folder per
-        table, from which other systems can take them too.
+        The latest version of a key wins whenever it arrives, and only such winners are written. So
+        loading day by day, in any order, equals one load, and a rerun writes no rows. With a
+        ``handoff_dir``, the projected records pass through JSON files there, one folder per table,
+        from which other systems can take them too.
         """
         counts: dict[str, LoadCounts] = {}
-        for is_log in (False, True):
-            steps = {
-                entity.name: partial(self._load, records, entity, handoff_dir)
-                for entity in entities
-                if (entity.parent is not None) == is_log
-            }
-            counts |= run_together(self._spark, steps)
-        return counts
 
-    def _load(self, records: DataFrame, entity: Entity, handoff_dir: str | None) -> LoadCounts:
-        projected = project(records, entity)
-        if handoff_dir is not None:
-            projected = json_records_io(projected, f"{handoff_dir}/{entity.table}")
-        outcome = F.col("outcome")
-        checked, measured = materialize_measuring(
-            self._with_outcome(convert(projected, entity), entity),
-            records_read=F.count("*"),
-            dropped_records=F.count_if(outcome == "dropped"),
-            rejected_records=F.count_if(outcome == "rejected"),
-        )
-        counts = LoadCounts(**measured)
-        left_out = counts.dropped_records + counts.rejected_records
-        level = logging.WARNING if left_out else logging.INFO
-        log.log(level, "%s: read %d records, dropped %d, rejected %d", entity.name, *counts)
+        def load_family(parent: Entity) -> None:
+            for entity in sorted(entities, key=lambda entity: entity.parent is not None):
+                if (entity.parent or entity) is parent:
+                    counts[entity.name] = self._load(*parsed[entity.name], entity)
 
-        self._table(entity).upsert(checked.where(outcome.isNull()).drop("outcome"))
+        parse = {entity.name: partial(_parse, records, entity, handoff_dir) for entity in entities}
+        parsed = run_together(self._spark, parse)
+        parents = [entity.parent or entity for entity in entities]
+        run_together(self._spark, {parent.name: partial(load_family, parent) for parent in parents})
+        return {entity.name: counts[entity.name] for entity in entities}
+
+    def _load(self, rows: DataFrame, measured: dict[str, int], entity: Entity) -> LoadCounts:
+        orphans, *written = (
+            self._load_log(rows, entity) if entity.parent else (0, *self._upsert(rows, entity))
+        )
+        rejected = measured["keyless"] - measured["dropped"] + orphans
+        counts = LoadCounts(measured["read"], measured["dropped"], rejected, *written)
+        level = logging.WARNING if measured["keyless"] or orphans else logging.INFO
+        message = "%s: read %d records, dropped %d, rejected %d; inserted %d rows, changed %d"
+        log.log(level, message, entity.name, *counts)
         return counts
 
-    def _with_outcome(self, rows: DataFrame, entity: Entity) -> DataFrame:
-        """Add ``outcome``: dropped, rejected, or null for a record that is loaded."""
-        outcome = F.when(any_of(map(F.isnull, entity.ids)), "dropped")
-        if entity.parent is None:
-            return rows.withColumn("outcome", outcome)
-        parents = with_constants(self.read(entity.parent).select(*entity.parent.ids), _known=True)
-        outcome = outcome.when(F.isnull("changed_at") | F.isnull("_known"), "rejected")
-        checked = lookup_join(rows, parents, entity.parent.ids, "left", costly_rows=True)
-        return checked.withColumn("outcome", outcome).drop("_known")
+    def _load_log(self, rows: DataFrame, entity: Entity) -> tuple[int, int, int]:
+        """Load new and waiting records. Returns the new orphans, and rows inserted and changed."""
+        pending, parents, ids = self.pending(entity), self._table(entity.parent), entity.parent.ids
+        if not pending.exists():
+            known = Lookup(parents.read().select(*ids))
+            written = self._upsert(lookup_join(rows, known, ids, "left_semi"), entity)
+            return pending.append(lookup_join(rows, known, ids, "left_anti")), *written
+
+        waiting = pending.read()
+        offered = rows.unionByName(waiting)
+        known = Lookup(parents.read(matching=distinct_rows(offered, ids)).select(*ids))
+        # Records stop waiting only once they are stored, so a stop in between loses none.
+        written = self._upsert(lookup_join(offered, known, ids, "left_semi"), entity)
+        orphans = Lookup(lookup_join(rows, known, ids, "left_anti"))
+        newcomers = unseen_rows(waiting, orphans.rows, [*entity.key, *VERSION])
+        if lookup_join(waiting, known, ids, "left_semi").isEmpty():
+            pending.append(newcomers)
+        else:
+            pending.replace(lookup_join(waiting, known, ids, "left_anti").unionByName(newcomers))
+        return orphans.count, *written
+
+    def _upsert(self, rows: DataFrame, entity: Entity) -> tuple[int, int]:
+        """Store the rows that are newer than the table's. Returns the rows inserted and changed."""
+        table = self._table(entity)
+        if not table.exists():
+            return table.upsert(rows), 0
+        stored = table.read(matching=distinct_rows(rows, entity.key))
+        changes = superseding_rows(stored, rows, entity.key, VERSION)
+        table.upsert(changes.rows, is_unique=True)
+        return changes.inserted, changes.changed
 
     def _table(self, entity: Entity) -> KeyedTable:
         return KeyedTable(self._spark, f"{self._root}/{entity.table}", entity.key, newest_first())
+
+
+def _parse(
+    records: DataFrame, entity: Entity, handoff_dir: str | None
+) -> tuple[DataFrame, dict[str, int]]:
+    """The entity's records that have a whole key, and how many were read, dropped and keyless."""
+    projected = project(records, entity)
+    if handoff_dir is not None:
+        projected = json_records_io(projected, f"{handoff_dir}/{entity.table}")
+    converted, measured = materialize_measuring(
+        convert(projected, entity),
+        read=F.count("*"),
+        dropped=F.count_if(any_of(map(F.isnull, entity.ids))),
+        keyless=F.count_if(any_of(map(F.isnull, entity.key))),
+    )
+    return drop_null_keys(converted, entity.key), measured

@@ -1,25 +1,31 @@
 """Load stock counts so that the stock table's not-null, key and foreign key rules always hold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.aggregates import distinct_rows, sum_by
 from tallyhouse.operators.constraints import Constraints, enforce_constraints
-from tallyhouse.operators.keyed import unseen_rows
-from tallyhouse.plans.concurrency import run_together
+from tallyhouse.operators.joins import semi_join
+from tallyhouse.operators.sets import COPIES, union_by_name
+from tallyhouse.plans.lookups import Lookup, lookup_join
+from tallyhouse.plans.workspace import materialize
 from tallyhouse.products.identity import shared_products
 from tallyhouse.sources.datasets import read_datasets
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Table, no_rows
 
 COLUMNS = ["id", "last_updated_date", "product_id", "channel_id", "amount", "warehouse"]
+# What a count is a count of. The warehouse is no part of it, so a second one's count is refused.
+SUBJECT = ["last_updated_date", "product_id", "channel_id"]
+OUTCOME = [*COLUMNS, "reason"]
+STORED, REFUSED = "stored", "refused"
 
 
 def stock_constraints(master: DataFrame, skus: DataFrame) -> Constraints:
-    """The stock table's rules. The warehouse is in no key, so a second one's count is refused."""
+    """The stock table's rules."""
     return Constraints(
         not_null=COLUMNS,
-        unique={
-            "primary_key": ["id"],
-            "unique_key": ["last_updated_date", "product_id", "channel_id"],
-        },
+        unique={"primary_key": ["id"], "unique_key": SUBJECT},
         foreign={"product_id": shared_products(master), "channel_id": skus.select("channel_id")},
     )
 
@@ -30,24 +36,86 @@ def read_stock_constraints(spark: SparkSession, data_dir: str) -> Constraints:
 
 
 class StockLevels:
-    """The stock table and its refused rows, stored under ``root``."""
+    """The stock table and its refused rows, stored under ``root``.
+
+    They are partitions of one table, so that a count can pass from one to the other in one write.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self.levels = Table(spark, f"{root}/stock_levels")
-        self.refused = Table(spark, f"{root}/refused")
+        side = F.when(F.col("reason").isNull(), STORED).otherwise(REFUSED)
+        partition = F.concat_ws("_", side, month_start("last_updated_date"))
+        self._table = Table(spark, f"{root}/stock_levels", partition)
+
+    def read(self) -> DataFrame:
+        """The stored counts."""
+        return self._side(STORED).select(*COLUMNS)
+
+    def read_refused(self) -> DataFrame:
+        """Each refused count once, with its ``copies`` and the rule that it broke as ``reason``."""
+        return self._side(REFUSED).select(*OUTCOME, COPIES)
 
     def load(self, counts: DataFrame, constraints: Constraints) -> dict[str, int]:
         """Add the counts that the rules allow, and keep the others with their reason.
 
-        Stored counts never change, and a rerun adds nothing. Returns the rows added to each table.
+        The lowest count of a key wins whenever it arrives, so a late one can displace a stored one,
+        and loading in parts equals one load. A count that was judged before is judged again only
+        if it lacked its product or channel. So a rerun writes nothing. Returns how many ids were
+        ``inserted`` and ``changed``, and how many counts newly ``refused``.
         """
-        offered = counts.select(*COLUMNS)
-        stored = self.levels.read_near(offered)
-        accepted, refused = enforce_constraints(stored, offered, constraints)
-        newly_refused = unseen_rows(self.refused.read_near(refused), refused, COLUMNS + ["reason"])
-        steps = {
-            "stock_levels": lambda: self.levels.append(accepted),
-            "refused": lambda: self.refused.append(newly_refused),
-        }
-        return run_together(self._spark, steps)
+        offered, is_stored = counts.select(*COLUMNS), F.col("reason").isNull()
+        if not self._table.exists():
+            seen = Observation()
+            outcomes = _judge(offered, constraints).observe(seen, F.count_if(is_stored).alias("n"))
+            written = self._table.replace(outcomes)
+            inserted = seen.get["n"] if written else 0
+            return {"inserted": inserted, "changed": 0, "refused": written - inserted}
+
+        difference = materialize(self._difference(offered, constraints))
+        gained, lost = (F.bool_or(is_stored & (F.signum(COPIES) == sign)) for sign in (1, -1))
+        refusals = F.count_if(~is_stored & (F.col(COPIES) > 0))
+        ids = difference.groupBy("id").agg(gained, lost, refusals, F.min(COPIES) < 0)
+        ids = ids.toDF("id", "gained", "lost", "refusals", "shrinks")
+        inserted, changed, refused, shrinks = ids.agg(
+            F.count_if(F.col("gained") & ~F.col("lost")),
+            F.count_if(F.col("gained") & F.col("lost")),
+            F.sum("refusals"),
+            F.bool_or("shrinks"),
+        ).first()
+        if shrinks:
+            self._table.merge(difference, _add_up)
+        else:
+            self._table.append(difference)
+        return {"inserted": inserted, "changed": changed, "refused": refused or 0}
+
+    def _difference(self, offered: DataFrame, constraints: Constraints) -> DataFrame:
+        """By how many copies each outcome changes when ``offered`` meets its stored rivals."""
+        known, reason = self._table.read(), F.coalesce("reason", F.lit(STORED))
+        same_ids = materialize(
+            lookup_join(
+                known, distinct_rows(offered, ["id"]), ["id"], "left_semi", nulls_match=True
+            )
+        )
+        is_open, won_its_id = reason.startswith("foreign_key"), reason.isin(STORED, "unique_key")
+        settled = distinct_rows(same_ids.where(~is_open), COLUMNS)
+        new = materialize(lookup_join(offered, settled, COLUMNS, "left_anti", nulls_match=True))
+        reopened = semi_join(same_ids.where(is_open), new, COLUMNS)
+        # A count that loses its id frees its subject for a count that was refused for that.
+        contested = union_by_name([new, same_ids.where(won_its_id)])
+        rivals = Lookup(semi_join(known.where(won_its_id), contested, SUBJECT)).rows
+        before = rivals.unionByName(reopened).withColumn(COPIES, -F.col(COPIES))
+        return _add_up(before, _judge(new.union(rivals.select(*COLUMNS)), constraints))
+
+    def _side(self, side: str) -> DataFrame:
+        return self._table.read(name for name in self._table.partitions() if name.startswith(side))
+
+
+def _judge(counts: DataFrame, constraints: Constraints) -> DataFrame:
+    """Each count's outcome among these alone, with its ``copies``. ``reason`` is null if stored."""
+    nothing = no_rows(counts.sparkSession, counts.schema)
+    accepted, refused = enforce_constraints(nothing, counts, constraints)
+    return union_by_name([refused, accepted.withColumn(COPIES, F.lit(1))]).select(*OUTCOME, COPIES)
+
+
+def _add_up(outcomes: DataFrame, more: DataFrame) -> DataFrame:
+    totals = sum_by(outcomes.unionByName(more), OUTCOME, [COPIES], keep_nulls=True)
+    return totals.where(F.col(COPIES) != 0)

@@ -10,12 +10,12 @@ from tallyhouse.stock.levels import StockLevels, read_stock_constraints
 
 def stock_levels_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock table after all counts were offered to it."""
-    return _loaded(spark, data_dir).levels.read()
+    return _loaded(spark, data_dir).read()
 
 
 def stock_levels_refused(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that the stock table refused, with the rule and how many copies of each."""
-    return _loaded(spark, data_dir).refused.read()
+    return _loaded(spark, data_dir).read_refused()
 
 
 def stock_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Bring the stored tables up to date with one batch, which may be a replay."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What ``apply`` gets batches of; by default the landed rows as they are."""
+        return stream
+
     def read(self) -> DataFrame:
         """The current result."""
         return self.table.read()
@@ -50,7 +54,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
-            reader.parquet(landing)
+            self.prepare(reader.parquet(landing))
             .writeStream.foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)

@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import ReportWindow, month_start
 from tallyhouse.functions.measures import inventory_gap
 from tallyhouse.operators.aggregates import distinct_rows
 from tallyhouse.operators.filters import drop_null_keys, filter_report_window
+from tallyhouse.operators.joins import anti_join, semi_join
 from tallyhouse.operators.keyed import upsert_latest
 from tallyhouse.partner.sales import PartnerSales
 from tallyhouse.plans.lookups import Lookup
@@ -21,6 +22,7 @@ from tallyhouse.recruiting.entities import APPLICANT_LOG, latest_records, newest
 from tallyhouse.recruiting.reports import APPLICATION, application_status
 from tallyhouse.seller.feeds import ORDER_MEASURES, order_rows
 from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.rejects import batch_range
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import StreamJob
 
@@ -71,7 +73,10 @@ class LatestStock(StreamJob):
 
 
 class PartnerUpsert(StreamJob):
-    """The partner sales table. Each ``batch_id`` must land whole, in one file.
+    """The partner sales table.
+
+    The files of one ``batch_id`` may be spread over several of the stream's batches. So the lines
+    are kept with their file, and a batch that goes on is loaded afresh from all of its files.
 
     SKUs are mapped with ``products`` as they were at the start; restart to take in new ones.
     """
@@ -84,10 +89,22 @@ class PartnerUpsert(StreamJob):
         super().__init__(spark, root)
         self.sales = PartnerSales(spark, f"{root}/sales", reject_dir or f"{root}/rejects")
         self.table = self.sales.table
+        self._lines = Table(spark, f"{root}/lines", batch_range())
         self._products = products
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("file", F.col("_metadata.file_path"))
+
     def apply(self, batch: DataFrame) -> None:
-        self.sales.load(batch, self._products)
+        lines = unseen = batch
+        if self._lines.partitions():
+            kept = materialize(semi_join(self._lines.read_near(batch), batch, ["batch_id"]))
+            earlier, unseen = anti_join(kept, batch, ["file"]), anti_join(batch, kept, ["file"])
+            if not earlier.isEmpty():
+                lines, history = batch.unionByName(earlier), self._lines.read().unionByName(unseen)
+                self.sales.withdraw(lines.drop("file"), history.drop("file"), self._products)
+        self.sales.load(lines.drop("file"), self._products)
+        self._lines.append(unseen)
 
     def read(self) -> DataFrame:
         return self.sales.read()

@@ -3,12 +3,14 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.partner.sales import PartnerSales, partner_products, validate_batches
 from tallyhouse.sources.datasets import read_dataset
+from tallyhouse.stock import sql
 from tallyhouse.stock.levels import COLUMNS, StockLevels, read_stock_constraints, stock_constraints
-from tests.builders import named
-from tests.compare import assert_rows
+from tests.builders import day, named
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -44,35 +46,42 @@ def test_later_batches_replace_and_reruns_change_nothing(spark, dataset, skus, m
         line(3, "unknown", date=None),
     )
     earlier = dataset("partner_batch", line(1, "both", 7), line(1, None))
-    for batch in (later, earlier, later):
-        sales.load(batch, products)
+    loads = [list(sales.load(batch, products).values()) for batch in (later, earlier, later)]
+    assert loads == [[1, 0, 1], [1, 0, 1], [0, 0, 0]]
+    assert sales.table.manifest().writes == 2
     totals = sales.read().select("product_id", "revenue_in_shop_price", "amount")
     assert_rows(totals, [(10, Decimal("0.02"), None), (20, 7, None)])
     assert_rows(sales.read_rejects().select("batch_id", "ga_sku"), [(2, "lost"), (1, None)])
 
 
-def test_every_count_is_stored_or_refused_and_a_rerun_adds_nothing(spark, rough_dir, tmp_path):
+def test_counts_loaded_in_any_parts_equal_one_load(spark, rough_dir, tmp_path):
     counts = read_dataset(spark, rough_dir, "stock_levels")
     stock, rules = StockLevels(spark, str(tmp_path)), read_stock_constraints(spark, rough_dir)
-    stock.load(counts, rules)
-    (refused,) = stock.refused.read().groupBy().sum("copies").first()
-    assert stock.levels.read().count() + refused == counts.count()
-    assert stock.load(counts, rules) == {"stock_levels": 0, "refused": 0}
+    for part in range(2):
+        stock.load(counts.where(F.pmod(F.xxhash64(*COLUMNS), F.lit(2)) == part), rules)
+    assert stock.load(counts, rules) == {"inserted": 0, "changed": 0, "refused": 0}
+    assert_matches_sql(stock.read(), sql.STOCK_LEVELS_LOAD, rough_dir)
+    assert_matches_sql(stock.read_refused(), sql.STOCK_LEVELS_REFUSED, rough_dir)
+    (refused,) = stock.read_refused().groupBy().sum("copies").first()
+    assert stock.read().count() + refused == counts.count()
 
 
-def test_stored_counts_win_over_lower_new_ones(spark, dataset, skus, master, tmp_path):
+def test_a_late_lower_count_displaces_a_stored_one(spark, dataset, skus, master, tmp_path):
     def counts(*rows):
         return dataset("stock_levels", *[dict(zip(COLUMNS, row)) for row in rows])
 
     stock, rules = StockLevels(spark, str(tmp_path)), stock_constraints(master, skus)
-    stock.load(counts((5, "2024-03-02", 10, 8, 1, "Main")), rules)
-    later = counts(
-        (5, "2024-03-01", 10, 8, 1, "Main"),
-        (1, "2024-03-02", 10, 8, 1, "Annex"),
+    stock.load(
+        counts((5, "2024-03-02", 10, 8, 1, "Main"), (6, "2024-03-02", 10, 8, 1, "Annex")), rules
+    )
+    late = counts(
+        (5, "2024-02-01", 10, 8, 1, "Main"),
+        (6, "2024-03-09", 10, 8, 1, "Annex"),
         (2, "2024-03-02", 1, 8, 1, "Main"),
         (3, "2024-03-02", 20, 8, -4, ""),
     )
-    stock.load(later, rules)
-    assert_rows(stock.levels.read().select("id", "product_id"), [(5, 10), (3, 20)])
-    reasons = [(5, "primary_key"), (1, "unique_key"), (2, "foreign_key:product_id")]
-    assert_rows(stock.refused.read().select("id", "reason"), reasons)
+    assert stock.load(late, rules) == {"inserted": 2, "changed": 1, "refused": 3}
+    dated = [(5, day("2024-02-01")), (6, day("2024-03-02")), (3, day("2024-03-02"))]
+    assert_rows(stock.read().select("id", "last_updated_date"), dated)
+    reasons = [(5, "primary_key"), (6, "primary_key"), (2, "foreign_key:product_id")]
+    assert_rows(stock.read_refused().select("id", "reason"), reasons)

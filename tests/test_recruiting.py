@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.recruiting import reports
@@ -46,7 +47,8 @@ def test_load_cleans_counts_and_keeps_the_latest(spark, records, tmp_path, as_if
         ("applicant_log", {"applicant_id": 5, "created": NOON}),
     )
     counts = tables.load(landed, handoff_dir=f"{tmp_path}/handoff")
-    assert list(counts.values()) == [(3, 1, 0), (2, 1, 0), (3, 0, 1), (3, 1, 1)]
+    expected = [(3, 1, 0, 1, 0), (2, 1, 0, 1, 0), (3, 0, 1, 1, 0), (3, 1, 1, 1, 0)]
+    assert list(counts.values()) == expected
     assert_rows(tables.read(VACANCY).select("position", "money"), [("Senior buyer", None)])
     assert_rows(tables.read(APPLICANT), [(5, "Ann  May", None, "0012")])
     assert_rows(tables.read(VACANCY_LOG), [(12, "HOLD", moment(NOON), None)])
@@ -60,6 +62,28 @@ def test_load_cleans_counts_and_keeps_the_latest(spark, records, tmp_path, as_if
         assert_rows(tables.read(entity), rows)
 
 
+def test_a_log_waits_for_its_parent_and_a_rerun_writes_no_rows(spark, records, tmp_path):
+    def load(batch):
+        return tables.load(batch, [VACANCY, VACANCY_LOG])["vacancy_log"]
+
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    tables = RecruitingTables(spark, str(tmp_path))
+    logs = records(
+        *[("vacancy_log", {"vac_id": n, "state": "OPEN", "created": NOON}) for n in (1, 2)]
+    )
+    vacancy = records(("vacancy", {"id": 1}), run_date="2024-03-03")
+    assert load(logs) == (2, 0, 2, 0, 0)
+    assert load(vacancy) == (0, 0, 0, 1, 0)
+    assert_rows(tables.read(VACANCY_LOG), [(1, "OPEN", moment(NOON), None)])
+    assert_rows(tables.pending(VACANCY_LOG).read().select("vacancy_id"), [(2,)])
+
+    before = rows_written()
+    assert load(logs.union(vacancy)) == (2, 0, 1, 0, 0)
+    assert rows_written() == before
+
+
 def test_funnel_counts_an_application_from_its_first_note(frame):
     events = frame(
         "vacancy_id int, applicant_id int, changed_at timestamp, status string",

@@ -7,12 +7,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.partner.sql import PARTNER_SALES_REJECTS
+from tallyhouse.plans.lookups import Lookup
+from tallyhouse.sources import keyed_table
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.streaming import sql
 from tallyhouse.streaming.jobs import STREAMS, stream_job
 from tallyhouse.streaming.totals import MarketplaceDaily
-from tallyhouse.streaming.upserts import ApplicantStatus, OrdersUpsert
-from tests.builders import day
+from tallyhouse.streaming.upserts import ApplicantStatus, OrdersUpsert, PartnerUpsert
+from tests.builders import day, named
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -74,6 +76,61 @@ def test_a_correction_can_take_a_status_away(spark, dataset, tmp_path):
     assert_rows(job.read(), [])
 
 
+def test_a_batch_touches_only_its_own_id_ranges(spark, dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "IDS_PER_RANGE", 10)
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_COMPACTION", 1)
+
+    def transactions(ids, date):
+        names = {"category": "Toys", "region": "North", "payment_method": "Card", "date": date}
+        return dataset("marketplace", *[{"transaction_id": n} | names for n in ids])
+
+    def events(ids, date):
+        payloads = [{"vacancy": n, "applicant_id": n, "created": date, "status": date} for n in ids]
+        record = {"record_id": 1, "entity": "applicant_log", "run_date": date}
+        return dataset(
+            "recruiting_records", *[record | {"payload": json.dumps(p)} for p in payloads]
+        )
+
+    totals = MarketplaceDaily(spark, f"{tmp_path}/a", dataset("retail", {"category": "Toys"}))
+    statuses = ApplicantStatus(spark, f"{tmp_path}/b")
+    totals.apply(transactions(range(50), "2024-03-05"))
+    statuses.apply(events(range(50), "2024-03-05"))
+    middle = {file: file.read_bytes() for file in tmp_path.glob("*/*/*/part=[1-4]/*.parquet")}
+    assert len(middle) == 3 * 4
+    for file in middle:
+        # Corrupted for the test, so that reading or compacting these ranges fails.
+        file.write_text("unreadable")
+    totals.apply(transactions([3, 55], "2024-03-01"))
+    statuses.apply(events([3, 55], "2024-03-09"))
+    for file, content in middle.items():
+        file.write_bytes(content)
+
+    counts = totals.read().select("date", "transaction_count")
+    assert_rows(counts, [(day("2024-03-01"), 2), (day("2024-03-05"), 49)])
+    assert_rows(statuses.read().groupBy("status").count(), [("2024-03-09", 2), ("2024-03-05", 49)])
+
+
+def test_a_partner_batch_may_be_cut_between_its_files(spark, dataset, frame, tmp_path):
+    def land(*lines):
+        rows = dataset("partner_batch", *named("batch_id date ga_sku amount", *lines))
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+
+    def caught_up():
+        amounts = job.catch_up(f"{tmp_path}/landing", max_files=1).select("amount")
+        return amounts.first().amount, job.sales.read_rejects().count()
+
+    products, sold = Lookup(frame("ga_sku string, product_id bigint", ("A", 1))), "2024-03-01"
+    job = PartnerUpsert(spark, f"{tmp_path}/tables", products)
+    land((1, sold, "A", 5), (1, sold, "unknown", 1))
+    land((1, sold, "A", 7), (1, sold, "unknown", 1))
+    assert caught_up() == (12, 2)
+    # Only its second file shows that the next batch must be refused.
+    land((2, sold, "A", 99), (2, sold, "unknown", 1))
+    assert caught_up() == (99, 3)
+    land((2, None, "A", 1))
+    assert caught_up() == (12, 2)
+
+
 def test_nothing_landed_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     assert_rows(OrdersUpsert(spark, f"{tmp_path}/tables").catch_up(f"{tmp_path}/landing"), [])
