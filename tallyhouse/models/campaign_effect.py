@@ -1,14 +1,18 @@
 """Estimate the extra revenue that each campaign caused.
 
-Sales are reduced to one cell per channel, category and day, and each channel gets the model
+Sales are reduced to one cell per channel, category and day, which follow the model
 
     log revenue = category and weekday + day + price effect * log price + lift * pressure
 
 Advertising ``pressure`` is log(1 + the daily budget of all campaigns running in the category,
 relative to its average), so overlapping campaigns have diminishing returns. Comparing each cell
-with that of a week before removes the category's level, weekday pattern and slow season. Comparing
-the change with that day's change in all categories removes what moves them together. What the
-fitted lift adds to a day's revenue is shared among its campaigns by daily budget.
+with that of a week before removes the category's level, weekday pattern and slow season. The day
+term takes up what moves all categories of a channel together.
+
+Every category of every channel has its own price effect and its own lift, so advertising may work
+in one and do nothing in another. A noisy lift is shrunk towards its channel's, as far as the
+categories' lifts turn out to be alike. What the lift adds to a day's revenue is shared among that
+day's campaigns by budget; two campaigns in one category are not told apart beyond that.
 
 This is an observational estimate: it holds as far as campaigns aren't timed to sudden changes in
 demand that only their own category sees. Read it together with its standard error.
@@ -23,10 +27,17 @@ from tallyhouse.insights.campaigns import RUN, run_days, valid_runs
 from tallyhouse.operators.columns import to_calendar_date
 from tallyhouse.operators.intervals import EXACT, covering_totals, interval_totals
 from tallyhouse.plans.lookups import lookup_join
-from tallyhouse.plans.workspace import materialize, materialize_measuring
+from tallyhouse.plans.workspace import materialize
 
 CHANNELS = ("retail", "marketplace")
+SERIES = ["channel", "category"]
 COMPARISON_DAYS = 7
+# The day terms and the categories' slopes are fitted in turn so many times.
+SWEEPS = 10
+# Each day is in two weekly changes, which raises a slope's variance by up to this factor.
+OVERLAP_FACTOR = 1.5
+# A weighted sum of squares below this is rounding noise.
+NO_VARIATION = 1e-9
 
 
 def incremental_effect(
@@ -34,37 +45,37 @@ def incremental_effect(
 ) -> DataFrame:
     """Per campaign run: its category's revenue, the part it caused, and that part's standard error.
 
-    ``incremental_roi`` is the caused revenue over the budget. A channel whose lift can't be
-    estimated adds nothing.
+    ``incremental_roi`` is the caused revenue over the budget. The three estimates are null for a
+    run without a positive budget, and where its category sold but has no lift on either channel.
     """
-    runs = funded_runs(advertising)
+    runs = materialize(funded_runs(advertising))
     cells = materialize(_with_pressure(sales_cells(retail, marketplace), runs))
-    modelled = lookup_join(cells, channel_lift(cells), ["channel"], "left")
+    modelled = lookup_join(cells, category_lift(cells), SERIES, "left")
 
     without_ads = F.col("revenue") * F.exp(-F.col("lift") * F.col("pressure"))
     uncertainty = without_ads * F.col("pressure") * F.col("lift_error")
     per_budget = {"gain": F.col("revenue") - without_ads}
     per_budget |= {name: F.when(F.col("channel") == name, uncertainty) for name in CHANNELS}
     sums = {name: safe_ratio(value, "spend").try_cast(EXACT) for name, value in per_budget.items()}
+    sums |= {"cells": F.lit(1), "modelled_cells": F.col("lift").isNotNull().cast("int")}
     totals = interval_totals(runs, modelled, {"revenue_during": "revenue", **sums}, on=["category"])
 
-    caused = F.col("daily_budget") * F.col("gain")
+    budget = F.when((F.col("modelled_cells") > 0) | (F.col("cells") == 0), F.col("daily_budget"))
     return totals.select(
         *RUN,
         "total_budget",
         "revenue_during",
-        caused.alias("incremental_revenue"),
-        (F.col("daily_budget") * F.hypot(*CHANNELS)).alias("standard_error"),
-        safe_ratio(caused, "total_budget").alias("incremental_roi"),
+        (budget * F.col("gain")).alias("incremental_revenue"),
+        (budget * F.hypot(*CHANNELS)).alias("standard_error"),
+        safe_ratio(budget * F.col("gain"), "total_budget").alias("incremental_roi"),
     )
 
 
 def funded_runs(advertising: DataFrame) -> DataFrame:
-    """Each run with its highest budget and its ``daily_budget``, the average if it has none."""
+    """Each run with its highest budget, and its ``daily_budget`` if that is positive."""
     runs = valid_runs(advertising).groupBy(*RUN).agg(F.max("total_budget").alias("total_budget"))
     stated = F.when(F.col("total_budget") > 0, safe_ratio("total_budget", run_days()))
-    runs, measured = materialize_measuring(runs, average=F.avg(stated))
-    return runs.withColumn("daily_budget", F.coalesce(stated, F.lit(measured["average"] or 1.0)))
+    return runs.withColumn("daily_budget", stated)
 
 
 def sales_cells(retail: DataFrame, marketplace: DataFrame) -> DataFrame:
@@ -88,28 +99,63 @@ def sales_cells(retail: DataFrame, marketplace: DataFrame) -> DataFrame:
     return in_store.unionByName(online)
 
 
-def channel_lift(cells: DataFrame) -> DataFrame:
-    """Each channel's ``lift`` by weighted least squares, with its error clustered by category."""
-    products = ("xx", "xp", "xy", "pp", "py")
-    by_category = _relative_changes(cells).groupBy("channel", "category").agg(
-        *[F.sum(F.col("weight") * F.col(a) * F.col(b)).alias(a + b) for a, b in products]
-    )
-    channel = Window.partitionBy("channel")
-    xx, xp, xy, pp, py = map(F.col, products)
-    # The slope of y on x once the price's part is taken out of both (Frisch-Waugh-Lovell).
-    x_on_p = safe_ratio(F.sum(xp).over(channel), F.sum(pp).over(channel), default=0.0)
-    y_on_p = safe_ratio(F.sum(py).over(channel), F.sum(pp).over(channel), default=0.0)
-    net = by_category.select(
-        "channel",
-        (xy - x_on_p * py - y_on_p * xp + x_on_p * y_on_p * pp).alias("xy"),
-        (xx - 2 * x_on_p * xp + x_on_p**2 * pp).alias("xx"),
+def category_lift(cells: DataFrame) -> DataFrame:
+    """The ``lift`` and ``lift_error`` of each channel and category whose pressure ever changed.
+
+    Each own estimate is weighed against the channel's by a random-effects model (DerSimonian and
+    Laird, 1986). The windows here and below hold one row per category or per calendar day.
+    """
+    slope, variance, spread = F.col("slope"), F.col("variance"), F.col("spread")
+
+    def pooled(value: Column | int, weight: Column) -> Column:
+        return F.sum(weight * value).over(Window.partitionBy("channel"))
+
+    weight = 1 / variance
+    scatter = pooled(slope**2, weight) - pooled(slope, weight) ** 2 / pooled(1, weight)
+    excess = F.greatest(scatter - (pooled(1, F.lit(1)) - 1), F.lit(0.0))
+    scale = pooled(1, weight) - pooled(weight, weight) / pooled(1, weight)
+    slopes = _own_slopes(cells).withColumn("spread", safe_ratio(excess, scale, default=0.0))
+
+    weight, trust = 1 / (variance + spread), spread / (variance + spread)
+    return slopes.select(
+        *SERIES,
+        (trust * slope + (1 - trust) * pooled(slope, weight) / pooled(1, weight)).alias("lift"),
+        F.sqrt(trust * variance + (1 - trust) ** 2 / pooled(1, weight)).alias("lift_error"),
     )
-    fitted = net.withColumn("lift", safe_ratio(F.sum(xy).over(channel), F.sum(xx).over(channel)))
-    spread = F.sqrt(F.sum((xy - F.col("lift") * xx) ** 2))
-    estimates = fitted.groupBy("channel", "lift").agg(
-        safe_ratio(spread, F.sum(xx)).alias("lift_error"), F.sum(xx).alias("variation")
+
+
+def _own_slopes(cells: DataFrame) -> DataFrame:
+    """Each series' weighted least-squares ``slope`` on pressure, and that slope's ``variance``."""
+    day, series = Window.partitionBy("channel", "date"), Window.partitionBy(*SERIES)
+    weight, x, p, rest = map(F.col, ("weight", "x", "p", "rest"))
+
+    def slope_of(value: Column, on: Column) -> Column:
+        squares = F.sum(weight * on * on).over(series) + NO_VARIATION
+        return F.sum(weight * on * value).over(series) / squares
+
+    # With the price's part taken out of the pressure, the two slopes can be fitted separately.
+    fit = _weekly_changes(cells).select(
+        *SERIES,
+        "date",
+        "weight",
+        "p",
+        (x - slope_of(x, p) * p).alias("x"),
+        F.col("y").alias("rest"),
+        F.lit(0.0).alias("slope"),
+        (1 - weight / F.sum(weight).over(day)).alias("others_share"),
     )
-    return estimates.where(F.col("variation") > 1e-9).drop("variation")
+    for _ in range(SWEEPS):
+        day_term = F.sum(weight * rest).over(day) / F.sum(weight).over(day)
+        fit = fit.withColumn("rest", rest - day_term).withColumn("step", slope_of(rest, x))
+        explained = F.col("step") * x + slope_of(rest, p) * p
+        fit = fit.withColumns({"slope": F.col("slope") + F.col("step"), "rest": rest - explained})
+
+    # A day tells nothing about a category that had no other beside it.
+    information = F.sum(weight * x * x * F.col("others_share"))
+    noise = safe_ratio(F.sum(weight * rest * rest) + NO_VARIATION, F.sum("others_share") - 2)
+    variance = F.when(information > NO_VARIATION, OVERLAP_FACTOR * noise / information)
+    slopes = fit.groupBy(*SERIES).agg(F.max("slope").alias("slope"), variance.alias("variance"))
+    return slopes.dropna()
 
 
 def _with_pressure(cells: DataFrame, runs: DataFrame) -> DataFrame:
@@ -120,19 +166,15 @@ def _with_pressure(cells: DataFrame, runs: DataFrame) -> DataFrame:
     return covering_totals(cells, runs, budget, on=["category"]).withColumn("pressure", pressure)
 
 
-def _relative_changes(cells: DataFrame) -> DataFrame:
-    """The weekly change in outcome ``y``, pressure ``x`` and price ``p``, less the day's mean."""
-    series = Window.partitionBy("channel", "category").orderBy(F.unix_date("date"))
+def _weekly_changes(cells: DataFrame) -> DataFrame:
+    """The change since a week before in outcome ``y``, pressure ``x`` and price ``p``."""
+    series = Window.partitionBy(*SERIES).orderBy(F.unix_date("date"))
     week_before = series.rangeBetween(-COMPARISON_DAYS, -COMPARISON_DAYS)
     variables = {"y": "outcome", "x": "pressure", "p": "log_price"}
     facts, facts_before = F.col("facts").cast("double"), F.max("facts").over(week_before)
-    changes = cells.select(
-        "channel",
-        "category",
+    return cells.select(
+        *SERIES,
         "date",
         safe_ratio(facts * facts_before, facts + facts_before).alias("weight"),
         *[(F.col(v) - F.max(v).over(week_before)).alias(name) for name, v in variables.items()],
     ).dropna()
-    day, weight = Window.partitionBy("channel", "date"), F.col("weight")
-    day_mean = {v: F.sum(weight * F.col(v)).over(day) / F.sum(weight).over(day) for v in variables}
-    return changes.withColumns({v: F.col(v) - day_mean[v] for v in variables})

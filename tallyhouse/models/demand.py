@@ -6,7 +6,7 @@ scale the forecast by a learned factor, and the stock on hand caps the result.
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,6 @@ from tallyhouse.warehouse.facts import RETAIL_KEY
 
 log = logging.getLogger(__name__)
 
-# Rare kinds of weather share the commonest one's factor; this many kinds have their own.
-WEATHER_LEVELS = 10
 # Keeps the prediction finite whatever the inputs; no real quantity comes near e to this power.
 MAX_LOG_UNITS = 35.0
 
@@ -33,32 +31,34 @@ class DemandResult(NamedTuple):
     forecast_error: float | None
 
 
-def fit_demand(history: DataFrame) -> Column:
-    """Learn from retail facts, and return the predicted units as an expression over a fact.
+def fit_demand(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Learn from retail facts, and return what adds the ``predicted_units`` to other facts.
 
     Days that sold out show the stock and not the demand, so they aren't learned from. The
     prediction never reads ``units_sold`` or ``units_ordered``.
     """
     units, stock = F.col("units_sold"), F.col("inventory_level")
     examples = history.where((units >= 0) & (stock.isNull() | (units < stock)))
-    weathers = examples.groupBy("weather_condition").count()
-    common = weathers.orderBy(F.desc("count"), "weather_condition").take(WEATHER_LEVELS)
-    if common:
-        features = _features([row.weather_condition for row in common])
-        log_units = fit_linear(examples, features, F.log1p(units))
-        demand = F.expm1(F.least(log_units, F.lit(MAX_LOG_UNITS)))
-    else:
-        demand = F.coalesce(F.col("demand_forecast").cast("double"), F.lit(0.0))
-    return F.greatest(F.least(demand, stock.cast("double")), F.lit(0.0))
+    model = fit_linear(examples, _features(), F.log1p(units), level="weather_condition")
+
+    def predict(facts: DataFrame) -> DataFrame:
+        if model is None:
+            demand = F.coalesce(F.col("demand_forecast").cast("double"), F.lit(0.0))
+        else:
+            facts, demand = model(facts), F.expm1(F.least("prediction", F.lit(MAX_LOG_UNITS)))
+        available = F.greatest(F.least(demand, stock.cast("double")), F.lit(0.0))
+        return facts.withColumn("predicted_units", available).drop("prediction")
+
+    return predict
 
 
 def predict_held_out(retail: DataFrame, first_day: datetime.date) -> DemandResult:
     """Learn from the facts before ``first_day``, then predict and score those from it on."""
-    predicted = fit_demand(materialize(retail.where(F.col("date") < first_day)))
+    predict = fit_demand(materialize(retail.where(F.col("date") < first_day)))
     units, forecast = F.col("units_sold"), F.col("demand_forecast")
     predictions, errors = materialize_measuring(
-        retail.where(F.col("date") >= first_day).select(
-            *RETAIL_KEY, units, forecast, predicted.alias("predicted_units")
+        predict(retail.where(F.col("date") >= first_day)).select(
+            *RETAIL_KEY, units, forecast, "predicted_units"
         ),
         model_error=F.avg(F.when(forecast.isNotNull(), F.abs(F.col("predicted_units") - units))),
         forecast_error=F.avg(F.abs(forecast - units).cast("double")),
@@ -67,7 +67,7 @@ def predict_held_out(retail: DataFrame, first_day: datetime.date) -> DemandResul
     return DemandResult(predictions, **errors)
 
 
-def _features(weathers: Sequence[str | None]) -> list[Column]:
+def _features() -> list[Column]:
     forecast = F.when(F.col("demand_forecast") > 0, F.log1p("demand_forecast"))
     stock = F.when(F.col("inventory_level") >= 0, F.log1p("inventory_level"))
     return [
@@ -82,5 +82,4 @@ def _features(weathers: Sequence[str | None]) -> list[Column]:
         F.col("holiday_promotion"),
         F.log(safe_ratio("price", "competitor_pricing")),
         *[F.weekday("date") == day for day in range(1, 7)],
-        *[F.col("weather_condition").eqNullSafe(weather) for weather in weathers[1:]],
     ]

@@ -3,7 +3,8 @@
 MLlib fits them. The result is again a column expression, so scoring is one generated projection.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -11,17 +12,48 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.lookups import Lookup, lookup_join
 from tallyhouse.plans.workspace import materialize_measuring
 
+log = logging.getLogger(__name__)
+
 # Just enough ridge penalty to keep collinear or separating features from blowing up.
 RIDGE = 1e-4
-LOGISTIC_ITERATIONS = 25
+LOGISTIC_ITERATIONS = 50
+# A level's intercept is drawn towards the common one as if it had so many ordinary rows more.
+PRIOR_ROWS = 10
+
 
+def fit_linear(
+    rows: DataFrame, features: Sequence[Column], target: Column, level: str
+) -> Callable[[DataFrame], DataFrame] | None:
+    """Fit ``target`` by least squares, with an intercept for every value of the column ``level``.
 
-def fit_linear(rows: DataFrame, features: Sequence[Column], target: Column) -> Column:
-    """Fit ``target`` by the normal equations and return the prediction. ``rows`` isn't empty."""
+    The slopes are fitted on deviations from each level's means, which equals giving every level a
+    feature. Returns what adds the ``prediction`` to rows, or None if there are none to learn from.
+    """
+    names = [f"_mean_{number}" for number in range(len(features) + 1)]
+    values = [*map(_number, features), target]
+    averages = [F.avg(value).alias(name) for value, name in zip(values, names)]
+    means = Lookup(rows.groupBy(level).agg(F.count("*").alias("_rows"), *averages))
+    if not means.count:
+        return None
+    *deviations, outcome = [value - F.col(name) for value, name in zip(values, names)]
+    centred = lookup_join(rows, means, [level], nulls_match=True)
     regression = LinearRegression(regParam=RIDGE, solver="normal")
-    return _score(regression.fit(_examples(rows, features, target)), features)
+    model = regression.fit(_examples(centred, deviations, outcome))
+
+    own, count = F.col(names[-1]) - _score(model, list(map(F.col, names[:-1]))), F.col("_rows")
+    (common,) = means.rows.agg(F.sum(own * count) / F.sum(count)).first()
+    shrunk = (own * count + common * PRIOR_ROWS) / (count + PRIOR_ROWS)
+    intercepts = Lookup(means.rows.select(level, shrunk.alias("prediction")))
+
+    def predict(new: DataFrame) -> DataFrame:
+        joined = lookup_join(new, intercepts, [level], "left", nulls_match=True)
+        intercept = F.coalesce("prediction", F.lit(common))
+        return joined.withColumn("prediction", intercept + _score(model, features))
+
+    return predict
 
 
 def fit_logistic(
@@ -34,7 +66,10 @@ def fit_logistic(
     if seen["lowest"] == seen["highest"]:
         return None
     regression = LogisticRegression(regParam=RIDGE, maxIter=LOGISTIC_ITERATIONS, weightCol=weight)
-    return 1 / (1 + F.exp(-_score(regression.fit(examples), features)))
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= LOGISTIC_ITERATIONS:
+        log.warning("the logistic fit was still improving after %d iterations", LOGISTIC_ITERATIONS)
+    return 1 / (1 + F.exp(-_score(model, features)))
 
 
 def _number(feature: Column) -> Column:

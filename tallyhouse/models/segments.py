@@ -1,5 +1,6 @@
 """Cluster stores by their mix of category revenue."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -16,6 +17,8 @@ from tallyhouse.plans.concurrency import run_together
 from tallyhouse.plans.lookups import Lookup, lookup_join
 from tallyhouse.plans.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # K-means can settle on a poor grouping, so the best of several starts is taken.
 STARTS = 3
 MAX_ITERATIONS = 100
@@ -65,7 +68,12 @@ def _best_clustering(stores: DataFrame, segments: int) -> KMeansModel:
 
     def fit(seed: int) -> KMeansModel:
         settings = {"k": segments, "seed": seed, "maxIter": MAX_ITERATIONS, "tol": 1e-6}
-        return KMeans(predictionCol="segment", **settings).fit(stores)
+        model = KMeans(predictionCol="segment", **settings).fit(stores)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            log.warning(
+                "the segments of start %d hadn't settled after %d steps", seed, MAX_ITERATIONS
+            )
+        return model
 
     starts = {f"start {seed}": partial(fit, seed) for seed in range(STARTS)}
     return min(

@@ -20,8 +20,8 @@ LEAD_DAYS = 3
 LOOKBACK_DAYS = 7
 # Assumed for a product that has neither sold nor been forecast lately, in units per day.
 SLOWEST_PACE = 0.1
-# In learning, any longer cover counts as this long.
-MAX_COVER_DAYS = 100.0
+# The logarithm of the cover is rounded to so many places, in learning and in scoring alike.
+COVER_PLACES = 2
 
 
 class RiskResult(NamedTuple):
@@ -58,18 +58,19 @@ def stock_cases(retail: DataFrame) -> DataFrame:
 def fit_risk(cases: DataFrame) -> Column:
     """Learn from cases with a known outcome, and return the risk as an expression over a case.
 
-    Cases are counted per tenth of a day of cover, so the fit iterates over some thousands of cells
-    however many cases there are. With nothing to learn from, the risk simply falls as cover rises.
+    Cases are counted per step of one percent in cover, so the fit iterates over some thousands of
+    cells however many there are. With nothing to learn from, the risk simply falls as cover rises.
     """
     cover, since_order = F.col("cover_days"), F.col("days_since_order")
+    step = F.round(F.log1p(cover), COVER_PLACES)
     features = [
-        F.log1p(cover),
-        F.least(cover, F.lit(LEAD_DAYS)),
+        step,
+        F.least(F.expm1(step), F.lit(LEAD_DAYS)),
         *[since_order == days for days in range(LEAD_DAYS)],
         since_order >= LEAD_DAYS,
     ]
-    step = F.round(F.least(cover, F.lit(MAX_COVER_DAYS)), 1).alias("cover_days")
-    cells = drop_null_keys(cases, ["ran_out"]).groupBy(step, since_order, "ran_out").count()
+    stepped = F.expm1(step).alias("cover_days")
+    cells = drop_null_keys(cases, ["ran_out"]).groupBy(stepped, since_order, "ran_out").count()
     risk = fit_logistic(cells, features, F.col("ran_out"), weight="count")
     return 1 / (1 + cover) if risk is None else risk
 

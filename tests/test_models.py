@@ -41,6 +41,31 @@ def test_demand_beats_the_forecast_without_seeing_the_outcome(retail):
     assert_rows(blind.predictions.drop("units_sold"), result.predictions.drop("units_sold"))
 
 
+def test_every_kind_of_weather_has_its_own_effect(dataset):
+    def sale(date, weather):
+        listing = {
+            "store_id": f"S{weather}", "product_id": "P", "category": "Toys", "region": "North"
+        }
+        observed = {"weather_condition": str(weather), "units_sold": 100 + 10 * weather}
+        return {"date": date, "demand_forecast": 100} | listing | observed
+
+    dates = [DEMAND_HELD_OUT_FROM - datetime.timedelta(age) for age in range(300)]
+    retail = facts.retail_facts(dataset("retail", *[sale(d, w) for d in dates for w in range(25)]))
+    predictions = demand.predict_held_out(retail, DEMAND_HELD_OUT_FROM).predictions
+    units, predicted = np.array(
+        rows_of(predictions.select("units_sold", "predicted_units")), float
+    ).T
+    assert predicted == pytest.approx(units, rel=0.03)
+
+
+def test_risk_is_learned_at_any_length_of_cover(frame):
+    cases = [(float(cover), 1, cover < 400) for cover in range(150, 1000, 5)]
+    cases = frame("cover_days double, days_since_order int, ran_out boolean", *cases)
+    scored = cases.where("cover_days IN (200, 900)").select("cover_days", stockout.fit_risk(cases))
+    (_, short), (_, ample) = rows_of(scored)
+    assert short > 0.9 and ample < 0.1
+
+
 def test_every_rough_fact_gets_a_usable_prediction(spark, rough_dir):
     held_out = direct.retail_facts(spark, rough_dir).where(F.col("date") >= DEMAND_HELD_OUT_FROM)
     predicted = rows_of(queries.demand_model(spark, rough_dir).select("predicted_units"))
@@ -116,53 +141,81 @@ def test_fewer_profiles_than_segments(dataset, stores):
     assert_rows(segments.store_segments(retail), [(store, 2, 0, 0.0) for store in stores if store])
 
 
-def advertised_business(lift):
-    """Made-up campaigns and sales, and the revenue that the campaigns caused.
+def advertised_business(gains):
+    """Made-up campaigns and the sales of both channels, and the revenue that each campaign caused.
 
-    Campaigns fall in the high season and come with discounts; neither is their effect.
+    ``gains`` says by what share a running campaign raises its category's sales, in stores and
+    online. Campaigns fall in the high season and come with discounts; neither is their effect.
     """
     chance = random.Random(4)
-    dates = [day("2024-01-01") + datetime.timedelta(number) for number in range(140)]
-    campaigns, sales, caused = [], [], 0.0
-    for category in "ABCDEF":
-        spend = np.zeros(len(dates))
-        for _ in range(4):
-            first, days = chance.randint(60, 120), chance.randint(4, 15)
-            period = dates[first], dates[first + days - 1]
-            campaigns.append((len(campaigns), category, *period, 50 * days))
-            spend[first : first + days] += 50
-        for number, (date, amount) in enumerate(zip(dates, spend)):
-            discount = chance.choice([10, 20, 30] if amount else [0, 10])
-            season = (1 + number / 100) * (1.3 if number % 7 == 5 else 1)
-            base = 100 * season * (1 - discount / 100) ** -1.5 * chance.lognormvariate(0, 0.02)
-            units = base * (1 + amount / spend.mean()) ** lift
-            caused += 10 * (units - base)
-            sales.append((date, category, category, "North", round(units, 2), 10, discount))
+    dates = [day("2024-01-01") + datetime.timedelta(number) for number in range(200)]
+    campaigns, in_store, online, caused = [], [], [], []
+    for category, (store_gain, online_gain) in gains.items():
+        running = {}
+        for first in range(50 + chance.randrange(20), 180, 35):
+            days = dates[first : first + chance.randint(4, 15)]
+            running |= dict.fromkeys(days, len(campaigns))
+            campaigns.append((len(campaigns), category, days[0], days[-1], 50 * len(days)))
+            caused.append(0.0)
+        for number, date in enumerate(dates):
+            discount = chance.choice([10, 20, 30] if date in running else [0, 10])
+            season = (1 + number / 100) * (1.3 if number % 7 == 5 else 1) * (
+                1 + math.sin(number) / 5
+            )
+            base = [
+                1000 * season * (1 - discount / 100) ** -1.5 * chance.gauss(1, 0.01) for _ in "ab"
+            ]
+            extra = [
+                units * gain * (date in running)
+                for units, gain in zip(base, (store_gain, online_gain))
+            ]
+            price = 10 - discount / 10
+            if date in running:
+                caused[running[date]] += 10 * extra[0] + price * extra[1]
+            in_store.append(
+                (date, category, category, "North", round(base[0] + extra[0]), 10, discount)
+            )
+            revenue = round(price * (base[1] + extra[1]))
+            online.append((len(online), str(date), category, "North", "Card", price, revenue))
     return (
         named("campaign_id category start_date end_date total_budget", *campaigns),
-        named("date product_id category region units_sold price discount", *sales),
-        caused,
+        named("date product_id category region units_sold price discount", *in_store),
+        named("transaction_id date category region payment_method price total_revenue", *online),
+        np.array(caused),
     )
 
 
-@pytest.mark.parametrize("lift", [0.0, 0.2])
-def test_planted_campaign_lift_is_recovered(dataset, lift):
-    campaigns, sales, caused = advertised_business(lift)
-    unsold = campaigns[1] | {"campaign_id": 99, "category": "Unsold"}
-    retail = dataset("retail", *sales, {"category": "A", "region": "North"})
+def test_idle_campaigns_get_nothing_and_working_ones_their_own_effect(dataset):
+    gains = {"A": (0.3, 0.1), "B": (0.15, 0), "C": (0, 0.4)} | dict.fromkeys("DEF", (0, 0))
+    campaigns, in_store, online, caused = advertised_business(gains)
+    others = [
+        campaigns[1] | {"campaign_id": -1, "category": "Unsold"},
+        campaigns[1] | {"campaign_id": -2, "total_budget": 0},
+        campaigns[1] | {"campaign_id": -3, "category": "Sold once"},
+    ]
+    once = in_store[0] | {
+        "date": campaigns[1]["start_date"], "product_id": "X", "category": "Sold once"
+    }
+    retail = dataset("retail", *in_store, once, {"category": "A", "region": "North"})
     effects = campaign_effect.incremental_effect(
-        dataset("advertising", *campaigns, campaigns[0], unsold, {"campaign_id": 98}),
+        dataset("advertising", *campaigns, campaigns[0], *others, {"campaign_id": 98}),
         facts.retail_facts(retail),
-        facts.marketplace_facts(dataset("marketplace"), retail),
-    ).toPandas()
-    assert len(effects) == len(campaigns) + 1
-    assert effects.set_index("campaign_id").incremental_revenue[99] == 0
-    tolerance = 0.005 * float(effects.revenue_during.sum())
-    assert effects.incremental_revenue.sum() == pytest.approx(caused, abs=tolerance)
-    assert 0 < effects.standard_error.sum() < tolerance
+        facts.marketplace_facts(dataset("marketplace", *online), retail),
+    )
+    effects = effects.toPandas().set_index("campaign_id").sort_index()
+    assert list(effects.index) == list(range(-3, len(campaigns)))
+    assert effects.incremental_revenue[-1] == 0
+    assert effects.incremental_revenue[[-2, -3]].isna().all()
+
+    effects = effects.loc[0:]
+    errors = np.abs(effects.incremental_revenue - caused)
+    assert (errors < 0.01 * effects.revenue_during.astype(float)).all()
+    assert (errors < 4 * effects.standard_error).all()
 
 
-def test_every_rough_campaign_run_gets_an_estimate(spark, rough_dir):
+def test_only_funded_rough_campaign_runs_get_an_estimate(spark, rough_dir):
     effects = queries.campaign_incremental_effect(spark, rough_dir).toPandas()
-    assert len(effects) > 0
-    assert np.isfinite(effects[["incremental_revenue", "standard_error"]].values).all()
+    estimated = effects.dropna(subset="incremental_revenue")
+    assert len(estimated) > len(effects) / 2
+    assert (estimated.total_budget > 0).all()
+    assert np.isfinite(estimated[["incremental_revenue", "standard_error"]].values).all()
