@@ -1,16 +1,21 @@
 """Ready-made analyses. Each takes a session and a folder of raw datasets."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.insights import availability, campaigns, sales, sketches
+from tallyhouse.insights import availability, campaigns, changes, sales, sketches
 from tallyhouse.operators.filters import filter_equals
 from tallyhouse.partner.sales import latest_sales, partner_products
 from tallyhouse.plans.concurrency import run_together
 from tallyhouse.products.identity import shared_listings
+from tallyhouse.reporting.periods import Period
 from tallyhouse.seller.daily import read_feeds
 from tallyhouse.seller.queries import SETTINGS
 from tallyhouse.sources.datasets import read_dataset, read_datasets
-from tallyhouse.warehouse import direct
+from tallyhouse.warehouse import direct, marts
+
+COMPARED_YEAR = Period(datetime.date(2025, 1, 1), datetime.date(2025, 12, 31))
 
 
 def campaign_category_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +35,25 @@ def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_trend(direct.sales_overview(spark, data_dir, "category_name"))
 
 
+def revenue_price_volume_split(
+    spark: SparkSession, data_dir: str, period: Period | None = COMPARED_YEAR
+) -> DataFrame:
+    """Each category's revenue change since the period before, by prices, volume and assortment."""
+    sold = direct.sales_overview(spark, data_dir, "category_name", "product_id")
+    return changes.price_volume_split(sold, period)
+
+
+def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's and marketplace region's daily revenue, flagged if far from its recent level."""
+    stores = direct.retail_facts(spark, data_dir, through="price")
+    regions = direct.marketplace_facts(spark, data_dir, through="region")
+    members = (
+        stores.withColumnRenamed("store_id", "member"),
+        regions.withColumnRenamed("region_name", "member"),
+    )
+    return changes.revenue_anomalies(marts.sales_overview(*members, "member"))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue over both channels and classed A, B or C."""
     return sales.abc_classes(direct.sales_overview(spark, data_dir, "product_id"))

@@ -123,3 +123,57 @@ FROM (SELECT date_trunc('month', date)::DATE AS month, category, region, count(*
       WHERE date IS NOT NULL AND demand_forecast IS NOT NULL AND units_sold IS NOT NULL
       GROUP BY ALL)
 """
+
+REVENUE_PRICE_VOLUME_SPLIT = f"""{WITH_MARTS},
+chosen AS (
+    SELECT least(greatest(DATE '2025-01-01', min(date)), max(date)) AS period_start,
+           least(greatest(DATE '2025-12-31', min(date)), max(date)) AS period_end
+    FROM sales),
+products AS (
+    SELECT channel, category_name, period_start, period_end, product_id,
+           sum(revenue) FILTER (date >= period_start) AS now,
+           sum(revenue) FILTER (date < period_start) AS earlier,
+           sum(units_sold) FILTER (date >= period_start) AS units,
+           sum(units_sold) FILTER (date < period_start) AS earlier_units
+    FROM sales, chosen
+    WHERE date <= period_end AND period_start - date <= period_end - period_start + 1
+      AND units_sold IS NOT NULL AND revenue IS NOT NULL
+    GROUP BY ALL),
+valued AS (
+    SELECT *, CASE WHEN product_id IS NOT NULL AND now > 0 AND earlier > 0 AND units > 0
+                        AND earlier_units > 0
+                   THEN units::DOUBLE * earlier::DOUBLE / earlier_units::DOUBLE END AS at_old_prices
+    FROM products)
+SELECT channel, category_name, period_start, period_end, coalesce(sum(now), 0) AS revenue,
+       coalesce(sum(earlier), 0) AS previous_revenue,
+       coalesce(sum(now) FILTER (at_old_prices > 0), 0) AS common_revenue,
+       coalesce(sum(earlier) FILTER (at_old_prices > 0), 0) AS common_previous_revenue,
+       sum(at_old_prices) / common_previous_revenue::DOUBLE AS volume_index,
+       common_revenue::DOUBLE / sum(at_old_prices) AS price_index
+FROM valued GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_REVENUE_ANOMALIES = f"""{WITH_MARTS},
+days AS (
+    SELECT channel, member, date, coalesce(sum(revenue), 0) AS revenue
+    FROM (SELECT 'retail' AS channel, store_id AS member, date,
+                 units_sold::DECIMAL(28,4) * price AS revenue FROM retail_facts
+          UNION ALL SELECT 'marketplace', region, date::DATE, total_revenue FROM marketplace_facts)
+    WHERE member IS NOT NULL AND date IS NOT NULL GROUP BY ALL),
+pairs AS (
+    SELECT today.*, earlier.revenue::DECIMAL(30,8) AS past,
+           median(past) OVER (PARTITION BY today.channel, today.member, today.date) AS usual
+    FROM days AS today LEFT JOIN days AS earlier
+      ON earlier.channel = today.channel AND earlier.member = today.member
+     AND today.date - earlier.date BETWEEN 1 AND 28),
+judged AS (
+    SELECT channel, member, date, revenue, usual, count(past)::INT AS history_days,
+           median(abs(past - usual)) AS deviation
+    FROM pairs GROUP BY ALL)
+SELECT channel, member, date, revenue, history_days,
+       if(history_days >= 14, usual::DOUBLE, NULL) AS usual_revenue,
+       if(history_days >= 14, deviation::DOUBLE, NULL) AS usual_deviation,
+       if(history_days >= 14, abs(revenue::DECIMAL(30,8) - usual) > 5 * deviation, NULL)
+           AS is_anomaly
+FROM judged
+"""

@@ -60,21 +60,20 @@ def named(columns: str, *rows: Sequence) -> list[dict]:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A table from tuples. Dates and times may be given as ISO text, decimals as any number."""
-    fields = StructType.fromDDL(schema)
-    arrow = to_arrow_schema(fields)
-    records = [
-        {field.name: _convert(value, field.type) for field, value in zip(arrow, row, strict=True)}
-        for row in rows
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow), fields)
+    return spark.createDataFrame(_arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def dataset(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """A raw dataset from dicts. Columns left out are null."""
+    return spark.createDataFrame(dataset_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
+
+
+def dataset_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    """The same as an Arrow table."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
     rows = list(rows)
     assert all(set(row) <= set(columns) for row in rows), "unknown column"
-    return frame(spark, SCHEMAS[name], [[row.get(column) for column in columns] for row in rows])
+    return _arrow_table(SCHEMAS[name], [[row.get(column) for column in columns] for row in rows])
 
 
 def write_roughened(source_dir: str, target: Path) -> None:
@@ -102,6 +101,15 @@ def write_roughened(source_dir: str, target: Path) -> None:
             pq.write_table(part, folder / f"{number}.parquet")
 
 
+def _arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    records = [
+        {field.name: _convert(value, field.type) for field, value in zip(arrow, row, strict=True)}
+        for row in rows
+    ]
+    return pa.Table.from_pylist(records, arrow)
+
+
 def _convert(value, target: pa.DataType):
     if value is not None and pa.types.is_decimal(target):
         return Decimal(str(value))
