@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.insights.campaigns import campaign_runs, daily_category_revenue
-from tallyhouse.insights.sql import RUNS
+from tallyhouse.functions.dates import month_start
+from tallyhouse.insights.campaigns import RUN, valid_runs
 from tallyhouse.operators import intervals, joins, sets
 from tallyhouse.operators.columns import select_rename, with_constants
+from tallyhouse.operators.keyed import first_per_key
+from tallyhouse.operators.ordering import highest_first
 from tallyhouse.plans.workspace import materialize
 from tallyhouse.seller.feeds import order_rows, sale_rows
 from tallyhouse.sources.datasets import read_dataset, read_datasets
 from tallyhouse.sources.table import no_rows
-from tallyhouse.warehouse import dimensions, direct, star
-from tallyhouse.warehouse.sql import WITH_MARTS
+from tallyhouse.warehouse import dimensions, star
 
 _WITH_CATEGORIES = """
 WITH categories AS (
@@ -79,18 +80,23 @@ ANTI JOIN channel_skus ON lower(trim(ga_sku, ' ')) = lower(trim(sku, ' '))"""
 
 
 def range_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's course: its category's revenue on every day that it ran."""
-    runs = materialize(campaign_runs(read_dataset(spark, data_dir, "advertising")))
-    retail = direct.retail_facts(spark, data_dir, through="price")
-    daily = materialize(daily_category_revenue(retail))
-    return intervals.range_join(runs, daily, on=["category"])
-
-
-RANGE_JOIN = f"""{WITH_MARTS}, {RUNS}
-SELECT runs.*, date, revenue FROM runs
-LEFT JOIN (SELECT category_name, date, coalesce(sum(revenue), 0) AS revenue
-           FROM retail_sales GROUP BY ALL)
-       ON category_name = category AND date BETWEEN start_date AND end_date"""
+    """Every store sale made during a flagship campaign: its category's dearest of that month."""
+    runs = valid_runs(read_dataset(spark, data_dir, "advertising"))
+    by_month = runs.withColumn("month", month_start("start_date"))
+    dearest = first_per_key(by_month, ["category", "month"], [highest_first("total_budget"), *RUN])
+    sales = read_dataset(spark, data_dir, "retail")
+    return intervals.range_join(materialize(dearest.select(*RUN)), sales, on=["category"])
+
+
+RANGE_JOIN = """
+WITH flagships AS (
+    SELECT campaign_id, category, start_date, end_date FROM advertising
+    WHERE campaign_id IS NOT NULL AND category IS NOT NULL AND start_date <= end_date
+    QUALIFY row_number() OVER (
+        PARTITION BY category, date_trunc('month', start_date)
+        ORDER BY total_budget DESC NULLS LAST, campaign_id, start_date, end_date) = 1)
+SELECT flagships.*, retail.* EXCLUDE (category) FROM flagships
+LEFT JOIN retail ON retail.category = flagships.category AND date BETWEEN start_date AND end_date"""
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:

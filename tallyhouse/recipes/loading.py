@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators import constraints, keyed
 from tallyhouse.operators.aggregates import distinct_ids
 from tallyhouse.operators.filters import drop_null_keys
+from tallyhouse.operators.sets import union_by_name
 from tallyhouse.seller.feeds import ORDER_MEASURES, order_rows
 from tallyhouse.sources.datasets import read_dataset, read_datasets
 from tallyhouse.sources.table import no_rows
@@ -70,18 +71,23 @@ APPEND_ROWS = f"{_WITH_ORDERS} SELECT * FROM stored UNION ALL SELECT * FROM newe
 
 
 def guarded_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each project's delivery, unless it reports a product's day twice."""
+    """Upsert each project's delivery, unless it reports a product's day twice; list those too."""
     stored, newest, _ = _orders(spark, data_dir)
-    table, _ = keyed.guarded_upsert(stored, newest, KEY, scope=["project"])
-    return table
+    table, duplicates = keyed.guarded_upsert(stored, newest, KEY, scope=["project"])
+    outputs = {"table": table, "duplicates": duplicates}
+    return union_by_name(rows.withColumn("output", F.lit(name)) for name, rows in outputs.items())
 
 
 GUARDED_UPSERT = f"""{_WITH_ORDERS},
 clean AS (
     SELECT * FROM newest WHERE project NOT IN (
         SELECT project FROM newest GROUP BY project, product_id, order_date HAVING count(*) > 1))
-SELECT * FROM clean
-UNION ALL SELECT * FROM stored ANTI JOIN clean USING (project, product_id, order_date)"""
+SELECT *, 'table' AS output, NULL::BIGINT AS key_rows FROM clean
+UNION ALL
+SELECT *, 'table', NULL FROM stored ANTI JOIN clean USING (project, product_id, order_date)
+UNION ALL
+SELECT *, 'duplicates', count(*) OVER (PARTITION BY project, product_id, order_date) AS key_rows
+FROM newest QUALIFY key_rows > 1"""
 
 
 def restate_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,18 +80,19 @@ WHERE last_updated_date IS NOT NULL AND product_id IS NOT NULL AND channel_id IS
 
 
 def split_on_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel SKUs whose product isn't linked to any shared one."""
+    """The channel SKUs, parted by whether their product is linked to a shared one."""
     skus, master = read_datasets(spark, data_dir, "channel_skus", "product_master")
     products = master.withColumnRenamed("id", "product_id")
-    linked = enrich_left(skus, products, ["tenant", "product_id"])
-    _, unlinked = filters.split_on_null(linked, "cross_project_id")
-    return unlinked.drop("cross_project_id")
+    looked_up = enrich_left(skus, products, ["tenant", "product_id"])
+    linked, unlinked = filters.split_on_null(looked_up, "cross_project_id")
+    linked = columns.with_constants(linked, output="linked")
+    return linked.union(columns.with_constants(unlinked, output="unlinked"))
 
 
 SPLIT_ON_NULL = """
-SELECT listed.* FROM channel_skus AS listed
-LEFT JOIN product_master AS own ON own.tenant = listed.tenant AND own.id = listed.product_id
-WHERE cross_project_id IS NULL"""
+SELECT listed.*, cross_project_id, if(cross_project_id IS NULL, 'unlinked', 'linked') AS output
+FROM channel_skus AS listed
+LEFT JOIN product_master AS own ON own.tenant = listed.tenant AND own.id = listed.product_id"""
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:

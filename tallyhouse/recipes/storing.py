@@ -113,10 +113,10 @@ def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     invalid = validate_batches(lines).where(~F.col("accepted"))
     refused = joins.semi_join(lines, invalid, ["batch_id"])
     log = RejectLog(spark, work_folder(spark, "rejects"))
-    log.append("refused_batches", refused.select("batch_id", "date", "ga_sku", "amount"))
-    return log.read("refused_batches", "date date, ga_sku string, amount decimal(18,4)")
+    log.append("refused_batches", refused)
+    return log.read("refused_batches", refused.drop("batch_id").schema.toDDL())
 
 
 REJECT_LOG = f"""
-SELECT 'refused_batches' AS job, batch_id, date, ga_sku, amount
+SELECT 'refused_batches' AS job, partner_batch.*
 FROM partner_batch JOIN ({PARTNER_BATCH_VALIDATION}) USING (batch_id) WHERE NOT accepted"""
