@@ -1,32 +1,34 @@
 """The command line: one subcommand per job, for a scheduler to call."""
 
 import argparse
+import dataclasses
 import datetime
 import importlib
 import inspect
 import json
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-import tallyhouse
+from tallyhouse.feeds.run import Feeds, landing_of
 from tallyhouse.functions.dates import ReportWindow
 from tallyhouse.operators.aggregates import AGGREGATES
 from tallyhouse.partner.sales import PartnerSales, read_partner_products
 from tallyhouse.recruiting.load import RecruitingTables
 from tallyhouse.reporting.adhoc import Aggregation, Report, export_report
-from tallyhouse.reporting.breakdowns import Scope
+from tallyhouse.reporting.breakdowns import STOCK_DIMENSIONS, Scope
 from tallyhouse.reporting.dashboard import refresh_dashboard
-from tallyhouse.reporting.periods import PRESETS, Period, PeriodChoice
+from tallyhouse.reporting.periods import CUSTOM, PRESETS, Period, PeriodChoice
 from tallyhouse.seller.daily import run_daily
+from tallyhouse.seller.page_store import PageStore
 from tallyhouse.seller.settings import SellerSettings
 from tallyhouse.session import build_session
 from tallyhouse.sources import jdbc
 from tallyhouse.sources.datasets import SCHEMAS, read_dataset
+from tallyhouse.sources.published import Published
 from tallyhouse.sources.table import Table
 from tallyhouse.stock.levels import StockLevels, read_stock_constraints
 from tallyhouse.streaming.jobs import STREAMS, stream_job
@@ -34,11 +36,15 @@ from tallyhouse.warehouse import exchange, marts, refresh, staging, star
 
 Arguments = argparse.Namespace
 
+# The packages whose ``queries`` module the query job offers.
+QUERY_PACKAGES = """feeds insights models partner products recruiting reporting seller stock
+    streaming warehouse""".split()
+
 
 def _staging(spark: SparkSession, args: Arguments) -> Any:
     """Load the three source CSV files into staging tables."""
     load = staging.load_schemaless if args.by_header else staging.load_staging
-    return load(spark, args.input_dir, args.staging_dir, multiline=not args.single_line)
+    return load(spark, args.input_dir, args.staging_dir)
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Any:
@@ -48,13 +54,13 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Any:
 
 def _marts(spark: SparkSession, args: Arguments) -> Any:
     """Build the marts from the star schema and publish them."""
-    return marts.publish_marts(spark, args.warehouse_dir, args.marts_dir, args.only)
+    folders = args.warehouse_dir, args.marts_dir
+    return marts.publish_marts(spark, *folders, args.only, changed_only=args.changed_only)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> Any:
     """Run staging, warehouse and marts, with a folder for each under the root."""
-    multiline = not args.single_line
-    return refresh.refresh(spark, args.input_dir, args.root, args.stages, multiline=multiline)
+    return refresh.refresh(spark, args.input_dir, args.root, args.stages)
 
 
 def _snapshot(spark: SparkSession, args: Arguments) -> Any:
@@ -83,7 +89,7 @@ def _db_extract(spark: SparkSession, args: Arguments) -> Any:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> Any:
     """Store the dashboard's KPI row and breakdown tables."""
-    scope = Scope(args.period, args.channels, args.categories, args.regions, args.campaigns)
+    scope = Scope(**{field.name: getattr(args, field.name) for field in dataclasses.fields(Scope)})
     return refresh_dashboard(spark, args.marts_dir, args.output_dir, scope)
 
 
@@ -103,22 +109,34 @@ def _seller(spark: SparkSession, args: Arguments) -> Any:
     return store.delivery_counts(args.run_dates)
 
 
+def _seller_pages(spark: SparkSession, args: Arguments) -> Any:
+    """Store the second seller platform's products, daily orders and stock."""
+    store = PageStore(spark, args.root, ReportWindow(args.offset, args.period))
+    return store.load(read_dataset(spark, args.data_dir, "api_pages"), args.run_dates)
+
+
+def _feeds(spark: SparkSession, args: Arguments) -> Any:
+    """Load the named partner batches, and the stock counts and recruiting records of some dates."""
+    counts = Feeds(spark, args.root).load(args.data_dir, landing_of(args.batches, args.dates))
+    return {table: numbers._asdict() for table, numbers in counts.items()}
+
+
 def _partner(spark: SparkSession, args: Arguments) -> Any:
     """Load the partner's sales batches."""
-    lines = read_dataset(spark, args.data_dir, "partner_batch")
+    lines = _landed(spark, args, "partner_batch")
     sales = PartnerSales(spark, args.table_dir, args.reject_dir)
     return sales.load(lines, read_partner_products(spark, args.data_dir))
 
 
 def _stock(spark: SparkSession, args: Arguments) -> Any:
     """Load stock counts under the stock table's constraints."""
-    counts = read_dataset(spark, args.data_dir, "stock_levels")
+    counts = _landed(spark, args, "stock_levels")
     return StockLevels(spark, args.root).load(counts, read_stock_constraints(spark, args.data_dir))
 
 
 def _recruiting(spark: SparkSession, args: Arguments) -> Any:
     """Load recruiting records into their four tables."""
-    records = read_dataset(spark, args.data_dir, "recruiting_records")
+    records = _landed(spark, args, "recruiting_records")
     counts = RecruitingTables(spark, args.root).load(records, handoff_dir=f"{args.root}/handoff")
     return {entity: numbers._asdict() for entity, numbers in counts.items()}
 
@@ -140,8 +158,10 @@ def _queries(spark: SparkSession, args: Arguments) -> Any:
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> Any:
-    """List the old versions of a stored table that can be removed."""
-    return Table(spark, args.table_dir).superseded_folders()
+    """List the old versions of a stored table or published output that can be removed."""
+    root, _, name = args.table_dir.rstrip("/").rpartition("/")
+    outputs = Table(spark, args.table_dir), Published(spark, root or ".", name)
+    return [folder for output in outputs for folder in output.superseded_folders()]
 
 
 def _folders(spark: SparkSession, args: Arguments) -> Any:
@@ -150,11 +170,22 @@ def _folders(spark: SparkSession, args: Arguments) -> Any:
     return [f"{args.table_dir}/{folder}" for folder in manifest.folders_of()]
 
 
+def _landed(spark: SparkSession, args: Arguments, dataset: str) -> DataFrame:
+    """A feed's rows of the batches or dates that were asked for; all of them if none were."""
+    rows = read_dataset(spark, args.data_dir, dataset)
+    is_new = getattr(landing_of(args.batches, args.dates), dataset)
+    return rows.where(is_new) if args.batches or args.dates else rows
+
+
+def _date_or_undated(text: str) -> datetime.date | None:
+    return None if text == "undated" else datetime.date.fromisoformat(text)
+
+
 def _period(text: str) -> PeriodChoice:
-    if text in PRESETS:
+    if text in (*PRESETS, CUSTOM):
         return text
-    start, _, end = text.partition("..")
-    return Period(datetime.date.fromisoformat(start), datetime.date.fromisoformat(end))
+    start, end = text.split("..")
+    return Period(*map(datetime.date.fromisoformat, (start or "0001-01-01", end or "9999-12-31")))
 
 
 def _connection(path: str) -> jdbc.Database:
@@ -164,13 +195,11 @@ def _connection(path: str) -> jdbc.Database:
 def _ready_made_queries() -> dict[str, Callable]:
     """The functions of every package's ``queries`` module, as ``package.function``."""
     found = {}
-    for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        if module.name.endswith(".queries"):
-            package = module.name.split(".")[1]
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in functions:
-                if function.__module__ == module.name and not name.startswith("_"):
-                    found[f"{package}.{name}"] = function
+    for package in QUERY_PACKAGES:
+        module = importlib.import_module(f"tallyhouse.{package}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[f"{package}.{name}"] = function
     return found
 
 
@@ -204,16 +233,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    single_line = {"action": "store_true", "help": "no field holds a line break: split large files"}
     job = command(_staging, "input_dir", "staging_dir")
     job.add_argument("--by-header", action="store_true", help="bind columns by name, not position")
-    job.add_argument("--single-line", **single_line)
     command(_warehouse, "staging_dir", "warehouse_dir")
     job = command(_marts, "warehouse_dir", "marts_dir")
     job.add_argument("--only", nargs="+", choices=marts.MARTS, default=marts.MARTS)
+    job.add_argument("--changed-only", action="store_true", help="skip months without new facts")
     job = command(_refresh, "input_dir", "root")
     job.add_argument("--stages", nargs="+", choices=refresh.STAGES, default=refresh.STAGES)
-    job.add_argument("--single-line", **single_line)
     job = command(_snapshot, "warehouse_dir", "export_dir")
     job.add_argument("run_date", type=datetime.date.fromisoformat)
 
@@ -233,11 +260,14 @@ def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) ->
 
 
 def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    period = {"type": _period, "default": "full", "help": f"{', '.join(PRESETS)} or START..END"}
+    choices = f"{', '.join(PRESETS)}, {CUSTOM} or [START]..[END]"
+    period = {"type": _period, "default": "full", "help": choices}
     job = command(_dashboard, "marts_dir", "output_dir")
     job.add_argument("--period", **period)
     for selection in ("--channels", "--categories", "--regions", "--campaigns"):
         job.add_argument(selection, nargs="+", default=())
+    job.add_argument("--campaign-metrics", nargs="+", default=())
+    job.add_argument("--stock-breakdowns", nargs="+", choices=STOCK_DIMENSIONS, default=())
     job = command(_report, "marts_dir", "output_dir")
     job.add_argument("mart", choices=marts.MARTS)
     job.add_argument("--period", **period)
@@ -248,14 +278,25 @@ def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) ->
 
 
 def _add_feed_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    job = command(_seller, "data_dir", "root")
-    job.add_argument("--run-dates", nargs="+", type=datetime.date.fromisoformat, default=())
-    job.add_argument("--offset", type=int, default=ReportWindow.offset)
-    job.add_argument("--period", type=int, default=ReportWindow.period)
+    for seller_job in (_seller_pages, _seller):
+        job = command(seller_job, "data_dir", "root")
+        job.add_argument("--run-dates", nargs="+", type=datetime.date.fromisoformat, default=())
+        job.add_argument("--offset", type=int, default=ReportWindow.offset)
+        job.add_argument("--period", type=int, default=ReportWindow.period)
     job.add_argument("--barcode-projects", nargs="+", default=())
-    command(_partner, "data_dir", "table_dir", "reject_dir")
-    command(_stock, "data_dir", "root")
-    command(_recruiting, "data_dir", "root")
+
+    partner = command(_partner, "data_dir", "table_dir", "reject_dir")
+    stock, recruiting, feeds = (
+        command(j, "data_dir", "root") for j in (_stock, _recruiting, _feeds)
+    )
+    for job in (partner, stock, recruiting, feeds):
+        job.set_defaults(batches=(), dates=())
+    for job in (partner, feeds):
+        job.add_argument("--batches", nargs="+", type=int, help="the partner batches to load")
+    for job in (stock, recruiting, feeds):
+        job.add_argument(
+            "--dates", nargs="+", type=_date_or_undated, help="days to load, or undated"
+        )
     job = command(_stream, "data_dir", "landing_dir", "root")
     job.add_argument("stream", choices=STREAMS)
     job.add_argument("--every", help="keep running and look this often, such as '5 minutes'")

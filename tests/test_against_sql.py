@@ -11,7 +11,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-import tallyhouse
+from tallyhouse import recipes
+from tallyhouse.cli import QUERY_PACKAGES
 from tests.compare import assert_matches_sql, plan_of
 
 # Results must not depend on any of these.
@@ -27,14 +28,15 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython
 
 def stated_queries() -> dict[str, tuple[Callable, str]]:
     """Each function with a constant of its name in capitals, beside it or in its ``sql`` module."""
+    modules = [f"tallyhouse.{package}.queries" for package in QUERY_PACKAGES]
+    modules += [m.name for m in pkgutil.iter_modules(recipes.__path__, "tallyhouse.recipes.")]
     found = {}
-    for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        if module.name.endswith(".queries") or ".recipes." in module.name:
-            statements = vars(importlib.import_module(module.name.replace(".queries", ".sql")))
-            for name, function in vars(importlib.import_module(module.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == module.name
-                if is_own and name.upper() in statements:
-                    found[name] = (function, statements[name.upper()])
+    for module in modules:
+        statements = vars(importlib.import_module(module.replace(".queries", ".sql")))
+        for name, function in vars(importlib.import_module(module)).items():
+            is_own = inspect.isfunction(function) and function.__module__ == module
+            if is_own and name.upper() in statements:
+                found[name] = (function, statements[name.upper()])
     return found
 
 

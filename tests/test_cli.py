@@ -25,27 +25,35 @@ def run(spark, capsys, small_dir, tmp_path):
 
 def test_from_csv_files_to_reports(spark, run, tmp_path):
     write_example_csv(spark, f"{tmp_path}/in")
-    assert run("staging {out}/in {out}/by_name --by-header")["marketplace_sales"] == 3
-    assert run("refresh {out}/in {out} --stages staging --single-line")["staging"]["retail"] == 4
+    by_name = run("staging {out}/in {out}/by_name --by-header")["marketplace_sales"]
+    assert (by_name["rows"], by_name["inferred_types"]["units_sold"]) == (3, "int")
+    assert run("refresh {out}/in {out} --stages staging")["staging"]["retail"] == 4
     assert run("warehouse {out}/staging {out}/warehouse")["fact_retail_sales"] == 3
     assert run("marts {out}/warehouse {out}/marts --only sales_overview") == {"sales_overview": 4}
+    unchanged = run("marts {out}/warehouse {out}/marts --changed-only --only sales_overview")
+    assert unchanged == {"sales_overview": 0}
     assert run("snapshot {out}/warehouse {out}/snapshots 2024-03-04") == 2
-    assert run("dashboard {out}/marts {out}/board --channels retail")["daily_by_channel"] == 2
+    choices = "--period custom --channels retail --stock-breakdowns region --campaign-metrics roi"
+    assert run("dashboard {out}/marts {out}/board " + choices)["daily_by_channel"] == 2
     run(
-        "report {out}/marts {out}/report sales_overview --period 2024-03-02..2024-03-31"
+        "report {out}/marts {out}/report sales_overview --period 2024-03-02.."
         " --filter channel retail marketplace --aggregate sum revenue --group-by channel"
     )
     assert_rows(read_report(spark, f"{tmp_path}/report"), [("retail", 30), ("marketplace", 11)])
-    assert spark.read.parquet(*run("folders {out}/marts/sales_overview")).count() == 4
+    assert spark.read.parquet(f"{tmp_path}/marts/sales_overview").count() == 4
     assert run("superseded {out}/marts/sales_overview") == []
 
 
 def test_feeds(run):
     latest = "--run-dates 2025-03-19 --barcode-projects project4"
     assert run("seller {data} {out}/seller " + latest)["loaded"] > 0
-    assert run("partner {data} {out}/partner {out}/rejects")["sales"] > 0
-    assert run("stock {data} {out}/stock")["stock_levels"] > 0
+    assert run("seller-pages {data} {out}/pages --run-dates 2025-03-19")["stock"] > 0
+    assert run("partner {data} {out}/partner {out}/rejects --batches -1")["inserted"] == 0
+    assert run("partner {data} {out}/partner {out}/rejects")["inserted"] > 0
+    assert run("stock {data} {out}/stock")["inserted"] > 0
     assert run("recruiting {data} {out}/recruiting")["vacancy"]["records_read"] > 0
+    landed = run("feeds {data} {out}/feeds --batches 1 2 --dates 2000-01-01")
+    assert [table for table, counts in landed.items() if counts["input_rows"]] == ["partner_sales"]
 
 
 def test_stream_and_query(spark, run, small_dir, tmp_path):
