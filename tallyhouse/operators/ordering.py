@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import distinct_ids
 from tallyhouse.operators.joins import semi_join
 from tallyhouse.plans.lookups import lookup_join
-from tallyhouse.plans.workspace import materialize, materialize_measuring
+from tallyhouse.plans.workspace import materialize_measuring
 
 # A column name, meaning ascending with nulls last, or an explicit sort expression.
 SortKey = str | Column
@@ -108,14 +108,20 @@ def rank_by_metric(
 ) -> DataFrame:
     """Add 1 plus the number of rows with a higher metric, so that ties share a rank.
 
-    Only the distinct values are ranked, so it is no burden if a third of the rows tie.
+    Each range of the order is ranked by its own task. Ties may be cut between ranges, so it is no
+    burden if a third of the rows have one value.
     """
-    rows = materialize(rows)
-    ties = rows.groupBy(metric).agg(F.count("*").alias("_ties"))
-    order = [highest_first(metric, nulls_first=nulls_first)]
-    through = running_totals(ties, order, {name: F.col("_ties")})
-    ranks = through.select(metric, (F.col(name) - F.col("_ties") + 1).alias(name))
-    return lookup_join(rows, ranks, [metric], nulls_match=True)
+    order = highest_first(metric, nulls_first=nulls_first)
+    ranged, is_split = _cut_into_ranges(rows, [order, F.xxhash64(*rows.columns)])
+    within = F.rank().over(Window.partitionBy("_range").orderBy(order)).cast("bigint")
+    ranked = ranged.withColumn(name, within)
+    if not is_split:
+        return ranked.drop("_range")
+
+    value = F.struct(F.col(metric).isNull() == nulls_first, metric)
+    joined = lookup_join(ranked, _range_ranks(ranged, value), ["_range"])
+    rank = F.when(F.col(name) == 1, F.col("_top_rank")).otherwise(F.col("_before") + F.col(name))
+    return joined.withColumn(name, rank).drop("_range", "_before", "_top_rank")
 
 
 def dimension_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -143,3 +149,22 @@ def _cut_into_ranges(rows: DataFrame, order: Sequence[SortKey]) -> tuple[DataFra
     # Range bounds come from a sample, so they must be fixed before two plans rely on them.
     ranged, seen = materialize_measuring(numbered, last_range=F.max("_range"))
     return ranged, bool(seen["last_range"])
+
+
+def _range_ranks(ranged: DataFrame, value: Column) -> DataFrame:
+    """Per range of a descending order: the rows ``_before`` it, and the rank of its top value.
+
+    That value may have begun earlier, as the top or the bottom value of another range.
+    """
+    ties = ranged.groupBy("_range", value.alias("value")).count()
+    size, bottom = F.sum("count"), F.min(F.struct("value", "count"))
+    through = F.sum(size).over(Window.orderBy("_range"))
+    ends = F.array(
+        F.struct(F.max("value").alias("value"), (through - size).alias("_before")),
+        F.struct(bottom["value"].alias("value"), (through - bottom["count"]).alias("_before")),
+    )
+    edges = ties.groupBy("_range").agg(ends.alias("ends")).select("_range", F.posexplode("ends"))
+    rank = F.min("col._before").over(Window.partitionBy("col.value")) + 1
+    return edges.withColumn("_top_rank", rank).where("pos = 0").select(
+        "_range", "col._before", "_top_rank"
+    )
