@@ -1,9 +1,4 @@
-"""CSV sources.
-
-A first pass over the lines counts their quotes. It refuses a file in which a quote stays open,
-which a parser would take for one long last value. It also tells whether any value holds a line
-break: if none does, large files are split among tasks; otherwise each file is read by one.
-"""
+"""CSV sources. A file of any size is read by many tasks, and one with an open quote by none."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,11 +14,12 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tallyhouse.errors import MalformedFileError, MissingColumnsError
+from tallyhouse.errors import MissingColumnsError
 from tallyhouse.functions import evaluated_once
 from tallyhouse.functions.payloads import delimited_fields
 from tallyhouse.operators.sets import union_by_name
 from tallyhouse.sources import files
+from tallyhouse.sources.csv_quotes import splittable
 from tallyhouse.sources.formats import CSV
 
 # Spark's CSV parser would take "1,5" for 15 and "2024" for a date, so we convert these ourselves.
@@ -56,7 +52,7 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Empty fields are null, quoted or not. The files of a folder must all have the same header.
     """
-    return _header_reader(spark, path).option("inferSchema", True).load(path)
+    return _header_reader(spark, path).option("inferSchema", True).load()
 
 
 def csv_scan_by_header(spark: SparkSession, path: str, target: str) -> HeaderScan:
@@ -67,7 +63,7 @@ def csv_scan_by_header(spark: SparkSession, path: str, target: str) -> HeaderSca
     type would lose leading zeros and cents and would place clock times in a zone.
     """
     wanted, reader = StructType.fromDDL(target), _header_reader(spark, path)
-    inferred = reader.option("inferSchema", True).load(path)
+    inferred = reader.option("inferSchema", True).load()
     if missing := [name for name in wanted.names if name not in inferred.columns]:
         raise MissingColumnsError(path, missing)
     if unknown := [name for name in inferred.columns if name not in wanted.names]:
@@ -91,7 +87,7 @@ def csv_scan_delimited(
     Each path is a file, or a folder of files with one header, and holds one record per line.
     """
     return union_by_name(
-        _header_reader(spark, path).option("sep", separator).load(path) for path in paths
+        _header_reader(spark, path).option("sep", separator).load() for path in paths
     )
 
 
@@ -128,7 +124,7 @@ def _load_strictly(reader: DataFrameReader, path: str, schema: StructType) -> Da
         failure = F.raise_error(F.concat(F.lit(f"{path}: malformed {field.name}: "), field.name))
         return F.when(F.isnotnull(field.name), F.coalesce(_converted(field), failure))
 
-    rows = reader.schema(StructType(as_read)).load(path)
+    rows = reader.schema(StructType(as_read)).load()
     return rows.withColumns({field.name: value(field) for field in checked})
 
 
@@ -140,21 +136,11 @@ def _converted(field: StructField) -> Column:
     return text.try_cast(field.dataType)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes. Raises ``MalformedFileError`` if a file does."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    uneven = spark.read.text(path).where(quotes % 2 == 1).groupBy("_metadata.file_path").count()
-    is_open = F.col("count") % 2 == 1
-    count, unclosed = uneven.agg(F.count("*"), F.min(F.when(is_open, F.col("file_path")))).first()
-    if unclosed:
-        raise MalformedFileError(f"{unclosed} is malformed: a quote is never closed")
-    return count > 0
-
-
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no CSV input at {path}")
-    return CSV.reader(spark).option("multiLine", _has_quoted_line_breaks(spark, path))
+    layout = splittable(spark, path)
+    return CSV.reader(spark).options(path=layout.path, **layout.options)
 
 
 def _header_reader(spark: SparkSession, path: str) -> DataFrameReader:

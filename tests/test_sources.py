@@ -1,5 +1,7 @@
 """Files, stored tables and databases. The malformed files here are made up for the tests."""
 
+import csv
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -86,6 +88,25 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, confi
     assert_rows(rows, [('a "b", c', 1), ("", None)] * 3000)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_with_quoted_line_breaks_are_split_too(spark, tmp_path, configure, line_end):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    texts = [*AWKWARD_TEXT, "\n\n", 'a\n"b"\n' * 5] * 15 + ["many blocks\n" * 300, "last"]
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator=line_end)
+            writer.writerows([("key", "value", "again"), *rows])
+    # Whether split or not, a file's own line end is a line feed inside a value.
+    rows = [(key.replace(line_end, "\n"), n, key.replace(line_end, "\n")) for key, n, _ in rows]
+    schema = f"{PAIRS}, again string"
+    typed = csv_files.csv_scan_typed(spark, str(tmp_path), schema)
+    assert typed.select(F.spark_partition_id()).distinct().count() > 10
+    assert_rows(typed, rows * 2)
+    by_header = csv_files.csv_scan_by_header(spark, f"{tmp_path}/a.csv", schema).rows
+    assert_rows(by_header, [(key or None, value, key or None) for key, value, _ in rows])
+
+
 @pytest.mark.parametrize(
     "content, error",
     [
