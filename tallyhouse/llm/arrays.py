@@ -24,6 +24,8 @@ def text_slices(
         cuts = np.flatnonzero(run_starts(offsets_of(lengths)[:-1] // max_bytes))
         for start, end in pairwise([*cuts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers are reused, and Arrow would keep all that this task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -94,12 +94,12 @@ def remove_repeated_chunks(
     found = F.col(name)
     same_document = (F.col("doc_id") == found["doc_id"]) & (version == found["version"])
     joined = docs.join(repeats.select(F.struct("*").alias(name)), same_document, "left")
-    cut = F.arrow_udf(_cut_lines, "struct<text: string, removed: bigint>")
+    # Spark would copy a deterministic function into any later filter, with more workers for it.
+    cut = F.arrow_udf(_cut_lines, "struct<text: string, removed: bigint>").asNondeterministic()
     # Only the texts that lose lines are sent to Python.
-    result = cut(F.when(found.isNotNull(), F.col("text")), found["spans"])
-    return joined.withColumns(
-        {"text": F.coalesce(result["text"], "text"), count_as: result["removed"]}
-    ).drop(name)
+    edited = joined.withColumn(name, cut(F.when(found.isNotNull(), F.col("text")), found["spans"]))
+    results = {"text": F.coalesce(found["text"], "text"), count_as: found["removed"]}
+    return edited.withColumns(results).drop(name)
 
 
 def _suspects(texts: DataFrame, chunking: Chunking, step: Store) -> DataFrame:

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import offsets_of, owners, pack, ranges, text_slices, unpack
 
 TOKEN = np.dtype("<u4")
-# The more text is tokenized at once, the more often its words repeat.
-BATCH_BYTES = 16 << 20
+# So much text is tokenized at once. Words repeat within it, but it takes twenty times the memory.
+BATCH_BYTES = 3 << 20
 # Text that runs for longer than this without a space is left to ``tokenizers``, which takes any.
 LONG_CHUNK_BYTES = 4096
 
