@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.shingles import shared_sets
-from tallyhouse.llm.tables import Store, scratch, store, without_documents
+from tallyhouse.llm.tables import Store, per_document, scratch, store, without_documents
 from tallyhouse.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -68,7 +68,7 @@ def drop_near_duplicates(
     """Keep the document with the lowest id of each component, with all its columns."""
     components = jaccard_components(docs, width, threshold)
     copies = components.where(F.col("doc_id") != F.col("component_id"))
-    return without_documents(docs, copies)
+    return without_documents(docs, per_document(copies))
 
 
 def _components(sets: DataFrame, limit: Fraction, step: Store) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import text_slices
-from tallyhouse.llm.tables import Store, scratch, spare_name, store
+from tallyhouse.llm.tables import Store, per_document, scratch, spare_name, store
 
 # The rolling hash is a polynomial in BASE modulo this prime.
 MODULUS = (1 << 61) - 1
@@ -87,13 +87,14 @@ def remove_repeated_chunks(
     version = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), version.alias("version"), "text").dropna()
     with scratch(docs.sparkSession, "line-dedup") as step:
-        suspects = texts.join(_suspects(texts, chunking, step), DOCUMENT)
+        suspects = texts.join(per_document(_suspects(texts, chunking, step)), DOCUMENT)
         repeats = store(_later_occurrences(suspects, chunking, step), "repeats")
 
     name = spare_name(docs, "repeats")
     found = F.col(name)
     same_document = (F.col("doc_id") == found["doc_id"]) & (version == found["version"])
-    joined = docs.join(repeats.select(F.struct("*").alias(name)), same_document, "left")
+    edits = per_document(repeats.select(F.struct("*").alias(name)))
+    joined = docs.join(edits, same_document, "left")
     # Spark would copy a deterministic function into any later filter, with more workers for it.
     cut = F.arrow_udf(_cut_lines, "struct<text: string, removed: bigint>").asNondeterministic()
     # Only the texts that lose lines are sent to Python.

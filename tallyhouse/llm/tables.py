@@ -62,6 +62,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark small rows about a share of all documents, which are to be joined to their texts.
+
+    They grow with the corpus and so aren't broadcast. Hashing them by partition spares the sort of
+    the texts that a merge join would need.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` isn't in ``unwanted``. Null counts as an id."""
     name = spare_name(docs, "unwanted")
