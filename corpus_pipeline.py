@@ -1,19 +1,24 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return documents again, with the columns that they were given.
+but the last return documents again, with the columns that they were given. As a job::
+
+    spark-submit corpus_pipeline.py DATA_DIR SEQUENCES_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.line_dedup import remove_repeated_chunks
-from tallyhouse.llm.packing import pack_pieces
+from tallyhouse.llm.packing import assemble_sequences, pack_pieces
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import training_pieces
 from tallyhouse.llm.tables import read_table, scratch, spare_name, store
+from tallyhouse.session import build_session
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +82,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             write = store if name == STAGES[-1][0] else step
             docs = write(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline on a data folder, and write its sequences to a new folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("sequences_dir")
+    args = parser.parse_args(arguments)
+    pieces = run(build_session("corpus pipeline"), args.data_dir)
+    assemble_sequences(pieces).write.parquet(args.sequences_dir)
+
+
+if __name__ == "__main__":
+    main()
