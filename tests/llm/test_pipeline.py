@@ -55,5 +55,8 @@ def test_each_stage_drops_only_its_own_faults(spark, folder):
     assert by_id(corpus_pipeline.packing(spark, docs, data_dir), "ids").keys() == left.keys()
 
 
-def test_no_documents(spark, folder):
-    assert_rows(corpus_pipeline.run(spark, folder({})), [])
+def test_no_documents(spark, folder, tmp_path):
+    corpus_pipeline.main([folder({}), f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert sequences.columns == ["sequence_id", "ids", "doc_ids", "lengths"]
+    assert_rows(sequences, [])
