@@ -24,6 +24,7 @@ from tallyhouse.recruiting.load import RecruitingTables
 from tallyhouse.sources.datasets import read_dataset
 
 REPORT_TIME = datetime.datetime(2025, 3, 19, tzinfo=datetime.UTC)
+RECORD_COUNTS = ("records_read", "dropped_records", "rejected_records")
 
 
 def recruiting_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def recruiting_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
         measured = counts[entity.name]._asdict()
         return tables.read(entity).agg(
             F.lit(entity.name).alias("entity"),
-            *[F.lit(count).cast("bigint").alias(name) for name, count in measured.items()],
+            *[F.lit(measured[name]).cast("bigint").alias(name) for name in RECORD_COUNTS],
             F.count("*").alias("stored_rows"),
         )
 
