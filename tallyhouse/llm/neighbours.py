@@ -99,12 +99,15 @@ def nearest_neighbours(
 
 
 class _Shard:
-    """One shard's vectors, and its trees as a single sorted array of tree number and hash string."""
+    """One shard's vectors, and its trees as one sorted array of tree number and hash string."""
 
     def __init__(self, row: pa.StructScalar, trees: int):
         self.ids = _field(row, "ids", np.int64)
         self.matrix = _field(row, "matrix", np.float64).reshape(len(self.ids), -1)
-        self.radius = math.sqrt(np.einsum("ij,ij->i", self.matrix, self.matrix).max())
+        # Candidates are screened in single precision. Two cosines that differ by less than
+        # ``rounding`` may be in the wrong order, so all such contenders are scored exactly.
+        self.scaled = (self.matrix / np.linalg.norm(self.matrix, axis=1).max()).astype(np.float32)
+        self.rounding = 2 * (self.matrix.shape[1] + 2) * np.finfo(np.float32).eps
         self.roots = np.arange(trees) << HASH_BITS
         strings = _field(row, "strings", np.uint32).reshape(trees, -1)
         self.keys = (self.roots[:, None] + strings).ravel()
@@ -114,7 +117,8 @@ class _Shard:
         ids = _field(row, "query_ids", np.int64)
         queries = _field(row, "queries", np.float64).reshape(len(ids), -1)
         strings = _field(row, "query_strings", np.uint32).reshape(len(ids), -1)
-        best, scores = zip(*[self.search(*query, k, recall) for query in zip(ids, queries, strings)])
+        found = [self.search(*query, k, recall) for query in zip(ids, queries, strings)]
+        best, scores = zip(*found)
         return pa.record_batch(
             {
                 "query_id": np.repeat(ids, [len(rows) for rows in best]),
@@ -127,22 +131,35 @@ class _Shard:
         self, query_id: int, query: np.ndarray, strings: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows and scores of the ``k`` best candidates."""
-        keys = self.roots + strings
+        direction = (query / math.sqrt(query @ query)).astype(np.float32)
+        rows = self._ascend(self.ids == query_id, direction, self.roots + strings, k, recall)
+        scores = np.einsum("ij,j->i", self.matrix[rows], query)
+        order = np.lexsort((self.ids[rows], -scores))[:k]
+        return rows[order], scores[order]
+
+    def _ascend(
+        self, seen: np.ndarray, direction: np.ndarray, keys: np.ndarray, k: int, recall: float
+    ) -> np.ndarray:
+        """Mark the rows met on the way up as ``seen``, and return those that may be the best."""
         depth = self._descend(keys, OPENING_CANDIDATES * k)
-        low = high = self._subtrees(keys, depth)[0]
-        seen = self.ids == query_id
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
+        low = high = np.searchsorted(self.keys, keys)
+        rows, cosines, last = np.zeros(0, np.int64), np.zeros(0, np.float32), -1.0
         while True:
             wider_low, wider_high = self._subtrees(keys, depth)
-            added = ranges(np.r_[wider_low, high], np.r_[low - wider_low, wider_high - high])
-            low, high, before = wider_low, wider_high, seen.copy()
-            seen[self.leaves[added]] = True
-            fresh = np.flatnonzero(seen ^ before)
-            products = np.einsum("ij,j->i", self.matrix.take(fresh, axis=0), query)
-            best, scores = self._top(np.r_[best, fresh], np.r_[scores, products], k)
-            if depth == 0 or len(best) == k and self._chance(query, scores[-1], depth) > recall:
-                return best, scores
-            depth -= 1
+            lengths = np.concatenate([low - wider_low, wider_high - high])
+            before = seen.copy()
+            seen[self.leaves[ranges(np.concatenate([wider_low, high]), lengths)]] = True
+            low, high, fresh = wider_low, wider_high, np.flatnonzero(seen ^ before)
+            rows = np.concatenate([rows, fresh])
+            cosines = np.concatenate([cosines, self.scaled.take(fresh, axis=0) @ direction])
+            if len(rows) >= k:
+                last = np.partition(cosines, -k)[-k] - self.rounding
+                rows, cosines = rows[cosines >= last], cosines[cosines >= last]
+            needed = self._needed_depth(last, recall)
+            if depth <= needed:
+                return rows
+            # Nearer vectors will turn up and shorten the way, so only half of it is gone at once.
+            depth = (depth + needed) // 2
 
     def _subtrees(self, keys: np.ndarray, depth: int) -> np.ndarray:
         """In each tree, where the strings that share ``depth`` bits with its key start and end."""
@@ -159,18 +176,11 @@ class _Shard:
             low, high = (middle, high) if (ends - starts).sum() >= wanted else (low, middle - 1)
         return low
 
-    def _top(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(rows) > k:
-            contenders = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contenders], scores[contenders]
-        order = np.lexsort((self.ids[rows], -scores))[:k]
-        return rows[order], scores[order]
-
-    def _chance(self, query: np.ndarray, score: float, depth: int) -> float:
-        """How likely a vector with this score shares ``depth`` bits with the query in some tree."""
-        cosine = score / (self.radius * math.sqrt(query @ query))
-        same_bit = 1 - math.acos(max(-1.0, min(cosine, 1.0))) / math.pi
-        return 1 - (1 - same_bit**depth) ** len(self.roots)
+    def _needed_depth(self, cosine: float, recall: float) -> int:
+        """The longest prefix that a vector at this angle shares in some tree, with that chance."""
+        same_bit = 1 - math.acos(max(cosine, -1.0)) / math.pi
+        per_tree = 1 - (1 - recall) ** (1 / len(self.roots))
+        return int(math.log(per_tree, same_bit)) if same_bit > 0 else 0
 
 
 def _deal(vectors: DataFrame, rows_per_part: int) -> tuple[GroupedData, int]:

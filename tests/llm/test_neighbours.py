@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import neighbours, queries
@@ -45,25 +44,34 @@ def test_recall_over_shards_and_blocks_with_unequal_norms(frame, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 40)
     matrix = clustered(3000) * np.random.default_rng(2).lognormal(size=(3000, 1)).astype(np.float32)
     vectors = frame(VECTORS, *enumerate(matrix.tolist()))
-    found = nearest_neighbours(build_forest(vectors, shard_size=700), vectors.where("vec_id % 20 = 0"), 10)
+    found = nearest_neighbours(
+        build_forest(vectors, shard_size=700), vectors.where("vec_id % 20 = 0"), 10
+    )
     assert recall_of(rows_of(found), matrix, k=10) >= 0.95
 
 
-def test_clustered_vectors_are_found_among_few_candidates(frame, monkeypatch):
-    matrix, scored = clustered(4000), []
+def test_clustered_vectors_are_found_among_few_candidates(frame):
+    matrix = clustered(4000)
     forest = build_forest(frame(VECTORS, *enumerate(matrix.tolist())))
-    row = pa.Table.to_struct_array(forest.rows.toArrow())[0]
-    shard, top = neighbours._Shard(row, forest.trees), neighbours._Shard._top
-    monkeypatch.setattr(shard, "_top", lambda rows, *rest: scored.extend(rows) or top(shard, rows, *rest))
-    strings = neighbours._hash_strings(shard.matrix[:1], np.zeros(1), forest.trees, forest.seed)
-    best, _ = shard.search(0, shard.matrix[0], strings[0], k=10, recall=0.99)
-    assert set(best) == set(np.argsort(-(matrix @ matrix[0]))[1:11])
-    assert len(set(scored)) < 0.05 * len(matrix)
+    shard = neighbours._Shard(forest.rows.toArrow().to_struct_array()[0], forest.trees)
+    (strings,) = neighbours._hash_strings(shard.matrix[:1], np.zeros(1), forest.trees, forest.seed)
+    seen = shard.ids == 0
+    best = shard._ascend(seen, matrix[0], shard.roots + strings, k=10, recall=0.99)
+    assert set(best) >= set(np.argsort(-(matrix @ matrix[0]))[1:11])
+    assert seen.mean() < 0.05
+
+
+def test_scores_that_differ_only_in_double_precision_are_told_apart(frame):
+    vectors = frame(VECTORS, (0, [1.0, 1.0]), *[(n, [1.0, n * 1e-12]) for n in range(1, 50)])
+    found = nearest_neighbours(build_forest(vectors), vectors.where("vec_id = 0"), 2)
+    assert_rows(found.drop("score"), [(0, 1, 49), (0, 2, 48)])
 
 
 def test_ties_in_a_crowd_of_copies_go_to_the_lowest_ids(frame):
     vectors = frame(VECTORS, *[(n, [0.6, 0.8]) for n in range(500)])
-    found = nearest_neighbours(build_forest(vectors, shard_size=100), vectors.where("vec_id = 1"), 3)
+    found = nearest_neighbours(
+        build_forest(vectors, shard_size=100), vectors.where("vec_id = 1"), 3
+    )
     assert_rows(found.drop("score"), [(1, 1, 0), (1, 2, 2), (1, 3, 3)])
 
 
