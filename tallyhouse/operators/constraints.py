@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tallyhouse.operators.filters import drop_null_keys, split_on_null
 from tallyhouse.operators.joins import enrich_left, semi_join
 from tallyhouse.operators.keyed import repeated_keys, unseen_rows
 from tallyhouse.operators.sets import count_copies, subtract_copies, union_by_name
+from tallyhouse.plans.concurrency import run_together
+from tallyhouse.plans.lookups import Lookup
 from tallyhouse.plans.workspace import materialize
 
 
@@ -78,8 +81,13 @@ def _row_rules(rows: DataFrame, constraints: Constraints) -> tuple[DataFrame, di
     broken = {f"not_null:{name}": F.col(name).isNull() for name in constraints.not_null}
     for name, limit in constraints.max_length.items():
         broken[f"max_length:{name}"] = F.length(name) > limit
-    for name, allowed in constraints.foreign.items():
-        known = allowed.toDF(name).distinct().withColumn(f"_known_{name}", F.lit(True))
+    lookups = {
+        name: partial(
+            Lookup, allowed.toDF(name).distinct().withColumn(f"_known_{name}", F.lit(True))
+        )
+        for name, allowed in constraints.foreign.items()
+    }
+    for name, known in run_together(rows.sparkSession, lookups).items():
         rows = enrich_left(rows, known, [name])
         broken[f"foreign_key:{name}"] = F.col(name).isNotNull() & F.col(f"_known_{name}").isNull()
     return rows, broken

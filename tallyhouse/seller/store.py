@@ -18,13 +18,13 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.columns import with_constants
-from tallyhouse.operators.joins import anti_join, enrich_left
+from tallyhouse.operators.joins import anti_join, enrich_left, semi_join
 from tallyhouse.operators.keyed import upsert_latest
 from tallyhouse.operators.sets import COPIES, expand_copies, union_by_name
 from tallyhouse.plans.concurrency import run_together
@@ -91,9 +91,11 @@ class SellerStore:
         return entries.agg(*counts).first().asDict()
 
     def write_unknown_skus(self, orders: OrdersFeed, known: Lookup) -> int:
-        """List the loaded order rows with unregistered SKUs, per project, channel and run date."""
+        """List the loaded order rows with unregistered SKUs, per project, channel and month."""
         unknown = skus.unknown_sku_orders(orders.guarded.accepted, known)
-        return self._keep("unknown_skus", unknown, orders)
+        channel = F.lit(self._settings.channel_name)
+        folder = F.concat_ws("_", "project", channel, month_start("run_date"))
+        return self._keep("unknown_skus", unknown, orders, folder)
 
     def write_sku_statistics(self, orders: OrdersFeed, known: Lookup) -> int:
         """Publish the SKU match statistics of each delivery."""
@@ -196,11 +198,22 @@ class SellerStore:
         recounted = {"inserted_rows": inserted, "updated_rows": updated}
         return enrich_left(later.rows, firsts, DELIVERY).withColumns(recounted).drop("count")
 
-    def _keep(self, name: str, rows: DataFrame, feed: Feed) -> int:
-        """Store ``rows``, even none, in place of what the feed's deliveries wrote there before."""
-        delivery = F.concat_ws("_", "project", F.lit(self._settings.channel_name), "run_date")
-        table = Table(self._spark, f"{self._root}/{name}", partition=delivery)
-        return table.replace_partitions(rows, table.partitions_of(feed.deliveries))
+    def _keep(self, name: str, rows: DataFrame, feed: Feed, partition: Column | None = None) -> int:
+        """Store ``rows``, even none, in place of what the feed's deliveries wrote there before.
+
+        The table is kept by month, unless another ``partition`` is given. Returns the new rows.
+        """
+        partition = month_start("run_date") if partition is None else partition
+        table = Table(self._spark, f"{self._root}/{name}", partition)
+        if not table.exists():
+            return table.replace(rows)
+        touched, deliveries = table.partitions_of(feed.deliveries), feed.deliveries
+        stored = table.read(touched)
+        if semi_join(stored, deliveries, DELIVERY).isEmpty():
+            return table.append(rows)
+        new = Lookup(rows)
+        table.replace_partitions(anti_join(stored, deliveries, DELIVERY).union(new.rows), touched)
+        return new.count
 
     def _upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
         table = Table(self._spark, f"{self._root}/{name}")

@@ -31,6 +31,8 @@ from tallyhouse.sources import files
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MANIFEST = "_manifest.json"
+# The manifest says that a write is complete, so Spark's own marker file isn't needed.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _PART = "part"
 _WHOLE_TABLE = ""
 
@@ -183,7 +185,9 @@ class Table:
         rows = self._labelled(rows) if partitioned else rows
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(path, partitionBy=[_PART] if partitioned else None)
+        counted.write.options(**_NO_MARKER).parquet(
+            path, partitionBy=[_PART] if partitioned else None
+        )
         return written.get["rows"]
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
