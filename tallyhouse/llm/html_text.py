@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.html_styles import MAY_HIDE, apply_styles
 from tallyhouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, TABLE_PARTS, Element, parse
 
 # Elements whose content a browser doesn't show.
@@ -27,9 +28,7 @@ PREFORMATTED = frozenset(["listing", "pre", "textarea", "xmp"])
 SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table"}
 ON_OWN_LINES = BLOCKS | TABLE_PARTS | PREFORMATTED | {"optgroup", "option"}
 INDENTED = frozenset(["blockquote", "dd"])
-HIDING_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z]+)")
 VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
-MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 
 INDENT = "  "
@@ -60,6 +59,8 @@ def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
 def render_page(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     root = parse(html)
+    if MAY_HIDE.search(html):
+        apply_styles(root)
     titles = (child for child in root.children if getattr(child, "tag", "") == "title")
     title = next((WHITE_SPACE.sub(" ", "".join(t.children)).strip(" ") for t in titles), None)
     return title, "\n".join(_Flow().of_children(root, shown=True))
@@ -164,13 +165,9 @@ def _visibility(element: Element, inherited: bool) -> bool | None:
     """Whether an element's own text shows, or None if nothing in it can."""
     if element.tag in INVISIBLE or (element.tag == "dialog" and "open" not in element.attributes()):
         return None
-    if not element.source or not MAY_HIDE.search(element.source):
-        return inherited
-    attributes = element.attributes()
-    style = dict(HIDING_STYLE.findall(attributes.get("style", "").lower()))
-    if style.get("display", "none" if "hidden" in attributes else "") == "none":
+    if element.style.get("display") == "none":
         return None
-    return VISIBILITY.get(style.get("visibility"), inherited)
+    return VISIBILITY.get(element.style.get("visibility"), inherited)
 
 
 def _number(element: Element, attribute: str, default: int) -> int:

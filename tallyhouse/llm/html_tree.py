@@ -53,11 +53,12 @@ RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for ta
 class Element:
     """A tag, the source text of its attributes, and its children: elements and decoded text."""
 
-    __slots__ = ("tag", "source", "children")
+    __slots__ = ("tag", "source", "children", "style")
 
     def __init__(self, tag: str, source: str = ""):
         self.tag, self.source = tag, source
         self.children: list[Element | str] = []
+        self.style: dict[str, str] = {}
 
     def attributes(self) -> dict[str, str]:
         """The values by lower-case name. Of repeated names the first counts."""

@@ -33,6 +33,23 @@ RENDERINGS = {
     "<p class=hidden aria-hidden=true>a<template><p>b</template><dialog>c</dialog>": "a",
     "<span hidden><div>a</span>b</div>c": "c",
     "<svg><title/><text>a</text></svg>b": "ab",
+    # Style sheets
+    "<style>.x,#y,I{display:none}</style>a<b class='w x'>b</b><b id=y>c</b><i>d</i><b id=Y>e": "ae",
+    "<b class=x>a</b><i class=x>b</i><style>/* i{display:none} */ b.x { DISPLAY: None": "b",
+    "<style>#y{display:inline}.x{display:none}</style><b class=x id=y>a</b><b class=x>b": "a",
+    "<style>.x{display:none}.y{display:inline}.z{display:none}</style>"
+    "<b class='y x'>a</b><b class='z y'>b": "a",
+    "<style>b{display:none}i{display:none!important}</style>"
+    "<b style=display:inline>a</b><i style=display:inline>b": "a",
+    "<style>p{visibility:hidden}b{visibility:visible}i{display:inline}</style>"
+    "<i hidden>a</i><p>b<b>c": "a\n\nc",
+    "<b style='display:none;display:inline'>a</b><b style='display:none!important;display:x'>b": "a",
+    # Rules that can't be decided keep the text
+    "<style>@media print{b{display:none}}i:hover,p i,i[x],i:not(b,u){display:none}</style>"
+    "<style media=print>u{display:none}</style><b>a</b><i>b</i><u>c": "abc",
+    "<style>@import 'x';b,i,u{display:none}p>b{display:inline}@media (width>9px){i{display:inline}}"
+    "</style><p><b>a</b><i>b</i><u>c": "ab",
+    "<noscript><style>b{display:none}</style></noscript><style>body{display:none}</style><b>a": "a",
     # Lists
     "<ul><li>a<br>b<ul><li>c<li>d</ul><li>e</ul>f": "- a\n  b\n  - c\n  - d\n- e\n\nf",
     "<ol start=9><li>a<li hidden>x<li>b<br>c<li value=2>d": "9. a\n10. b\n    c\n2. d",
@@ -65,6 +82,12 @@ def test_any_tag_soup_keeps_each_word_once(parts):
     assert sorted(re.findall(r"w\d+", render_page(html)[1])) == sorted(re.findall(r"w\d+", html))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}()[],;:.#*>@ /b", "display:block", "visibility:visible"])))
+def test_any_style_sheet_that_hides_nothing_keeps_the_text(parts):
+    assert render_page(f"<style>{''.join(parts)}</style><b class=b>word")[1] == "word"
+
+
 @pytest.mark.parametrize(
     "opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>", "</p>"]
 )
