@@ -1,4 +1,4 @@
-"""Remove passages of several lines that the corpus repeats, by content-defined chunking.
+"""Remove passages of whole lines that the corpus repeats, by content-defined chunking.
 
 A rolling hash over the hashes of the last few lines decides whether a boundary follows. A passage
 is thus cut at the same places wherever it stands and whatever was inserted before it
@@ -36,6 +36,7 @@ class Chunking:
     spacing: int = 100  # bytes between boundaries, on average
     min_lines: int = 2
     min_bytes: int = 100  # shorter chunks repeat by chance
+    line_words: int = 50  # a line of more words is an unwrapped paragraph, and counts as several
 
     def boundaries(self, lines: list[bytes]) -> list[int]:
         """Before which of these non-blank lines a boundary lies, with the start and the end.
@@ -62,9 +63,15 @@ class Chunking:
         sizes = [0, *accumulate(len(lines[number]) for number in filled)]
         cuts = self.boundaries([lines[number] for number in filled])
         for start, end in [*pairwise(cuts), *zip(cuts, cuts[2:])]:
-            if end - start >= self.min_lines and sizes[end] - sizes[start] >= self.min_bytes:
+            if sizes[end] - sizes[start] < self.min_bytes:
+                continue
+            if end - start >= self.min_lines or self.is_paragraph(lines[filled[start]]):
                 yield filled[start], filled[end - 1] + 1
 
+    def is_paragraph(self, line: bytes) -> bool:
+        """Whether a line is long enough to be a passage by itself."""
+        return len(line.split(maxsplit=self.line_words)) > self.line_words
+
     def context(self, lines: list[bytes]) -> list[bytes]:
         """The first of these lines that are too short to be sure of a boundary."""
         return list(takewhile(lambda line: len(line) < self.spacing, lines))
@@ -78,7 +85,8 @@ def remove_repeated_chunks(
     A chunk goes if an equal one stands earlier, by ``doc_id`` and line, in any document. The short
     lines around it go too as far as they equal those around the first, so that a passage goes whole
     although it may start and end between boundaries. Every line's first occurrence stays. So does a
-    line that repeats on its own, and a passage too short to hold a chunk. Lines end at line feeds.
+    line of up to ``line_words`` words that repeats on its own, and a passage too short to hold a
+    chunk. Lines end at line feeds, and are kept or cut whole.
 
     A text that loses all its lines becomes empty. Rows with a null id or text take no part and
     stay as they are. Rows equal in id and text are one document, and all get its result. Other

@@ -27,7 +27,7 @@ def test_an_inserted_line_moves_only_the_nearest_boundaries():
     assert min(map(len, before)) == 2 and set().union(*before) == set(original)
 
 
-def test_two_shared_paragraphs_always_go_and_one_never_does(frame):
+def test_two_shared_lines_of_thirty_words_always_go_and_one_never_does(frame):
     first, second, third = (prose(30, seed) for seed in (1, 2, 3))
     own = {n: [prose(n, 10 + n), third, prose(n, 50 + n)] for n in range(1, 30)}
     docs = frame(
@@ -37,6 +37,16 @@ def test_two_shared_paragraphs_always_go_and_one_never_does(frame):
     assert [n for n, parts in own.items() if result[n] != text(parts, [f"end {n}"])] == [1]
 
 
+def test_a_shared_line_goes_by_itself_if_it_has_over_fifty_words(frame):
+    notice, paragraph = prose(50, 1), prose(51, 2)
+    own = {n: [prose(9 * n, 10 + n), notice, prose(n, 50 + n)] for n in range(1, 9)}
+    docs = frame(DOCS, *[(n, text(parts, [paragraph, f"end {n}"])) for n, parts in own.items()])
+    expected = [(n, text(own[n], [f"end {n}"]), 1) for n in range(2, 9)]
+    assert_rows(
+        remove_repeated_chunks(docs), [(1, text(own[1], [paragraph, "end 1"]), 0), *expected]
+    )
+
+
 def test_a_passage_goes_whole_wherever_it_stands(frame, either_size):
     own = {doc_id: (lines(doc_id, doc_id), lines(3, 100 + doc_id)) for doc_id in range(1, 9)}
     docs = frame(DOCS, *[(n, text(above, PASSAGE, below)) for n, (above, below) in own.items()])
@@ -81,7 +91,7 @@ def test_odd_rows(frame):
         (4, "", "", 0),
         (5, "\n\n \n" * 20, "\n\n \n" * 20, 0),
         (6, footer, footer, 0),
-        (7, footer, footer, 0),
+        (7, footer, "", 1),
         (8, f"{long_text}\n{whole}", long_text, 30),
     ]
     extras = "version", "repeats", "start", "spans", "removed_lines"
