@@ -62,6 +62,20 @@ def jaccard_pairs(
         return store(links.select("a", "b", "similarity"), "links"), store(members, "members")
 
 
+def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to the members of ``jaccard_pairs`` their ``n_links``: how many other ids each links to.
+
+    Copies are counted by class, and never paired. A document that links with nothing has 0.
+    """
+    classes = members.groupBy("class_id").agg(F.count_distinct("doc_id").alias("n"))
+    both_ways = links.select("a", "b").union(links.select("b", "a"))
+    across = both_ways.join(classes.toDF("b", "n"), "b").select("a", "n")
+    within = classes.withColumn("n", F.col("n") - 1)
+    totals = within.union(across).groupBy("class_id").agg(F.sum("n").alias("n_links"))
+    counted = members.join(totals, "class_id", "left")
+    return counted.select(*members.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:

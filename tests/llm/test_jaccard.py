@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import duckdb
@@ -39,9 +40,10 @@ def test_links_and_components_equal_brute_force(frame, monkeypatch, width, thres
     monkeypatch.setattr(jaccard, "PAIRS_PER_TILE", 200)
     texts = drifting_copies(seed=width)
     sets = [shingles_of(text, width) for text in texts]
-    component, links = list(range(len(sets))), []
+    component, links, partners = list(range(len(sets))), [], Counter()
     for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2):
         if (similarity := Fraction(len(one & other), len(one | other))) >= Fraction(str(threshold)):
+            partners.update((a, b))
             low, high = sorted((component[a], component[b]))
             component = [low if label == high else label for label in component]
             if (sets.index(one), sets.index(other)) == (a, b):
@@ -50,7 +52,18 @@ def test_links_and_components_equal_brute_force(frame, monkeypatch, width, thres
     docs = frame(DOCS, *enumerate(texts))
     expected = [(n, len(own), component[n], sets.index(own)) for n, own in enumerate(sets)]
     assert_rows(jaccard_components(docs, width, threshold), expected)
-    assert_rows(jaccard_pairs(docs, width, threshold)[0], links)
+    found, members = jaccard_pairs(docs, width, threshold)
+    assert_rows(found, links)
+    counted = jaccard.count_links(found, members).select("doc_id", "n_links")
+    assert_rows(counted, [(n, partners[n]) for n in range(len(sets))])
+
+
+def test_links_are_counted_by_id_and_not_by_row(frame):
+    text = prose(60, 1)
+    rows = [(1, text, 2), (1, text, 2), (2, text, 2), (3, f"{text} more", 2), (4, prose(60, 2), 0)]
+    rows += [(None, text, 0), (5, None, 0), (6, "", 0), (7, "", 0)]
+    counted = jaccard.count_links(*jaccard_pairs(frame(DOCS, *[row[:2] for row in rows])))
+    assert_rows(counted.select("doc_id", "n_links"), [(doc_id, n) for doc_id, _, n in rows])
 
 
 def test_documents_match_the_sql(spark, small_dir):
