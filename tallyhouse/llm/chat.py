@@ -38,7 +38,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     text = F.coalesce("text", F.lit(""))
     log = (
         events.where(F.col("kind").isin(*KINDS))
-        .withColumn("part", F.floor(F.col("turn") / turns_per_part))
+        .withColumn("part", _part(turns_per_part))
         .select(*MESSAGE, "seq", kind.alias("kind"), text.alias("text"), "role")
         .repartition(*PART)
     )
@@ -116,6 +116,23 @@ def format_chats(
     return render(fold_events(events, turns_per_part), learn_turn_end=learn_turn_end)
 
 
+def undivided(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` and ``part`` of the conversations that have just one part.
+
+    Only ``conv_id`` and ``turn`` are read, and a conversation with a null in either is left out.
+    Joining this to formatted parts doesn't move their texts, and tells which are whole already.
+    """
+    part = _part(turns_per_part)
+    is_one_part = (F.min(part) == F.max(part)) & (F.count(part) == F.count("*"))
+    return (
+        events.where(F.col("conv_id").isNotNull())
+        .groupBy("conv_id")
+        .agg(F.min(part).alias("part"), is_one_part.alias("is_one_part"))
+        .where("is_one_part")
+        .select(*PART)
+    )
+
+
 def escape(text: Column) -> Column:
     """Break every ``<|`` with a backslash, and add one where backslashes break it already."""
     return F.regexp_replace(text, r"<(\\*+\|)", r"<\\$1")
@@ -139,9 +156,12 @@ def parse_turns(text: Column) -> Column:
 
 def learned_text(text: Column, loss_spans: Column) -> Column:
     """All that lies under the loss mask of a rendered conversation, unescaped."""
-    pieces = F.transform(
-        loss_spans, lambda span: unescape(
-            text.substr(span["start"] + 1, span["end"] - span["start"])
-        )
-    )
-    return F.array_join(pieces, "")
+
+    def piece(span: Column) -> Column:
+        return unescape(text.substr(span["start"] + 1, span["end"] - span["start"]))
+
+    return F.array_join(F.transform(loss_spans, piece), "")
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)

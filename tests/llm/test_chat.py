@@ -107,3 +107,10 @@ def test_one_shuffle_and_no_python(frame):
     plan = plan_of(chat.format_chats(frame(EVENTS, (1, 0, "a", 0, "start", "user", "Hi"))))
     assert plan.count(") Exchange") == 1
     assert not [word for word in ("Python", "Pandas", "InArrow") if word in plan]
+
+
+def test_conversations_of_one_part_are_known_from_their_turns_alone(frame):
+    turns = {1: [0, 3, 3], 2: [3, 4], 3: [8, 9], 4: [0, None], 5: [None], 6: [-1, 0], None: [0]}
+    rows = [(conv_id, turn) for conv_id, own in turns.items() for turn in own]
+    events = frame("conv_id bigint, turn bigint", *rows)
+    assert_rows(chat.undivided(events, turns_per_part=4), [(1, 0), (3, 2)])
