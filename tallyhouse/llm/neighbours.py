@@ -98,6 +98,20 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def measure_recall(forest: Forest, queries: DataFrame, k: int, recall: float = RECALL) -> float:
+    """The share of these queries' true neighbours that a search finds, or 1 if they have none.
+
+    The true ones come from ascending to the roots, which scores every vector for every query.
+    """
+    found, true = (
+        nearest_neighbours(forest, queries, k, wanted).select("query_id", "vec_id").distinct()
+        for wanted in (recall, 1)
+    )
+    compared = true.join(found.withColumn("hit", F.lit(True)), ["query_id", "vec_id"], "left")
+    hits, total = compared.agg(F.count("hit"), F.count("*")).first()
+    return hits / total if total else 1.0
+
+
 class _Shard:
     """One shard's vectors, and its trees as one sorted array of tree number and hash string."""
 

@@ -50,6 +50,16 @@ def test_recall_over_shards_and_blocks_with_unequal_norms(frame, monkeypatch):
     assert recall_of(rows_of(found), matrix, k=10) >= 0.95
 
 
+def test_measured_recall_equals_that_against_brute_force(frame):
+    matrix = np.random.default_rng(3).normal(size=(3000, 32)).astype(np.float32)
+    vectors = frame(VECTORS, *enumerate(matrix.tolist()))
+    forest, asked = build_forest(vectors), vectors.where("vec_id % 20 = 0")
+    expected = recall_of(rows_of(nearest_neighbours(forest, asked, 5, recall=0.3)), matrix, k=5)
+    assert 0.3 <= expected < 0.9
+    assert neighbours.measure_recall(forest, asked, 5, recall=0.3) == pytest.approx(expected)
+    assert neighbours.measure_recall(forest, frame(VECTORS), 5) == 1
+
+
 def test_clustered_vectors_are_found_among_few_candidates(frame):
     matrix = clustered(4000)
     forest = build_forest(frame(VECTORS, *enumerate(matrix.tolist())))
