@@ -12,13 +12,14 @@ CLEAN = {doc_id: prose(60 + doc_id, doc_id) for doc_id in range(40)} | {
     40: f"{prose(50, 40)}\n{PASSAGE}",
     41: prose(30_000, 41),
     42: "Short.",
+    43: prose(50, 44),
     None: prose(50, 43),
 }
 # The documents that each stage should drop.
 FAULTY = {
     "quality_filter": {100 + n: "### ".join(words(80, n)) for n in range(8)} | {110: None, 111: ""},
-    "line_dedup": {120: CLEAN[40]},
-    "near_duplicates": {130: CLEAN[30], 131: f"{CLEAN[31]} and more"},
+    "line_dedup": {120: CLEAN[40], 121: CLEAN[30]},
+    "near_duplicates": {130: CLEAN[43], 131: f"{CLEAN[31]} and more"},
     "decontamination": {140: f"{prose(90, 140)} {ITEM}"},
 }
 WITH_PASSAGE = {150: f"{PASSAGE}\n{prose(70, 150)}"}
