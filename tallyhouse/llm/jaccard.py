@@ -3,7 +3,7 @@
 With all sets in one order, two sets that reach the threshold share a shingle in their prefixes.
 Sets of equal size and prefix pass every filter alike, so they are collapsed into a group. Pairs of
 groups are filtered, and only then expanded to their members and verified (Bouros, Ge and Mamoulis,
-VLDB 2012). Shingles that occur once count as the same blank, so that many near copies are one
+VLDB 2012). Shingles that only one set has count as the same blank, so that many near copies are one
 group.
 
 A document's set holds its distinct windows of ``width`` words, after lower-casing A to Z and
@@ -13,18 +13,30 @@ counts once and is returned as often as it was given. Only ``doc_id`` and ``text
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import evaluated_once
 from tallyhouse.llm.shingles import shared_sets
-from tallyhouse.llm.tables import Store, per_document, scratch, store, without_documents
+from tallyhouse.llm.tables import (
+    Store,
+    per_document,
+    scratch,
+    shuffle_partitions,
+    store,
+    without_documents,
+)
 from tallyhouse.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # Each shingle has a pivot for every range of set sizes that spans this factor.
 PIVOT_SIZE_RATIO = 1.1
+# Unlinked sets get new pivots while a pass both links and misses this many. The join does the rest.
+MIN_PIVOT_PAIRS = 200
+MAX_PIVOT_PASSES = 4
 # The groups that share a prefix shingle are compared in tiles of about this many pairs.
 PAIRS_PER_TILE = 1_000_000
 
@@ -88,7 +100,7 @@ def drop_near_duplicates(
 def _components(sets: DataFrame, limit: Fraction, step: Store) -> DataFrame:
     """The ``component`` of each set's ``class_id``: by its links to pivots, then by all others."""
     grouped = _with_groups(sets, limit)
-    early = step(_verify(_pivot_pairs(grouped, limit), sets, limit), "pivot-links")
+    early = _pivot_links(grouped, sets, limit, step)
     labelled = step(grouped.join(_labels(early), "id", "left"), "labelled-groups")
     late = _verify(_candidate_pairs(labelled, limit, step), sets, limit)
     ends = [F.coalesce(f"{end}_label", end).alias(end) for end in ("a", "b")]
@@ -117,10 +129,15 @@ def _least_overlap(limit: Fraction) -> Column:
 
 
 def _with_groups(sets: DataFrame, limit: Fraction) -> DataFrame:
-    """Replace each set by the shared part of its prefix and the number of its group."""
+    """Replace each set by the shared part of its prefix and the number of its group.
+
+    ``own`` counts the shingles that no other set has.
+    """
     length = (F.size("shared") - _least_overlap(limit) + 1).cast("int")
-    prefixes = sets.select("id", "size", "centrality", F.slice("shared", 1, length).alias("prefix"))
-    return prefixes.withColumn("group", F.xxhash64("size", "prefix"))
+    prefixes = sets.withColumns(
+        {"own": F.col("size") - F.size("shared"), "prefix": F.slice("shared", 1, length)}
+    )
+    return prefixes.drop("shared").withColumn("group", F.xxhash64("size", "prefix"))
 
 
 def _postings(groups: DataFrame, limit: Fraction) -> DataFrame:
@@ -141,6 +158,25 @@ def _matches(left: DataFrame, right: DataFrame, on: list[str], limit: Fraction)
     return left.alias("x").join(right.alias("y"), on).where(_suffices(overlap, sizes, limit))
 
 
+def _pivot_links(grouped: DataFrame, sets: DataFrame, limit: Fraction, step: Store) -> DataFrame:
+    """The links of sets to their pivots.
+
+    A crowd may be led to the pivot of a larger one that it resembles but doesn't link with. The
+    next pass leaves the linked sets out, and so gives it a pivot of its own.
+    """
+    found = []
+    for number in range(MAX_PIVOT_PASSES):
+        pairs = step(_pivot_pairs(grouped, limit), f"pivot-pairs-{number}")
+        links = step(_verify(pairs, sets, limit), f"pivot-links-{number}")
+        found.append(links)
+        linked = links.count()
+        if min(linked, pairs.count() - linked) < MIN_PIVOT_PAIRS:
+            break
+        ends = links.select(F.explode(F.array("a", "b")).alias("id"))
+        grouped = grouped.join(ends.distinct(), "id", "left_anti")
+    return reduce(DataFrame.union, found)
+
+
 def _pivot_pairs(grouped: DataFrame, limit: Fraction) -> DataFrame:
     """Pair each set with the most central set of each size range that its group could link with."""
     leader = F.max(F.struct("centrality", "id")).alias("leader")
@@ -166,33 +202,64 @@ def _candidate_pairs(labelled: DataFrame, limit: Fraction, step: Store) -> DataF
     postings = _postings(labelled.select("group", "label", "size", "prefix").distinct(), limit)
     connected = F.when(F.col("label").isNotNull(), F.col("count"))
     outsiders = F.sum("count") - F.coalesce(F.max(connected), F.lit(0))
-    tiles = F.ceil(F.sum("count") * F.least(outsiders / PAIRS_PER_TILE, F.lit(1.0)))
     contested = (
         postings.groupBy("shingle", "label")
         .count()
         .groupBy("shingle")
-        .agg(F.max_by("label", connected).alias("commonest"), tiles.alias("tiles"))
-        .where(F.col("tiles") > 0)
+        .agg(F.max_by("label", connected).alias("commonest"), outsiders.alias("outsiders"))
+        .where(F.col("outsiders") > 0)
     )
     postings = step(postings.join(step(contested, "open-shingles"), "shingle"), "open-postings")
-    seeking = postings.where(_may_differ("label", "commonest"))
-    seeking = seeking.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    sought = postings.withColumn("tile", F.pmod("group", "tiles"))
     group_pairs = (
-        _matches(seeking, sought, ["shingle", "tile"], limit)
+        _outsider_matches(postings, limit)
         .where(_may_differ("x.label", "y.label"))
         .select(*[F.struct(f"{side}.group", f"{side}.label").alias(side) for side in "xy"])
         .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
         .distinct()
     )
 
-    members = labelled.select(F.struct("group", "label"), F.struct("id", "label"))
+    member = F.struct("id", "label", "size", "own", "sketch")
+    members = labelled.select(F.struct("group", "label"), member)
     pairs = group_pairs.join(members.toDF("x", "one"), "x").join(members.toDF("y", "other"), "y")
     pairs = pairs.where((F.col("x") != F.col("y")) | (F.col("one.id") < F.col("other.id")))
+    pairs = pairs.where(_sketches_agree(F.col("one"), F.col("other"), limit))
     low, high = F.least("one", "other"), F.greatest("one", "other")
     return pairs.select(low.id, high.id, low.label, high.label).toDF("a", "b", "a_label", "b_label")
 
 
+def _outsider_matches(postings: DataFrame, limit: Fraction) -> DataFrame:
+    """The ``_matches`` of the postings outside their shingle's commonest label with all postings.
+
+    A shingle's postings lie on a shelf per set size, and an outsider is sent only to the shelves
+    that hold a match for it. So copies edited too much to link never meet their crowd one by one.
+    """
+    tiles = F.ceil(F.count("*") * F.least(F.max("outsiders") / PAIRS_PER_TILE, F.lit(1.0)))
+    shelves = postings.groupBy("shingle", "size").agg(
+        F.max("reach").alias("reach"), tiles.alias("tiles")
+    )
+    outsiders = postings.where(_may_differ("label", "commonest"))
+    seeking = _matches(outsiders, shelves, ["shingle"], limit).select(
+        "shingle",
+        *[f"x.{name}" for name in ("group", "label", "size", "reach")],
+        F.col("y.size").alias("shelf"),
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+    )
+    sought = postings.join(shelves.drop("reach"), ["shingle", "size"]).withColumns(
+        {"shelf": F.col("size"), "tile": F.pmod("group", "tiles")}
+    )
+    # Tiles are much work for their few bytes, so Spark must not merge their partitions.
+    on, partitions = ["shingle", "shelf", "tile"], shuffle_partitions(postings)
+    return _matches(*[side.repartition(partitions, *on) for side in (seeking, sought)], on, limit)
+
+
+def _sketches_agree(one: Column, other: Column, limit: Fraction) -> Column:
+    """False only for sets that differ in too many shingles to link."""
+    bits = F.zip_with(one.sketch, other.sketch, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, one.own + other.own, lambda total, count: total + count)
+    allowed = (1 - limit) / (1 + limit)
+    return differing * allowed.denominator <= (one.size + other.size) * allowed.numerator
+
+
 def _may_differ(label: str, other: str) -> Column:
     return F.coalesce(F.col(label) != F.col(other), F.lit(True))
 
@@ -205,7 +272,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, limit: Fraction) -> DataFrame:
         joined = joined.join(side, end)
     overlaps = joined.select(
         *pairs.columns,
-        F.size(F.array_intersect("a_shared", "b_shared")).alias("overlap"),
+        evaluated_once(F.size(F.array_intersect("a_shared", "b_shared"))).alias("overlap"),
         (F.col("a_size") + F.col("b_size")).alias("sizes"),
     )
     overlap, sizes = F.col("overlap"), F.col("sizes")

@@ -1,8 +1,9 @@
 """Turn documents into the ordered shingle sets that a prefix join works on.
 
-Every shingle of the corpus is counted exactly. Most occur once and can't add to any overlap, so a
-set keeps only its size and its shared shingles, rarest first. A document that shares too few to
-reach the threshold has a prefix that nothing else can match, and leaves the join here.
+Every shingle of the corpus is counted exactly. Most occur only in one set and its copies and can't
+add to any overlap, so a set keeps only its size and its shared shingles, rarest first. A document
+that shares too few to reach the threshold has a prefix that nothing else can match, and leaves the
+join here.
 
 Shingles are 64-bit hashes. They are shuffled as packed arrays, in buckets whose number grows with
 the corpus, so a task's memory doesn't depend on its size.
@@ -19,7 +20,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import list_sums, mix, offsets_of, pack, run_starts, text_slices, unpack
+from tallyhouse.llm.arrays import (
+    list_sums,
+    mix,
+    offsets_of,
+    owners,
+    pack,
+    run_starts,
+    text_slices,
+    unpack,
+)
 from tallyhouse.llm.tables import Store, shuffle_partitions
 from tallyhouse.llm.words import shingle_sets, spaced_words
 
@@ -31,6 +41,8 @@ HOT_SHARE_OF_SLICE = 0.01
 MIN_HOT_DOCUMENTS = 500
 MAX_HOT_SHINGLES = 100_000
 HOT_COUNT = np.iinfo(np.int32).max
+# A set's sketch has this many 64-bit words.
+SKETCH_WORDS = 16
 
 
 def shared_sets(
@@ -40,7 +52,7 @@ def shared_sets(
 
     Members are ``doc_id``, ``n_shingles`` and ``class_id``, the lowest id with the same non-empty
     set. Sets are the class's ``id``, its ``size``, its ``shared`` shingles in the corpus-wide
-    order, and its ``centrality``: how common its shingles are, on average.
+    order, their ``sketch``, and its ``centrality``: how common its shingles are, on average.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     scanned = step(
@@ -54,12 +66,18 @@ def shared_sets(
     documents = (
         scanned.where(F.col("doc_id").isNotNull())
         .groupBy("doc_id", "slot")
-        .agg(*[F.max(c).alias(c) for c in ("size", "digest")], F.min("digest").alias("lowest"))
+        .agg(
+            *[F.max(c).alias(c) for c in ("size", "digest")],
+            F.min("digest").alias("lowest"),
+            F.count("*").alias("copies"),
+        )
         .where((F.col("size") > 0) & (F.col("digest") == F.col("lowest")))
     )
     classes = step(
         documents.groupBy("digest", "size").agg(
-            F.min("doc_id").alias("id"), F.min_by("slot", "doc_id").alias("slot")
+            F.min("doc_id").alias("id"),
+            F.min_by("slot", "doc_id").alias("slot"),
+            F.sum("copies").alias("copies"),
         ),
         "shingle-classes",
     )
@@ -80,13 +98,14 @@ def shared_sets(
         .groupBy("bucket")
         .applyInArrow(lambda table: _keep_shared(table, buckets, hot), f"{packed}, counts binary")
     )
-    wanted = classes.select((F.col("slot") % buckets).cast("int").alias("bucket"), "id", "size")
+    bucket = (F.col("slot") % buckets).cast("int").alias("bucket")
+    wanted = classes.select(bucket, "id", "size", "copies")
     sets = (
         counted.groupBy("bucket")
         .cogroup(wanted.groupBy("bucket"))
         .applyInArrow(
             lambda entries, sizes: _order_sets(entries, sizes, threshold),
-            "id bigint, size bigint, shared array<bigint>, centrality double",
+            "id bigint, size bigint, shared array<bigint>, sketch array<bigint>, centrality double",
         )
     )
     return members, step(sets, "shingle-sets")
@@ -173,18 +192,38 @@ def _order_sets(entries: pa.Table, classes: pa.Table, threshold: Fraction) -> pa
     counts = unpack(entries["counts"], np.int32)[0]
     rows = pc.index_in(pa.array(doc_ids), classes["id"].combine_chunks()).fill_null(-1).to_numpy()
     order = np.flatnonzero(rows >= 0)
+    copies = np.minimum(classes["copies"].to_numpy(), HOT_COUNT - 1)
+    order = order[counts[order] > copies[rows[order]]]
     order = order[np.lexsort((shingles[order], counts[order], rows[order]))]
     # A repeated input row has sent each of its shingles twice.
     order = order[run_starts(rows[order]) | run_starts(shingles[order])]
 
     sizes, lengths = classes["size"].to_numpy(), np.bincount(rows[order], minlength=len(classes))
-    offsets = offsets_of(lengths)
-    sets = pa.table(
+    enough = lengths * threshold.denominator >= sizes * threshold.numerator
+    order, offsets = order[enough[rows[order]]], offsets_of(lengths[enough])
+    return pa.table(
         {
-            "id": classes["id"],
-            "size": sizes,
+            "id": classes["id"].filter(enough),
+            "size": sizes[enough],
             "shared": pa.ListArray.from_arrays(offsets, shingles[order]),
-            "centrality": list_sums(np.log(counts[order]), offsets) / sizes,
+            "sketch": _sketches(shingles[order], offsets),
+            "centrality": _commonness(counts[order], offsets) / sizes[enough],
         }
     )
-    return sets.filter(lengths * threshold.denominator >= sizes * threshold.numerator)
+
+
+def _sketches(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    words = np.zeros((len(offsets) - 1) * SKETCH_WORDS, np.int64)
+    bits = _slots(shingles) % (64 * SKETCH_WORDS)
+    np.bitwise_xor.at(words, owners(offsets) * SKETCH_WORDS + bits // 64, 1 << bits % 64)
+    return pa.ListArray.from_arrays(np.arange(len(offsets)) * SKETCH_WORDS, words)
+
+
+def _commonness(counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The summed logarithms of each set's ascending counts, none taken above their median.
+
+    Without that ceiling, a copy with some boilerplate added would outrank its original.
+    """
+    medians = counts[(offsets[:-1] + offsets[1:]) // 2]
+    return list_sums(np.log(np.minimum(counts, medians[owners(offsets)])), offsets)

@@ -11,6 +11,7 @@ import pytest
 
 from tallyhouse.llm import jaccard, queries, shingles, sql
 from tallyhouse.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_pairs
+from tallyhouse.llm.tables import scratch
 from tests.compare import assert_rows
 from tests.llm.corpus import DOCS, by_id, prose, with_extras, words
 
@@ -90,6 +91,72 @@ def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(frame, monkeypatch,
     assert sum(verified) < 3 * len(crowd)
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs of whole sets each verification was given."""
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return verify(pairs, *rest)
+
+    verify, counts = jaccard._verify, []
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    return counts
+
+
+def edited_copies(text: list[str], count: int, edits: int) -> list[list[str]]:
+    """Copies with typos, far enough apart that each edit changes four shingles."""
+    chance, copies = random.Random(edits), [list(text) for _ in range(count)]
+    for copy in copies:
+        for at in chance.sample(range(4, 196, 4), edits):
+            copy[at] = f"typo{chance.random()}"
+    return copies
+
+
+def components_of(frame, texts: list[list[str]]) -> Counter:
+    components = jaccard_components(frame(DOCS, *enumerate(map(" ".join, texts))), 4, 0.85)
+    return Counter(by_id(components, "component_id").values())
+
+
+def test_a_copy_with_boilerplate_does_not_displace_its_original_as_pivot(frame, verified):
+    # The original and its longer copy have 208 and 224 shingles, and so compete for one pivot.
+    original, boilerplate = words(211, seed=1), words(16, seed=2)
+    crowd = [original, original + boilerplate, *edited_copies(original, 400, edits=3)]
+    others = [words(40, seed) + boilerplate for seed in range(10, 610)]
+    assert components_of(frame, crowd + others).most_common(1) == [(0, len(crowd))]
+    assert len(crowd) - 10 < verified[0] <= sum(verified) < 2 * len(crowd)
+
+
+def test_a_crowd_that_resembles_a_larger_one_gets_its_own_pivot(frame, verified):
+    body, footers = words(200, seed=1), [words(40, seed) for seed in (2, 3)]
+    texts = [
+        [f"page{n}", *body, *footer]
+        for footer, count in zip(footers, (400, 300))
+        for n in range(count * 10, count * 11)
+    ]
+    others = [words(40, seed) + footers[0] + footers[1] for seed in range(10, 510)]
+    assert components_of(frame, texts + others).most_common(2) == [(0, 400), (400, 300)]
+    assert sum(verified) < 3 * len(texts)
+
+
+def test_sets_that_differ_only_after_their_prefixes_are_not_all_verified(frame, verified):
+    passages = [words(40, seed) for seed in range(2, 12)]
+    texts = [
+        [*words(20, seed=100 + n % 8), *[word for p in chosen for word in [*p, "a", "b", "c"]]]
+        for n, chosen in enumerate(itertools.combinations(passages, 5))
+    ]
+    assert len(components_of(frame, texts)) == len(texts)
+    assert sum(verified) < 3 * len(texts)
+
+
+def test_exact_copies_alone_do_not_bring_a_set_into_the_join(spark, frame):
+    alone, text = prose(60, 1), prose(60, 2)
+    docs = frame(DOCS, (1, alone), (1, alone), (2, alone), (3, text), (4, text), (5, f"{text} too"))
+    with scratch(spark, "sets") as step:
+        _, sets = shingles.shared_sets(docs, 4, Fraction(17, 20), step)
+        assert_rows(sets.select("id"), [(3,), (5,)])
+
+
 def test_odd_rows_and_pairs_on_the_threshold(frame):
     twenty, long_text = words(23, seed=7), words(100_000, seed=8)
     rows = [
