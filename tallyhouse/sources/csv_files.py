@@ -22,6 +22,11 @@ from tallyhouse.sources import files
 from tallyhouse.sources.csv_quotes import splittable
 from tallyhouse.sources.formats import CSV
 
+# A compressed file is read by one task, so none holds more rows than this.
+COMPRESSED_FILE_ROWS = 200_000
+# At its default level, compressing takes longer than all the rest of a write.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Spark's CSV parser would take "1,5" for 15 and "2024" for a date, so we convert these ourselves.
 _LOOSELY_PARSED = (DecimalType, DateType, TimestampNTZType)
 _DATE_AND_CLOCK_TIME = r"\A *\d{4}-\d\d?-\d\d?([T ][\d:.]+)? *\z"
@@ -34,9 +39,15 @@ class HeaderScan(NamedTuple):
     inferred_types: dict[str, str]
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Write a new folder of CSV files with headers, from which every value can be read back."""
-    CSV.writer(rows).option("sep", separator).save(path)
+def write_csv(rows: DataFrame, path: str, separator: str = ",", *, gzip: bool = False) -> None:
+    """Write a new folder of CSV files with headers, from which every value can be read back.
+
+    With ``gzip`` the files are compressed, and short enough for many tasks to share a large table.
+    """
+    writer = CSV.writer(rows).option("sep", separator)
+    if gzip:
+        writer = writer.options(**_GZIP, maxRecordsPerFile=COMPRESSED_FILE_ROWS)
+    writer.save(path)
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:

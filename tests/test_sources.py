@@ -37,6 +37,13 @@ def test_csv_keeps_every_value(spark, awkward, tmp_path):
     assert_rows(csv_files.csv_scan_typed(spark, f"{tmp_path}/csv", MIXED), awkward)
 
 
+def test_compressed_csv_keeps_every_value_in_short_files(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "COMPRESSED_FILE_ROWS", 2)
+    csv_files.write_csv(awkward.coalesce(1), f"{tmp_path}/csv", gzip=True)
+    assert len(list(tmp_path.glob("csv/*.csv.gz"))) == (awkward.count() + 1) // 2
+    assert_rows(csv_files.csv_scan_typed(spark, f"{tmp_path}/csv", MIXED), awkward)
+
+
 @pytest.mark.parametrize(
     "line",
     ["2024,,", "2024-01-01 soon,,", ",2024-01-01 10:00+03,", ',,"1,5"', ",,1000", ',,""', ","],
